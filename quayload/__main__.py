@@ -26,7 +26,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         arguments = dict(_named(number, job) for number, job in enumerate(options.jobs, start=1))
     except OSError as error:
         parser.error(str(error))
-    results = run_jobs(build_session(), arguments, options.at_once)
+    with build_session() as spark:
+        results = run_jobs(spark, arguments, options.at_once)
     for result in results:
         print(json.dumps({"job": result.job, "outcome": result.outcome, "message": result.message}))
     return 0 if all(result.outcome == "loaded" for result in results) else 1

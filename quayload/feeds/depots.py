@@ -13,6 +13,7 @@ METER_JOB = {
     "multi_line": False,
     "table_schema": schema_file("meter"),
 }
+INCREMENTAL_METER_JOB = {**METER_JOB, "outputmode": "incremental", "incremental_column": "read_at"}
 LOG_JOB = {"source_system": "file", "src_sys_format": "text"}
 
 # Inbox names begin with the id of their delivery.

@@ -10,13 +10,13 @@ from pyspark.sql.types import StructType
 
 from quayload.functions.times import utc_instant
 from quayload.sources.declarations import load_schema
-from quayload.storage import Storage, join_path
+from quayload.sources.files import read_raw_parquet
+from quayload.storage import join_path
 
 # Feeds that are loaded twice a month have their first load at this time, in UTC.
 MID_MONTH = "2025-03-15"
 
 _DECLARATIONS = Path(__file__).resolve().parent / "declarations"
-_BYTES_PER_CORE = 8 << 20
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -28,13 +28,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input that is costly per row, spread over all cores if it is too small to fill them.
-
-    Compressed text can be minutes of parsing in a single split. A large input is not shuffled.
-    """
-    rows, cores = read_input(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = Storage(spark).size(input_path(data_dir, name)) < cores * _BYTES_PER_CORE
-    return rows.repartition(cores) if is_small else rows
+    """An input whose text is about to be parsed."""
+    return read_raw_parquet(spark, input_path(data_dir, name))
 
 
 def half_months(rows: DataFrame, time_column: str) -> tuple[DataFrame, DataFrame]:

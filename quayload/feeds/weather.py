@@ -12,6 +12,7 @@ from quayload.feeds.inputs import (
     half_months,
     input_path,
     mapping_file,
+    read_for_parsing,
     read_input,
     schema_file,
 )
@@ -128,5 +129,5 @@ def _land_and_export(spark: SparkSession, data_dir: str, endpoint: str) -> DataF
 
 
 def _good_calls(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
-    calls = read_input(spark, data_dir, "api_calls")
+    calls = read_for_parsing(spark, data_dir, "api_calls")
     return calls.where(F.col("url").endswith(f"/{endpoint}.json") & (F.col("status") == STATUS_OK))

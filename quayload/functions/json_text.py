@@ -20,6 +20,8 @@ NOT_AN_OBJECT = "not_an_object"
 BAD_FIELD = "bad_field"
 
 _LEADING_FILLER = "\ufeff \t\r\n"
+# How Spark's names for variant types begin, and what JSON calls them. All others are numbers.
+_KINDS = {"STRI": "string", "BOOL": "boolean", "VOID": "null", "OBJE": "object", "ARRA": "array"}
 
 
 def utf8_text(data: Column) -> Column:
@@ -75,11 +77,9 @@ def parse_records(
 
 def json_kind(value: Column) -> Column:
     """What JSON calls a variant value: string, number, boolean, null, object or array."""
-    first = F.substring(F.to_json(value), 1, 1)
-    openers = {'"': "string", "{": "object", "[": "array", "n": "null"}
-    kinds = {**openers, "t": "boolean", "f": "boolean"}
-    lookup = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
-    return F.coalesce(F.try_element_at(lookup, first), F.lit("number"))
+    type_start = F.substring(F.schema_of_variant(value), 1, 4)
+    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
+    return F.coalesce(F.try_element_at(kinds, type_start), F.lit("number"))
 
 
 def json_members(text: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from quayload.functions.delimited import is_filled, lines_of, parse_line, raw_fields
+from quayload.functions.evaluation import computed_once
 from quayload.functions.names import clean_name, column
 
 
@@ -27,12 +28,9 @@ def parse_lines(files: DataFrame, schema: StructType, delimiter: str = ",") -> D
     """
     numbered = F.posexplode(lines_of(F.col("file_content"))).alias("line_no", "raw_line")
     lines = files.select(*file_columns(files), numbered).where(is_filled(F.col("raw_line")))
-    return lines.withColumns(
-        {
-            "line_no": F.col("line_no").cast("bigint") + 1,
-            "record": parse_line(F.col("raw_line"), schema, delimiter),
-        }
-    )
+    record = computed_once(parse_line(F.col("raw_line"), schema, delimiter))
+    line_no = F.col("line_no").cast("bigint") + 1
+    return lines.withColumn("line_no", line_no).withColumn("record", record)
 
 
 def check_lines(files: DataFrame, schema: StructType, delimiter: str = ",") -> DataFrame:
@@ -56,7 +54,7 @@ def check_lines(files: DataFrame, schema: StructType, delimiter: str = ",") -> D
     reason = F.when(~is_complete, "field_count").when(bad_column.isNotNull(), "bad_value")
     return (
         parse_lines(files, schema, delimiter)
-        .withColumn("_fields", raw_fields(F.col("raw_line"), delimiter))
+        .withColumn("_fields", computed_once(raw_fields(F.col("raw_line"), delimiter)))
         .withColumns({"reason": reason, "bad_column": bad_column})
         .drop("_fields")
     )

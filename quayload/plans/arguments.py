@@ -9,51 +9,32 @@ from collections.abc import Sequence
 from quayload.errors import InvalidJob
 
 TARGET_KEYS = ("catalog", "db", "table", "table_format", "table_location", "table_schema")
-
-KEYS = {
-    "any job": (
-        "source_system src_sys_format runtime outputmode partition_by column_mapping_path "
-        "flatten flatten_exclude reader_options filter"
-    ),
-    "streams": "trigger_type trigger_interval",
-    "incremental loads": "incremental_column inc_col_type lookback_hours key_columns",
-    "files": (
-        "file_path header delimiter multi_line file_name_columns stream_api "
-        "archive_processed_files archive_dir"
-    ),
-    "databases": (
-        "jdbc_url driver driver_class_path user password query "
-        "split_column split_tiebreak split_balanced connections"
-    ),
-    "topics": (
-        "bootstrap_servers subscribe_topic consumer_group_id saved_records_path keep_offsets "
-        "truststore truststore_password keystore keystore_password dead_letter_location"
-    ),
-    "services": (
-        "api_url params headers requests_path answers_path keep_columns export_path strict "
-        "secret_params timeout_seconds retries fetch_tasks"
-    ),
-}
+COMMON_KEYS = ("source_system", "src_sys_format", "runtime", "outputmode", "partition_by")
 
 # Schedulers that must fill in every parameter use these for "none".
 _UNSET = (None, "", "NA")
-_KNOWN_KEYS = {*TARGET_KEYS, *" ".join(KEYS.values()).split()}
 
 
 class Arguments:
     """The keys of one job argument. Errors name keys, never values that could be secret.
 
     The `TARGET_KEYS` may carry a one-word platform prefix, as in ``lake_table_location``, so that
-    arguments written for another launcher run unchanged. Any other unknown key is taken for a typo.
+    arguments written for another launcher run unchanged.
     """
 
     def __init__(self, text: str):
         given = _parse_object(text, "the job argument")
-        self._values = {_plain_key(key): value for key, value in given.items() if value not in _UNSET}
+        self._values = {_plain_key(key): given[key] for key in given if given[key] not in _UNSET}
 
     def __contains__(self, key: str) -> bool:
         return key in self._values
 
+    def allow_only(self, keys: Sequence[str]) -> None:
+        """Refuse keys that are neither common nor among these: a typo must not pass in silence."""
+        for key in self._values:
+            if key not in (*TARGET_KEYS, *COMMON_KEYS, *keys):
+                raise InvalidJob(f"{key!r} is not a parameter of this kind of job")
+
     def text(self, key: str, default: str | None = None) -> str | None:
         value = self._values.get(key, default)
         if value is not None and not isinstance(value, str):
@@ -124,12 +105,8 @@ def reveal(value: str) -> str:
 
 
 def _plain_key(key: str) -> str:
-    if key in _KNOWN_KEYS:
-        return key
     unprefixed = key.partition("_")[2]
-    if unprefixed not in TARGET_KEYS:
-        raise InvalidJob(f"{key!r} is not a job parameter")
-    return unprefixed
+    return unprefixed if unprefixed in TARGET_KEYS else key
 
 
 def _parse_object(text: str, what: str) -> dict:

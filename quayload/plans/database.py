@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from quayload.operators.columns import clean_columns
 from quayload.plans.arguments import Arguments
-from quayload.plans.parts import LOAD_MODES, incremental_target, target_table
+from quayload.plans.parts import INCREMENTAL_KEYS, incremental_target, load_mode, target_table
 from quayload.sinks.incremental import IncrementalTable
 from quayload.sinks.table import Table
 from quayload.sources.database import Database, QuerySource, Split
@@ -18,6 +18,22 @@ log = logging.getLogger(__name__)
 
 DEFAULT_CONNECTIONS = 8
 
+DATABASE_KEYS = (
+    "jdbc_url",
+    "driver",
+    "driver_class_path",
+    "user",
+    "password",
+    "query",
+    "filter",
+    "reader_options",
+    "split_column",
+    "split_tiebreak",
+    "split_balanced",
+    "connections",
+    *INCREMENTAL_KEYS,
+)
+
 
 @dataclass(frozen=True)
 class DatabaseLoad:
@@ -40,6 +56,7 @@ class DatabaseLoad:
 
 def plan_database(spark: SparkSession, args: Arguments) -> DatabaseLoad:
     """The plan for a database job. Spark takes the SQL dialect from the URL."""
+    args.allow_only(DATABASE_KEYS)
     is_zoneless = args.text("inc_col_type", "").upper() == "DATETIME"
     database = Database(
         args.required("jdbc_url"),
@@ -49,7 +66,7 @@ def plan_database(spark: SparkSession, args: Arguments) -> DatabaseLoad:
         {"preferTimestampNTZ": str(is_zoneless).lower(), **args.mapping("reader_options")},
     )
     source = QuerySource(database, args.required("query"), args.text("filter"), _split(args))
-    table, mode = target_table(spark, args), args.choice("outputmode", LOAD_MODES, "append")
+    table, mode = target_table(spark, args), load_mode(args)
     return DatabaseLoad(source, table, mode, incremental_target(args, table, mode))
 
 

@@ -13,21 +13,25 @@ from pyspark.sql.streaming import StreamingQuery
 from quayload.errors import InvalidJob
 from quayload.plans.arguments import Arguments
 from quayload.plans.parts import (
-    LOAD_MODES,
+    INCREMENTAL_KEYS,
+    SHAPE_KEYS,
+    TRIGGER_KEYS,
     Shape,
     declared_schema,
     filtered,
     incremental_target,
+    load_mode,
     stream_trigger,
     target_table,
 )
+from quayload.session import tuned_for_small_files
 from quayload.sinks.incremental import IncrementalTable
 from quayload.sinks.staging import Load
 from quayload.sinks.table import Table
 from quayload.sources.archive import archive_files, check_archive, write_manifest
 from quayload.sources.files import FileSource
 from quayload.sources.formats import provider
-from quayload.storage import Storage, is_within, join_path
+from quayload.storage import Storage, join_path
 from quayload.streaming.writer import AVAILABLE_NOW, Trigger, stream_to_table
 
 log = logging.getLogger(__name__)
@@ -35,6 +39,22 @@ log = logging.getLogger(__name__)
 FILE_FORMATS = ("csv", "json", "text", "xml", "avro", "orc", "parquet", "delta")
 _UNTYPED_FORMATS = ("csv", "json", "xml")
 
+FILE_KEYS = (
+    "file_path",
+    "header",
+    "delimiter",
+    "multi_line",
+    "reader_options",
+    "file_name_columns",
+    "filter",
+    "archive_processed_files",
+    "archive_dir",
+    "stream_api",
+    *SHAPE_KEYS,
+    *INCREMENTAL_KEYS,
+    *TRIGGER_KEYS,
+)
+
 
 @dataclass(frozen=True)
 class FileLoad:
@@ -54,25 +74,30 @@ class FileLoad:
 
     def run(self, spark: SparkSession) -> None:
         self.archive(spark)
-        if self.land(spark):
+        with tuned_for_small_files(spark):
+            has_landed = self.land(spark)
+        if has_landed:
             self.archive(spark)
 
     def land(self, spark: SparkSession) -> bool:
         """Write the inbox to the table; return whether anything was written."""
-        rows = self._read(spark)
-        files = [] if rows is None else rows.inputFiles()
+        source_rows = self._read(spark)
+        if source_rows is None:
+            return False
+        rows, files = self.shape.apply(filtered(source_rows, self.filter)), source_rows.inputFiles()
+        log.info("found %d files at %s", len(files), self.source.path)
         if not files:
-            log.info("no files at %s", self.source.path)
+            if self.mode not in ("ignore", "error"):
+                self.table.create(spark, rows.schema)
             return False
+
         load = Load(self._writer)
         if self.archive_dir:
             write_manifest(spark, files, self._manifest(load.id))
-        rows, mode = self.shape.apply(filtered(rows, self.filter)), self.mode
-        if self.increment:
-            is_due = self.increment.is_due(rows.columns, self.increment.mark(spark))
-            rows, mode = rows.where(is_due), "append"
-        log.info("load %s: writing %d files to %s", load.id, len(files), self.table.location)
-        return self.table.write(rows, mode, load)
+        if self.increment is None:
+            return self.table.write(rows, self.mode, load)
+        self.increment.load(rows, load=load)
+        return True
 
     def archive(self, spark: SparkSession) -> None:
         """Complete the last load that reached the table, and archive what is left of its files."""
@@ -91,11 +116,12 @@ class FileLoad:
         return join_path(self.table.location, "manifests", load_id)
 
     def _read(self, spark: SparkSession) -> DataFrame | None:
-        """None for an empty inbox. A missing path counts as one only if it has been loaded before."""
+        """None for an empty inbox. A missing path counts as one only if it was loaded before."""
         try:
             return self.source.read_if_any(spark)
         except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND" and self.table.finish_load(spark, self._writer):
+            is_missing = error.getCondition() == "PATH_NOT_FOUND"
+            if is_missing and self.archive_dir and self.table.finish_load(spark, self._writer):
                 return None
             raise
 
@@ -114,26 +140,31 @@ class FileStream:
     def start(self, spark: SparkSession) -> StreamingQuery:
         archiving = {"cleanSource": "archive", "sourceArchiveDir": self.archive_dir}
         rows = self.source.stream(spark, **(archiving if self.archive_dir else {}))
-        return stream_to_table(self.shape.apply(filtered(rows, self.filter)), self.table, self.trigger)
+        rows = self.shape.apply(filtered(rows, self.filter))
+        return stream_to_table(rows, self.table, self.trigger)
 
     def run(self, spark: SparkSession) -> None:
-        self.start(spark).awaitTermination()
+        with tuned_for_small_files(spark):
+            self.start(spark).awaitTermination()
 
 
-def plan_files(spark: SparkSession, args: Arguments, default_format: str | None) -> FileLoad | FileStream:
+def plan_files(
+    spark: SparkSession, args: Arguments, default_format: str | None
+) -> FileLoad | FileStream:
     """The plan for a file job."""
+    args.allow_only(FILE_KEYS)
     source = _file_source(spark, args, args.choice("src_sys_format", FILE_FORMATS, default_format))
     table = target_table(spark, args)
-    storage = Storage(spark)
-    if is_within(storage.qualify(table.data_path), storage.qualify(source.path)):
+    if Storage(spark).is_within(table.data_path, source.path):
         raise InvalidJob("the table must lie outside the inbox")
     shape = Shape.from_arguments(spark, args, "auto" if source.format == "json" else "never")
-    common = source, table, shape, args.text("filter"), _archive_dir(spark, args, source)
+    condition, archive_dir = args.text("filter"), _archive_dir(spark, args, source)
     if args.flag("stream_api"):
         args.choice("outputmode", ["append"], "append")
-        return FileStream(*common, stream_trigger(args))
-    mode = args.choice("outputmode", LOAD_MODES, "append")
-    return FileLoad(*common, mode, incremental_target(args, table, mode))
+        return FileStream(source, table, shape, condition, archive_dir, stream_trigger(args))
+    mode = load_mode(args)
+    increment = incremental_target(args, table, mode)
+    return FileLoad(source, table, shape, condition, archive_dir, mode, increment)
 
 
 def _file_source(spark: SparkSession, args: Arguments, file_format: str) -> FileSource:

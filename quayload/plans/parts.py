@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 
@@ -21,6 +22,10 @@ from quayload.sources.declarations import load_mapping, load_schema
 from quayload.sources.formats import provider
 from quayload.streaming.writer import AVAILABLE_NOW, Trigger
 
+SHAPE_KEYS = ("flatten", "flatten_exclude", "column_mapping_path")
+INCREMENTAL_KEYS = ("incremental_column", "inc_col_type", "lookback_hours", "key_columns")
+TRIGGER_KEYS = ("trigger_type", "trigger_interval")
+
 LOAD_MODES = (*SAVE_MODES, "incremental")
 FLATTEN_RULES = ("auto", "always", "never")
 TRIGGER_TYPES = ("availableNow", "processingTime")
@@ -62,13 +67,18 @@ def target_table(spark: SparkSession, args: Arguments) -> Table:
     """The job's table. The catalog called ``default`` is the session's current one."""
     table_format = args.text("table_format", "parquet").lower()
     provider(spark, table_format)
-    catalog = args.text("catalog", "default")
-    name = None
-    if "table" in args:
-        name = TableName(args.text("table"), args.text("db"), None if catalog == "default" else catalog)
+    catalog = None if args.text("catalog") == "default" else args.text("catalog")
+    name = TableName(args.text("table"), args.text("db"), catalog) if "table" in args else None
     return Table(args.required("table_location"), name, table_format, args.names("partition_by"))
 
 
+def load_mode(args: Arguments, allowed: Sequence[str] = LOAD_MODES) -> str:
+    """The job's mode. As in Spark, ``errorifexists`` is another name for ``error``."""
+    if args.text("outputmode", "").lower() == "errorifexists":
+        return "error"
+    return args.choice("outputmode", allowed, "append")
+
+
 def declared_schema(spark: SparkSession, args: Arguments) -> StructType:
     if "table_schema" not in args:
         raise InvalidJob("table_schema is required: this source needs a schema file")
@@ -92,7 +102,10 @@ def incremental_target(args: Arguments, table: Table, mode: str) -> IncrementalT
 def stream_trigger(args: Arguments) -> Trigger:
     if args.choice("trigger_type", TRIGGER_TYPES, "availableNow") == "availableNow":
         return AVAILABLE_NOW
-    return Trigger(args.text("trigger_interval", DEFAULT_INTERVAL))
+    interval = args.text("trigger_interval", DEFAULT_INTERVAL)
+    if not re.fullmatch(r"\d+ (millisecond|second|minute|hour)s?", interval):
+        raise InvalidJob(f"trigger_interval must be like {DEFAULT_INTERVAL!r}, not {interval!r}")
+    return Trigger(interval)
 
 
 def filtered(rows: DataFrame, condition: str | None) -> DataFrame:

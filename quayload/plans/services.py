@@ -16,17 +16,40 @@ from quayload.operators.calls import STATUS_OK, failed_calls, require_success
 from quayload.operators.columns import clean_columns
 from quayload.operators.documents import parse_documents
 from quayload.plans.arguments import Arguments, reveal
-from quayload.plans.parts import Shape, declared_schema, filtered, target_table
+from quayload.plans.parts import (
+    SHAPE_KEYS,
+    Shape,
+    declared_schema,
+    filtered,
+    load_mode,
+    target_table,
+)
 from quayload.session import in_parallel
 from quayload.sinks.csv_export import write_csv
-from quayload.sinks.staging import Load, new_load_id
+from quayload.sinks.staging import Load
 from quayload.sinks.table import SAVE_MODES, Table
+from quayload.sources.files import read_raw_parquet
 from quayload.sources.rest import SECRET_PARAMS, Fetcher, HttpClient, Request
-from quayload.storage import Storage, is_within, join_path
+from quayload.storage import Storage, join_path
 
 log = logging.getLogger(__name__)
 
 _SOURCE_KEYS = ("api_url", "requests_path", "answers_path")
+SERVICE_KEYS = (
+    *_SOURCE_KEYS,
+    "params",
+    "headers",
+    "filter",
+    "keep_columns",
+    "export_path",
+    "strict",
+    "secret_params",
+    "timeout_seconds",
+    "retries",
+    "fetch_tasks",
+    "trigger_type",
+    *SHAPE_KEYS,
+)
 
 
 @dataclass(frozen=True)
@@ -51,7 +74,7 @@ class Calls:
             schema = "url string, params map<string,string>, headers map<string,string>"
             calls = spark.createDataFrame([row], schema)
         else:
-            calls = filtered(spark.read.parquet(self.source), self.filter)
+            calls = filtered(read_raw_parquet(spark, self.source), self.filter)
         return self.fetcher.fetch(calls, folder, self.keep) if self.fetcher else calls
 
 
@@ -76,7 +99,7 @@ class ServiceLoad:
         return Table(join_path(self.table.location, "failed_calls"))
 
     def run(self, spark: SparkSession) -> None:
-        load = Load("service", new_load_id())
+        load = Load("service")
         answers = self.calls.answers(spark, join_path(self.table.location, "answers", load.id))
         if self._report_failures(answers, load) and self.strict:
             require_success(answers)
@@ -98,8 +121,9 @@ class ServiceLoad:
         return count
 
 
-def plan_service(spark: SparkSession, args: Arguments, fetcher: Fetcher | None = None) -> ServiceLoad:
+def plan_service(spark: SparkSession, args: Arguments, fetcher: Fetcher | None) -> ServiceLoad:
     """The plan for an API job. A single request is strict by default, a table of them is not."""
+    args.allow_only(SERVICE_KEYS)
     if sum(key in args for key in _SOURCE_KEYS) != 1:
         raise InvalidJob(f"give exactly one of {', '.join(_SOURCE_KEYS)}")
     args.choice("src_sys_format", ["json"], "json")
@@ -109,7 +133,7 @@ def plan_service(spark: SparkSession, args: Arguments, fetcher: Fetcher | None =
         declared_schema(spark, args),
         table,
         Shape.from_arguments(spark, args, "always"),
-        args.choice("outputmode", SAVE_MODES, "append"),
+        load_mode(args, SAVE_MODES),
         _export_path(spark, args, table),
         args.flag("strict", "api_url" in args),
     )
@@ -136,9 +160,7 @@ def _calls(args: Arguments, fetcher: Fetcher | None) -> Calls:
 
 
 def _export_path(spark: SparkSession, args: Arguments, table: Table) -> str | None:
-    """An export replaces its folder, which therefore must hold neither the input nor the table."""
-    export_path, storage = args.text("export_path"), Storage(spark)
-    precious = filter(None, [table.data_path, args.text("requests_path"), args.text("answers_path")])
-    if export_path and any(is_within(storage.qualify(path), storage.qualify(export_path)) for path in precious):
-        raise InvalidJob("export_path must be a folder of its own")
+    export_path = args.text("export_path")
+    if export_path and Storage(spark).is_within(table.data_path, export_path):
+        raise InvalidJob("export_path is replaced by every run, so it cannot hold the table")
     return export_path

@@ -14,7 +14,7 @@ from quayload.errors import InvalidJob
 from quayload.functions.times import utc_instant
 from quayload.operators.messages import RECORD_DATE, decode_messages, record_date
 from quayload.plans.arguments import Arguments
-from quayload.plans.parts import declared_schema, stream_trigger, target_table
+from quayload.plans.parts import TRIGGER_KEYS, declared_schema, stream_trigger, target_table
 from quayload.sinks.table import Table
 from quayload.sources.formats import provider
 from quayload.sources.topics import Broker, SavedTopics, Tls
@@ -24,6 +24,21 @@ from quayload.streaming.writer import AVAILABLE_NOW, Trigger, stream_to_table
 MESSAGE_FORMATS = ("json",)
 LOCAL_BROKER = "localhost:9092"
 
+TOPIC_KEYS = (
+    "subscribe_topic",
+    "bootstrap_servers",
+    "consumer_group_id",
+    "truststore",
+    "truststore_password",
+    "keystore",
+    "keystore_password",
+    "saved_records_path",
+    "reader_options",
+    "keep_offsets",
+    "dead_letter_location",
+    *TRIGGER_KEYS,
+)
+
 
 @dataclass(frozen=True)
 class TopicTable:
@@ -42,7 +57,10 @@ class TopicTable:
         return decode_messages(records, self.schema, self._kept_columns())
 
     def follow(
-        self, records: DataFrame, trigger: Trigger = AVAILABLE_NOW, dead_letters: Table | None = None
+        self,
+        records: DataFrame,
+        trigger: Trigger = AVAILABLE_NOW,
+        dead_letters: Table | None = None,
     ) -> StreamingQuery:
         """Append a stream. Faulty messages land with nulls, or go to ``dead_letters`` if given."""
         if dead_letters is None:
@@ -93,10 +111,13 @@ class TopicStream:
 
 def plan_topics(spark: SparkSession, args: Arguments, runtime: str) -> TopicStream:
     """The plan for a topic job. Without state, ``update`` mode appends just as ``append`` does."""
+    args.allow_only(TOPIC_KEYS)
     args.choice("src_sys_format", MESSAGE_FORMATS, "json")
     args.choice("outputmode", ["append", "update"], "append")
-    trigger, source = stream_trigger(args), topic_source(args, runtime)
-    if isinstance(source, Broker):
+    trigger, source = stream_trigger(args), subscription(args, runtime)
+    if "saved_records_path" in args:
+        source = SavedTopics(args.text("saved_records_path"), source.topics, source.options)
+    else:
         provider(spark, "kafka")
     table = target_table(spark, args)
     target = TopicTable(table, declared_schema(spark, args), args.flag("keep_offsets"))
@@ -105,20 +126,26 @@ def plan_topics(spark: SparkSession, args: Arguments, runtime: str) -> TopicStre
     return TopicStream(source, target, trigger, dead_letters)
 
 
-def topic_source(args: Arguments, runtime: str) -> Broker | SavedTopics:
-    """Where the records come from. Only a local runtime may reach its broker without TLS."""
-    topics, options = args.names("subscribe_topic"), args.mapping("reader_options")
+def subscription(args: Arguments, runtime: str) -> Broker:
+    """The job's broker and topics. Only a local runtime may do without TLS."""
+    topics, is_local = args.names("subscribe_topic"), runtime == "local"
     if not topics:
         raise InvalidJob("subscribe_topic is required")
-    if "saved_records_path" in args:
-        return SavedTopics(args.text("saved_records_path"), topics, options)
-    is_local, tls = runtime == "local", None
-    if "truststore" in args or not is_local:
-        tls = Tls(
-            args.required("truststore"),
-            args.secret("truststore_password"),
-            args.text("keystore"),
-            args.secret("keystore_password"),
-        )
-    servers = args.text("bootstrap_servers", LOCAL_BROKER) if is_local else args.required("bootstrap_servers")
-    return Broker(servers, topics, args.text("consumer_group_id"), tls, options)
+    if not is_local:
+        args.required("bootstrap_servers")
+    return Broker(
+        args.text("bootstrap_servers", LOCAL_BROKER),
+        topics,
+        args.text("consumer_group_id"),
+        None if is_local and "truststore" not in args else _tls(args),
+        args.mapping("reader_options"),
+    )
+
+
+def _tls(args: Arguments) -> Tls:
+    return Tls(
+        args.required("truststore"),
+        args.secret("truststore_password"),
+        args.text("keystore"),
+        args.secret("keystore_password"),
+    )

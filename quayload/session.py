@@ -48,6 +48,32 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
+    """Within the block, suit Spark to inboxes, in settings that the caller has left alone.
+
+    By default Spark reads at most 32 files per task, each task leaving a tiny file in the table,
+    and a stream starts one task per file just to look it up. Results do not depend on either.
+    """
+    tuning = {
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark),
+    }
+    changed = [key for key in tuning if spark.conf.get(key, None) is None]
+    for key in changed:
+        spark.conf.set(key, tuning[key])
+    try:
+        yield
+    finally:
+        for key in changed:
+            spark.conf.unset(key)
+
+
+def cores(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     """A sibling session with some SQL settings changed, leaving the caller's session alone."""
     sibling = spark.newSession()

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from fnmatch import fnmatch
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from quayload.errors import UnsafeWrite
 from quayload.functions.names import column
+from quayload.storage import Storage, holds_data
 
 ROWS_PER_FILE = 2_000_000
 
@@ -34,15 +38,21 @@ def write_csv(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE)
 
     Null is an empty field and nested values are JSON text. Files are limited in length, because
     a file with quoted line breaks can only be read by one task.
+
+    Raises:
+        UnsafeWrite: If the folder holds anything but an earlier export.
     """
+    for name in filter(holds_data, Storage(rows.sparkSession).children(folder)):
+        if not fnmatch(name, "part-*.csv"):
+            raise UnsafeWrite(f"an export would replace {folder}, which holds {name}")
     nested = (ArrayType, MapType, StructType)
     as_json = {
         field.name: F.to_json(column(field.name))
         for field in rows.schema
         if isinstance(field.dataType, nested)
     }
-    writer = rows.withColumns(as_json).write.options(**LOSSLESS_CSV, maxRecordsPerFile=rows_per_file)
-    writer.csv(folder, mode="overwrite")
+    writer = rows.withColumns(as_json).write.options(**LOSSLESS_CSV)
+    writer.option("maxRecordsPerFile", rows_per_file).csv(folder, mode="overwrite")
 
 
 def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

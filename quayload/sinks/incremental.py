@@ -48,7 +48,7 @@ class IncrementalTable:
         if self.lookback is not None and not self.keys:
             raise InvalidJob("a lookback needs key columns to recognise rows that have landed")
 
-    def load(self, source: DataFrame, where: str | None = None) -> Mark:
+    def load(self, source: DataFrame, where: str | None = None, load: Load | None = None) -> Mark:
         """Append the source's new rows and return the mark that the run started from.
 
         ``where`` is a further SQL filter; None or empty text means none.
@@ -56,7 +56,7 @@ class IncrementalTable:
         mark = self.mark(source.sparkSession)
         if where and where.strip():
             source = source.where(where)
-        self.append(source.where(self.is_due(source.columns, mark)), mark)
+        self.append(source.where(self.is_due(source.columns, mark)), mark, load)
         return mark
 
     def mark(self, spark: SparkSession) -> Mark:
@@ -71,12 +71,12 @@ class IncrementalTable:
             return mark.is_below(cursor)
         return mark.reaches_back_to(cursor, self.lookback)
 
-    def append(self, due: DataFrame, mark: Mark) -> None:
+    def append(self, due: DataFrame, mark: Mark, load: Load | None = None) -> None:
         """Append rows that are due. Landed keys are sought only within the reread window."""
         if self.lookback is not None and mark.text is not None:
             stored = self.table.read(due.sparkSession)
             due = without_keys_in(due, stored.where(self.is_due(stored.columns, mark)), self.keys)
-        self.table.write(due, "append", Load(_WRITER))
+        self.table.write(due, "append", load or Load(_WRITER))
 
 
 def marks_of(spark: SparkSession, table: Table | TableName, cursors: StructType) -> DataFrame:

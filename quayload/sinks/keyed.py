@@ -21,33 +21,44 @@ from quayload.operators.versions import (
     with_keys_in,
     without_keys_in,
 )
-from quayload.session import cached
+from quayload.session import cached, cores
 from quayload.sinks.table import Table
 
+MAX_DEFAULT_BUCKETS = 4096
+
+# The name of the hash partition column ends in the number of buckets, which it thereby records.
+_BUCKET_OF = "key_bucket_of_"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key.
 
     It is partitioned by some of its key columns, best by those in which changes cluster, such as
-    a date. If the table names none, it is partitioned by a hash of the key into ``buckets``
-    folders. Many tasks share a large folder, so their number does not limit parallelism.
+    a date. If the table names none, it is partitioned by a hash of the key. Many tasks share a
+    large partition, so their number limits only how little a change can rewrite.
+
+    Attributes:
+        buckets: The number of hash partitions of a new table; by default one per core of the
+            cluster. An existing table keeps its own.
     """
 
     table: Table
     keys: Sequence[str]
-    buckets: int = 8
+    buckets: int | None = None
 
     def __post_init__(self):
         if not self.keys or not set(self.table.partition_by) <= set(self.keys):
             raise InvalidJob("a keyed table needs key columns, and can be partitioned only by them")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._stored.read(spark).drop(self._bucket_column)
+        table = self._partitioned(spark)
+        return table.read(spark).drop(*set(table.partition_by) - set(self.keys))
 
     def overwrite(self, extract: DataFrame) -> None:
         """Replace the whole table by an extract with one row per key."""
-        self._stored.write(self._placed(extract), "overwrite")
+        table = self._partitioned(extract.sparkSession)
+        table.write(self._placed(extract, table), "overwrite")
 
     def upsert(self, changes: DataFrame, newest_by: Sequence[str]) -> None:
         """Merge rows by key. The row that is largest in ``newest_by`` stays, whole, nulls included.
@@ -55,8 +66,9 @@ class KeyedTable:
         A change wins a tie with the stored row. So repeating a merge changes nothing, and an
         older change never undoes a newer one.
         """
-        spark, table = changes.sparkSession, self._stored
-        changes = self._placed(latest_per_key(changes, self.keys, newest_by))
+        spark = changes.sparkSession
+        table = self._partitioned(spark)
+        changes = self._placed(latest_per_key(changes, self.keys, newest_by), table)
         if not table.exists(spark):
             table.write(changes)
             return
@@ -75,14 +87,15 @@ class KeyedTable:
         The changes, as `compare_snapshots` gives them, replace the content of ``change_log``
         before they are applied, and are returned from there.
         """
-        spark, table = extract.sparkSession, self._stored
+        spark = extract.sparkSession
+        table = self._partitioned(spark)
         stored = self.read(spark) if table.exists(spark) else extract.limit(0)
         extract = conform(extract, stored.schema)
         change_log.write(compare_snapshots(stored, extract, self.keys), "overwrite")
         changes = change_log.read(spark)
 
-        touched = _partitions_of(self._placed(changes), table)
-        rows = _in_partitions(self._placed(extract), table, touched)
+        touched = _partitions_of(self._placed(changes, table), table)
+        rows = _in_partitions(self._placed(extract, table), table, touched)
         if _partitions_of(rows, table) == touched:
             table.replace_partitions(rows)
         else:
@@ -90,20 +103,22 @@ class KeyedTable:
             self.overwrite(extract)
         return changes
 
-    @property
-    def _bucket_column(self) -> str:
-        """The count is part of the name, so a run with another count fails the schema check."""
-        return f"key_bucket_of_{self.buckets}"
-
-    @property
-    def _stored(self) -> Table:
-        return replace(self.table, partition_by=self.table.partition_by or (self._bucket_column,))
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
+    def _partitioned(self, spark: SparkSession) -> Table:
+        """The table with the partition columns that it has, or will get."""
+        if self.table.partition_by:
+            return self.table
+        stored = self.table.layout(spark)
+        if stored and stored.partition_by and stored.partition_by[0].startswith(_BUCKET_OF):
+            return replace(self.table, partition_by=stored.partition_by)
+        buckets = self.buckets or min(cores(spark), MAX_DEFAULT_BUCKETS)
+        return replace(self.table, partition_by=(f"{_BUCKET_OF}{buckets}",))
+
+    def _placed(self, rows: DataFrame, table: Table) -> DataFrame:
         if self.table.partition_by:
             return rows
-        bucket = F.pmod(F.xxhash64(*map(column, self.keys)), F.lit(self.buckets))
-        return rows.withColumn(self._bucket_column, bucket.cast("int"))
+        (name,) = table.partition_by
+        bucket = F.pmod(F.xxhash64(*map(column, self.keys)), int(name.removeprefix(_BUCKET_OF)))
+        return rows.withColumn(name, bucket.cast("int"))
 
 
 def not_yet_landed(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:

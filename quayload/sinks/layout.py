@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import StructField, StructType
 
+from quayload.errors import SchemaMismatch
+
 # Formats whose tables are just the files in a folder. Others, such as Delta, keep their own log.
 PLAIN_FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet", "text")
 
@@ -26,6 +28,8 @@ class Layout:
     @classmethod
     def of(cls, table_format: str, schema: StructType, partition_by: tuple[str, ...]) -> Layout:
         """The layout in which Spark reads such rows back: nullable, partition columns last."""
+        if missing := [name for name in partition_by if name not in schema.names]:
+            raise SchemaMismatch(f"the rows lack the partition column {missing[0]!r}")
         names = [name for name in schema.names if name not in partition_by] + list(partition_by)
         fields = [StructField(name, schema[name].dataType) for name in names]
         return cls(table_format, StructType(fields).toNullable(), partition_by)
@@ -33,11 +37,11 @@ class Layout:
     @classmethod
     def from_json(cls, text: str) -> Layout:
         saved = json.loads(text)
-        return cls(saved["format"], StructType.fromJson(saved["schema"]), tuple(saved["partition_by"]))
+        schema = StructType.fromJson(saved["schema"])
+        return cls(saved["format"], schema, tuple(saved["partition_by"]))
 
     def to_json(self) -> str:
-        schema = self.schema.jsonValue()
-        return json.dumps({"format": self.format, "partition_by": self.partition_by, "schema": schema})
+        return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
 
     @property
     def is_plain_files(self) -> bool:

@@ -1,7 +1,7 @@
-"""Appends that happen exactly once, on formats without transactions.
+"""Writes that land exactly once, on formats without transactions.
 
 Spark writes a load's files beside the table. A receipt then marks them as whole, and they are
-renamed into the table. A load that stops before its receipt has left no trace in the table. One
+renamed into the table. A load that stops before its receipt has added nothing to the table. One
 that stops after it is finished by its writer's next run, and is not written a second time.
 """
 
@@ -11,19 +11,20 @@ import re
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 from quayload.errors import InvalidJob
-from quayload.storage import Storage, holds_data, join_path
+from quayload.storage import NewFolder, Storage, holds_data, join_path
 
-RENAME_THREADS = 16
+RENAMES_PER_THREAD = 32
+RENAME_THREADS = 32
 
-# A receipt is an empty file, named by one of these and the id of its load.
-_STAGED = "_STAGED."
-_WRITTEN = "_WRITTEN."
+# A receipt is an empty file called _LANDED.<folder of the staged files>.<load id>.
+_RECEIPT = "_LANDED"
 
 
 def new_load_id() -> str:
@@ -48,51 +49,61 @@ class Staging:
     """One writer's folder beside a table: its load in flight and the receipt of its last one."""
 
     def __init__(self, spark: SparkSession, folder: str, data_path: str):
-        self.folder = folder
-        self._data_path = data_path
         self._storage = Storage(spark)
+        self._folder = folder
+        self._data_path = data_path
 
-    def commit(self, load_id: str) -> None:
-        """Mark the files in the folder as a whole load, and move them into the table."""
-        self._issue(_STAGED + load_id)
-        self._publish()
+    @contextmanager
+    def attempt(self, load_id: str) -> Iterator[str]:
+        """Give a new folder to write to. Its files land only if the block ends without an error."""
+        staged = NewFolder(self._storage, self._folder)
+        try:
+            yield staged.path
+        except Exception:
+            staged.remove()
+            raise
+        self._issue_receipt(staged.name, load_id)
+        self._publish(staged.path)
+        staged.remove()
 
     def acknowledge(self, load_id: str) -> None:
         """Record a load that was written straight to the table."""
-        self._issue(_WRITTEN + load_id)
+        self._issue_receipt("none", load_id)
 
     def finish(self) -> str | None:
         """Move in what the last recorded load left behind, and return that load's id."""
         receipt = self._receipt()
         if receipt is None:
             return None
-        if receipt.startswith(_STAGED):
-            self._publish()
-        return receipt.partition(".")[2]
+        _, staged_name, load_id = receipt.split(".", 2)
+        self._publish(join_path(self._folder, staged_name))
+        return load_id
 
     def _receipt(self) -> str | None:
-        names = self._storage.children(self.folder)
-        return next((name for name in names if name.startswith((_STAGED, _WRITTEN))), None)
+        names = self._storage.children(self._folder)
+        return next((name for name in names if name.startswith(_RECEIPT)), None)
 
-    def _issue(self, receipt: str) -> None:
-        earlier, path = self._receipt(), join_path(self.folder, receipt)
+    def _issue_receipt(self, staged_name: str, load_id: str) -> None:
+        earlier = self._receipt()
+        receipt = join_path(self._folder, f"{_RECEIPT}.{staged_name}.{load_id}")
         if earlier is None:
-            self._storage.write_text(path)
+            self._storage.write_text(receipt)
         else:
-            self._storage.rename(join_path(self.folder, earlier), path)
-
-    def _publish(self) -> None:
-        """One rename per written file, as in the commit of any Spark write."""
-        with ThreadPoolExecutor(RENAME_THREADS) as pool:
-            moves = self._moves(self.folder, self._data_path)
-            for move in [pool.submit(self._storage.rename, *move) for move in moves]:
-                move.result()
-
-    def _moves(self, source: str, destination: str) -> Iterator[tuple[str, str]]:
-        children = self._storage.children(source)
-        names = [name for name in children if holds_data(name)]
-        if names:
-            self._storage.make_folder(destination)
-        for name in names:
-            move = join_path(source, name), join_path(destination, name)
-            yield from self._moves(*move) if children[name] else [move]
+            self._storage.rename(join_path(self._folder, earlier), receipt)
+
+    def _publish(self, staged: str) -> None:
+        """One rename per written file or new partition, as in the commit of any Spark write."""
+        moves = list(self._moves(staged, self._data_path))
+        threads = min(RENAME_THREADS, len(moves) // RENAMES_PER_THREAD + 1)
+        with ThreadPoolExecutor(threads) as pool:
+            for renamed in [pool.submit(self._storage.rename, *move) for move in moves]:
+                renamed.result()
+
+    def _moves(self, staged: str, folder: str) -> Iterator[tuple[str, str]]:
+        for name in filter(holds_data, self._storage.children(staged)):
+            source, destination = join_path(staged, name), join_path(folder, name)
+            is_known_partition = "=" in name and self._storage.exists(destination)
+            if is_known_partition:
+                yield from self._moves(source, destination)
+            else:
+                yield source, destination

@@ -11,9 +11,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayload.errors import InvalidJob, SchemaMismatch, TableExists, UnsafeWrite
 from quayload.functions.names import column
@@ -24,7 +25,7 @@ from quayload.sinks.csv_export import LOSSLESS_CSV, MICROSECOND_TIMES
 from quayload.sinks.layout import Layout
 from quayload.sinks.staging import Load, Staging
 from quayload.sources.formats import provider
-from quayload.storage import Storage, is_within, join_path
+from quayload.storage import Storage, join_path
 
 SAVE_MODES = ("append", "overwrite", "ignore", "error")
 
@@ -48,9 +49,8 @@ class Table:
     def checkpoint_path(self) -> str:
         return join_path(self.location, "checkpoint")
 
-    @property
-    def _layout_path(self) -> str:
-        return join_path(self.location, "layout.json")
+    def exists(self, spark: SparkSession) -> bool:
+        return self.layout(spark) is not None
 
     def layout(self, spark: SparkSession) -> Layout | None:
         """The stored layout, or None if there is no table. An unreadable table raises.
@@ -64,63 +64,58 @@ class Table:
             return Layout.from_json(storage.read_text(self._layout_path))
         if set(storage.children(self.data_path)) <= {"_temporary"}:
             return None
-        written_by_others = self._reader(spark, self.format).load(self.data_path)
-        return Layout.of(self.format, written_by_others.schema, self.partition_by)
-
-    def exists(self, spark: SparkSession) -> bool:
-        return self.layout(spark) is not None
+        return self._layout_of(_reader(spark, self.format).load(self.data_path).schema)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows as they are now, read by location."""
         layout = self.layout(spark)
         if layout is None:
             raise FileNotFoundError(f"there is no table at {self.location}")
-        reader = self._reader(spark, layout.format)
-        if layout.is_plain_files:
-            reader = reader.schema(layout.schema)
-        return reader.load(self.data_path)
+        schema = layout.schema if layout.is_plain_files else None
+        return _reader(spark, layout.format).load(self.data_path, schema=schema)
 
     def create(self, spark: SparkSession, schema: StructType) -> None:
         """Create the table without rows, unless it exists. Its columns then bind all appends."""
-        self.write(no_rows(spark, schema), "ignore")
+        layout = self._layout_of(schema)
+        if self.exists(spark):
+            return
+        self._require_writable(spark)
+        if not layout.is_plain_files:
+            self._writer(no_rows(spark, schema)).save(self.data_path, mode="append")
+        self._adopt(spark, layout, None)
+        self._register(spark, layout)
 
     def write(self, rows: DataFrame, mode: str = "append", load: Load | None = None) -> bool:
         """Write rows in one of the `SAVE_MODES`; return False if the write was skipped.
 
         An append never changes the table's columns: they are matched by name, missing ones are
-        null, and any other difference raises `SchemaMismatch` before anything is written.
+        null, and any other difference raises `SchemaMismatch` before anything is written. An
+        overwrite keeps the old rows until all new ones are written, so it may read the table.
 
-        With a ``load``, the write leaves a receipt and is skipped if it was its writer's last. An
-        append then lands completely or not at all, wherever it is interrupted.
+        With a ``load``, the write lands completely or not at all, wherever it is interrupted, and
+        is skipped if it repeats its writer's last one.
         """
         if mode not in SAVE_MODES:
             raise InvalidJob(f"the save mode must be one of {', '.join(SAVE_MODES)}, not {mode!r}")
         spark = rows.sparkSession
-        is_repeat = load is not None and self.finish_load(spark, load.writer) == load.id
         stored = self.layout(spark)
-        if stored and (is_repeat or mode == "ignore"):
-            self._register(spark, stored)
-            return False
-        if stored and mode == "error":
-            raise TableExists(f"there already is a table at {self.location}")
-        self._require_ours(spark)
-        if stored and mode == "append":
-            rows = self._fit(rows, stored)
-        if stored and mode == "overwrite":
-            self._require_not_read_by(rows)
-
-        layout = self._layout_of(rows.schema)
-        is_staged = load is not None and mode != "overwrite" and layout.is_plain_files
-        if is_staged:
-            staging = self._staging(spark, load.writer)
-            self._writer(rows).save(staging.folder, mode="overwrite")
-            self._save_layout(spark, layout, stored)
-            staging.commit(load.id)
+        if stored:
+            is_repeat = load is not None and self.finish_load(spark, load.writer) == load.id
+            if is_repeat or mode == "ignore":
+                self._require_own_name(spark)
+                self._register(spark, stored)
+                return False
+            if mode == "error":
+                raise TableExists(f"there already is a table at {self.location}")
+            if mode == "append":
+                rows = self._fit(rows, stored)
+
+        layout, replaces = self._layout_of(rows.schema), stored is not None and mode == "overwrite"
+        self._require_writable(spark)
+        if layout.is_plain_files and (load or replaces):
+            self._write_staged(rows, stored, replaces, load or Load("overwrite"))
         else:
-            self._writer(rows).save(self.data_path, mode=mode if stored else "append")
-            self._save_layout(spark, layout, stored)
-            if load:
-                self._staging(spark, load.writer).acknowledge(load.id)
+            self._write_directly(rows, stored, replaces, load)
         self._register(spark, layout)
         return True
 
@@ -133,49 +128,81 @@ class Table:
         if not self.partition_by:
             raise UnsafeWrite(f"the table at {self.location} has no partitions to replace")
         spark = rows.sparkSession
+        self.create(spark, rows.schema)
+        self._require_writable(spark)
         stored = self.layout(spark)
-        if stored is None:
-            self.write(rows)
-            return
-        self._require_ours(spark)
-        writer = self._writer(self._fit(rows, stored)).option("partitionOverwriteMode", "dynamic")
-        writer.save(self.data_path, mode="overwrite")
+        writer = self._writer(self._fit(rows, stored))
+        writer.save(self.data_path, mode="overwrite", partitionOverwriteMode="dynamic")
         self._register(spark, stored)
 
     def finish_load(self, spark: SparkSession, writer: str) -> str | None:
-        """Complete a writer's last landed load, should it have been cut short, and return its id."""
+        """Complete a writer's last landed load, should it have been cut short; return its id."""
         return self._staging(spark, writer).finish()
 
-    def _staging(self, spark: SparkSession, writer: str) -> Staging:
-        return Staging(spark, join_path(self.location, "staging", writer), self.data_path)
-
-    def _reader(self, spark: SparkSession, table_format: str):
-        options = _FORMAT_OPTIONS.get(table_format, {})
-        return spark.read.format(provider(spark, table_format)).options(**options)
+    def _write_staged(
+        self, rows: DataFrame, stored: Layout | None, replaces: bool, load: Load
+    ) -> None:
+        spark = rows.sparkSession
+        with self._staging(spark, load.writer).attempt(load.id) as folder:
+            self._writer(rows).save(folder)
+            if replaces:
+                self._truncate(spark)
+            self._adopt(spark, self._layout_of(rows.schema), stored)
+
+    def _write_directly(
+        self, rows: DataFrame, stored: Layout | None, replaces: bool, load: Load | None
+    ) -> None:
+        spark, writer = rows.sparkSession, self._writer(rows)
+        if load and load.id.isdecimal():
+            # With these, Delta skips a repeated batch in the same transaction as the write.
+            writer = writer.options(txnAppId=load.writer, txnVersion=load.id)
+        mode = "overwrite" if replaces else "append"
+        writer.save(self.data_path, mode=mode, partitionOverwriteMode="static")
+        self._adopt(spark, self._layout_of(rows.schema), stored)
+        if load:
+            self._staging(spark, load.writer).acknowledge(load.id)
+
+    def _truncate(self, spark: SparkSession) -> None:
+        """Overwrite with no rows; being partitioned, they leave not even an empty file.
+
+        Loads that were cut short are finished first, or their rest would turn up afterwards.
+        """
+        for writer in Storage(spark).children(join_path(self.location, "staging")):
+            self.finish_load(spark, writer)
+        nothing = spark.range(0).withColumn("part", F.lit(0)).write.partitionBy("part")
+        nothing.save(self.data_path, "parquet", "overwrite", partitionOverwriteMode="static")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer_format = provider(rows.sparkSession, self.format)
         if self.partition_by:
             # Gathers each partition's rows into few files, but splits a partition that is large.
-            rows = rows.hint("rebalance", *map(column, self.partition_by))
-        writer = rows.write.format(provider(rows.sparkSession, self.format))
-        return writer.options(**_FORMAT_OPTIONS.get(self.format, {})).partitionBy(*self.partition_by)
+            balanced = rows.hint("rebalance", *map(column, self.partition_by))
+            writer = balanced.write.partitionBy(*self.partition_by)
+        else:
+            writer = rows.write
+        return writer.format(writer_format).options(**_FORMAT_OPTIONS.get(self.format, {}))
+
+    def _staging(self, spark: SparkSession, writer: str) -> Staging:
+        return Staging(spark, join_path(self.location, "staging", writer), self.data_path)
+
+    @property
+    def _layout_path(self) -> str:
+        return join_path(self.location, "layout.json")
 
     def _layout_of(self, schema: StructType) -> Layout:
-        missing = [name for name in self.partition_by if name not in schema.names]
-        if missing:
-            raise SchemaMismatch(f"the rows lack the partition column {missing[0]!r}")
-        return Layout.of(self.format, schema, self.partition_by)
+        return Layout.of(self.format, schema, tuple(self.partition_by))
 
     def _fit(self, rows: DataFrame, stored: Layout) -> DataFrame:
-        if (stored.format, stored.partition_by) != (self.format, self.partition_by):
+        if (stored.format, stored.partition_by) != (self.format, tuple(self.partition_by)):
             raise SchemaMismatch(
                 f"the table at {self.location} is {stored.format}, "
                 f"partitioned by {list(stored.partition_by)}"
             )
         return conform(rows, stored.schema)
 
-    def _save_layout(self, spark: SparkSession, layout: Layout, stored: Layout | None) -> None:
-        if layout != stored:
+    def _adopt(self, spark: SparkSession, layout: Layout, stored: Layout | None) -> None:
+        """Record a new layout, and drop the name so that it is registered with it."""
+        if layout.is_plain_files and layout != stored:
             storage = Storage(spark)
             storage.write_text(self._layout_path, layout.to_json())
             storage.make_folder(self.data_path)
@@ -183,19 +210,20 @@ class Table:
                 self.name.drop(spark)
 
     def _register(self, spark: SparkSession, layout: Layout) -> None:
+        spark.catalog.refreshByPath(self.data_path)
         if self.name:
             self.name.register(spark, self.data_path, layout)
 
-    def _require_ours(self, spark: SparkSession) -> None:
+    def _require_writable(self, spark: SparkSession) -> None:
         if Storage(spark).exists(join_path(self.data_path, "_spark_metadata")):
-            raise UnsafeWrite(f"Spark's file sink owns {self.data_path} and hides other files there")
+            raise UnsafeWrite(f"Spark's file sink owns {self.data_path} and would hide new files")
+        self._require_own_name(spark)
+
+    def _require_own_name(self, spark: SparkSession) -> None:
         if self.name:
             self.name.require_free_or_at(spark, self.data_path)
 
-    def _require_not_read_by(self, rows: DataFrame) -> None:
-        """Spark empties the folder before it reads, so such an overwrite would lose the table."""
-        storage = Storage(rows.sparkSession)
-        data_path = storage.qualify(self.data_path)
-        folders = {unquote(uri).rpartition("/")[0] for uri in rows.inputFiles()}
-        if any(is_within(storage.qualify(folder), data_path) for folder in folders):
-            raise UnsafeWrite(f"cannot overwrite {self.location} with rows that are read from it")
+
+def _reader(spark: SparkSession, table_format: str) -> DataFrameReader:
+    options = _FORMAT_OPTIONS.get(table_format, {})
+    return spark.read.format(provider(spark, table_format)).options(**options)

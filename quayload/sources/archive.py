@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from quayload.errors import InvalidJob
-from quayload.storage import Storage, is_within, join_path
+from quayload.storage import Storage, join_path
 
 FILES_PER_TASK = 500
 
@@ -53,7 +53,7 @@ def check_archive(spark: SparkSession, inbox: str, archive: str) -> None:
         raise InvalidJob("the archive must be on the same file system as the inbox")
     if scheme not in _ARROW_SCHEMES:
         raise InvalidJob(f"cannot archive on {scheme}; supported are {', '.join(_ARROW_SCHEMES)}")
-    if is_within(archive, inbox):
+    if storage.is_within(archive, inbox):
         raise InvalidJob("the archive must lie outside the inbox")
 
 

@@ -17,11 +17,14 @@ from quayload.functions.json_text import REJECTED, is_json_object, with_rejected
 from quayload.functions.names import column
 from quayload.functions.times import STRICT_DATES
 from quayload.operators.documents import parse_documents
+from quayload.session import cores
 from quayload.sources.formats import provider
 from quayload.storage import Storage
 
 Reader = DataFrameReader | DataStreamReader
 
+_RAW_BYTES_PER_TASK = 256 << 10
+_SPREAD_UP_TO_TASKS_PER_CORE = 32
 _DEFAULT_OPTIONS = {"csv": CSV_DIALECT, "json": {"multiLine": "true", **STRICT_DATES}}
 
 
@@ -105,6 +108,17 @@ class FileSource:
         ]
 
 
+def read_raw_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet that holds text still to be parsed, spread out if it is too small to fill the cores.
+
+    Spark sizes splits by compressed bytes, which understate such work. Large input is not shuffled.
+    """
+    rows = spark.read.parquet(path)
+    tasks = Storage(spark).size(path) // _RAW_BYTES_PER_TASK
+    is_small = 1 < tasks < cores(spark) * _SPREAD_UP_TO_TASKS_PER_CORE
+    return rows.repartition(min(tasks, cores(spark))) if is_small else rows
+
+
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """One row per non-empty text file: ``file_id``, ``file_name``, ``arrived_at``, ``file_content``.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
 from quayload.functions.json_text import parse_records
-from quayload.session import session_with
+from quayload.session import session_with, tuned_for_small_files
 
 # Spark describes variants almost in DDL. These words differ; quoted and bare names are skipped.
 _DDL_WORDS = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING", "DECIMAL": "DOUBLE"}
@@ -30,7 +30,8 @@ def infer_document_schema(spark: SparkSession, path: str) -> StructType:
     files = session.read.text(path, wholetext=True)
     records = files.select(F.explode(parse_records(F.col("value"), VariantType())).alias("record"))
     objects = records.where(F.col("record").try_cast("struct<>").isNotNull())
-    described = objects.agg(F.schema_of_variant_agg("record")).first()[0]
+    with tuned_for_small_files(session):
+        described = objects.agg(F.schema_of_variant_agg("record")).first()[0]
     ddl = _NAME_OR_WORD.sub(lambda found: _DDL_WORDS.get(found[1], found[0]), described)
     schema = _without_empty_structs(DataType.fromDDL(ddl))
     return schema if isinstance(schema, StructType) else StructType()

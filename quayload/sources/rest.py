@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from quayload.functions.json_text import string_members
 from quayload.functions.names import column
 from quayload.operators.calls import STATUS_OK, endpoint
+from quayload.session import cores
 
 SECRET_PARAMS = ("key", "api_key", "apikey", "apiKey", "token", "access_token", "password")
 REQUESTS_PER_BATCH = 256
@@ -119,7 +120,7 @@ class Fetcher:
         spark = requests.sparkSession
         params, headers = _as_map(requests, "params"), _as_map(requests, "headers")
         context = [column(name) for name in self.context]
-        outgoing = requests.repartition(self.tasks or spark.sparkContext.defaultParallelism).select(
+        outgoing = requests.repartition(self.tasks or cores(spark)).select(
             *[column(name) for name in keep if name != "url"],
             endpoint(F.col("url")).alias("url"),
             self._query_text(params).alias("query_text"),

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayload.session import cores
 from quayload.sources.formats import provider
 
 # The columns of Spark's Kafka source. All message operators take records of this shape.
@@ -75,7 +76,7 @@ class Broker:
         return self._open(spark, spark.read)
 
     def _open(self, spark: SparkSession, reader) -> DataFrame:
-        options = self.reader_options(spark.sparkContext.defaultParallelism)
+        options = self.reader_options(cores(spark))
         return reader.format(provider(spark, "kafka")).options(**options).load()
 
 

@@ -6,6 +6,9 @@ the cluster's credentials apply. Table data never passes through here.
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -14,11 +17,6 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/\\"), *names])
 
 
-def is_within(path: str, folder: str) -> bool:
-    """Whether a qualified path is a qualified folder or lies below it."""
-    return join_path(path, "").startswith(join_path(folder, ""))
-
-
 def holds_data(name: str) -> bool:
     """Whether Spark reads a file or folder of this name rather than skipping it as hidden."""
     return not name.startswith(".") and (not name.startswith("_") or "=" in name)
@@ -31,44 +29,50 @@ class Storage:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
-    def _locate(self, path: str):
+    def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system and path objects for a path."""
         located = self._path(path)
         return located.getFileSystem(self._conf), located
 
     def qualify(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         return system.makeQualified(located).toString()
 
+    def is_within(self, path: str, folder: str) -> bool:
+        """Whether a path is a folder or lies below it."""
+        return join_path(self.qualify(path), "").startswith(join_path(self.qualify(folder), ""))
+
     def exists(self, path: str) -> bool:
         """False only if the store answers "not found"; any other trouble raises."""
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         return system.exists(located)
 
     def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        system, located = self._locate(path)
-        return system.getContentSummary(located).getLength()
-
-    def children(self, folder: str) -> dict[str, bool]:
-        """The names in a folder, each with whether it is a folder too; none if it is absent."""
-        system, located = self._locate(folder)
+        """The bytes in the files that a path or glob names, and below the folders it names."""
+        system, located = self.locate(path)
+        matches = system.globStatus(located)
+        return sum(system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+    def children(self, folder: str) -> list[str]:
+        """The names in a folder; none if it is absent."""
+        system, located = self.locate(folder)
         if not system.exists(located):
-            return {}
-        return {item.getPath().getName(): item.isDirectory() for item in system.listStatus(located)}
+            return []
+        return [child.getPath().getName() for child in system.listStatus(located)]
 
     def make_folder(self, folder: str) -> None:
-        system, located = self._locate(folder)
+        system, located = self.locate(folder)
         if not system.mkdirs(located):
             raise OSError(f"could not create {folder}")
 
     def rename(self, source: str, destination: str) -> None:
-        system, located = self._locate(source)
+        system, located = self.locate(source)
         if not system.rename(located, self._path(destination)):
             raise OSError(f"could not move {source} to {destination}")
 
     def read_text(self, path: str) -> str:
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         stream = system.open(located)
         try:
             return bytes(stream.readAllBytes()).decode("utf-8-sig")
@@ -76,9 +80,21 @@ class Storage:
             stream.close()
 
     def write_text(self, path: str, text: str = "") -> None:
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         stream = system.create(located, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+
+class NewFolder:
+    """A folder under a random name, and the only kind of path that this library ever removes."""
+
+    def __init__(self, storage: Storage, parent: str):
+        self.name = uuid.uuid4().hex
+        self.path = join_path(parent, self.name)
+        self._system, self._located = storage.locate(self.path)
+
+    def remove(self) -> None:
+        self._system.delete(self._located, True)

@@ -68,6 +68,7 @@ def stream_to_table(
             # A skipped batch must still be run, or its state would not be saved.
             batch.write.save(format="noop", mode="append")
 
+    table.create(stream.sparkSession, stream.schema)
     return write_batches(stream, table.checkpoint_path, write, trigger, output_mode)
 
 
