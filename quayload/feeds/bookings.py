@@ -61,4 +61,5 @@ def value_by_priority(bookings: DataFrame) -> DataFrame:
 
 def _read_bookings(spark: SparkSession, data_dir: str, keep_broken: bool = True) -> DataFrame:
     files = read_for_parsing(spark, data_dir, "booking_files").select("file_content")
-    return parse_documents(files, "file_content", declared(spark, "booking"), keep_broken=keep_broken)
+    schema = declared(spark, "booking")
+    return parse_documents(files, "file_content", schema, keep_broken=keep_broken)

@@ -54,13 +54,16 @@ def read_records(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
 
 def decode_topic_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the scan table under a wider schema, recovering fields that producers added later."""
-    scans = TopicTable(Workspace.new(spark).table("scans"), declared(spark, "scan_wide"), keep_offsets=True)
+    table = Workspace.new(spark).table("scans")
+    scans = TopicTable(table, declared(spark, "scan_wide"), keep_offsets=True)
     scans.rebuild(read_records(spark, data_dir, *SCAN_TOPICS))
     lineage = ["kafka_topic", "msg_partition", "msg_offset", "row_insert_ts"]
-    return flatten(scans.table.read(spark).select(*lineage, "event_id", "scanned_at", "app_build", "geo"))
+    return flatten(table.read(spark).select(*lineage, "event_id", "scanned_at", "app_build", "geo"))
 
 
-def reload_topic_day(spark: SparkSession, data_dir: str, day: date = date(2025, 3, 20)) -> DataFrame:
+def reload_topic_day(
+    spark: SparkSession, data_dir: str, day: date = date(2025, 3, 20)
+) -> DataFrame:
     """Land parcel scans by day, reload one day to fill in ``app_build``, and count each day."""
     table = Workspace.new(spark).table("scans", partition_by=(RECORD_DATE,))
     records = read_records(spark, data_dir, PARCEL_SCANS)
@@ -80,7 +83,8 @@ def profile_landed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and value kinds that each topic really carries, declared or not."""
     schemas = dict.fromkeys(SCAN_TOPICS, declared(spark, "scan"))
-    return field_drift(read_records(spark, data_dir), {**schemas, STATE_TOPIC: declared(spark, "state")})
+    schemas[STATE_TOPIC] = declared(spark, "state")
+    return field_drift(read_records(spark, data_dir), schemas)
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +107,7 @@ def scan_listing(scans: DataFrame) -> DataFrame:
 
 
 def daily_landings(scans: DataFrame) -> DataFrame:
-    """Per topic and UTC day of a scan table: its rows, those with an event id, and the last time."""
+    """Per topic and UTC day of a scan table: its rows, those with an id, and the last time."""
     day = utc_date(F.col("row_insert_ts")).alias(RECORD_DATE)
     return scans.groupBy("kafka_topic", day).agg(
         F.count("*").alias("landed_rows"),

@@ -28,15 +28,17 @@ SHIPMENT_JOB = {
 def quarantine_csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the lines that fit the schema; return the others, with their place and reason."""
     space = Workspace.new(spark)
-    files, quarantine = read_for_parsing(spark, data_dir, "shipment_files"), space.table("quarantine")
-    land_or_quarantine(files, declared(spark, "shipment"), space.table("shipments"), quarantine, space.run_id)
+    files = read_for_parsing(spark, data_dir, "shipment_files")
+    shipments, quarantine = space.table("shipments"), space.table("quarantine")
+    land_or_quarantine(files, declared(spark, "shipment"), shipments, quarantine, space.run_id)
     return quarantine.read(spark)
 
 
 def skip_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load two drops, skipping every file whose content has landed before; return the ledger."""
     space = Workspace.new(spark)
-    target = LedgeredTable(space.table("shipments"), space.table("ledger"), declared(spark, "shipment"))
+    schema = declared(spark, "shipment")
+    target = LedgeredTable(space.table("shipments"), space.table("ledger"), schema)
     drops = half_months(read_for_parsing(spark, data_dir, "shipment_files"), "arrived_at")
     for run_no, drop in enumerate(drops, start=1):
         target.load(drop, run_id=str(run_no))
@@ -58,7 +60,8 @@ def shipment_tracking_table(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace.new(spark)
     shipments, tracking = space.table("shipments"), space.table("tracking")
     scans = TopicTable(space.table("scans"), declared(spark, "scan"), keep_offsets=True)
-    lines = parse_lines(read_for_parsing(spark, data_dir, "shipment_files"), declared(spark, "shipment"))
+    files = read_for_parsing(spark, data_dir, "shipment_files")
+    lines = parse_lines(files, declared(spark, "shipment"))
     loads = [
         partial(shipments.write, clean_columns(lines.select("record.*"))),
         partial(scans.rebuild, read_records(spark, data_dir, PARCEL_SCANS)),
@@ -73,7 +76,8 @@ def track_shipments(shipments: DataFrame, scans: DataFrame) -> DataFrame:
 
     Both sides are reduced to one row per shipment before they meet, so hot ones cannot multiply.
     """
-    filed = shipments.where(_names_a_shipment()).groupBy("ship_ref").agg(F.count("*").alias("file_rows"))
+    named = shipments.where(_names_a_shipment())
+    filed = named.groupBy("ship_ref").agg(F.count("*").alias("file_rows"))
     scanned = (
         scans.where(F.col("ship_ref").isNotNull())
         .groupBy("ship_ref")

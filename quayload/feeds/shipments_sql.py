@@ -3,7 +3,9 @@
 from quayload.feeds.scans_sql import PARCEL_SCANS
 from quayload.feeds.sql_parts import delimited_lines, typed
 
-SHIPMENT_COLUMNS = "ship_ref, account, shipmode, ship_date, post_code, pieces, total_, insured, remarks"
+SHIPMENT_COLUMNS = (
+    "ship_ref, account, shipmode, ship_date, post_code, pieces, total_, insured, remarks"
+)
 
 SHIPMENT_LINES = f"""
     SELECT *,

@@ -59,7 +59,8 @@ def records(text: str) -> str:
 def typed(field: str, sql_type: str = "VARCHAR") -> str:
     """A delimited field in its type; null if it is empty, missing or ill-typed."""
     form = _TEXT_FORMS[sql_type.partition("(")[0]]
-    return f"CASE WHEN regexp_full_match({field}, '{form}') THEN TRY_CAST({field} AS {sql_type}) END"
+    value = f"TRY_CAST({field} AS {sql_type})"
+    return f"CASE WHEN regexp_full_match({field}, '{form}') THEN {value} END"
 
 
 def file_lines(files: str) -> str:
@@ -85,7 +86,8 @@ def delimited_lines(files: str, delimiter: str) -> str:
 
 def above_mark(cursor: str, landed: str) -> str:
     """The condition of an incremental load into a table that holds the rows of ``landed``."""
-    return f"{cursor} IS NOT NULL AND coalesce({cursor} > (SELECT max({cursor}) FROM {landed}), true)"
+    mark = f"(SELECT max({cursor}) FROM {landed})"
+    return f"{cursor} IS NOT NULL AND coalesce({cursor} > {mark}, true)"
 
 
 def _json_path(path: str) -> str:

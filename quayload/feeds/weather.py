@@ -17,6 +17,7 @@ from quayload.feeds.inputs import (
     schema_file,
 )
 from quayload.feeds.workspace import Workspace, job_argument
+from quayload.functions.evaluation import computed_once
 from quayload.functions.json_text import parse_object
 from quayload.operators.calls import STATUS_OK, retry_list
 from quayload.operators.documents import parse_documents
@@ -76,7 +77,8 @@ def ingest_api_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every request from the executors and keep each answer or failure, without the key."""
-    requests, folder = read_input(spark, data_dir, "api_calls"), Workspace.new(spark).path("answers")
+    requests = read_input(spark, data_dir, "api_calls")
+    folder = Workspace.new(spark).path("answers")
     return REPLAY.fetch(requests, folder, keep=["call_id"]).drop("url")
 
 
@@ -99,13 +101,15 @@ def upsert_latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Workspace.new(spark).table("forecasts", partition_by=("weather_date",))
     forecasts, schema = KeyedTable(table, FORECAST_KEYS), declared(spark, "forecast")
     for calls in half_months(_good_calls(spark, data_dir, "forecast"), "called_at"):
-        forecasts.upsert(forecast_hours(calls, schema), ["called_at", "call_id", "day_no", "hour_no"])
+        hours = forecast_hours(calls, schema)
+        forecasts.upsert(hours, newest_by=["called_at", "call_id", "day_no", "hour_no"])
     return forecasts.read(spark).select(*FORECAST_KEYS, "temp_c", "sky", "call_id", "called_at")
 
 
 def forecast_hours(calls: DataFrame, schema: StructType) -> DataFrame:
     """One row per fully keyed hour of each answer that is an object, with its place in the body."""
-    answers = calls.select("call_id", "called_at", F.inline(F.array(parse_object(F.col("body"), schema))))
+    payload = parse_object(F.col("body"), schema)["payload"]
+    answers = calls.withColumn("payload", computed_once(payload))
     days = answers.select("*", F.posexplode("payload.forecast.days").alias("day_no", "day"))
     hours = days.select("*", F.posexplode("day.hours").alias("hour_no", "hour"))
     return hours.select(

@@ -62,7 +62,9 @@ FORECAST_HOURS_AND_ALERTS = f"""
     SELECT call_id, {member("answer", "location.postcode")} AS postcode, {_DAY_AND_HOUR},
            {member("h", "condition.code", "INTEGER")} AS sky_code,
            {member("alert", "event")} AS alerts_event
-    FROM (SELECT *, {each_or_null(elements("answer", "alerts"))} AS alert FROM ({_hours("forecast")}))
+    FROM (
+        SELECT *, {each_or_null(elements("answer", "alerts"))} AS alert FROM ({_hours("forecast")})
+    )
 """
 
 PLACES = f"""

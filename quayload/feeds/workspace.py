@@ -24,7 +24,8 @@ class Workspace:
     @classmethod
     def new(cls, spark: SparkSession) -> Workspace:
         run_id = uuid.uuid4().hex[:16]
-        return cls(Storage(spark).qualify(join_path(shared_folder(spark), f"quayload-{run_id}")), run_id)
+        root = join_path(shared_folder(spark), f"quayload-{run_id}")
+        return cls(Storage(spark).qualify(root), run_id)
 
     def path(self, *names: str) -> str:
         return join_path(self.root, *names)
@@ -45,6 +46,6 @@ def job_argument(table: Table, **settings) -> str:
         "table_format": table.format,
         "partition_by": table.partition_by,
     }
-    if table.name:
-        target |= {"catalog": table.name.catalog, "db": table.name.database, "table": table.name.table}
+    if name := table.name:
+        target |= {"catalog": name.catalog, "db": name.database, "table": name.table}
     return json.dumps({**settings, **target})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,18 +15,20 @@ from quayload.functions.times import period_number
 from quayload.operators.running import with_smallest_after
 
 STATUS_OK = 200
+SECRET_PARAMS = ("key", "api_key", "apikey", "apiKey", "token", "access_token", "password")
 
 
-def endpoint(url: Column) -> Column:
-    """A URL without the parts that can hold a credential: its login and its query."""
-    return F.regexp_replace(url, r"(?<=://)[^/?]*@|(?s:\?.*)", "")
+def redacted(url: Column, secret_params: Sequence[str] = SECRET_PARAMS) -> Column:
+    """A URL with its login and the values of its secret parameters masked."""
+    names = "|".join(map(re.escape, secret_params))
+    return F.regexp_replace(url, rf"(?<=://)[^/?]*(?=@)|(?<=[?&](?:{names})=)[^&]*", "***")
 
 
 def failed_calls(calls: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The calls without status 200: the ``keep`` columns, ``url`` and ``status``."""
     kept = [column(name) for name in keep if name not in ("url", "status")]
     failed = calls.where(~F.col("status").eqNullSafe(STATUS_OK))
-    return failed.select(*kept, endpoint(F.col("url")).alias("url"), "status")
+    return failed.select(*kept, redacted(F.col("url")).alias("url"), "status")
 
 
 def require_success(calls: DataFrame) -> None:
@@ -60,7 +63,7 @@ def retry_list(calls: DataFrame, block_seconds: int = 60) -> DataFrame:
     )
     return followed.where(F.col("reason").isNotNull()).select(
         "call_id",
-        endpoint(F.col("url")).alias("url"),
+        redacted(F.col("url")).alias("url"),
         "status",
         "reason",
         F.col("next_good.call_id").alias("recovered_by"),

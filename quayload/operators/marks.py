@@ -51,7 +51,9 @@ class Mark:
         return cursor >= (self.value - F.lit(lookback)).cast(self.data_type)
 
 
-def reconcile(versions: DataFrame, source: DataFrame, keys: Sequence[str], cursor: str, mark: Mark) -> DataFrame:
+def reconcile(
+    versions: DataFrame, source: DataFrame, keys: Sequence[str], cursor: str, mark: Mark
+) -> DataFrame:
     """One row per key whose newest landed version disagrees with the source.
 
     ``problem`` is 'missing', 'stale' or 'deleted'. ``cause`` tells why the load that started from

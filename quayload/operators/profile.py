@@ -36,7 +36,9 @@ def even_bounds(value: Column, parts: int) -> Column:
 def split_bounds(rows: DataFrame, key: str, parts: int) -> DataFrame:
     """`even_bounds` as rows of ``bound_no``, ``upper_<key>`` and the number of ``keyed_rows``."""
     value = column(key)
-    summary = rows.agg(even_bounds(value, parts).alias("bounds"), F.count(value).alias("keyed_rows"))
+    summary = rows.agg(
+        even_bounds(value, parts).alias("bounds"), F.count(value).alias("keyed_rows")
+    )
     bounds = summary.select(F.posexplode("bounds").alias("bound_no", f"upper_{key}"), "keyed_rows")
     return bounds.withColumn("bound_no", F.col("bound_no") + 1)
 

@@ -80,8 +80,9 @@ def field_drift(records: DataFrame, schemas: Mapping[str, StructType]) -> DataFr
 def _word_spans(records: DataFrame) -> DataFrame:
     """One span per 64 offsets. In a word's binary digits, each inner run of zeros is a gap."""
     base = F.shiftleft(F.shiftright("offset", _WORD_BITS), _WORD_BITS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("offset") - base).cast("int"))
-    words = records.groupBy("topic", "partition", base.alias("base")).agg(F.bit_or(bit).alias("word"))
+    position = (F.col("offset") - base).cast("int")
+    word = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
+    words = records.groupBy("topic", "partition", base.alias("base")).agg(word.alias("word"))
     digits = F.bin("word")
     inner = F.rtrim(digits, F.lit("0"))
     gaps = F.array_remove(F.split(inner, "1"), "")

@@ -78,24 +78,24 @@ def run_job(spark: SparkSession, argument: str, fetcher: Fetcher | None = None)
     return plan.table
 
 
-def run_jobs(spark: SparkSession, arguments: Mapping[str, str], at_once: int = 1) -> list[JobResult]:
+def run_jobs(
+    spark: SparkSession, arguments: Mapping[str, str], at_once: int = 1
+) -> list[JobResult]:
     """Run named jobs, some at once if they are independent. One job's trouble stops no other."""
     attempts = [partial(_attempt, spark, name, argument) for name, argument in arguments.items()]
     return in_parallel(spark, attempts, at_once)
 
 
 def job_report(spark: SparkSession, results: list[JobResult]) -> DataFrame:
-    """One row per job: ``job``, ``outcome``, ``table_rows`` if it loaded, and ``message`` if not."""
+    """One row per job: ``job``, ``outcome``, and ``table_rows`` or, if not loaded, ``message``."""
 
     def line(result: JobResult) -> DataFrame:
-        if result.table:
-            counted = result.table.read(spark).agg(F.count("*").alias("table_rows"))
-        else:
-            counted = spark.range(1, numPartitions=1).select(F.lit(None).cast("bigint").alias("table_rows"))
-        return counted.select(
+        has_table = result.table is not None and result.table.exists(spark)
+        rows = result.table.read(spark) if has_table else spark.range(0)
+        return rows.agg(
             F.lit(result.job).alias("job"),
             F.lit(result.outcome).alias("outcome"),
-            "table_rows",
+            F.when(F.lit(result.outcome == "loaded"), F.count("*")).alias("table_rows"),
             F.lit(result.message).cast("string").alias("message"),
         )
 

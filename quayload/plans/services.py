@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from quayload.errors import InvalidJob
 from quayload.functions.names import column
-from quayload.operators.calls import STATUS_OK, failed_calls, require_success
+from quayload.operators.calls import SECRET_PARAMS, STATUS_OK, failed_calls, require_success
 from quayload.operators.columns import clean_columns
 from quayload.operators.documents import parse_documents
 from quayload.plans.arguments import Arguments, reveal
@@ -29,7 +29,7 @@ from quayload.sinks.csv_export import write_csv
 from quayload.sinks.staging import Load
 from quayload.sinks.table import SAVE_MODES, Table
 from quayload.sources.files import read_raw_parquet
-from quayload.sources.rest import SECRET_PARAMS, Fetcher, HttpClient, Request
+from quayload.sources.rest import Fetcher, HttpClient, Request
 from quayload.storage import Storage, join_path
 
 log = logging.getLogger(__name__)

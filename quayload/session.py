@@ -79,7 +79,8 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     sibling = spark.newSession()
     inherited = sibling.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(key) != value:
+        can_be_set = not key.startswith("spark.") or sibling.conf.isModifiable(key)
+        if can_be_set and inherited.get(key) != value:
             sibling.conf.set(key, value)
     return sibling
 

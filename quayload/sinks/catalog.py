@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayload.errors import UnsafeWrite
 from quayload.functions.names import quote
-from quayload.sinks.layout import Layout
+from quayload.sinks.layout import Layout, format_options
 from quayload.sources.formats import provider
 from quayload.storage import Storage
 
@@ -32,16 +32,20 @@ class TableName:
     def exists(self, spark: SparkSession) -> bool:
         return spark.catalog.tableExists(str(self))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows. Spark's cached file list is dropped, as others may write by location."""
+    def refresh(self, spark: SparkSession) -> None:
+        """Make the session forget which files it has seen under this name."""
         spark.catalog.refreshTable(str(self))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current rows, also those that others have written by location."""
+        self.refresh(spark)
         return spark.table(str(self))
 
     def create_database(self, spark: SparkSession, location: str | None = None) -> None:
         """Create the name's database if it is absent, by default in the warehouse folder."""
         if self._namespace and not spark.catalog.databaseExists(self._namespace):
-            at = " LOCATION :location" if location else ""
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._namespace}{at}", {"location": location})
+            at = " LOCATION :path" if location else ""
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._namespace}{at}", {"path": location})
 
     def require_free_or_at(self, spark: SparkSession, path: str) -> None:
         """Refuse a name that already stands for data somewhere else."""
@@ -53,15 +57,12 @@ class TableName:
     def register(self, spark: SparkSession, path: str, layout: Layout) -> None:
         """Make the name an external table over a path, or bring it up to date after a write."""
         if self.exists(spark):
-            spark.catalog.refreshTable(str(self))
+            self.refresh(spark)
         else:
             self.create_database(spark)
-            definition = f"USING {provider(spark, layout.format)}"
-            if layout.is_plain_files:
-                definition = f"({layout.schema.toDDL()}) {definition}"
-            if layout.is_plain_files and layout.partition_by:
-                definition += f" PARTITIONED BY ({', '.join(map(quote, layout.partition_by))})"
-            spark.sql(f"CREATE TABLE {self} {definition} LOCATION :path", {"path": Storage(spark).qualify(path)})
+            statement = f"CREATE TABLE {self} {_definition(spark, layout)} LOCATION :path"
+            options = format_options(layout.format)
+            spark.sql(statement, {"path": Storage(spark).qualify(path), **options})
         if layout.is_plain_files and layout.partition_by:
             spark.sql(f"REPAIR TABLE {self} SYNC PARTITIONS")
 
@@ -75,3 +76,17 @@ class TableName:
     def _details(self, spark: SparkSession) -> dict[str, str]:
         described = spark.sql(f"DESCRIBE TABLE EXTENDED {self}").collect()
         return {line.col_name: line.data_type for line in described}
+
+
+def _definition(spark: SparkSession, layout: Layout) -> str:
+    """The middle of ``CREATE TABLE``, with a parameter for each of the format's options."""
+    using = f"USING {provider(spark, layout.format)}"
+    if not layout.is_plain_files:
+        return using
+    clauses = [f"({layout.schema.toDDL()})", using]
+    if options := format_options(layout.format):
+        settings = ", ".join(f"{quote(key)} = :{key}" for key in options)
+        clauses.append(f"OPTIONS ({settings})")
+    if layout.partition_by:
+        clauses.append(f"PARTITIONED BY ({', '.join(map(quote, layout.partition_by))})")
+    return " ".join(clauses)

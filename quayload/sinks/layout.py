@@ -8,11 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql.types import StructField, StructType
 
 from quayload.errors import SchemaMismatch
+from quayload.sinks.csv_export import LOSSLESS_CSV, MICROSECOND_TIMES
 
 # Formats whose tables are just the files in a folder. Others, such as Delta, keep their own log.
 PLAIN_FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet", "text")
 
 
+def format_options(table_format: str) -> dict[str, str]:
+    """The options under which tables of a format are written, read and registered."""
+    return {"csv": LOSSLESS_CSV, "json": MICROSECOND_TIMES}.get(table_format, {})
+
+
 @dataclass(frozen=True)
 class Layout:
     """A table's format, columns and partition columns.

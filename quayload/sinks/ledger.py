@@ -25,7 +25,8 @@ class LedgeredTable:
     """A table, and a ledger with one row for each file that was ever offered to it.
 
     The ledger has ``file_id``, ``arrived_at``, the ``digest`` of the content, the ``decision``
-    ('loaded' or 'skipped'), the ``first_file_id`` with that content, ``landed_rows`` and ``run_id``.
+    ('loaded' or 'skipped'), the ``first_file_id`` with that content, ``landed_rows`` and the
+    ``run_id``.
     """
 
     table: Table
@@ -49,7 +50,7 @@ class LedgeredTable:
         self.table.write(clean_columns(lines.select("record.*")), load=load)
 
     def _candidates(self, files: DataFrame) -> DataFrame:
-        """The files not yet in the ledger and those loaded before, by digest and without content."""
+        """The files not yet in the ledger and those loaded before, with digests for content."""
         spark = files.sparkSession
         line_count = F.size(F.filter(lines_of(F.col("file_content")), is_filled))
         offered = files.select(
@@ -63,7 +64,8 @@ class LedgeredTable:
             return offered
         known = self.ledger.read(spark)
         loaded = known.where(F.col("decision") == "loaded").withColumn("is_new", F.lit(False))
-        return offered.join(known, "file_id", "left_anti").unionByName(loaded.select(offered.columns))
+        unknown = offered.join(known, "file_id", "left_anti")
+        return unknown.unionByName(loaded.select(offered.columns))
 
 
 def _decide(candidates: DataFrame) -> DataFrame:

@@ -21,16 +21,13 @@ from quayload.functions.names import column
 from quayload.operators.columns import conform
 from quayload.session import no_rows
 from quayload.sinks.catalog import TableName
-from quayload.sinks.csv_export import LOSSLESS_CSV, MICROSECOND_TIMES
-from quayload.sinks.layout import Layout
+from quayload.sinks.layout import Layout, format_options
 from quayload.sinks.staging import Load, Staging
 from quayload.sources.formats import provider
 from quayload.storage import Storage, join_path
 
 SAVE_MODES = ("append", "overwrite", "ignore", "error")
 
-_FORMAT_OPTIONS = {"csv": LOSSLESS_CSV, "json": MICROSECOND_TIMES}
-
 
 @dataclass(frozen=True)
 class Table:
@@ -180,7 +177,7 @@ class Table:
             writer = balanced.write.partitionBy(*self.partition_by)
         else:
             writer = rows.write
-        return writer.format(writer_format).options(**_FORMAT_OPTIONS.get(self.format, {}))
+        return writer.format(writer_format).options(**format_options(self.format))
 
     def _staging(self, spark: SparkSession, writer: str) -> Staging:
         return Staging(spark, join_path(self.location, "staging", writer), self.data_path)
@@ -225,5 +222,4 @@ class Table:
 
 
 def _reader(spark: SparkSession, table_format: str) -> DataFrameReader:
-    options = _FORMAT_OPTIONS.get(table_format, {})
-    return spark.read.format(provider(spark, table_format)).options(**options)
+    return spark.read.format(provider(spark, table_format)).options(**format_options(table_format))

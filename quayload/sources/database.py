@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType
 
-from quayload.functions.names import column, find_column
-from quayload.operators.profile import even_bounds
-from quayload.session import cached
+from quayload.sources.ranges import RangeColumn, balanced_ranges, equal_width_ranges
 
 
 @dataclass(frozen=True)
@@ -41,10 +36,9 @@ class Split:
     Attributes:
         column: A number, date or timestamp to cut into ranges; ideally it is indexed.
         connections: The most connections that are open at once.
-        balanced: Cut an integer column at its quantiles rather than into ranges of equal width.
-            This costs one parallel pass over that column.
-        tiebreak: A second integer column, such as the primary key. With it, the rows of a value
-            that fills several ranges by itself, null included, are divided too.
+        balanced: Cut the column at its quantiles rather than into ranges of equal width. This
+            costs one parallel pass over that column.
+        tiebreak: A second such column, like the primary key, by which to divide a hot value.
     """
 
     column: str
@@ -80,90 +74,27 @@ class QuerySource:
         Ranges are balanced among just those rows, so an increment is spread as well.
         """
         condition = F.lit(True) if condition is None else condition
-        if self.split is None or self.split.connections < 2:
-            return self._open(spark, self.relation).where(condition)
-        rows = self._open(spark, self.relation, **self._equal_widths(spark)).where(condition)
-        key = find_column(rows.columns, self.split.column)
-        if not self.split.balanced or not isinstance(rows.schema[key].dataType, IntegralType):
+        whole, split = self._open(spark, self.relation), self.split
+        if split is None or split.connections < 2:
+            return whole.where(condition)
+
+        def in_ranges(ranges: list[str]) -> DataFrame:
+            rows = self._open(spark, self.relation, ranges)
+            return rows.where(condition).coalesce(split.connections)
+
+        key = RangeColumn.find(whole.schema, split.column)
+        rows = in_ranges(equal_width_ranges(key, self._extremes(spark, key), split.connections))
+        if not split.balanced:
             return rows
-        ranges = balanced_ranges(rows, self.split)
-        return self._open(spark, self.relation, ranges).where(condition).coalesce(self.split.connections)
-
-    def _equal_widths(self, spark: SparkSession) -> dict[str, str]:
-        """Spark's range options, from the extremes as the database computes them."""
-        key = self.split.column
-        query = f"(SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {self.relation}) ends"
-        extremes = self._open(spark, query)
-        values = [column(name) for name in extremes.columns]
-        if isinstance(extremes.schema[0].dataType, NumericType):
-            values = [value.cast("bigint") for value in values]
-        low, high = extremes.select([value.cast("string") for value in values]).first()
-        if low is None:
-            return {}
-        return {
-            "partitionColumn": key,
-            "lowerBound": low,
-            "upperBound": high,
-            "numPartitions": str(self.split.connections),
-        }
-
-    def _open(
-        self, spark: SparkSession, relation: str, ranges: list[str] | None = None, **options: str
-    ) -> DataFrame:
-        properties = {**self.database.properties, **options}
-        return spark.read.jdbc(self.database.url, relation, predicates=ranges, properties=properties)
-
-
-def balanced_ranges(rows: DataFrame, split: Split) -> list[str]:
-    """SQL predicates that divide rows into parts of about equal size.
-
-    Every possible row meets exactly one of them, so rows that the source gains in the meantime
-    are neither lost nor read twice.
-    """
-    parts = split.connections
-    keys = rows.select(
-        column(find_column(rows.columns, split.column)).alias("key"),
-        column(find_column(rows.columns, split.tiebreak or split.column)).alias("tiebreak"),
-    )
-    with cached(keys):
-        null_share = F.avg(F.col("key").isNull().cast("int"))
-        bounds, null_share = keys.agg(even_bounds(F.col("key"), parts), null_share).first()
-        bounds = bounds or []
-        shares = {**Counter(bounds), None: round(parts * (null_share or 0))}
-        hot = {value: share for value, share in shares.items() if share > 1}
-        inner_bounds = _tiebreak_bounds(keys, hot, parts) if split.tiebreak and hot else {}
-
-    alone = sorted(value for value in hot if value is not None)
-    others = f" AND {split.column} NOT IN ({', '.join(map(str, alone))})" if alone else ""
-    ranges = [between + others for between in _ranges(split.column, bounds)]
-    for value in [*alone, None]:
-        holds = f"{split.column} IS NULL" if value is None else f"{split.column} = {value}"
-        if inner_bounds.get(value):
-            pieces = [*_ranges(split.tiebreak, inner_bounds[value]), f"{split.tiebreak} IS NULL"]
-            pieces[-2:] = [f"({pieces[-2]} OR {pieces[-1]})"]
-            ranges += [f"{holds} AND {piece}" for piece in pieces]
-        else:
-            ranges.append(holds)
-    return ranges
-
-
-def _tiebreak_bounds(keys: DataFrame, hot: Mapping[int | None, int], parts: int) -> dict:
-    """For each hot value, the tiebreak bounds that cut its rows into as many pieces as it fills."""
-    is_hot = F.col("key").isin([value for value in hot if value is not None])
-    if None in hot:
-        is_hot |= F.col("key").isNull()
-    found = keys.where(is_hot).groupBy("key").agg(even_bounds(F.col("tiebreak"), 100)).collect()
-    return {
-        value: [percentiles[100 * piece // hot[value] - 1] for piece in range(1, hot[value])]
-        for value, percentiles in found
-        if percentiles
-    }
-
-
-def _ranges(name: str, bounds: Sequence[int]) -> list[str]:
-    """Predicates that cut all non-null values of a column after each of the bounds."""
-    cuts = sorted(set(bounds))
-    if not cuts:
-        return [f"{name} IS NOT NULL"]
-    middle = [f"{name} > {low} AND {name} <= {high}" for low, high in pairwise(cuts)]
-    return [f"{name} <= {cuts[0]}", *middle, f"{name} > {cuts[-1]}"]
+        tiebreak = RangeColumn.find(whole.schema, split.tiebreak) if split.tiebreak else None
+        return in_ranges(balanced_ranges(rows, key, split.connections, tiebreak))
+
+    def _extremes(self, spark: SparkSession, key: RangeColumn) -> list[int]:
+        """The smallest and the largest key, as the database computes them; none without keys."""
+        query = f"SELECT MIN({key.sql}) AS low_key, MAX({key.sql}) AS high_key FROM {self.relation}"
+        keys = self._open(spark, f"({query}) ends").select(F.explode(F.array("*")).alias(key.name))
+        return [value for (value,) in keys.select(key.ordinal).collect() if value is not None]
+
+    def _open(self, spark: SparkSession, table: str, ranges: list[str] | None = None) -> DataFrame:
+        url, properties = self.database.url, self.database.properties
+        return spark.read.jdbc(url, table, predicates=ranges, properties=properties)

@@ -66,7 +66,8 @@ class FileSource:
 
     @property
     def _settings(self) -> dict[str, str]:
-        given = {**_DEFAULT_OPTIONS.get(self.format, {}), **self.options}
+        defaults = {**_DEFAULT_OPTIONS.get(self.format, {}), "inferSchema": self.schema is None}
+        given = {**defaults, **self.options}
         return {
             key.lower(): str(value).lower() if isinstance(value, bool) else str(value)
             for key, value in given.items()
@@ -120,7 +121,7 @@ def read_raw_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """One row per non-empty text file: ``file_id``, ``file_name``, ``arrived_at``, ``file_content``.
+    """One row per non-empty file: ``file_id``, ``file_name``, ``arrived_at``, ``file_content``.
 
     This is the input of the operators that need a file as a whole, for its header, its line
     numbers or its digest. The id is derived from path and time, so a reused name gets a new one.

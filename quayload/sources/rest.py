@@ -18,14 +18,12 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quayload.functions.json_text import string_members
 from quayload.functions.names import column
-from quayload.operators.calls import STATUS_OK, endpoint
+from quayload.operators.calls import SECRET_PARAMS, STATUS_OK, redacted
 from quayload.session import cores
 
-SECRET_PARAMS = ("key", "api_key", "apikey", "apiKey", "token", "access_token", "password")
 REQUESTS_PER_BATCH = 256
 
 _WORTH_RETRYING = (None, 429, 500, 502, 503, 504)
@@ -119,15 +117,17 @@ class Fetcher:
         """
         spark = requests.sparkSession
         params, headers = _as_map(requests, "params"), _as_map(requests, "headers")
-        context = [column(name) for name in self.context]
+        request = F.struct(
+            "url", params.alias("params"), headers.alias("headers"), *map(column, self.context)
+        )
         outgoing = requests.repartition(self.tasks or cores(spark)).select(
             *[column(name) for name in keep if name != "url"],
-            endpoint(F.col("url")).alias("url"),
+            redacted(F.col("url"), self.secret_params).alias("url"),
             self._query_text(params).alias("query_text"),
             F.size(headers).alias("header_count"),
-            F.struct("url", params.alias("params"), headers.alias("headers"), *context).alias("_sent"),
+            request.alias("_request"),
         )
-        answered = StructType(outgoing.schema.fields[:-1]).add("status", "integer").add("body", "string")
+        answered = outgoing.drop("_request").schema.add("status", "integer").add("body", "string")
         answers = outgoing.mapInArrow(partial(_send_all, self.client, self.threads), answered)
         is_ok = F.col("status") == STATUS_OK
         answers = answers.select(
@@ -163,16 +163,22 @@ def _outgoing(request: Request) -> urllib.request.Request:
     return outgoing
 
 
-def _send_all(client: Client, threads: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_all(
+    client: Client, threads: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Answers are handed back in small batches, so that few bodies are in memory at a time."""
+
+    def send(row: dict) -> Answer:
+        url, params, headers = row.pop("url"), row.pop("params"), row.pop("headers")
+        return client(Request(url, dict(params), dict(headers), context=row))
+
     with ThreadPoolExecutor(threads) as pool:
         for batch in batches:
             for start in range(0, batch.num_rows, REQUESTS_PER_BATCH):
                 part = batch.slice(start, REQUESTS_PER_BATCH)
-                requests = [
-                    Request(row.pop("url"), dict(row.pop("params")), dict(row.pop("headers")), row)
-                    for row in part["_sent"].to_pylist()
-                ]
-                statuses, bodies = zip(*pool.map(client, requests), strict=True)
-                part = part.drop_columns("_sent").append_column("status", pa.array(statuses, pa.int32()))
-                yield part.append_column("body", pa.array(bodies, pa.string()))
+                statuses, bodies = zip(*pool.map(send, part["_request"].to_pylist()), strict=True)
+                yield (
+                    part.drop_columns("_request")
+                    .append_column("status", pa.array(statuses, pa.int32()))
+                    .append_column("body", pa.array(bodies, pa.string()))
+                )

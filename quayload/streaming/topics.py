@@ -45,7 +45,8 @@ def route_topics(
     records: DataFrame, routes: Sequence[Route], checkpoint: str, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Land each route's topics in its table. Topics without a route are ignored."""
-    if len({route.table.location for route in routes}) < len(routes):
+    tables = [route.table for route in routes]
+    if len({table.location for table in tables}) < len(tables):
         raise InvalidJob("each route needs a table of its own")
 
     def write(batch: DataFrame, load: Load) -> None:
@@ -56,8 +57,9 @@ def route_topics(
         with cached(batch):
             in_parallel(batch.sparkSession, [partial(land, route) for route in routes])
 
-    routed = records.where(F.col("topic").isin([name for route in routes for name in route.topics]))
-    return write_batches(routed.select("topic", "timestamp", "value"), checkpoint, write, trigger)
+    is_routed = F.col("topic").isin([name for route in routes for name in route.topics])
+    routed = records.where(is_routed).select("topic", "timestamp", "value")
+    return write_batches(routed, tables, write, trigger, checkpoint=checkpoint)
 
 
 def divert_dead_letters(
@@ -79,7 +81,8 @@ def divert_dead_letters(
             ]
             in_parallel(checked.sparkSession, writes)
 
-    return write_batches(check_messages(records, schema), table.checkpoint_path, write, trigger)
+    tables = [table, dead_letter_table]
+    return write_batches(check_messages(records, schema), tables, write, trigger)
 
 
 def drop_retries(
@@ -110,10 +113,9 @@ def drop_retries(
     place = F.concat_ws(":", "partition", "offset", "topic").cast("binary").alias("_place")
     rows = decode_messages(records, schema, keep=[F.col("value").alias("_bytes"), place])
     identity = F.when(column(id_column).isNotNull(), F.col("_bytes")).otherwise(F.col("_place"))
-    rows = rows.withColumns(
-        {"message_digest": F.unhex(F.sha2(identity, 256)), "event_date": utc_date(column(time_column))}
-    )
-    return write_batches(rows.drop("_bytes", "_place"), table.checkpoint_path, write, trigger)
+    digest, day = F.unhex(F.sha2(identity, 256)), utc_date(column(time_column))
+    rows = rows.withColumns({"message_digest": digest, "event_date": day})
+    return write_batches(rows.drop("_bytes", "_place"), [table], write, trigger)
 
 
 def upsert_states(
@@ -130,7 +132,7 @@ def upsert_states(
         states.upsert(changes, newest_by=["offset", "partition"])
 
     changes = keyed_changes(records, schema, key_name)
-    return write_batches(changes, states.table.checkpoint_path, merge, trigger)
+    return write_batches(changes, [states.table], merge, trigger)
 
 
 def current_states(spark: SparkSession, states: KeyedTable) -> DataFrame:

@@ -8,7 +8,7 @@ backfill or the reload of a day can work on it, and one batch can feed several t
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,20 +35,30 @@ AVAILABLE_NOW = Trigger()
 
 def write_batches(
     stream: DataFrame,
-    checkpoint: str,
+    tables: Sequence[Table],
     write: Callable[[DataFrame, Load], object],
     trigger: Trigger = AVAILABLE_NOW,
     output_mode: str = "append",
+    checkpoint: str | None = None,
 ) -> StreamingQuery:
     """Start a query that hands each batch to ``write``, with the `Load` that names it.
 
     Spark repeats a batch whose progress it had not recorded. The repeat gets the same load, by
     which `Table.write` knows to skip it.
+
+    Args:
+        tables: The tables that ``write`` writes to.
+        checkpoint: The folder for the query's progress; by default that of the first table.
     """
-    writer = _writer_name(stream.sparkSession, checkpoint)
+    spark, checkpoint = stream.sparkSession, checkpoint or tables[0].checkpoint_path
+    writer = _writer_name(spark, checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write(batch, Load(writer, str(batch_id)))
+        # Batches run in a copy of the session, so the caller's would keep an old list of files.
+        for table in tables:
+            if table.name:
+                table.name.refresh(spark)
 
     return (
         stream.writeStream.foreachBatch(write_batch)
@@ -69,7 +79,7 @@ def stream_to_table(
             batch.write.save(format="noop", mode="append")
 
     table.create(stream.sparkSession, stream.schema)
-    return write_batches(stream, table.checkpoint_path, write, trigger, output_mode)
+    return write_batches(stream, [table], write, trigger, output_mode)
 
 
 def _writer_name(spark: SparkSession, checkpoint: str) -> str:

@@ -20,6 +20,7 @@ MICROSECOND = timedelta(microseconds=1)
 HUGE_ID = 2**63 - 10
 LONG_TEXT = 'long "text", \\ 荷物 ' * 3000
 ODD_SPACES = "a\N{NO-BREAK SPACE}b\N{LINE SEPARATOR}c\x85d\x0ce"
+LOG_TEXTS = ["", "\n", "\r\r\n\n", "a", " a\t\n\nb\r", LONG_TEXT, ODD_SPACES, "a\0b"]
 FILE_NAMES = ["same.txt", "same.txt", "_hidden", ".dot.gz", "../up/a b%20[1]*:x", "", "é" * 300]
 
 _TIME_COLUMNS = ("msg_ts", "arrived_at", "committed_at", "called_at")
@@ -58,7 +59,7 @@ def _all_rows() -> dict[str, list[dict]]:
         "tariff_files": _files(_tariff_texts()),
         "booking_files": _files(_booking_texts()),
         "meter_files": _files(_meter_texts()),
-        "log_files": _files(["", "\n", "\r\r\n\n", "a", " a\t\n\nb\r", LONG_TEXT, ODD_SPACES, "a\0b"]),
+        "log_files": _files(LOG_TEXTS),
         "manifests": _manifests(),
         "films": films,
         "films_later": films_later,
@@ -112,7 +113,8 @@ def _shipment_texts() -> list[str]:
         " \t\n\r\n",
         good,
         good + "\n",
-        f"Ship Ref,Account#,Ship-Mode,Ship Date,Post Code,Pieces,Total ($),Insured?,Remarks\r{good}",
+        "Ship Ref,Account#,Ship-Mode,Ship Date,Post Code,Pieces,Total ($),Insured?,Remarks\r"
+        + good,
         f"\n\n{good},surplus\r\n \t \r\nS1\rS1,B\n{good},",
         "\r\n".join(ill_typed),
         "\n".join(quoting),
@@ -177,7 +179,8 @@ def _booking_texts() -> list[str]:
 
 def _meter_texts() -> list[str]:
     lines = [
-        '{"Meter ID":"m","read_at":"2025-03-01T00:00:00.000001-08:00","Temp (°C)":4,"volts":[1,null,2]}',
+        '{"Meter ID":"m","read_at":"2025-03-01T00:00:00.000001-08:00","Temp (°C)":4}',
+        '{"volts":[1,null,2]}',
         '{"meter id":"m","read_at":"soon","Temp (°C)":"4","door_open":0,"volts":"none"}',
         '{"volts":{"a":[1]},"door_open":true}',
         '{"Meter ID":"cut","volts":[1,',
@@ -192,14 +195,20 @@ def _meter_texts() -> list[str]:
 
 
 def _topic_records() -> list[dict]:
-    scan = {"event_id": "e", "Ship Ref": "S1", "Scan-Type": "IN", "scanned_at": "2025-03-01T00:00:00Z"}
+    scan = {
+        "event_id": "e",
+        "Ship Ref": "S1",
+        "Scan-Type": "IN",
+        "scanned_at": "2025-03-01T00:00:00Z",
+    }
     scans = [
         scan,
         scan,
         {**scan, "Scan-Type": "tie", "scanned_at": "2025-03-01T01:00:00+01:00", "damaged": True},
         {**scan, "event_id": "", "scanned_at": None, "Pieces": "3", "note": LONG_TEXT},
         {**scan, "event_id": None, "Ship Ref": "", "Weight (kg)": 2, "app_build": 7},
-        {"Ship Ref": "S9", "Scan-Type": "", "scanned_at": "", "app_build": "7", "geo": {"x": 1.5, "y": 2}},
+        {"Ship Ref": "S9", "Scan-Type": "", "scanned_at": ""},
+        {"app_build": "7", "geo": {"x": 1.5, "y": 2}},
         {"device": {"battery": "low", "id": "d"}, "Pieces": 4, "pieces": 5},
         {"device": [{"id": "d"}], "Pieces": {"Pieces": 1}, "damaged": False, "geo": 3},
         {"Pieces": 99999999999},
@@ -210,14 +219,16 @@ def _topic_records() -> list[dict]:
         "text",
         None,
     ]
-    broken = [None, b"", b" ", b"\xff\xfe", b'{"event_id":"\xff"}', b'{"event_id":"cut","device":{"id"']
+    broken = [None, b"", b" ", b"\xff\xfe", b'{"event_id":"\xff"}']
+    broken += [b'{"event_id":"cut","device":{"id"']
     broken += [b'{"event_id":"typo","device":{"battery":1x},"note":"n"}', b'{"note":"a\nb"}']
     states = [{"State": "a", "Depot No": 1}, {"State": "b", "Depot No": "2"}, {}, []]
     values = {
         "parcel_scans": [json.dumps(message).encode() for message in scans] + broken,
         "shipment_states": [json.dumps(message).encode() for message in states] + broken[:3],
     }
-    values |= {"return_scans": values["parcel_scans"][:7], "Parcel_Scans": values["parcel_scans"][:2]}
+    values["return_scans"] = values["parcel_scans"][:7]
+    values["Parcel_Scans"] = values["parcel_scans"][:2]
     keys = [b"k", None, b"", b"\xff", b"K", b"k ", b"k", "é".encode()]
     times = [LATE, EARLY, EDGE, EDGE - MICROSECOND, utc("2025-03-21"), utc("1969-12-31 23:59:59.5")]
     return [
@@ -237,8 +248,8 @@ def _topic_records() -> list[dict]:
 
 
 def _manifests() -> list[dict]:
-    notes = [None, "", " padded ", "null", '"', "\\", "a\rb", "a\r\nb", "\n", "#", '\\"', "a,b", "\t"]
-    notes += [LONG_TEXT, ODD_SPACES, '""', '"a"\r', "a\0b"]
+    notes = [None, "", " padded ", "null", '"', "\\", "a\rb", "a\r\nb", "\n", "#", '\\"', "a,b"]
+    notes += ["\t", LONG_TEXT, ODD_SPACES, '""', '"a"\r', "a\0b"]
     most = {"kind": "fee", "amount": Decimal("99999999.99")}
     legs = [
         None,
@@ -272,7 +283,8 @@ def _films() -> tuple[list[dict], list[dict]]:
         return {**plain, "last_update": last_update, **changes}
 
     earlier = [film(film_id, EARLY, rating="G") for film_id in range(9, 19)]
-    earlier += [film(19, EDGE), film(20, None), film(21, None), film(HUGE_ID, EARLY, description="")]
+    earlier += [film(19, EDGE), film(20, None), film(21, None)]
+    earlier += [film(HUGE_ID, EARLY, description="")]
     later = [
         film(9, LATE),
         film(11, EARLY, rating="G"),
@@ -280,7 +292,8 @@ def _films() -> tuple[list[dict], list[dict]]:
         film(13, EDGE, rating="g"),
         film(14, None, rating="G"),
         film(15, LATE, rating="G"),
-        film(16, EDGE + MICROSECOND, description=LONG_TEXT, title="", rental_rate=Decimal("-99.99")),
+        film(16, EDGE + MICROSECOND, description=LONG_TEXT, title=""),
+        film(17, LATE, rental_rate=Decimal("-99.99")),
         film(20, None),
         film(21, LATE, release_year=1999, title="📦 "),
         film(22, None),
@@ -302,13 +315,14 @@ def _rentals() -> list[dict]:
         LATE: [datetime(2025, 3, 20), datetime(2025, 3, 15)],
         utc("2025-04-02"): [datetime(2025, 3, 30, 2, 30), datetime(2025, 3, 20)],
     }
-    checkouts = [(committed, rented) for committed, times in cursors.items() for rented in times * 3]
+    checkouts = [(commit, rented) for commit, times in cursors.items() for rented in times * 3]
+    amounts = [Decimal("9999.99"), None, Decimal("5.00"), Decimal("5.01"), None]
     return [
         {
             "rental_id": [-number, HUGE_ID - 100 + number, number][number % 3],
             "film_id": [11, 11, None, HUGE_ID, 11, -HUGE_ID, 12][number % 7],
             "store_no": [1, None, 2, 1][number % 4],
-            "amount": [Decimal("9999.99"), None, Decimal("5.00"), Decimal("5.01"), None][number % 5],
+            "amount": amounts[number % 5],
             "rental_date": rented and rented.date(),
             "rented_at": rented,
             "committed_at": committed,
@@ -319,8 +333,13 @@ def _rentals() -> list[dict]:
 
 def _api_calls() -> list[dict]:
     place = {"name": "", "region": ' "r",\n', "postcode": "007", "lat": "n/a", "lon": 2}
-    hours = [{"time": "00:00", "temp_c": 1}, None, {"time": "00:00", "condition": {"text": "later"}}]
-    hours += [{"time": "", "temp_c": "n/a", "condition": {"code": 1.5, "text": "t"}}, {"temp_c": 3}]
+    hours = [
+        {"time": "00:00", "temp_c": 1},
+        None,
+        {"time": "00:00", "condition": {"text": "later"}},
+        {"time": "", "temp_c": "n/a", "condition": {"code": 1.5, "text": "t"}},
+        {"temp_c": 3},
+    ]
     days = [
         {"date": "2025-03-20", "summary": {"max_c": 1.5}, "hours": hours},
         {"date": "2025-02-30", "summary": 3, "hours": hours},
@@ -335,11 +354,14 @@ def _api_calls() -> list[dict]:
         "forecast": {"days": days},
         "alerts": [{"event": "gale"}, None],
     }
-    documents = [answer, [answer, {}, answer], [], {}, {"forecast": {"days": []}, "alerts": {}}, 3, "a"]
+    bare = {"forecast": {"days": []}, "alerts": {}}
+    documents = [answer, [answer, {}, answer], [], {}, bare, 3, "a"]
     bodies = [json.dumps(document) for document in documents]
     bodies += [None, "", " ", "null", "<html>", bodies[0][:-1], bodies[1][:-1]]
-    params = ['{"key":"made-up","q":"a&b","Key":"é","a":"","a-b":"1","Z":"z"}', None, "", "[]", "{oops"]
-    outcomes = [(200, body) for body in bodies] + [(status, bodies[0]) for status in (None, 204, 403)]
+    params = ['{"key":"made-up","q":"a&b","Key":"é","a":"","a-b":"1","Z":"z"}']
+    params += [None, "", "[]", "{oops"]
+    outcomes = [(200, body) for body in bodies]
+    outcomes += [(status, bodies[0]) for status in (None, 204, 403)]
     return [
         {
             "call_id": 1000 * place_no - number,

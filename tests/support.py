@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 from collections import Counter
+from contextlib import AbstractContextManager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from quayload.sources.topics import RECORD_SCHEMA
+from quayload.storage import Storage
+
+SPARK_FAILURES = (PySparkException, Py4JJavaError)
 
 
 def local_session(scratch: Path, cores: int = 4) -> SparkSession:
@@ -25,6 +34,7 @@ def local_session(scratch: Path, cores: int = 4) -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
+        .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
@@ -63,14 +73,15 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows, repeats included, in any row order."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert _columns(actual) == _columns(expected)
+    assert _columns(actual) == _columns(expected), f"{actual.schema} is not {expected.schema}"
     found, wanted = Counter(rows_of(actual)), Counter(rows_of(expected))
     surplus, lacking = list(found - wanted)[:3], list(wanted - found)[:3]
     assert not surplus and not lacking, f"surplus rows: {surplus}; lacking rows: {lacking}"
@@ -80,6 +91,24 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def failing_at(rows: DataFrame, last_id: int) -> DataFrame:
+    """Rows whose task fails when it reaches one ``id``."""
+    failure = F.when(F.col("id") == last_id, F.raise_error("made-up failure"))
+    return rows.withColumn("id", failure.otherwise(F.col("id")))
+
+
+def renames_that_stop_after(allowed: int) -> AbstractContextManager:
+    """Within the block, storage goes down after some renames."""
+    rename, attempts = Storage.rename, itertools.count()
+
+    def rename_or_fail(storage: Storage, source: str, destination: str) -> None:
+        if next(attempts) >= allowed:
+            raise OSError("made-up outage")
+        rename(storage, source, destination)
+
+    return mock.patch.object(Storage, "rename", rename_or_fail)
+
+
 def write_files(folder: Path, files: dict[str, str]) -> str:
     for name, content in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
