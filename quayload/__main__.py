@@ -9,8 +9,17 @@ import sys
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
 from quayload.plans.runner import run_jobs
-from quayload.session import build_session
+from quayload.session import default_settings
+
+# Whatever spark-submit sets wins over these.
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike Spark's default encoding, this one has statistics, so time filters can skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -26,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         arguments = dict(_named(number, job) for number, job in enumerate(options.jobs, start=1))
     except OSError as error:
         parser.error(str(error))
-    with build_session() as spark:
+    with SparkSession.builder.getOrCreate() as spark, default_settings(spark, SESSION_DEFAULTS):
         results = run_jobs(spark, arguments, options.at_once)
     for result in results:
         print(json.dumps({"job": result.job, "outcome": result.outcome, "message": result.message}))

@@ -90,7 +90,7 @@ def parse_api_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls without a usable answer, and the later call that made up for each, if any."""
-    return retry_list(read_input(spark, data_dir, "api_calls"))
+    return retry_list(read_for_parsing(spark, data_dir, "api_calls"))
 
 
 def upsert_latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

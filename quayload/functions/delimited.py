@@ -24,7 +24,7 @@ def lines_of(text: Column) -> Column:
 
 def is_filled(line: Column) -> Column:
     """Whether a line holds anything but spaces and tabs."""
-    return F.ltrim(line, F.lit(" \t")) != ""
+    return line.rlike(r"[^ \t]")
 
 
 def split_at(line: Column, delimiter: str) -> Column:
@@ -41,12 +41,17 @@ def raw_fields(line: Column, delimiter: str) -> Column:
     return F.when(line.contains('"'), quote_aware).otherwise(split_at(line, delimiter))
 
 
+def is_empty(field: Column) -> Column:
+    """Whether a raw field holds no text."""
+    return field.isin("", '""')
+
+
 def field_text(field: Column) -> Column:
     """The text of a raw field, without its quoting; null if it is empty."""
     inner = F.substring(field, 2, F.length(field) - 2)
     is_quoted = field.startswith('"') & field.endswith('"')
     text = F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-    return F.nullif(text, F.lit(""))
+    return F.when(~is_empty(field), text)
 
 
 def parse_line(line: Column, schema: StructType, delimiter: str) -> Column:

@@ -19,7 +19,7 @@ REJECTED = "_rejected_text"
 NOT_AN_OBJECT = "not_an_object"
 BAD_FIELD = "bad_field"
 
-_LEADING_FILLER = "\ufeff \t\r\n"
+_LEADING_FILLER = r"\A\x{FEFF}?[ \t\r\n]*"
 # How Spark's names for variant types begin, and what JSON calls them. All others are numbers.
 _KINDS = {"STRI": "string", "BOOL": "boolean", "VOID": "null", "OBJE": "object", "ARRA": "array"}
 
@@ -108,7 +108,8 @@ def _with_parsed(
 
 def _enveloped(text: Column) -> Column:
     """A document as ``{"records": [...]}``, since Spark reports trouble only for objects."""
-    body = F.ltrim(text, F.lit(_LEADING_FILLER))
+    starts_at_once = text.startswith("{") | text.startswith("[")
+    body = F.when(starts_at_once, text).otherwise(F.regexp_replace(text, _LEADING_FILLER, ""))
     single = F.concat(F.lit('{"records":['), body, F.lit("]}"))
     several = F.concat(F.lit('{"records":'), body, F.lit("}"))
     return F.when(body.startswith("{"), single).when(body.startswith("["), several)

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They neither read nor write storage."""
+"""Transformations from DataFrames to DataFrames. They know no source and no table."""

@@ -13,6 +13,7 @@ from quayload.functions.json_text import is_json_document
 from quayload.functions.names import column
 from quayload.functions.times import period_number
 from quayload.operators.running import with_smallest_after
+from quayload.session import checkpointed
 
 STATUS_OK = 200
 SECRET_PARAMS = ("key", "api_key", "apikey", "apiKey", "token", "access_token", "password")
@@ -45,7 +46,9 @@ def retry_list(calls: DataFrame, block_seconds: int = 60) -> DataFrame:
     Calls have ``call_id``, ``called_at``, ``url``, ``params``, ``status`` and ``body``.
     ``recovered_by`` is the first good later call with the same URL and parameters; where it is
     null, the request must be sent again. The search runs in blocks of time, so a much-repeated
-    request is neither paired with itself nor gathered in one task. Bodies are never shuffled.
+    request is neither paired with itself nor gathered in one task.
+
+    Bodies are read once: the verdicts are checkpointed, with a digest in place of the parameters.
     """
     reason = (
         F.when(F.col("status").isNull(), "no_answer")
@@ -53,18 +56,22 @@ def retry_list(calls: DataFrame, block_seconds: int = 60) -> DataFrame:
         .when(~is_json_document(F.col("body")), "bad_body")
     )
     turn = F.struct("called_at", "call_id")
+    verdicts = calls.select(
+        "call_id",
+        "called_at",
+        redacted(F.col("url")).alias("url"),
+        F.unhex(F.sha2(F.to_json(F.array("url", "params")), 256)).alias("request"),
+        "status",
+        reason.alias("reason"),
+    )
     followed = with_smallest_after(
-        calls.select("call_id", "called_at", "url", "params", "status", reason.alias("reason")),
+        checkpointed(verdicts),
         "next_good",
         F.when(F.col("reason").isNull(), turn),
-        keys=["url", "params"],
+        keys=["request"],
         order=turn,
         block=period_number(F.col("called_at"), block_seconds),
     )
     return followed.where(F.col("reason").isNotNull()).select(
-        "call_id",
-        redacted(F.col("url")).alias("url"),
-        "status",
-        "reason",
-        F.col("next_good.call_id").alias("recovered_by"),
+        "call_id", "url", "status", "reason", F.col("next_good.call_id").alias("recovered_by")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from quayload.functions.delimited import is_filled, lines_of, parse_line, raw_fields
+from quayload.functions.delimited import is_empty, is_filled, lines_of, parse_line, raw_fields
 from quayload.functions.evaluation import computed_once
 from quayload.functions.names import clean_name, column
 
@@ -43,7 +43,7 @@ def check_lines(files: DataFrame, schema: StructType, delimiter: str = ",") -> D
     fields = F.col("_fields")
     ill_typed = [
         F.when(
-            F.col("record")[field.name].isNull() & ~F.get(fields, position).isin("", '""'),
+            F.col("record")[field.name].isNull() & ~is_empty(F.get(fields, position)),
             clean_name(field.name),
         )
         for position, field in enumerate(schema)

@@ -84,7 +84,7 @@ def _word_spans(records: DataFrame) -> DataFrame:
     word = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
     words = records.groupBy("topic", "partition", base.alias("base")).agg(word.alias("word"))
     digits = F.bin("word")
-    inner = F.rtrim(digits, F.lit("0"))
+    inner = F.btrim(digits, F.lit("0"))
     gaps = F.array_remove(F.split(inner, "1"), "")
     return words.select(
         "topic",

@@ -7,9 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from quayload.errors import InvalidJob
 from quayload.operators.columns import clean_columns
 from quayload.plans.arguments import Arguments
 from quayload.plans.parts import INCREMENTAL_KEYS, incremental_target, load_mode, target_table
+from quayload.session import jvm_runs_in_utc
 from quayload.sinks.incremental import IncrementalTable
 from quayload.sinks.table import Table
 from quayload.sources.database import Database, QuerySource, Split
@@ -30,6 +32,7 @@ DATABASE_KEYS = (
     "split_column",
     "split_tiebreak",
     "split_balanced",
+    "split_query",
     "connections",
     *INCREMENTAL_KEYS,
 )
@@ -58,6 +61,9 @@ def plan_database(spark: SparkSession, args: Arguments) -> DatabaseLoad:
     """The plan for a database job. Spark takes the SQL dialect from the URL."""
     args.allow_only(DATABASE_KEYS)
     is_zoneless = args.text("inc_col_type", "").upper() == "DATETIME"
+    if is_zoneless and not jvm_runs_in_utc(spark):
+        # Spark would shift the values that it reads but not the mark, and so skip rows.
+        raise InvalidJob("a DATETIME cursor needs all JVMs to run with -Duser.timezone=UTC")
     database = Database(
         args.required("jdbc_url"),
         args.text("driver"),
@@ -78,4 +84,5 @@ def _split(args: Arguments) -> Split | None:
         args.number("connections", DEFAULT_CONNECTIONS),
         args.flag("split_balanced", True),
         args.text("split_tiebreak"),
+        args.text("split_query"),
     )

@@ -31,7 +31,7 @@ from quayload.sinks.table import Table
 from quayload.sources.archive import archive_files, check_archive, write_manifest
 from quayload.sources.files import FileSource
 from quayload.sources.formats import provider
-from quayload.storage import Storage, join_path
+from quayload.storage import Storage, input_files, join_path
 from quayload.streaming.writer import AVAILABLE_NOW, Trigger, stream_to_table
 
 log = logging.getLogger(__name__)
@@ -74,9 +74,7 @@ class FileLoad:
 
     def run(self, spark: SparkSession) -> None:
         self.archive(spark)
-        with tuned_for_small_files(spark):
-            has_landed = self.land(spark)
-        if has_landed:
+        if self.land(spark):
             self.archive(spark)
 
     def land(self, spark: SparkSession) -> bool:
@@ -84,33 +82,39 @@ class FileLoad:
         source_rows = self._read(spark)
         if source_rows is None:
             return False
-        rows, files = self.shape.apply(filtered(source_rows, self.filter)), source_rows.inputFiles()
+        rows = self.shape.apply(filtered(source_rows, self.filter))
+        files = input_files(source_rows)
         log.info("found %d files at %s", len(files), self.source.path)
         if not files:
             if self.mode not in ("ignore", "error"):
                 self.table.create(spark, rows.schema)
             return False
+        self.source.require_all_read(files)
 
-        load = Load(self._writer)
+        load = Load(self._writer(spark))
         if self.archive_dir:
             write_manifest(spark, files, self._manifest(load.id))
-        if self.increment is None:
-            return self.table.write(rows, self.mode, load)
-        self.increment.load(rows, load=load)
+        with tuned_for_small_files(spark):
+            if self.increment is None:
+                return self.table.write(rows, self.mode, load)
+            self.increment.load(rows, load=load)
         return True
 
     def archive(self, spark: SparkSession) -> None:
         """Complete the last load that reached the table, and archive what is left of its files."""
-        load_id = self.table.finish_load(spark, self._writer)
+        load_id = self._last_load(spark)
         if load_id and self.archive_dir:
             destination = join_path(self.archive_dir, load_id)
             if moved := archive_files(spark, self._manifest(load_id), destination):
                 log.info("load %s: moved %d files to %s", load_id, moved, destination)
 
-    @property
-    def _writer(self) -> str:
+    def _last_load(self, spark: SparkSession) -> str | None:
+        return self.table.recover(spark).get(self._writer(spark))
+
+    def _writer(self, spark: SparkSession) -> str:
         """Each inbox is a writer of its own, so several can feed one table."""
-        return "inbox-" + hashlib.sha256(join_path(self.source.path).encode()).hexdigest()[:16]
+        inbox = Storage(spark).qualify(self.source.path)
+        return "inbox-" + hashlib.sha256(inbox.encode()).hexdigest()[:16]
 
     def _manifest(self, load_id: str) -> str:
         return join_path(self.table.location, "manifests", load_id)
@@ -120,8 +124,8 @@ class FileLoad:
         try:
             return self.source.read_if_any(spark)
         except AnalysisException as error:
-            is_missing = error.getCondition() == "PATH_NOT_FOUND"
-            if is_missing and self.archive_dir and self.table.finish_load(spark, self._writer):
+            may_be_archived = self.archive_dir and error.getCondition() == "PATH_NOT_FOUND"
+            if may_be_archived and self._last_load(spark):
                 return None
             raise
 

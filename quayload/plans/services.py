@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
-from functools import partial
+from dataclasses import dataclass, field, replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayload.errors import InvalidJob
 from quayload.functions.names import column
-from quayload.operators.calls import SECRET_PARAMS, STATUS_OK, failed_calls, require_success
+from quayload.operators.calls import STATUS_OK, failed_calls, require_success
 from quayload.operators.columns import clean_columns
 from quayload.operators.documents import parse_documents
 from quayload.plans.arguments import Arguments, reveal
@@ -24,12 +24,11 @@ from quayload.plans.parts import (
     load_mode,
     target_table,
 )
-from quayload.session import in_parallel
 from quayload.sinks.csv_export import write_csv
 from quayload.sinks.staging import Load
 from quayload.sinks.table import SAVE_MODES, Table
 from quayload.sources.files import read_raw_parquet
-from quayload.sources.rest import Fetcher, HttpClient, Request
+from quayload.sources.rest import Fetcher, HttpClient
 from quayload.storage import Storage, join_path
 
 log = logging.getLogger(__name__)
@@ -57,24 +56,24 @@ class Calls:
     """Where answers come from: one request, a Parquet table of requests, or recorded answers.
 
     Attributes:
+        path: The table. Without one, ``url`` is the one request.
         fetcher: Sends the requests. Without one, the table already holds ``status`` and ``body``.
         filter: A Spark SQL condition that picks rows of the table.
         keep: Columns of the table that every answer, and so every landed row, carries.
     """
 
-    source: Request | str
+    path: str | None = None
+    url: str | None = field(default=None, repr=False)
     fetcher: Fetcher | None = None
     filter: str | None = None
     keep: tuple[str, ...] = ()
 
     def answers(self, spark: SparkSession, folder: str) -> DataFrame:
         """The answers. New ones are stored in a folder first, so no request is sent twice."""
-        if isinstance(self.source, Request):
-            row = self.source.url, dict(self.source.params), dict(self.source.headers)
-            schema = "url string, params map<string,string>, headers map<string,string>"
-            calls = spark.createDataFrame([row], schema)
+        if self.path is None:
+            calls = spark.createDataFrame(pa.table({"url": [self.url]}))
         else:
-            calls = filtered(read_raw_parquet(spark, self.source), self.filter)
+            calls = filtered(read_raw_parquet(spark, self.path), self.filter)
         return self.fetcher.fetch(calls, folder, self.keep) if self.fetcher else calls
 
 
@@ -89,7 +88,7 @@ class ServiceLoad:
     calls: Calls
     schema: StructType
     table: Table
-    shape: Shape = field(default_factory=partial(Shape, "always"))
+    shape: Shape = Shape("always")
     mode: str = "append"
     export_path: str | None = None
     strict: bool = False
@@ -107,10 +106,11 @@ class ServiceLoad:
         good = answers.where(F.col("status") == STATUS_OK)
         bodies = good.select(*map(column, self.calls.keep), "body")
         mapped = self.shape.mapped(parse_documents(bodies, "body", self.schema, keep_blank=True))
-        writes = [partial(self.table.write, clean_columns(mapped), self.mode, load)]
+        cleaned = clean_columns(mapped)
+        # The export comes first: it can be redone after a failure, which an append cannot.
         if self.export_path:
-            writes.append(partial(write_csv, mapped, self.export_path))
-        in_parallel(spark, writes)
+            write_csv(mapped, self.export_path)
+        self.table.write(cleaned, self.mode, load)
 
     def _report_failures(self, answers: DataFrame, load: Load) -> int:
         counted = Observation()
@@ -140,23 +140,29 @@ def plan_service(spark: SparkSession, args: Arguments, fetcher: Fetcher | None)
 
 
 def _calls(args: Arguments, fetcher: Fetcher | None) -> Calls:
-    selection = args.text("filter"), args.names("keep_columns")
-    if "answers_path" in args:
-        return Calls(args.text("answers_path"), None, *selection)
+    return Calls(
+        path=args.text("answers_path") or args.text("requests_path"),
+        url=args.text("api_url"),
+        fetcher=None if "answers_path" in args else _configured(fetcher, args),
+        filter=args.text("filter"),
+        keep=args.names("keep_columns"),
+    )
+
+
+def _configured(fetcher: Fetcher | None, args: Arguments) -> Fetcher:
+    """The given fetcher, or one for HTTP, with the job's parameters and headers."""
+    if fetcher is None:
+        timeout = args.number("timeout_seconds", HttpClient.timeout_seconds)
+        fetcher = Fetcher(HttpClient(timeout, args.number("retries", HttpClient.retries, least=0)))
     params, headers = args.mapping("params"), args.mapping("headers")
     from_environment = [name for name, value in params.items() if reveal(value) != value]
-    fetcher = fetcher or Fetcher(
-        HttpClient(
-            args.number("timeout_seconds", HttpClient.timeout_seconds),
-            args.number("retries", HttpClient.retries, least=0),
-        ),
-        secret_params=(*SECRET_PARAMS, *args.names("secret_params"), *from_environment),
-        tasks=1 if "api_url" in args else args.number("fetch_tasks"),
+    return replace(
+        fetcher,
+        params={**fetcher.params, **{name: reveal(value) for name, value in params.items()}},
+        headers={**fetcher.headers, **{name: reveal(value) for name, value in headers.items()}},
+        secret_params=(*fetcher.secret_params, *args.names("secret_params"), *from_environment),
+        tasks=1 if "api_url" in args else args.number("fetch_tasks", fetcher.tasks),
     )
-    if "requests_path" in args:
-        return Calls(args.text("requests_path"), fetcher, *selection)
-    revealed = [{name: reveal(value) for name, value in part.items()} for part in (params, headers)]
-    return Calls(Request(args.text("api_url"), *revealed), fetcher)
 
 
 def _export_path(spark: SparkSession, args: Arguments, table: Table) -> str | None:

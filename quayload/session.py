@@ -1,14 +1,14 @@
-"""Session helpers: defaults for the command line, shared scratch space and concurrent actions."""
+"""Session helpers: settings, shared scratch space, caching and concurrent actions."""
 
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -16,21 +16,10 @@ from quayload.errors import InvalidJob
 
 T = TypeVar("T")
 
-SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Unlike Spark's default encoding, this one has statistics, so time filters can skip files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
 
-
-def build_session() -> SparkSession:
-    """A session for the command line. Whatever ``spark-submit`` sets wins over the defaults."""
-    spark = SparkSession.builder.getOrCreate()
-    submitted = SparkConf()
-    for key, value in SESSION_DEFAULTS.items():
-        if not submitted.contains(key):
-            spark.conf.set(key, value)
-    return spark
+def cores(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,20 +37,18 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@contextmanager
-def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
-    """Within the block, suit Spark to inboxes, in settings that the caller has left alone.
+def jvm_runs_in_utc(spark: SparkSession) -> bool:
+    """Whether the JVM's own zone, which JDBC uses whatever the session's, is UTC."""
+    zone = spark._jvm.java.util.TimeZone.getDefault()
+    return zone.getRawOffset() == 0 and not zone.observesDaylightTime()
 
-    By default Spark reads at most 32 files per task, each task leaving a tiny file in the table,
-    and a stream starts one task per file just to look it up. Results do not depend on either.
-    """
-    tuning = {
-        "spark.sql.files.openCostInBytes": "256k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark),
-    }
-    changed = [key for key in tuning if spark.conf.get(key, None) is None]
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Within the block, use these values for the SQL settings that the caller has left alone."""
+    changed = [key for key in settings if spark.conf.get(key, None) is None]
     for key in changed:
-        spark.conf.set(key, tuning[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
@@ -69,13 +56,21 @@ def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def cores(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings that suit inboxes. Results do not depend on them.
 
+    By default Spark reads at most 32 files per task, each task leaving a tiny file in the table,
+    and a stream starts one task per file just to look it up.
+    """
+    tuning = {
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark),
+    }
+    return default_settings(spark, tuning)
 
-def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
-    """A sibling session with some SQL settings changed, leaving the caller's session alone."""
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling session, for settings that would change the results of the caller's queries."""
     sibling = spark.newSession()
     inherited = sibling.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():
@@ -90,21 +85,34 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select().to(schema.toNullable())
 
 
-def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]], limit: int = 8) -> list[T]:
-    """Run independent Spark actions side by side and return their results in order.
-
-    All actions finish before the first failure, if any, is raised.
-    """
-    with ThreadPoolExecutor(limit) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in running]
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows now and keep them in the `shared_folder`, where they outlive any executor."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for several actions. Lineage is kept, so lost blocks are recomputed."""
-    rows.persist()
+    """Cache rows for several actions, in as many partitions as their size calls for.
+
+    Lineage is kept, so the blocks of a lost executor are recomputed.
+    """
+    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with default_settings(rows.sparkSession, adaptive):
+        rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]], limit: int = 8) -> list[T]:
+    """Run independent Spark actions side by side and return their results in order.
+
+    All actions finish before the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor(limit) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in running]

@@ -23,8 +23,6 @@ from quayload.sinks.catalog import TableName
 from quayload.sinks.staging import Load
 from quayload.sinks.table import Table
 
-_WRITER = "incremental"
-
 
 @dataclass(frozen=True)
 class IncrementalTable:
@@ -61,7 +59,7 @@ class IncrementalTable:
 
     def mark(self, spark: SparkSession) -> Mark:
         """The table's largest cursor value; none if the table is absent or has no such value."""
-        self.table.finish_load(spark, _WRITER)
+        self.table.recover(spark)
         return Mark.of(self.table.read(spark), self.cursor) if self.table.exists(spark) else Mark()
 
     def is_due(self, columns: Sequence[str], mark: Mark) -> Column:
@@ -76,7 +74,7 @@ class IncrementalTable:
         if self.lookback is not None and mark.text is not None:
             stored = self.table.read(due.sparkSession)
             due = without_keys_in(due, stored.where(self.is_due(stored.columns, mark)), self.keys)
-        self.table.write(due, "append", load or Load(_WRITER))
+        self.table.write(due, "append", load or Load("incremental"))
 
 
 def marks_of(spark: SparkSession, table: Table | TableName, cursors: StructType) -> DataFrame:

@@ -22,6 +22,7 @@ from quayload.operators.versions import (
     without_keys_in,
 )
 from quayload.session import cached, cores
+from quayload.sinks.staging import Load
 from quayload.sinks.table import Table
 
 MAX_DEFAULT_BUCKETS = 4096
@@ -67,10 +68,11 @@ class KeyedTable:
         older change never undoes a newer one.
         """
         spark = changes.sparkSession
+        self.table.recover(spark)
         table = self._partitioned(spark)
         changes = self._placed(latest_per_key(changes, self.keys, newest_by), table)
         if not table.exists(spark):
-            table.write(changes)
+            table.write(changes, load=Load("upsert"))
             return
         stored = table.read(spark)
         with cached(conform(changes, stored.schema)) as changes:
@@ -84,23 +86,27 @@ class KeyedTable:
     def sync(self, extract: DataFrame, change_log: Table) -> DataFrame:
         """Make the table equal to a full extract with one row per key, deletes included.
 
-        The changes, as `compare_snapshots` gives them, replace the content of ``change_log``
-        before they are applied, and are returned from there.
+        The extract is read once. The changes, as `compare_snapshots` gives them, replace the
+        content of ``change_log``, and are applied and returned from there.
         """
         spark = extract.sparkSession
+        self.table.recover(spark)
         table = self._partitioned(spark)
-        stored = self.read(spark) if table.exists(spark) else extract.limit(0)
-        extract = conform(extract, stored.schema)
-        change_log.write(compare_snapshots(stored, extract, self.keys), "overwrite")
+        table.create(spark, self._placed(extract, table).schema)
+        stored = self.read(spark)
+        differences = compare_snapshots(stored, conform(extract, stored.schema), self.keys)
+        change_log.write(differences, "overwrite")
         changes = change_log.read(spark)
 
+        new_rows = self._placed(changes.where(F.col("new").isNotNull()).select("new.*"), table)
+        synced = without_keys_in(table.read(spark), changes, self.keys).unionByName(new_rows)
         touched = _partitions_of(self._placed(changes, table), table)
-        rows = _in_partitions(self._placed(extract, table), table, touched)
-        if _partitions_of(rows, table) == touched:
-            table.replace_partitions(rows)
+        rewritten = _in_partitions(synced, table, touched)
+        if _partitions_of(rewritten, table) == touched:
+            table.replace_partitions(rewritten)
         else:
             # Spark cannot replace a partition by no rows, so a sync that empties one rewrites all.
-            self.overwrite(extract)
+            table.write(synced, "overwrite")
         return changes
 
     def _partitioned(self, spark: SparkSession) -> Table:
@@ -128,6 +134,7 @@ def not_yet_landed(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFr
     several times, so they are best cached.
     """
     spark = rows.sparkSession
+    table.recover(spark)
     if not table.exists(spark):
         return rows
     stored = table.read(spark)

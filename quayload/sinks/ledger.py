@@ -42,6 +42,7 @@ class LedgeredTable:
         finishes its work without doubling any.
         """
         spark, load = files.sparkSession, Load(_WRITER, run_id)
+        self.ledger.recover(spark)
         with cached(self._candidates(files)) as candidates:
             self.ledger.write(_decide(candidates).withColumn("run_id", F.lit(run_id)), load=load)
         is_chosen = (F.col("run_id") == run_id) & (F.col("decision") == "loaded")

@@ -2,29 +2,29 @@
 
 Spark writes a load's files beside the table. A receipt then marks them as whole, and they are
 renamed into the table. A load that stops before its receipt has added nothing to the table. One
-that stops after it is finished by its writer's next run, and is not written a second time.
+that stops after it is finished by the table's next load, and is not written a second time.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-
-from pyspark.sql import SparkSession
+from typing import NamedTuple
 
 from quayload.errors import InvalidJob
 from quayload.storage import NewFolder, Storage, holds_data, join_path
 
-RENAMES_PER_THREAD = 32
+RENAMES_PER_THREAD = 8
 RENAME_THREADS = 32
 
-# A receipt is an empty file called _LANDED.<folder of the staged files>.<load id>.
-_RECEIPT = "_LANDED"
+# A receipt is an empty file called <state>.<folder of the staged files>.<load id>.
+_REPLACING = "_REPLACING"
+_LANDED = "_LANDED"
 
 
 def new_load_id() -> str:
@@ -45,16 +45,28 @@ class Load:
                 raise InvalidJob(f"{name!r} cannot name a load: use letters, digits, '.' and '-'")
 
 
+class _Receipt(NamedTuple):
+    state: str
+    staged_name: str
+    load_id: str
+
+
 class Staging:
-    """One writer's folder beside a table: its load in flight and the receipt of its last one."""
+    """One writer's folder beside a table: its load in flight and the receipt of its last one.
 
-    def __init__(self, spark: SparkSession, folder: str, data_path: str):
-        self._storage = Storage(spark)
+    ``make_room`` empties the table for the staged folder that is to replace it.
+    """
+
+    def __init__(
+        self, storage: Storage, folder: str, data_path: str, make_room: Callable[[str], None]
+    ):
+        self._storage = storage
         self._folder = folder
         self._data_path = data_path
+        self._make_room = make_room
 
     @contextmanager
-    def attempt(self, load_id: str) -> Iterator[str]:
+    def attempt(self, load_id: str, replaces: bool) -> Iterator[str]:
         """Give a new folder to write to. Its files land only if the block ends without an error."""
         staged = NewFolder(self._storage, self._folder)
         try:
@@ -62,34 +74,38 @@ class Staging:
         except Exception:
             staged.remove()
             raise
-        self._issue_receipt(staged.name, load_id)
-        self._publish(staged.path)
+        self._issue(_Receipt(_REPLACING if replaces else _LANDED, staged.name, load_id))
+        self.finish()
         staged.remove()
 
     def acknowledge(self, load_id: str) -> None:
         """Record a load that was written straight to the table."""
-        self._issue_receipt("none", load_id)
+        self._issue(_Receipt(_LANDED, "none", load_id))
 
     def finish(self) -> str | None:
-        """Move in what the last recorded load left behind, and return that load's id."""
+        """Do what is left of the last recorded load and return its id. Each step can be redone."""
         receipt = self._receipt()
         if receipt is None:
             return None
-        _, staged_name, load_id = receipt.split(".", 2)
-        self._publish(join_path(self._folder, staged_name))
-        return load_id
-
-    def _receipt(self) -> str | None:
-        names = self._storage.children(self._folder)
-        return next((name for name in names if name.startswith(_RECEIPT)), None)
-
-    def _issue_receipt(self, staged_name: str, load_id: str) -> None:
-        earlier = self._receipt()
-        receipt = join_path(self._folder, f"{_RECEIPT}.{staged_name}.{load_id}")
+        staged = join_path(self._folder, receipt.staged_name)
+        if receipt.state == _REPLACING:
+            self._make_room(staged)
+            self._issue(receipt._replace(state=_LANDED))
+        self._publish(staged)
+        return receipt.load_id
+
+    def _receipt(self) -> _Receipt | None:
+        for name in self._storage.children(self._folder):
+            if name.startswith((_REPLACING, _LANDED)):
+                return _Receipt(*name.split(".", 2))
+        return None
+
+    def _issue(self, receipt: _Receipt) -> None:
+        earlier, path = self._receipt(), join_path(self._folder, ".".join(receipt))
         if earlier is None:
-            self._storage.write_text(receipt)
+            self._storage.write_text(path)
         else:
-            self._storage.rename(join_path(self._folder, earlier), receipt)
+            self._storage.rename(join_path(self._folder, ".".join(earlier)), path)
 
     def _publish(self, staged: str) -> None:
         """One rename per written file or new partition, as in the commit of any Spark write."""

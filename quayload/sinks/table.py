@@ -10,7 +10,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +26,12 @@ from quayload.sinks.catalog import TableName
 from quayload.sinks.layout import Layout, format_options
 from quayload.sinks.staging import Load, Staging
 from quayload.sources.formats import provider
-from quayload.storage import Storage, join_path
+from quayload.storage import Storage, holds_data, join_path
 
 SAVE_MODES = ("append", "overwrite", "ignore", "error")
 
+_STAGED_LAYOUT = "_layout.json"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -57,8 +61,8 @@ class Table:
         storage = Storage(spark)
         if not storage.exists(self.data_path):
             return None
-        if storage.exists(self._layout_path):
-            return Layout.from_json(storage.read_text(self._layout_path))
+        if saved := self._saved_layout(spark):
+            return saved
         if set(storage.children(self.data_path)) <= {"_temporary"}:
             return None
         return self._layout_of(_reader(spark, self.format).load(self.data_path).schema)
@@ -87,7 +91,7 @@ class Table:
 
         An append never changes the table's columns: they are matched by name, missing ones are
         null, and any other difference raises `SchemaMismatch` before anything is written. An
-        overwrite keeps the old rows until all new ones are written, so it may read the table.
+        overwrite keeps the old rows until all new ones are written.
 
         With a ``load``, the write lands completely or not at all, wherever it is interrupted, and
         is skipped if it repeats its writer's last one.
@@ -95,9 +99,10 @@ class Table:
         if mode not in SAVE_MODES:
             raise InvalidJob(f"the save mode must be one of {', '.join(SAVE_MODES)}, not {mode!r}")
         spark = rows.sparkSession
+        last_loads = self.recover(spark)
         stored = self.layout(spark)
         if stored:
-            is_repeat = load is not None and self.finish_load(spark, load.writer) == load.id
+            is_repeat = load is not None and last_loads.get(load.writer) == load.id
             if is_repeat or mode == "ignore":
                 self._require_own_name(spark)
                 self._register(spark, stored)
@@ -116,6 +121,11 @@ class Table:
         self._register(spark, layout)
         return True
 
+    def rewrite(self, spark: SparkSession, transform: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the table by a function of its own rows, for instance to merge small files."""
+        self.recover(spark)
+        self.write(transform(self.read(spark)), "overwrite")
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which the rows fall, and leave all other files untouched.
 
@@ -125,6 +135,7 @@ class Table:
         if not self.partition_by:
             raise UnsafeWrite(f"the table at {self.location} has no partitions to replace")
         spark = rows.sparkSession
+        self.recover(spark)
         self.create(spark, rows.schema)
         self._require_writable(spark)
         stored = self.layout(spark)
@@ -132,19 +143,24 @@ class Table:
         writer.save(self.data_path, mode="overwrite", partitionOverwriteMode="dynamic")
         self._register(spark, stored)
 
-    def finish_load(self, spark: SparkSession, writer: str) -> str | None:
-        """Complete a writer's last landed load, should it have been cut short; return its id."""
-        return self._staging(spark, writer).finish()
+    def recover(self, spark: SparkSession) -> dict[str, str | None]:
+        """Finish any load that was cut short while landing; return each writer's last load id.
+
+        Writes do this themselves. Call it before reading rows from which a write is derived.
+        """
+        writers = filter(holds_data, Storage(spark).children(join_path(self.location, "staging")))
+        return {writer: self._staging(spark, writer).finish() for writer in writers}
 
     def _write_staged(
         self, rows: DataFrame, stored: Layout | None, replaces: bool, load: Load
     ) -> None:
-        spark = rows.sparkSession
-        with self._staging(spark, load.writer).attempt(load.id) as folder:
+        spark, layout = rows.sparkSession, self._layout_of(rows.schema)
+        with self._staging(spark, load.writer).attempt(load.id, replaces) as folder:
             self._writer(rows).save(folder)
             if replaces:
-                self._truncate(spark)
-            self._adopt(spark, self._layout_of(rows.schema), stored)
+                Storage(spark).write_text(join_path(folder, _STAGED_LAYOUT), layout.to_json())
+            else:
+                self._adopt(spark, layout, stored)
 
     def _write_directly(
         self, rows: DataFrame, stored: Layout | None, replaces: bool, load: Load | None
@@ -159,15 +175,13 @@ class Table:
         if load:
             self._staging(spark, load.writer).acknowledge(load.id)
 
-    def _truncate(self, spark: SparkSession) -> None:
-        """Overwrite with no rows; being partitioned, they leave not even an empty file.
-
-        Loads that were cut short are finished first, or their rest would turn up afterwards.
-        """
-        for writer in Storage(spark).children(join_path(self.location, "staging")):
-            self.finish_load(spark, writer)
+    def _make_room(self, spark: SparkSession, staged: str) -> None:
+        """Overwrite the table with no rows, and give it the layout of the staged ones."""
+        layout = Layout.from_json(Storage(spark).read_text(join_path(staged, _STAGED_LAYOUT)))
+        # A partitioned write of no rows leaves not even an empty file.
         nothing = spark.range(0).withColumn("part", F.lit(0)).write.partitionBy("part")
         nothing.save(self.data_path, "parquet", "overwrite", partitionOverwriteMode="static")
+        self._adopt(spark, layout, self._saved_layout(spark))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer_format = provider(rows.sparkSession, self.format)
@@ -180,12 +194,19 @@ class Table:
         return writer.format(writer_format).options(**format_options(self.format))
 
     def _staging(self, spark: SparkSession, writer: str) -> Staging:
-        return Staging(spark, join_path(self.location, "staging", writer), self.data_path)
+        folder = join_path(self.location, "staging", writer)
+        return Staging(Storage(spark), folder, self.data_path, partial(self._make_room, spark))
 
     @property
     def _layout_path(self) -> str:
         return join_path(self.location, "layout.json")
 
+    def _saved_layout(self, spark: SparkSession) -> Layout | None:
+        storage = Storage(spark)
+        if not storage.exists(self._layout_path):
+            return None
+        return Layout.from_json(storage.read_text(self._layout_path))
+
     def _layout_of(self, schema: StructType) -> Layout:
         return Layout.of(self.format, schema, tuple(self.partition_by))
 

@@ -12,7 +12,6 @@ import posixpath
 import re
 import sys
 from collections.abc import Iterator, Sequence
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -57,9 +56,8 @@ def check_archive(spark: SparkSession, inbox: str, archive: str) -> None:
         raise InvalidJob("the archive must lie outside the inbox")
 
 
-def write_manifest(spark: SparkSession, files: Sequence[str], manifest: str) -> None:
-    """Record files, as ``DataFrame.inputFiles`` lists them, with their current size and time."""
-    paths = [unquote(uri) for uri in files]
+def write_manifest(spark: SparkSession, paths: Sequence[str], manifest: str) -> None:
+    """Record the files at these qualified paths with their current size and time."""
     folder = posixpath.commonprefix(paths).rpartition("/")[0]
     names = pa.table({"name": [path[len(folder) + 1 :] for path in paths]})
     listing = spark.createDataFrame(names).coalesce(math.ceil(len(paths) / FILES_PER_TASK))

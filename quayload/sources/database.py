@@ -39,12 +39,15 @@ class Split:
         balanced: Cut the column at its quantiles rather than into ranges of equal width. This
             costs one parallel pass over that column.
         tiebreak: A second such column, like the primary key, by which to divide a hot value.
+        bounds_query: A cheaper query with those columns, from which to choose the ranges. It
+            spares the database from running a large join more than once.
     """
 
     column: str
     connections: int
     balanced: bool = True
     tiebreak: str | None = None
+    bounds_query: str | None = None
 
 
 @dataclass(frozen=True)
@@ -74,20 +77,29 @@ class QuerySource:
         Ranges are balanced among just those rows, so an increment is spread as well.
         """
         condition = F.lit(True) if condition is None else condition
-        whole, split = self._open(spark, self.relation), self.split
+        split = self.split
         if split is None or split.connections < 2:
-            return whole.where(condition)
-
-        def in_ranges(ranges: list[str]) -> DataFrame:
-            rows = self._open(spark, self.relation, ranges)
-            return rows.where(condition).coalesce(split.connections)
-
-        key = RangeColumn.find(whole.schema, split.column)
-        rows = in_ranges(equal_width_ranges(key, self._extremes(spark, key), split.connections))
+            return self._open(spark, self.relation).where(condition)
+        if split.bounds_query:
+            stand_in = QuerySource(self.database, split.bounds_query, split=split)
+            ranges = stand_in._ranges(spark, F.lit(True))
+        else:
+            ranges = self._ranges(spark, condition)
+        return self._read_ranges(spark, ranges, condition)
+
+    def _ranges(self, spark: SparkSession, condition: Column) -> list[str]:
+        split, schema = self.split, self._open(spark, self.relation).schema
+        key = RangeColumn.find(schema, split.column)
+        equal_widths = equal_width_ranges(key, self._extremes(spark, key), split.connections)
         if not split.balanced:
-            return rows
-        tiebreak = RangeColumn.find(whole.schema, split.tiebreak) if split.tiebreak else None
-        return in_ranges(balanced_ranges(rows, key, split.connections, tiebreak))
+            return equal_widths
+        tiebreak = RangeColumn.find(schema, split.tiebreak) if split.tiebreak else None
+        rows = self._read_ranges(spark, equal_widths, condition)
+        return balanced_ranges(rows, key, split.connections, tiebreak)
+
+    def _read_ranges(self, spark: SparkSession, ranges: list[str], condition: Column) -> DataFrame:
+        rows = self._open(spark, self.relation, ranges)
+        return rows.where(condition).coalesce(self.split.connections)
 
     def _extremes(self, spark: SparkSession, key: RangeColumn) -> list[int]:
         """The smallest and the largest key, as the database computes them; none without keys."""

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import posixpath
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from quayload.errors import InvalidJob
 from quayload.functions.delimited import CSV_DIALECT
 from quayload.functions.json_text import REJECTED, is_json_object, with_rejected
 from quayload.functions.names import column
@@ -19,7 +20,7 @@ from quayload.functions.times import STRICT_DATES
 from quayload.operators.documents import parse_documents
 from quayload.session import cores
 from quayload.sources.formats import provider
-from quayload.storage import Storage
+from quayload.storage import Storage, input_files
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -55,7 +56,7 @@ class FileSource:
         """As `read`, but None where the schema would have to come from files and there are none."""
         if self.schema is None and self.format != "text":
             listing = spark.read.format("binaryFile").options(**self._settings).load(self.path)
-            if not listing.inputFiles():
+            if not input_files(listing):
                 return None
         return self.read(spark)
 
@@ -64,6 +65,17 @@ class FileSource:
         schema = self.schema or self._open(spark, spark.read, None).schema
         return self._load(spark, spark.readStream.options(**stream_options), schema)
 
+    def require_all_read(self, files: Sequence[str]) -> None:
+        """Refuse files that lie beside ``name=value`` folders: Spark lists but never reads them."""
+        if self._settings.get("recursivefilelookup") == "true":
+            return
+        folders = {posixpath.dirname(path) for path in files}
+        for folder in folders:
+            while "=" in posixpath.basename(folder):
+                folder = posixpath.dirname(folder)
+                if folder in folders:
+                    raise InvalidJob(f"{folder} holds both files and partition folders")
+
     @property
     def _settings(self) -> dict[str, str]:
         defaults = {**_DEFAULT_OPTIONS.get(self.format, {}), "inferSchema": self.schema is None}
@@ -139,6 +151,6 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` and ``name`` of every file below a folder, empty ones included."""
     found = []
     if Storage(spark).exists(folder):
-        found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).inputFiles()
-    paths = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, found), pa.string())}))
+        found = input_files(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
+    paths = spark.createDataFrame(pa.table({"path": pa.array(found, pa.string())}))
     return paths.withColumn("name", F.substring_index("path", "/", -1))

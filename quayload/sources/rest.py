@@ -9,7 +9,6 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import partial
 from http.client import HTTPException
 from typing import NamedTuple
 from urllib.parse import urlencode, urlsplit
@@ -92,6 +91,7 @@ class Fetcher:
     """Sends requests through a client.
 
     Attributes:
+        params, headers: Added to every request, so that a key need not be in the request table.
         context: Columns of the request table to show to the client.
         secret_params: Names of the parameters that must never be stored.
         tasks: How many tasks send at once; by default one per core.
@@ -99,6 +99,8 @@ class Fetcher:
     """
 
     client: Client = HttpClient()
+    params: Mapping[str, str] = field(default_factory=dict, repr=False)
+    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     context: tuple[str, ...] = ()
     secret_params: tuple[str, ...] = SECRET_PARAMS
     tasks: int | None = None
@@ -108,9 +110,9 @@ class Fetcher:
         """Send each request, store the answers in a new folder and return the stored rows.
 
         Requests have a ``url``, and ``params`` and ``headers`` as maps or as JSON objects of
-        strings. Answers have the ``keep`` columns, then ``url`` without its query, ``query_text``
-        without secrets, ``header_count``, ``status``, ``outcome`` and ``body``. The body of a
-        failure is dropped, since services echo the key in it.
+        strings. Answers have the ``keep`` columns, then ``url`` and ``query_text`` without secrets,
+        ``header_count``, ``status``, ``outcome`` and ``body``. The body of a failure is dropped,
+        since services echo the key in it.
 
         Reading the result sends nothing. A task that is lost and rerun does send its requests
         again, which is why only GET is offered.
@@ -124,11 +126,11 @@ class Fetcher:
             *[column(name) for name in keep if name != "url"],
             redacted(F.col("url"), self.secret_params).alias("url"),
             self._query_text(params).alias("query_text"),
-            F.size(headers).alias("header_count"),
+            F.size(_with_defaults(headers, dict.fromkeys(self.headers, ""))).alias("header_count"),
             request.alias("_request"),
         )
         answered = outgoing.drop("_request").schema.add("status", "integer").add("body", "string")
-        answers = outgoing.mapInArrow(partial(_send_all, self.client, self.threads), answered)
+        answers = outgoing.mapInArrow(self._send_all, answered)
         is_ok = F.col("status") == STATUS_OK
         answers = answers.select(
             *[column(name) for name in answered.names[:-1]],
@@ -139,10 +141,38 @@ class Fetcher:
         return spark.read.schema(answers.schema).parquet(path)
 
     def _query_text(self, params: Column) -> Column:
-        shown = F.map_filter(params, lambda name, _: ~name.isin(*self.secret_params))
-        pairs = F.sort_array(F.map_entries(shown))
+        """Secrets are left out before they become literals, which query plans would show."""
+        common = {name: self.params[name] for name in self.params if name not in self.secret_params}
+        own = F.map_filter(params, lambda name, _: ~name.isin(*self.secret_params))
+        pairs = F.sort_array(F.map_entries(_with_defaults(own, common)))
         return F.array_join(F.transform(pairs, lambda p: F.concat_ws("=", p.key, p.value)), "&")
 
+    def _send_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Answers are handed back in small batches, so that few bodies are in memory at a time."""
+        with ThreadPoolExecutor(self.threads) as pool:
+            for batch in batches:
+                for start in range(0, batch.num_rows, REQUESTS_PER_BATCH):
+                    part = batch.slice(start, REQUESTS_PER_BATCH)
+                    answers = pool.map(self._send, part["_request"].to_pylist())
+                    statuses, bodies = zip(*answers, strict=True)
+                    yield (
+                        part.drop_columns("_request")
+                        .append_column("status", pa.array(statuses, pa.int32()))
+                        .append_column("body", pa.array(bodies, pa.string()))
+                    )
+
+    def _send(self, row: dict) -> Answer:
+        params = {**self.params, **dict(row.pop("params"))}
+        headers = {**self.headers, **dict(row.pop("headers"))}
+        return self.client(Request(row.pop("url"), params, headers, context=row))
+
+
+def _with_defaults(entries: Column, defaults: Mapping[str, str]) -> Column:
+    if not defaults:
+        return entries
+    fallback = F.map_from_arrays(F.lit(list(defaults)), F.lit(list(defaults.values())))
+    return F.map_zip_with(entries, fallback, lambda _, own, default: F.coalesce(own, default))
+
 
 def _as_map(requests: DataFrame, name: str) -> Column:
     if dict(requests.dtypes).get(name) == "string":
@@ -161,24 +191,3 @@ def _outgoing(request: Request) -> urllib.request.Request:
         # A redirect may lead to another host, which must not get the credentials.
         outgoing.add_unredirected_header(name, value)
     return outgoing
-
-
-def _send_all(
-    client: Client, threads: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Answers are handed back in small batches, so that few bodies are in memory at a time."""
-
-    def send(row: dict) -> Answer:
-        url, params, headers = row.pop("url"), row.pop("params"), row.pop("headers")
-        return client(Request(url, dict(params), dict(headers), context=row))
-
-    with ThreadPoolExecutor(threads) as pool:
-        for batch in batches:
-            for start in range(0, batch.num_rows, REQUESTS_PER_BATCH):
-                part = batch.slice(start, REQUESTS_PER_BATCH)
-                statuses, bodies = zip(*pool.map(send, part["_request"].to_pylist()), strict=True)
-                yield (
-                    part.drop_columns("_request")
-                    .append_column("status", pa.array(statuses, pa.int32()))
-                    .append_column("body", pa.array(bodies, pa.string()))
-                )

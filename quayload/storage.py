@@ -6,10 +6,12 @@ the cluster's credentials apply. Table data never passes through here.
 
 from __future__ import annotations
 
+import json
 import uuid
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -22,6 +24,15 @@ def holds_data(name: str) -> bool:
     return not name.startswith(".") and (not name.startswith("_") or "=" in name)
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """The paths of the files that rows are read from, as Spark has listed them.
+
+    ``DataFrame.inputFiles`` would fetch them from the JVM one by one, at minutes per million.
+    """
+    mapper = getattr(rows.sparkSession._jvm, "com.fasterxml.jackson.databind.ObjectMapper")()
+    return [unquote(uri) for uri in json.loads(mapper.writeValueAsString(rows._jdf.inputFiles()))]
+
+
 class Storage:
     """The file systems of one Spark session."""
 

@@ -25,12 +25,15 @@ from quayload.operators.messages import (
     landed_rows,
 )
 from quayload.operators.versions import latest_per_key
-from quayload.session import cached, in_parallel
+from quayload.session import cached, default_settings, in_parallel
 from quayload.sinks.keyed import KeyedTable, not_yet_landed
 from quayload.sinks.staging import Load
 from quayload.sinks.table import Table
 from quayload.streaming.writer import AVAILABLE_NOW, Trigger, stream_to_table, write_batches
 
+# Every state store writes files for each batch, and hourly counts are too few to need many.
+_VOLUME_STORES = 4
+
 
 @dataclass(frozen=True)
 class Route:
@@ -152,4 +155,5 @@ def track_hourly_volume(
         F.count_if(F.col("value").isNull()).alias("null_values"),
         F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).alias("value_bytes"),
     )
-    return stream_to_table(volume, table, trigger, "complete")
+    with default_settings(records.sparkSession, {"spark.sql.shuffle.partitions": _VOLUME_STORES}):
+        return stream_to_table(volume, table, trigger, "complete")

@@ -24,9 +24,13 @@ from quayload.storage import Storage
 
 SPARK_FAILURES = (PySparkException, Py4JJavaError)
 
+# Tests run many tiny queries, which never repay the optimising compiler.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def local_session(scratch: Path, cores: int = 4) -> SparkSession:
     """A session that keeps everything it writes in the scratch folder."""
+    java_options = f"{_QUICK_JVM} -Duser.timezone=UTC -Dderby.system.home={scratch}"
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .config("spark.driver.memory", "6g")
@@ -37,7 +41,7 @@ def local_session(scratch: Path, cores: int = 4) -> SparkSession:
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
+        .config("spark.driver.extraJavaOptions", java_options)
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("OFF")

@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from quayload import plan_job, run_job
+from quayload import InvalidJob, plan_job, run_job
 from quayload.sources.database import Database, QuerySource, Split
 from quayload.sources.ranges import RangeColumn, balanced_ranges
 from tests.support import physical_plan, rows_of, utc, values_of
@@ -58,6 +58,17 @@ def test_typed_marks_select_at_full_precision(
     assert landed.dtypes == [("seen", spark_type)] and values_of(landed) == [mark, mark + step]
 
 
+def test_a_zoneless_cursor_is_refused_where_it_would_skip_rows(spark, job):
+    zones = spark._jvm.java.util.TimeZone
+    original = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/London"))
+    try:
+        with pytest.raises(InvalidJob, match="UTC"):
+            plan_job(spark, job(incremental_column="seen", inc_col_type="DATETIME"))
+    finally:
+        zones.setDefault(original)
+
+
 def test_a_cursor_without_a_type_does_not_make_an_append_incremental(spark, job):
     assert plan_job(spark, job(incremental_column="id")).increment is None
     assert plan_job(spark, job(incremental_column="id", outputmode="incremental")).increment
@@ -75,6 +86,7 @@ def test_the_database_applies_the_mark(spark, url):
         Split("hot", 4, balanced=False),
         Split("hot", 4),
         Split("hot", 8, tiebreak="id"),
+        Split("hot", 4, bounds_query="SELECT hot FROM source WHERE id < 9"),
         Split("unset", 4),
     ],
 )

@@ -106,6 +106,14 @@ def test_files_stay_in_the_inbox_unless_they_were_written(spark, job, inbox, tab
     assert contents(inbox) == ["one"] and values_of(table.read(spark)) == [0]
 
 
+def test_a_file_that_spark_would_pass_over_is_not_archived(spark, job, inbox):
+    write_files(inbox, {"depot=1/a.log": "one", "stray.log": "two"})
+    with pytest.raises(InvalidJob, match="both files and partition folders"):
+        run_job(spark, job())
+    table = run_job(spark, job(reader_options={"recursiveFileLookup": True}))
+    assert values_of(table.read(spark)) == ["one", "two"] and not contents(inbox)
+
+
 def test_a_run_that_stopped_before_archiving_lands_nothing_twice(spark, job, inbox, archive):
     write_files(inbox, {"a.log": "one", "b.log": "two"})
     plan_job(spark, job()).land(spark)

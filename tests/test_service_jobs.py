@@ -8,6 +8,7 @@ import urllib.error
 import urllib.request
 import urllib.response
 import uuid
+from dataclasses import replace
 from email.message import Message
 
 import pytest
@@ -87,6 +88,16 @@ def test_a_table_of_requests_lands_its_answers_and_reports_the_rest(spark, job,
     assert rows_of(plan.failures.read(spark).drop("load_id")) == [(2, URL, 404)]
 
 
+def test_common_parameters_are_sent_but_no_secret_is_kept(spark, service, sent, tmp_path):
+    fetcher = replace(service, params={"key": SECRET, "q": "Rome", "v": "2"}, headers={"a": SECRET})
+    requests = spark.createDataFrame([(URL, '{"q":"Oslo"}')], "url string, params string")
+    answers = fetcher.fetch(requests, str(tmp_path / "answers"))
+    (request,) = files_below(sent)
+    params, headers = json.loads(request.read_text())
+    assert (params, headers) == ({"key": SECRET, "q": "Oslo", "v": "2"}, {"a": SECRET})
+    assert rows_of(answers.select("query_text", "header_count")) == [("q=Oslo&v=2", 1)]
+
+
 def test_equal_requests_are_each_sent_and_reading_sends_nothing(spark, service, sent, tmp_path):
     requests = spark.createDataFrame([(URL, '{"q":"Oslo"}')] * 1100, "url string, params string")
     answers = service.fetch(requests, str(tmp_path / "answers"))

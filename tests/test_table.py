@@ -58,6 +58,18 @@ def test_other_formats_keep_types_by_location_and_by_name(spark, table, name, ta
     assert rows_of(table.read(spark)) == rows_of(name.read(spark)) == rows_of(rows) * 2
 
 
+def test_a_format_that_manages_its_own_folder_is_written_directly(spark, table, name):
+    connector = "org.apache.spark.sql.execution.datasources.orc.OrcFileFormat"
+    table = replace(table, format=connector, name=name)
+    table.create(spark, spark.range(0).schema)
+    for _ in range(2):
+        table.write(spark.range(2), load=Load("w", "0"))
+    assert values_of(name.read(spark)) == [0, 1]
+    table.write(spark.range(5, 6), "overwrite")
+    assert values_of(table.read(spark)) == values_of(spark.table(str(name))) == [5]
+    assert not Path(table.location, "layout.json").exists()
+
+
 def test_appends_match_columns_by_name_and_never_change_them(spark, table):
     table.write(spark.sql("SELECT 1 AS a, 'x' AS b"))
     with pytest.raises(SchemaMismatch, match="studio"):
@@ -73,10 +85,10 @@ def test_appends_match_columns_by_name_and_never_change_them(spark, table):
     assert rows_of(on_disk) == [(1, "x"), (2, "y"), (3, None), (4, None)]
 
 
-def test_an_overwrite_may_read_the_table_and_change_its_columns(spark, table, name):
+def test_a_rewrite_reads_the_table_and_may_change_its_columns(spark, table, name):
     table = replace(table, name=name)
     table.write(spark.range(2))
-    table.write(table.read(spark).withColumn("twice", F.col("id") * 2), "overwrite")
+    table.rewrite(spark, lambda rows: rows.withColumn("twice", F.col("id") * 2))
     assert rows_of(table.read(spark)) == rows_of(spark.table(str(name))) == [(0, 0), (1, 2)]
 
 
@@ -86,7 +98,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, mode):
     before = files_below(table.data_path)
     with pytest.raises(SPARK_FAILURES):
         table.write(failing_at(spark.range(10, 50), 49), mode, Load("w"))
-    assert table.finish_load(spark, "w") is None
+    assert table.recover(spark).get("w") is None
     assert files_below(table.data_path) == before
 
 
@@ -113,10 +125,22 @@ def test_the_rest_of_an_interrupted_load_does_not_outlive_an_overwrite(spark, ta
     with renames_that_stop_after(1), pytest.raises(OSError):
         table.write(spark.range(0, 40, numPartitions=4), load=Load("w"))
     table.write(spark.range(100, 101), "overwrite")
-    table.finish_load(spark, "w")
+    table.recover(spark)
     assert values_of(table.read(spark)) == [100]
 
 
+@pytest.mark.parametrize("renames", [0, 1, 2])
+def test_an_interrupted_rewrite_loses_nothing(spark, table, renames):
+    def as_text(rows):
+        return rows.repartition(3).select(F.col("id").cast("string"))
+
+    table.write(spark.range(9))
+    with renames_that_stop_after(renames), pytest.raises(OSError):
+        table.rewrite(spark, as_text)
+    table.rewrite(spark, as_text)
+    assert values_of(table.read(spark)) == list("012345678")
+
+
 def test_replacing_a_partition_leaves_other_files_alone(spark, table, name):
     table = replace(table, name=name, partition_by=("code",))
     table.write(spark.createDataFrame([("007", 1), ("008", 2)], "code string, n int"))
