@@ -52,7 +52,7 @@ def parse_object(text: Column, schema: StructType) -> Column:
     object, and the payload is null.
     """
 
-    def judge(parsed: Column) -> Column:
+    def classify(parsed: Column) -> Column:
         payload = parsed.dropFields(REJECTED)
         return (
             F.when(_is_clean(parsed), _verdict(None, payload))
@@ -60,7 +60,7 @@ def parse_object(text: Column, schema: StructType) -> Column:
             .otherwise(_verdict(NOT_AN_OBJECT, F.lit(None)))
         )
 
-    return _with_parsed(text, schema, judge)
+    return _with_parsed(text, schema, classify)
 
 
 def parse_records(

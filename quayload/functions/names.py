@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from quayload.errors import BadColumnNames
 
-# Unicode white space, spelled out because Python and Java disagree on what \s matches.
-_WHITE_SPACE = r"\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_DELETED = rf"[^a-z0-9_{_WHITE_SPACE}]"
+# What cleaning deletes from a lower-cased name: all but letters, digits, underscore, white space.
+_DELETED = r"[^a-z0-9_\s]"
+# Java's \s needs a flag to match Unicode white space, and still lacks four that Python's has.
+_DELETED_IN_JAVA = rf"(?U)(?![\x1c-\x1f]){_DELETED}"
 
 
 def clean_name(name: str) -> str:
@@ -26,7 +27,7 @@ def clean_name(name: str) -> str:
 
 def clean_name_values(names: Column) -> Column:
     """`clean_name` for names that are data, such as the headers of many files."""
-    return F.regexp_replace(F.translate(F.lower(names), " ", "_"), _DELETED, "")
+    return F.regexp_replace(F.translate(F.lower(names), " ", "_"), _DELETED_IN_JAVA, "")
 
 
 def quote(name: str) -> str:

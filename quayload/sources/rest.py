@@ -130,7 +130,8 @@ class Fetcher:
             request.alias("_request"),
         )
         answered = outgoing.drop("_request").schema.add("status", "integer").add("body", "string")
-        answers = outgoing.mapInArrow(self._send_all, answered)
+        sender = _Sender(self.client, self.params, self.headers, self.threads)
+        answers = outgoing.mapInArrow(sender, answered)
         is_ok = F.col("status") == STATUS_OK
         answers = answers.select(
             *[column(name) for name in answered.names[:-1]],
@@ -147,7 +148,17 @@ class Fetcher:
         pairs = F.sort_array(F.map_entries(_with_defaults(own, common)))
         return F.array_join(F.transform(pairs, lambda p: F.concat_ws("=", p.key, p.value)), "&")
 
-    def _send_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+@dataclass(frozen=True, repr=False)
+class _Sender:
+    """The part of a fetch that runs in tasks. It must use nothing from other modules here."""
+
+    client: Client
+    params: Mapping[str, str]
+    headers: Mapping[str, str]
+    threads: int
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Answers are handed back in small batches, so that few bodies are in memory at a time."""
         with ThreadPoolExecutor(self.threads) as pool:
             for batch in batches:

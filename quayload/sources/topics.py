@@ -28,17 +28,18 @@ class Tls:
     keystore_password: str | None = field(default=None, repr=False)
 
     @property
-    def client_settings(self) -> dict[str, str | None]:
-        settings = {"security.protocol": "SSL", "ssl.enabled.protocols": "TLSv1.2"}
-        stores = [
-            ("truststore", self.truststore, self.truststore_password),
-            ("keystore", self.keystore, self.keystore_password),
-        ]
-        for store, location, password in stores:
-            if location:
-                details = {"type": "JKS", "location": location, "password": password}
-                settings |= {f"ssl.{store}.{key}": value for key, value in details.items()}
-        return settings
+    def reader_options(self) -> dict[str, str | None]:
+        """The Kafka client's standard TLS settings, as Spark's source takes them."""
+        return {
+            "kafka.security.protocol": "SSL",
+            "kafka.ssl.enabled.protocols": "TLSv1.2",
+            "kafka.ssl.truststore.location": self.truststore,
+            "kafka.ssl.truststore.type": "JKS",
+            "kafka.ssl.truststore.password": self.truststore_password,
+            "kafka.ssl.keystore.location": self.keystore,
+            "kafka.ssl.keystore.type": "JKS",
+            "kafka.ssl.keystore.password": self.keystore_password,
+        }
 
 
 @dataclass(frozen=True)
@@ -56,16 +57,16 @@ class Broker:
 
     def reader_options(self, tasks: int) -> dict[str, str]:
         """Spark's options. Asking for ``tasks`` makes it cut a hot partition into offset ranges."""
-        client = {"bootstrap.servers": self.servers, "group.id": self.group}
-        if self.tls:
-            client |= self.tls.client_settings
-        return {
-            **{f"kafka.{key}": value for key, value in client.items() if value is not None},
+        options = {
+            "kafka.bootstrap.servers": self.servers,
             "subscribe": ",".join(self.topics),
+            "kafka.group.id": self.group,
             "startingOffsets": "earliest",
             "minPartitions": str(tasks),
+            **(self.tls.reader_options if self.tls else {}),
             **self.options,
         }
+        return {key: value for key, value in options.items() if value is not None}
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records as they arrive."""

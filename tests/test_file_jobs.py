@@ -123,6 +123,17 @@ def test_a_run_that_stopped_before_archiving_lands_nothing_twice(spark, job, inb
     assert (contents(inbox), contents(archive)) == ([], ["new under an old name", "one", "three"])
 
 
+def test_archiving_that_stopped_halfway_is_completed(spark, job, inbox, archive, table):
+    write_files(inbox, {"a.log": "one", "b.log": "two"})
+    argument = job(outputmode="overwrite")
+    plan_job(spark, argument).land(spark)
+    (load_id,) = table.recover(spark).values()
+    (archive / load_id).mkdir(parents=True)
+    (inbox / "a.log").rename(archive / load_id / "a.log")
+    assert values_of(run_job(spark, argument).read(spark)) == ["one", "two"]
+    assert (contents(inbox), contents(archive / load_id)) == ([], ["one", "two"])
+
+
 def test_files_can_be_loaded_from_a_mark_with_a_filter(spark, job, inbox, tmp_path):
     argument = job(
         src_sys_format="csv",

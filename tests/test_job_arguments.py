@@ -11,7 +11,7 @@ import pytest
 import quayload
 from quayload import InvalidJob, TableName, plan_job, run_jobs
 from quayload.plans.runner import job_report
-from tests.support import rows_of, values_of, write_files, write_json
+from tests.support import files_below, rows_of, values_of, write_files, write_json, write_schema
 
 NO_FILES = {"src_sys_format": None, "file_path": None}
 TOPIC = {**NO_FILES, "source_system": "kafka", "subscribe_topic": "t"}
@@ -76,16 +76,32 @@ def test_trouble_in_one_job_stops_no_other(spark, text_job, tmp_path):
     assert rows_of(report.drop("message")) == expected
 
 
-def test_the_command_line_reports_each_job_and_fails_if_any_did(spark, table, text_job, tmp_path):
-    job_file = write_json(tmp_path / "job.json", text_job)
-    settings = {"spark-defaults.conf": "spark.master local[2]\nspark.ui.enabled false\n"}
-    environment = {
-        **os.environ,
-        "PYTHONPATH": str(Path(quayload.__file__).parent.parent),
-        "SPARK_CONF_DIR": write_files(tmp_path / "settings", settings),
+def test_the_command_line_reports_each_job_and_needs_no_package_on_workers(
+    spark, table, text_job, tmp_path
+):
+    archived = {**text_job, "archive_processed_files": True, "archive_dir": "archive"}
+    unanswered = {
+        "api_url": "gopher://never.sent",
+        "retries": 0,
+        "table_location": "answers",
+        "table_schema": write_schema(tmp_path, "n int"),
     }
-    command = [sys.executable, "-m", "quayload", f"@{job_file}", '{"source_system": "ftp"}']
+    jobs = [f"@{write_json(tmp_path / 'job.json', archived)}", "{}", json.dumps(unanswered)]
+    # Workers inherit the environment but not the import path, so only the launcher has the package.
+    launcher = (
+        f"import runpy, sys; sys.path.insert(0, {str(Path(quayload.__file__).parents[1])!r}); "
+        "runpy.run_module('quayload', run_name='__main__')"
+    )
+    settings = {"spark-defaults.conf": "spark.master local[2]\nspark.ui.enabled false\n"}
+    environment = {**os.environ, "SPARK_CONF_DIR": write_files(tmp_path / "settings", settings)}
+    command = [sys.executable, "-c", launcher, *jobs]
     done = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, timeout=300)
-    outcomes = [json.loads(line)["outcome"] for line in done.stdout.splitlines()]
-    assert (done.returncode, outcomes) == (1, ["loaded", "refused"])
+
+    assert done.returncode == 1
+    assert [list(json.loads(line).values())[1:] for line in done.stdout.splitlines()] == [
+        ["loaded", None],
+        ["refused", "source_system is required"],
+        ["failed", "GET gopher://never.sent gave no answer"],
+    ]
     assert values_of(table.read(spark)) == ["", "one", "three"]
+    assert len(files_below(tmp_path / "archive")) == 1
