@@ -22,7 +22,7 @@ class TableExists(LoadError):
 
 
 class UnsafeWrite(LoadError):
-    """A write would destroy its own input, or land where readers would not see it."""
+    """A write would destroy or lose data, or land where readers would not see it."""
 
 
 class RequestFailed(LoadError):

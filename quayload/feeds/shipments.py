@@ -39,16 +39,16 @@ def skip_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace.new(spark)
     schema = declared(spark, "shipment")
     target = LedgeredTable(space.table("shipments"), space.table("ledger"), schema)
-    drops = half_months(read_for_parsing(spark, data_dir, "shipment_files"), "arrived_at")
-    for run_no, drop in enumerate(drops, start=1):
-        target.load(drop, run_id=str(run_no))
+    for drop in half_months(read_for_parsing(spark, data_dir, "shipment_files"), "arrived_at"):
+        target.load(drop)
     return target.ledger.read(spark).select("file_id", "decision", "first_file_id", "landed_rows")
 
 
 def upsert_shipment_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge two drops into one row per shipment: the last line of the file that arrived last."""
     shipments = KeyedTable(Workspace.new(spark).table("shipments"), ["ship_ref"])
-    schema, order = declared(spark, "shipment"), ["arrived_at", "file_id", "line_no"]
+    schema = declared(spark, "shipment")
+    order = ["arrived_at", "file_id", "line_no"]
     for drop in half_months(read_for_parsing(spark, data_dir, "shipment_files"), "arrived_at"):
         rows = clean_columns(parse_lines(drop, schema).select("record.*", *order))
         shipments.upsert(rows.where(_names_a_shipment()), newest_by=order)

@@ -59,7 +59,8 @@ def ingest_api_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_api_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a table of past weather in two appending runs, with one row per hour."""
-    table, answers = Workspace.new(spark).named_table("history"), input_path(data_dir, "api_calls")
+    table = Workspace.new(spark).named_table("history")
+    answers = input_path(data_dir, "api_calls")
     is_early = f"called_at < TIMESTAMP '{MID_MONTH} 00:00:00Z'"
     for when in (is_early, f"NOT {is_early}"):
         run_job(spark, endpoint_job("history", "history", table, when, answers_path=answers))
@@ -70,7 +71,8 @@ def ingest_api_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_api_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole API job: send the place searches, store their answers and land the places."""
-    table, requests = Workspace.new(spark).named_table("places"), input_path(data_dir, "api_calls")
+    table = Workspace.new(spark).named_table("places")
+    requests = input_path(data_dir, "api_calls")
     argument = endpoint_job("search", "place", table, requests_path=requests)
     return run_job(spark, argument, REPLAY).read(spark)
 
@@ -99,7 +101,8 @@ def upsert_latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     The table is partitioned by the day forecast, so a run rewrites only the days it speaks of.
     """
     table = Workspace.new(spark).table("forecasts", partition_by=("weather_date",))
-    forecasts, schema = KeyedTable(table, FORECAST_KEYS), declared(spark, "forecast")
+    forecasts = KeyedTable(table, FORECAST_KEYS)
+    schema = declared(spark, "forecast")
     for calls in half_months(_good_calls(spark, data_dir, "forecast"), "called_at"):
         hours = forecast_hours(calls, schema)
         forecasts.upsert(hours, newest_by=["called_at", "call_id", "day_no", "hour_no"])

@@ -40,7 +40,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     stored = {field.name.lower(): field.dataType.simpleString() for field in schema}
     values = {}
     for field in rows.schema:
-        expected, given = stored.get(field.name.lower()), field.dataType.simpleString()
+        expected = stored.get(field.name.lower())
+        given = field.dataType.simpleString()
         if expected is None:
             raise SchemaMismatch(f"the table has no column {field.name!r}")
         if given == expected:

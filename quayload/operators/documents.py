@@ -44,7 +44,8 @@ def audit_documents(rows: DataFrame, text_column: str, schema: StructType) -> Da
     Adds ``byte_count``; ``state``, which is 'empty', 'ok' for an object or an array of objects,
     or 'broken'; ``record_count``; and ``flat_rows``, the rows that full flattening would give.
     """
-    text, records = column(text_column), F.col("_records")
+    text = column(text_column)
+    records = F.col("_records")
     is_ok = F.coalesce(F.forall(records, lambda record: record.isNotNull()), F.lit(False))
     is_blank = _is_blank(text)
     flat_rows = F.when(is_ok, total_flat_rows(records, schema)).when(is_blank, 0).otherwise(1)

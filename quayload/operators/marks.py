@@ -31,7 +31,8 @@ class Mark:
     def of(cls, rows: DataFrame, cursor: str) -> Mark:
         """The largest non-null value of a column, which may be named as it was before cleaning."""
         name = find_column(rows.columns, cursor)
-        data_type, largest = rows.schema[name].dataType, F.max(column(name))
+        data_type = rows.schema[name].dataType
+        largest = F.max(column(name))
         is_instant = isinstance(data_type, TimestampType)
         text = F.date_format(largest, _INSTANT_FORMAT) if is_instant else largest.cast("string")
         return cls(rows.agg(text).first()[0], data_type)
@@ -61,7 +62,8 @@ def reconcile(
     'above_mark' for a row that has changed since, and null for a deleted one.
     """
     changes = compare_snapshots(latest_per_key(versions, keys, [cursor]), source, keys)
-    change, at_source = F.col("change_type"), F.col("new")[cursor]
+    change = F.col("change_type")
+    at_source = F.col("new")[cursor]
     problem = F.when(change == "insert", "missing").when(change == "update", "stale")
     cause = (
         F.when(at_source.isNull(), "null_cursor")

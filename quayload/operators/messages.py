@@ -68,7 +68,8 @@ def keyed_changes(records: DataFrame, schema: StructType, key_name: str) -> Data
     Gives table rows plus the key, ``partition``, ``offset`` and ``is_deleted``. Records without a
     readable key or value say nothing about any key and are left out.
     """
-    key, is_deleted = utf8_text(F.col("key")), F.col("value").isNull()
+    key = utf8_text(F.col("key"))
+    is_deleted = F.col("value").isNull()
     checked = check_messages(records.where(key.isNotNull()), schema)
     is_unreadable = F.coalesce(F.col("fault").isin(NO_VALUE, NOT_AN_OBJECT), F.lit(False))
     keep = [key.alias(key_name), "partition", "offset", is_deleted.alias("is_deleted")]

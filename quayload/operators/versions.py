@@ -57,7 +57,8 @@ def compare_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Da
     ``changed_columns``; and both rows as the structs ``old`` and ``new``. Null equals null.
     """
     names = old.columns
-    key, row = F.struct(*map(column, keys)).alias("key"), F.struct(*map(column, names))
+    key = F.struct(*map(column, keys)).alias("key")
+    row = F.struct(*map(column, names))
     pairs = old.select(key, row.alias("old")).join(new.select(key, row.alias("new")), "key", "full")
 
     before, after = F.col("old"), F.col("new")

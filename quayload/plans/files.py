@@ -162,7 +162,8 @@ def plan_files(
     if Storage(spark).is_within(table.data_path, source.path):
         raise InvalidJob("the table must lie outside the inbox")
     shape = Shape.from_arguments(spark, args, "auto" if source.format == "json" else "never")
-    condition, archive_dir = args.text("filter"), _archive_dir(spark, args, source)
+    condition = args.text("filter")
+    archive_dir = _archive_dir(spark, args, source)
     if args.flag("stream_api"):
         args.choice("outputmode", ["append"], "append")
         return FileStream(source, table, shape, condition, archive_dir, stream_trigger(args))
@@ -172,8 +173,9 @@ def plan_files(
 
 
 def _file_source(spark: SparkSession, args: Arguments, file_format: str) -> FileSource:
-    """Text has a fixed schema and typed formats carry theirs, so they ignore a schema file."""
+    """Typed formats carry their schema; only a stream, which may find no file, takes another."""
     provider(spark, file_format)
+    is_declared = args.flag("stream_api") and "table_schema" in args
     options = {}
     if file_format == "csv":
         options = {"header": args.flag("header"), "sep": args.text("delimiter", ",")}
@@ -182,7 +184,7 @@ def _file_source(spark: SparkSession, args: Arguments, file_format: str) -> File
     return FileSource(
         args.required("file_path"),
         file_format,
-        declared_schema(spark, args) if file_format in _UNTYPED_FORMATS else None,
+        declared_schema(spark, args) if is_declared or file_format in _UNTYPED_FORMATS else None,
         {**options, **args.mapping("reader_options")},
         args.mapping("file_name_columns"),
     )

@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -113,10 +113,10 @@ class ServiceLoad:
         self.table.write(cleaned, self.mode, load)
 
     def _report_failures(self, answers: DataFrame, load: Load) -> int:
-        counted = Observation()
-        failed = failed_calls(answers, self.calls.keep).withColumn("load_id", F.lit(load.id))
-        self.failures.write(failed.observe(counted, F.count("*").alias("calls")))
-        if count := counted.get["calls"]:
+        failed = failed_calls(answers, self.calls.keep)
+        self.failures.write(failed.withColumn("load_id", F.lit(load.id)))
+        count = self.failures.read(answers.sparkSession).where(F.col("load_id") == load.id).count()
+        if count:
             log.warning("%d calls had no status 200; see %s", count, self.failures.location)
         return count
 

@@ -73,7 +73,7 @@ class TopicTable:
         self.table.write(self.decode(records), "overwrite")
 
     def reload_day(self, records: DataFrame, day: date) -> None:
-        """Replace one UTC day from retained records. Only its records are decoded."""
+        """Replace one UTC day. The records must include all of that day's; no other is decoded."""
         if RECORD_DATE not in self.table.partition_by:
             raise InvalidJob(f"only a table partitioned by {RECORD_DATE} can reload a day")
         start, end = (utc_instant(str(edge)) for edge in (day, day + timedelta(days=1)))
@@ -114,7 +114,8 @@ def plan_topics(spark: SparkSession, args: Arguments, runtime: str) -> TopicStre
     args.allow_only(TOPIC_KEYS)
     args.choice("src_sys_format", MESSAGE_FORMATS, "json")
     args.choice("outputmode", ["append", "update"], "append")
-    trigger, source = stream_trigger(args), subscription(args, runtime)
+    trigger = stream_trigger(args)
+    source = subscription(args, runtime)
     if "saved_records_path" in args:
         source = SavedTopics(args.text("saved_records_path"), source.topics, source.options)
     else:
@@ -128,7 +129,8 @@ def plan_topics(spark: SparkSession, args: Arguments, runtime: str) -> TopicStre
 
 def subscription(args: Arguments, runtime: str) -> Broker:
     """The job's broker and topics. Only a local runtime may do without TLS."""
-    topics, is_local = args.names("subscribe_topic"), runtime == "local"
+    topics = args.names("subscribe_topic")
+    is_local = runtime == "local"
     if not topics:
         raise InvalidJob("subscribe_topic is required")
     if not is_local:

@@ -50,7 +50,8 @@ class TableName:
     def require_free_or_at(self, spark: SparkSession, path: str) -> None:
         """Refuse a name that already stands for data somewhere else."""
         if self.exists(spark):
-            storage, location = Storage(spark), self._details(spark).get("Location")
+            storage = Storage(spark)
+            location = self._details(spark).get("Location")
             if location is None or storage.qualify(location) != storage.qualify(path):
                 raise UnsafeWrite(f"the name {self} is taken by data that is not at {path}")
 

@@ -152,7 +152,8 @@ def _partition_label(table: Table) -> Column:
 
 def _partitions_of(rows: DataFrame, table: Table) -> set[str]:
     """One label per folder that the rows would be written to."""
-    return {label for (label,) in rows.select(_partition_label(table)).distinct().collect()}
+    partitions = rows.select(*map(column, table.partition_by)).distinct()
+    return {label for (label,) in partitions.select(_partition_label(table)).collect()}
 
 
 def _in_partitions(rows: DataFrame, table: Table, labels: set[str]) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayload.errors import UnsafeWrite
 from quayload.functions.delimited import is_filled, lines_of
 from quayload.operators.columns import clean_columns
 from quayload.operators.lines import parse_lines
@@ -15,6 +17,8 @@ from quayload.session import cached
 from quayload.sinks.staging import Load
 from quayload.sinks.table import Table
 
+log = logging.getLogger(__name__)
+
 # The copies of one file are decided in up to this many groups, so that no task gets them all.
 SALT_GROUPS = 1024
 _WRITER = "ledger"
@@ -26,7 +30,7 @@ class LedgeredTable:
 
     The ledger has ``file_id``, ``arrived_at``, the ``digest`` of the content, the ``decision``
     ('loaded' or 'skipped'), the ``first_file_id`` with that content, ``landed_rows`` and the
-    ``run_id``.
+    ``load_id``.
     """
 
     table: Table
@@ -34,21 +38,37 @@ class LedgeredTable:
     schema: StructType
     delimiter: str = ","
 
-    def load(self, files: DataFrame, run_id: str) -> None:
+    def load(self, files: DataFrame) -> None:
         """Decide on files, as `read_deliveries` gives them, and append the new ones.
 
-        Of the files with a new content, the one that arrived first is loaded. Decisions are
-        written before rows, so a failed run that is repeated with the same ``run_id`` and files
-        finishes its work without doubling any.
+        Of the files with a new content, the one that arrived first is loaded. Files may be offered
+        any number of times. Decisions are written before rows, so after a failed run its files
+        must be offered again.
         """
-        spark, load = files.sparkSession, Load(_WRITER, run_id)
-        self.ledger.recover(spark)
+        spark = files.sparkSession
+        last_decided = self.ledger.recover(spark).get(_WRITER)
+        if last_decided and last_decided != self.table.recover(spark).get(_WRITER):
+            missing = self._chosen_ids(spark, last_decided).subtract(files.select("file_id"))
+            if not missing.isEmpty():
+                raise UnsafeWrite(f"the files of the unfinished load {last_decided} are missing")
+            self._land(files, Load(_WRITER, last_decided))
+
+        load = Load(_WRITER)
         with cached(self._candidates(files)) as candidates:
-            self.ledger.write(_decide(candidates).withColumn("run_id", F.lit(run_id)), load=load)
-        is_chosen = (F.col("run_id") == run_id) & (F.col("decision") == "loaded")
-        chosen = files.join(self.ledger.read(spark).where(is_chosen), "file_id", "left_semi")
-        lines = parse_lines(chosen.select("file_content"), self.schema, self.delimiter)
-        self.table.write(clean_columns(lines.select("record.*")), load=load)
+            self.ledger.write(_decide(candidates).withColumn("load_id", F.lit(load.id)), load=load)
+        self._land(files, load)
+
+    def _land(self, files: DataFrame, load: Load) -> None:
+        with cached(self._chosen_ids(files.sparkSession, load.id)) as chosen_ids:
+            # Once Spark has measured the ids, it broadcasts them if they fit, sparing the content.
+            log.info("load %s lands %d files", load.id, chosen_ids.count())
+            chosen = files.join(chosen_ids, "file_id", "left_semi").select("file_content")
+            lines = parse_lines(chosen, self.schema, self.delimiter)
+            self.table.write(clean_columns(lines.select("record.*")), load=load)
+
+    def _chosen_ids(self, spark: SparkSession, load_id: str) -> DataFrame:
+        is_chosen = (F.col("load_id") == load_id) & (F.col("decision") == "loaded")
+        return self.ledger.read(spark).where(is_chosen).select("file_id")
 
     def _candidates(self, files: DataFrame) -> DataFrame:
         """The files not yet in the ledger and those loaded before, with digests for content."""

@@ -30,7 +30,8 @@ def land_or_quarantine(
     run that is repeated with the same ``run_id`` completes whichever write was missing.
     """
     checked = check_lines(files.select("file_id", "file_content"), schema, delimiter)
-    is_good, load = F.col("reason").isNull(), Load("quarantine", run_id)
+    is_good = F.col("reason").isNull()
+    load = Load("quarantine", run_id)
     good = clean_columns(checked.where(is_good).select("record.*"))
     bad = checked.where(~is_good).select("file_id", "line_no", "reason", "bad_column", "raw_line")
     writes = [partial(table.write, good, load=load), partial(quarantine.write, bad, load=load)]

@@ -101,7 +101,8 @@ class Staging:
         return None
 
     def _issue(self, receipt: _Receipt) -> None:
-        earlier, path = self._receipt(), join_path(self._folder, ".".join(receipt))
+        earlier = self._receipt()
+        path = join_path(self._folder, ".".join(receipt))
         if earlier is None:
             self._storage.write_text(path)
         else:

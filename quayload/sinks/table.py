@@ -31,6 +31,7 @@ from quayload.storage import Storage, holds_data, join_path
 SAVE_MODES = ("append", "overwrite", "ignore", "error")
 
 _STAGED_LAYOUT = "_layout.json"
+_LOG_OWNERS = {"_delta_log": "delta", "_spark_metadata": "Spark's file sink"}
 
 
 @dataclass(frozen=True)
@@ -112,7 +113,8 @@ class Table:
             if mode == "append":
                 rows = self._fit(rows, stored)
 
-        layout, replaces = self._layout_of(rows.schema), stored is not None and mode == "overwrite"
+        layout = self._layout_of(rows.schema)
+        replaces = stored is not None and mode == "overwrite"
         self._require_writable(spark)
         if layout.is_plain_files and (load or replaces):
             self._write_staged(rows, stored, replaces, load or Load("overwrite"))
@@ -154,7 +156,8 @@ class Table:
     def _write_staged(
         self, rows: DataFrame, stored: Layout | None, replaces: bool, load: Load
     ) -> None:
-        spark, layout = rows.sparkSession, self._layout_of(rows.schema)
+        spark = rows.sparkSession
+        layout = self._layout_of(rows.schema)
         with self._staging(spark, load.writer).attempt(load.id, replaces) as folder:
             self._writer(rows).save(folder)
             if replaces:
@@ -165,7 +168,8 @@ class Table:
     def _write_directly(
         self, rows: DataFrame, stored: Layout | None, replaces: bool, load: Load | None
     ) -> None:
-        spark, writer = rows.sparkSession, self._writer(rows)
+        spark = rows.sparkSession
+        writer = self._writer(rows)
         if load and load.id.isdecimal():
             # With these, Delta skips a repeated batch in the same transaction as the write.
             writer = writer.options(txnAppId=load.writer, txnVersion=load.id)
@@ -233,8 +237,11 @@ class Table:
             self.name.register(spark, self.data_path, layout)
 
     def _require_writable(self, spark: SparkSession) -> None:
-        if Storage(spark).exists(join_path(self.data_path, "_spark_metadata")):
-            raise UnsafeWrite(f"Spark's file sink owns {self.data_path} and would hide new files")
+        """Refuse a folder with another writer's log, which would hide new files or be destroyed."""
+        storage = Storage(spark)
+        for log_name, owner in _LOG_OWNERS.items():
+            if owner != self.format and storage.exists(join_path(self.data_path, log_name)):
+                raise UnsafeWrite(f"{self.data_path} is managed by {owner}")
         self._require_own_name(spark)
 
     def _require_own_name(self, spark: SparkSession) -> None:

@@ -88,7 +88,8 @@ class QuerySource:
         return self._read_ranges(spark, ranges, condition)
 
     def _ranges(self, spark: SparkSession, condition: Column) -> list[str]:
-        split, schema = self.split, self._open(spark, self.relation).schema
+        split = self.split
+        schema = self._open(spark, self.relation).schema
         key = RangeColumn.find(schema, split.column)
         equal_widths = equal_width_ranges(key, self._extremes(spark, key), split.connections)
         if not split.balanced:
@@ -108,5 +109,6 @@ class QuerySource:
         return [value for (value,) in keys.select(key.ordinal).collect() if value is not None]
 
     def _open(self, spark: SparkSession, table: str, ranges: list[str] | None = None) -> DataFrame:
-        url, properties = self.database.url, self.database.properties
+        url = self.database.url
+        properties = self.database.properties
         return spark.read.jdbc(url, table, predicates=ranges, properties=properties)

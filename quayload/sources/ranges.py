@@ -69,7 +69,8 @@ class RangeColumn:
 
     def cut_after(self, bounds: Iterable[int]) -> list[str]:
         """Predicates that divide all non-null values."""
-        name, cuts = self.sql, [self.literal(bound) for bound in sorted(set(bounds))]
+        name = self.sql
+        cuts = [self.literal(bound) for bound in sorted(set(bounds))]
         if not cuts:
             return [f"{name} IS NOT NULL"]
         middle = [f"{name} > {low} AND {name} <= {high}" for low, high in pairwise(cuts)]
@@ -78,7 +79,8 @@ class RangeColumn:
 
 def equal_width_ranges(key: RangeColumn, extremes: list[int], parts: int) -> list[str]:
     """Ranges of equal width between the smallest and largest value, if any, and one for null."""
-    low, high = min(extremes, default=0), max(extremes, default=0)
+    low = min(extremes, default=0)
+    high = max(extremes, default=0)
     bounds = [low + (high - low) * part // parts for part in range(1, parts)]
     return [*key.cut_after(bounds), key.holds(None)]
 

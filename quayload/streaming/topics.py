@@ -113,10 +113,12 @@ def drop_retries(
         with cached(earliest):
             table.write(not_yet_landed(earliest, table, keys), load=load)
 
-    place = F.concat_ws(":", "partition", "offset", "topic").cast("binary").alias("_place")
-    rows = decode_messages(records, schema, keep=[F.col("value").alias("_bytes"), place])
+    place = F.concat_ws(":", "partition", "offset", F.unix_micros("timestamp"), "topic")
+    raw = [F.col("value").alias("_bytes"), place.cast("binary").alias("_place")]
+    rows = decode_messages(records, schema, keep=raw)
     identity = F.when(column(id_column).isNotNull(), F.col("_bytes")).otherwise(F.col("_place"))
-    digest, day = F.unhex(F.sha2(identity, 256)), utc_date(column(time_column))
+    digest = F.unhex(F.sha2(identity, 256))
+    day = utc_date(column(time_column))
     rows = rows.withColumns({"message_digest": digest, "event_date": day})
     return write_batches(rows.drop("_bytes", "_place"), [table], write, trigger)
 

@@ -50,7 +50,8 @@ def write_batches(
         tables: The tables that ``write`` writes to.
         checkpoint: The folder for the query's progress; by default that of the first table.
     """
-    spark, checkpoint = stream.sparkSession, checkpoint or tables[0].checkpoint_path
+    spark = stream.sparkSession
+    checkpoint = checkpoint or tables[0].checkpoint_path
     writer = _writer_name(spark, checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -84,7 +85,8 @@ def stream_to_table(
 
 def _writer_name(spark: SparkSession, checkpoint: str) -> str:
     """A name that lasts as long as the checkpoint, as batch numbers start over with a new one."""
-    storage, path = Storage(spark), join_path(checkpoint, "writer")
+    storage = Storage(spark)
+    path = join_path(checkpoint, "writer")
     name = storage.read_text(path) if storage.exists(path) else ""
     if not name:
         name = f"stream-{uuid.uuid4().hex}"

@@ -162,6 +162,14 @@ def test_a_stream_resumes_and_archives_earlier_batches(spark, job, inbox, archiv
     assert {"one", "two"} <= set(contents(archive))
 
 
+def test_a_stream_of_typed_files_can_start_on_an_empty_inbox(spark, job, inbox, tmp_path):
+    schema = write_schema(tmp_path, "id bigint")
+    argument = job(src_sys_format="parquet", stream_api=True, table_schema=schema)
+    assert run_job(spark, argument).read(spark).isEmpty()
+    spark.range(2).write.parquet(str(inbox), mode="append")
+    assert values_of(run_job(spark, argument).read(spark)) == [0, 1]
+
+
 def test_a_load_leaves_the_sessions_settings_as_they_were(spark, job, inbox):
     write_files(inbox, {"a.log": "one"})
     before = spark.conf.getAll

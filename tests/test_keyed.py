@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from quayload import InvalidJob, KeyedTable, Table
+from quayload import InvalidJob, KeyedTable, Table, UnsafeWrite
 from quayload.sinks.ledger import LedgeredTable
 from quayload.sinks.quarantine import land_or_quarantine
 from tests.support import (
@@ -80,10 +80,12 @@ def test_a_content_lands_once_across_runs_and_repeats_of_a_failed_run(spark, tab
     target = LedgeredTable(table, Table(str(tmp_path / "ledger")), DataType.fromDDL("N int"))
     first = spark.createDataFrame([(n, utc("2025-03-02"), "1\n2") for n in (2, 3)], FILES)
     with renames_that_stop_after(0), pytest.raises(OSError):
-        target.load(first, "monday")
-    target.load(first, "monday")
+        target.load(first)
+    with pytest.raises(UnsafeWrite, match="unfinished"):
+        target.load(first.where("file_id = 3"))
     backdated = [(1, utc("2025-03-01"), "1\n2"), (4, utc("2025-03-03"), "1\r\n2")]
-    target.load(first.union(spark.createDataFrame(backdated, FILES)), "tuesday")
+    target.load(first.union(spark.createDataFrame(backdated, FILES)))
+    target.load(first)
 
     assert values_of(table.read(spark)) == [1, 1, 2, 2]
     ledger = target.ledger.read(spark).select("file_id", "decision", "first_file_id", "landed_rows")

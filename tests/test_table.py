@@ -185,6 +185,13 @@ def test_an_unreadable_table_is_not_taken_for_absent(spark, table):
         table.exists(spark)
 
 
+def test_a_delta_table_is_not_overwritten_as_plain_files(spark, table):
+    spark.range(1).write.parquet(table.data_path)
+    Path(table.data_path, "_delta_log").mkdir()
+    with pytest.raises(UnsafeWrite, match="delta"):
+        table.write(spark.range(1), "overwrite")
+
+
 def test_the_folder_of_sparks_file_sink_is_not_written_to(spark, table, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "source"))
     stream = spark.readStream.schema("id bigint").parquet(str(tmp_path / "source"))
