@@ -14,14 +14,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayload.errors import InvalidJob, SchemaMismatch, TableExists, UnsafeWrite
 from quayload.functions.names import column
 from quayload.operators.columns import conform
-from quayload.session import no_rows
+from quayload.session import default_settings, no_rows
 from quayload.sinks.catalog import TableName
 from quayload.sinks.layout import Layout, format_options
 from quayload.sinks.staging import Load, Staging
@@ -32,6 +32,8 @@ SAVE_MODES = ("append", "overwrite", "ignore", "error")
 
 _STAGED_LAYOUT = "_layout.json"
 _LOG_OWNERS = {"_delta_log": "delta", "_spark_metadata": "Spark's file sink"}
+# A file takes time however small it is, so few rows for many folders still deserve many tasks.
+_PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,7 @@ class Table:
             return
         self._require_writable(spark)
         if not layout.is_plain_files:
-            self._writer(no_rows(spark, schema)).save(self.data_path, mode="append")
+            self._save(no_rows(spark, schema), self.data_path, "append")
         self._adopt(spark, layout, None)
         self._register(spark, layout)
 
@@ -141,8 +143,8 @@ class Table:
         self.create(spark, rows.schema)
         self._require_writable(spark)
         stored = self.layout(spark)
-        writer = self._writer(self._fit(rows, stored))
-        writer.save(self.data_path, mode="overwrite", partitionOverwriteMode="dynamic")
+        fitted = self._fit(rows, stored)
+        self._save(fitted, self.data_path, "overwrite", partitionOverwriteMode="dynamic")
         self._register(spark, stored)
 
     def recover(self, spark: SparkSession) -> dict[str, str | None]:
@@ -159,7 +161,7 @@ class Table:
         spark = rows.sparkSession
         layout = self._layout_of(rows.schema)
         with self._staging(spark, load.writer).attempt(load.id, replaces) as folder:
-            self._writer(rows).save(folder)
+            self._save(rows, folder, "error")
             if replaces:
                 Storage(spark).write_text(join_path(folder, _STAGED_LAYOUT), layout.to_json())
             else:
@@ -169,12 +171,11 @@ class Table:
         self, rows: DataFrame, stored: Layout | None, replaces: bool, load: Load | None
     ) -> None:
         spark = rows.sparkSession
-        writer = self._writer(rows)
+        options = {"partitionOverwriteMode": "static"}
         if load and load.id.isdecimal():
             # With these, Delta skips a repeated batch in the same transaction as the write.
-            writer = writer.options(txnAppId=load.writer, txnVersion=load.id)
-        mode = "overwrite" if replaces else "append"
-        writer.save(self.data_path, mode=mode, partitionOverwriteMode="static")
+            options |= {"txnAppId": load.writer, "txnVersion": load.id}
+        self._save(rows, self.data_path, "overwrite" if replaces else "append", **options)
         self._adopt(spark, self._layout_of(rows.schema), stored)
         if load:
             self._staging(spark, load.writer).acknowledge(load.id)
@@ -187,15 +188,16 @@ class Table:
         nothing.save(self.data_path, "parquet", "overwrite", partitionOverwriteMode="static")
         self._adopt(spark, layout, self._saved_layout(spark))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer_format = provider(rows.sparkSession, self.format)
+    def _save(self, rows: DataFrame, path: str, mode: str, **options: str) -> None:
+        spark = rows.sparkSession
+        writer = rows.write
         if self.partition_by:
             # Gathers each partition's rows into few files, but splits a partition that is large.
             balanced = rows.hint("rebalance", *map(column, self.partition_by))
             writer = balanced.write.partitionBy(*self.partition_by)
-        else:
-            writer = rows.write
-        return writer.format(writer_format).options(**format_options(self.format))
+        writer = writer.options(**format_options(self.format), **options)
+        with default_settings(spark, _PARTITIONED_WRITE if self.partition_by else {}):
+            writer.save(path, provider(spark, self.format), mode)
 
     def _staging(self, spark: SparkSession, writer: str) -> Staging:
         folder = join_path(self.location, "staging", writer)

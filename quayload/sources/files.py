@@ -7,9 +7,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from quayload.errors import InvalidJob
@@ -19,11 +18,9 @@ from quayload.functions.names import column
 from quayload.functions.times import STRICT_DATES
 from quayload.operators.documents import parse_documents
 from quayload.session import cores
-from quayload.sources.formats import provider
+from quayload.sources.formats import Reader, provider
 from quayload.storage import Storage, input_files
 
-Reader = DataFrameReader | DataStreamReader
-
 _RAW_BYTES_PER_TASK = 256 << 10
 _SPREAD_UP_TO_TASKS_PER_CORE = 32
 _DEFAULT_OPTIONS = {"csv": CSV_DIALECT, "json": {"multiLine": "true", **STRICT_DATES}}

@@ -6,10 +6,13 @@ import re
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from quayload.errors import InvalidJob
 
+Reader = DataFrameReader | DataStreamReader
+
 BUILT_IN_FORMATS = ("csv", "json", "orc", "parquet", "text", "xml")
 
 # Spark ships its Avro format, but only the optional spark-avro package gives it a short name.

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayload.session import cores
-from quayload.sources.formats import provider
+from quayload.sources.formats import Reader, provider
+
+RECORDS_PER_CORE_AND_BATCH = 1_000_000
 
 # The columns of Spark's Kafka source. All message operators take records of this shape.
 RECORD_SCHEMA = (
@@ -69,14 +71,15 @@ class Broker:
         return {key: value for key, value in options.items() if value is not None}
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The records as they arrive."""
-        return self._open(spark, spark.readStream)
+        """The records as they arrive. A backlog comes in batches, so a failure repeats only one."""
+        batch_size = cores(spark) * RECORDS_PER_CORE_AND_BATCH
+        return self._open(spark, spark.readStream.option("maxOffsetsPerTrigger", batch_size))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records that the broker still retains, as one batch."""
         return self._open(spark, spark.read)
 
-    def _open(self, spark: SparkSession, reader) -> DataFrame:
+    def _open(self, spark: SparkSession, reader: Reader) -> DataFrame:
         options = self.reader_options(cores(spark))
         return reader.format(provider(spark, "kafka")).options(**options).load()
 
@@ -100,6 +103,6 @@ class SavedTopics:
         """The same records as one batch."""
         return self._open(spark.read)
 
-    def _open(self, reader) -> DataFrame:
+    def _open(self, reader: Reader) -> DataFrame:
         records = reader.schema(RECORD_SCHEMA).options(**self.options).parquet(self.path)
         return records.where(F.col("topic").isin(*self.topics)) if self.topics else records
