@@ -11,7 +11,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -153,7 +153,26 @@ class Table:
         Writes do this themselves. Call it before reading rows from which a write is derived.
         """
         writers = filter(holds_data, Storage(spark).children(join_path(self.location, "staging")))
-        return {writer: self._staging(spark, writer).finish() for writer in writers}
+        last_loads = {writer: self._staging(spark, writer).finish() for writer in writers}
+        self._finish_partition_swaps(spark)
+        return last_loads
+
+    def _finish_partition_swaps(self, spark: SparkSession) -> None:
+        """Redo a `replace_partitions` that was killed between deleting folders and moving new in.
+
+        Spark then leaves the new ones in a hidden folder, which it has marked as fully written.
+        """
+        layout = self._saved_layout(spark)
+        if layout is None or not layout.partition_by:
+            return
+        storage = Storage(spark)
+        as_stored = replace(self, format=layout.format, partition_by=layout.partition_by)
+        for name in storage.children(self.data_path, ".spark-staging-*"):
+            folder = join_path(self.data_path, name)
+            if storage.exists(join_path(folder, "_SUCCESS")):
+                rest = _reader(spark, layout.format).load(folder, schema=layout.schema)
+                as_stored._save(rest, self.data_path, "overwrite", partitionOverwriteMode="dynamic")
+                storage.rename(join_path(folder, "_SUCCESS"), join_path(folder, "_RECOVERED"))
 
     def _write_staged(
         self, rows: DataFrame, stored: Layout | None, replaces: bool, load: Load
@@ -209,9 +228,8 @@ class Table:
 
     def _saved_layout(self, spark: SparkSession) -> Layout | None:
         storage = Storage(spark)
-        if not storage.exists(self._layout_path):
-            return None
-        return Layout.from_json(storage.read_text(self._layout_path))
+        text = storage.read_text(self._layout_path) if storage.exists(self._layout_path) else ""
+        return Layout.from_json(text) if text else None
 
     def _layout_of(self, schema: StructType) -> Layout:
         return Layout.of(self.format, schema, tuple(self.partition_by))

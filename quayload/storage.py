@@ -10,7 +10,7 @@ import json
 import uuid
 from urllib.parse import unquote
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -37,9 +37,13 @@ class Storage:
     """The file systems of one Spark session."""
 
     def __init__(self, spark: SparkSession):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = self._jvm_class("Path")
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
+    def _jvm_class(self, name: str) -> JavaClass:
+        return getattr(self._jvm, f"org.apache.hadoop.fs.{name}")
+
     def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         """Hadoop's file system and path objects for a path."""
         located = self._path(path)
@@ -65,12 +69,13 @@ class Storage:
         matches = system.globStatus(located)
         return sum(system.getContentSummary(match.getPath()).getLength() for match in matches)
 
-    def children(self, folder: str) -> list[str]:
-        """The names in a folder; none if it is absent."""
+    def children(self, folder: str, pattern: str = "*") -> list[str]:
+        """The names in a folder that match a glob pattern; none if it is absent."""
         system, located = self.locate(folder)
         if not system.exists(located):
             return []
-        return [child.getPath().getName() for child in system.listStatus(located)]
+        matches = system.listStatus(located, self._jvm_class("GlobFilter")(pattern))
+        return [child.getPath().getName() for child in matches]
 
     def make_folder(self, folder: str) -> None:
         system, located = self.locate(folder)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tests.support import (
     rows_of,
     utc,
     values_of,
+    write_files,
 )
 
 VERSIONS = "key string, version int, note string"
@@ -55,6 +57,19 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, table):
     assert values_of(target.read(spark)) == list(range(10))
 
 
+def test_an_upsert_that_was_killed_while_swapping_partitions_loses_no_row(spark, table):
+    target = KeyedTable(table, ["id"], buckets=3)
+    target.overwrite(spark.range(30))
+    # What Spark leaves if it is killed after deleting a partition and before moving in the new one.
+    left_behind = Path(table.data_path, ".spark-staging-killed")
+    write_files(left_behind, {"_SUCCESS": ""})
+    partition = files_below(table.data_path)[0].parent
+    partition.rename(left_behind / partition.name)
+    for end in (40, 50):
+        target.upsert(spark.range(end - 10, end), newest_by=["id"])
+    assert values_of(target.read(spark)) == list(range(50))
+
+
 def test_a_table_cannot_be_partitioned_by_a_column_that_may_change(table):
     with pytest.raises(InvalidJob):
         KeyedTable(replace(table, partition_by=("note",)), ["key"])
