@@ -10,11 +10,13 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructField, StructType
 
+from quayload.functions.evaluation import with_value
 from quayload.functions.times import STRICT_DATES
 
 CSV_DIALECT = {"escape": '"', **STRICT_DATES}
+NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def lines_of(text: Column) -> Column:
@@ -56,4 +58,29 @@ def field_text(field: Column) -> Column:
 
 def parse_line(line: Column, schema: StructType, delimiter: str) -> Column:
     """A line as a struct, filled by position. Empty, missing and ill-typed fields are null."""
-    return F.from_csv(line, schema.toDDL(), {**CSV_DIALECT, "sep": delimiter})
+    floats = float_fields(schema)
+
+    def parse_floats(record: Column) -> Column:
+        values = {field.name: record[field.name] for field in schema}
+        values |= {name: parse_float(values[name], kind) for name, kind in floats.items()}
+        return F.struct(*[value.alias(name) for name, value in values.items()])
+
+    record = F.from_csv(line, floats_as_text(schema).toDDL(), {**CSV_DIALECT, "sep": delimiter})
+    return with_value(record, parse_floats) if floats else record
+
+
+def float_fields(schema: StructType) -> dict[str, DataType]:
+    """The floating-point fields. Spark reads them as Java literals, so that ``3d`` would be 3.0."""
+    floats = (DoubleType, FloatType)
+    return {field.name: field.dataType for field in schema if isinstance(field.dataType, floats)}
+
+
+def floats_as_text(schema: StructType) -> StructType:
+    """A schema under which the `float_fields` are left for `parse_float`."""
+    texts = {name: StructField(name, StringType()) for name in float_fields(schema)}
+    return StructType([texts.get(field.name, field) for field in schema])
+
+
+def parse_float(text: Column, data_type: DataType) -> Column:
+    """A decimal number, NaN or an infinity; null for any other text."""
+    return F.when(text.rlike(rf"\A *(?:{NUMBER}|NaN|-?Inf(?:inity)?) *\z"), text.cast(data_type))

@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
+from quayload.functions.evaluation import with_value
 from quayload.functions.times import STRICT_DATES
 
 REJECTED = "_rejected_text"
@@ -101,9 +102,8 @@ def _with_parsed(
     use: Callable[[Column], Column],
     options: Mapping[str, str] | None = None,
 ) -> Column:
-    """Apply ``use`` to parsed text. As a lambda argument it is parsed once, however often used."""
     settings = {**STRICT_DATES, **(options or {}), "columnNameOfCorruptRecord": REJECTED}
-    return F.transform(F.array(F.from_json(text, with_rejected(schema), settings)), use)[0]
+    return with_value(F.from_json(text, with_rejected(schema), settings), use)
 
 
 def _enveloped(text: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayload.functions.delimited import (
+    NUMBER,
     field_text,
     is_filled,
     lines_of,
@@ -24,7 +25,7 @@ from quayload.operators.lines import file_columns
 
 _FIRST_FILLED_LINE = r"(?:\A|[\r\n])([ \t]*+[^ \t\r\n][^\r\n]*+)"
 _INTEGER = r"\A[+-]?[0-9]+\z"
-_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_NUMBER = rf"\A{NUMBER}\z"
 _DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # The types that inference tries, narrowest first, each with its bit in a set of fitting types.

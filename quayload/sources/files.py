@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayload.errors import InvalidJob
-from quayload.functions.delimited import CSV_DIALECT
+from quayload.functions.delimited import CSV_DIALECT, float_fields, floats_as_text, parse_float
 from quayload.functions.json_text import REJECTED, is_json_object, with_rejected
 from quayload.functions.names import column
 from quayload.functions.times import STRICT_DATES
@@ -21,8 +21,11 @@ from quayload.session import cores
 from quayload.sources.formats import Reader, provider
 from quayload.storage import Storage, input_files
 
-_RAW_BYTES_PER_TASK = 256 << 10
-_SPREAD_UP_TO_TASKS_PER_CORE = 32
+# Bytes per task of raw input. Between the last two it pays to count the tasks that get any rows.
+_LEAST_BYTES_PER_TASK = 256 << 10
+_ALWAYS_SPREAD_UP_TO_BYTES = 2 << 20
+_NEVER_SPREAD_ABOVE_BYTES = 256 << 20
+
 _DEFAULT_OPTIONS = {"csv": CSV_DIALECT, "json": {"multiLine": "true", **STRICT_DATES}}
 
 
@@ -84,8 +87,10 @@ class FileSource:
 
     def _load(self, spark: SparkSession, reader: Reader, schema: StructType | None) -> DataFrame:
         settings = self._settings
-        permissive = settings.get("mode", "permissive").lower() == "permissive"
-        if self.format == "json" and schema and permissive and "encoding" not in settings:
+        nulls_bad_values = schema and settings.get("mode", "permissive").lower() == "permissive"
+        if nulls_bad_values and self.format == "csv":
+            return self._csv_lines(spark, reader, schema)
+        if nulls_bad_values and self.format == "json" and "encoding" not in settings:
             if settings["multiline"].lower() == "true":
                 return self._json_documents(reader, schema)
             return self._json_lines(spark, reader, schema)
@@ -97,6 +102,11 @@ class FileSource:
             reader = reader.schema(schema)
         return reader.load(self.path)
 
+    def _csv_lines(self, spark: SparkSession, reader: Reader, schema: StructType) -> DataFrame:
+        lines = self._open(spark, reader, floats_as_text(schema)).select("*", *self._from_name())
+        floats = float_fields(schema).items()
+        return lines.withColumns({name: parse_float(column(name), kind) for name, kind in floats})
+
     def _json_documents(self, reader: Reader, schema: StructType) -> DataFrame:
         """Spark's own multi-line reader can pass off the start of a broken file as all of it."""
         files = reader.format("text").options(**self._settings, wholetext=True).load(self.path)
@@ -119,14 +129,21 @@ class FileSource:
 
 
 def read_raw_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet that holds text still to be parsed, spread out if it is too small to fill the cores.
+    """Parquet that holds text still to be parsed, spread out if it would leave cores idle.
 
-    Spark sizes splits by compressed bytes, which understate such work. Large input is not shuffled.
+    A task reads whole row groups, and their compressed size understates such work. Input that is
+    large for the cluster has splits enough and is never shuffled.
     """
     rows = spark.read.parquet(path)
-    tasks = Storage(spark).size(path) // _RAW_BYTES_PER_TASK
-    is_small = 1 < tasks < cores(spark) * _SPREAD_UP_TO_TASKS_PER_CORE
-    return rows.repartition(min(tasks, cores(spark))) if is_small else rows
+    size = Storage(spark).size(path)
+    tasks = min(cores(spark), size // _LEAST_BYTES_PER_TASK)
+    if tasks < 2 or size // tasks > _NEVER_SPREAD_ABOVE_BYTES:
+        return rows
+    if size // tasks > _ALWAYS_SPREAD_UP_TO_BYTES:
+        busy_tasks = rows.select(F.spark_partition_id()).distinct().count()
+        if busy_tasks > tasks // 2:
+            return rows
+    return rows.repartition(tasks)
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:

@@ -104,6 +104,15 @@ def test_filters_on_parsed_columns_do_not_parse_again(spark):
     assert physical_plan(check_lines(files, schema).where("reason IS NULL")).count("from_csv") == 1
 
 
+def test_a_number_with_a_unit_is_not_a_number(spark, tmp_path):
+    fields = {"3d": None, "5f": None, "0x1p3": None, "-.5": -0.5, "1e3": 1e3, "Inf": float("inf")}
+    lines = [f"{field},{field}" for field in fields]
+    schema = DataType.fromDDL("text string, `Max. kg` double")
+    parsed = texts(spark, lines).select(F.inline(F.array(parse_line(F.col("text"), schema, ","))))
+    read = FileSource(write_files(tmp_path, {"a.csv": "\n".join(lines)}), "csv", schema).read(spark)
+    assert dict(rows_of(parsed)) == dict(rows_of(read)) == fields
+
+
 def test_fields_survive_quoting_in_lines_and_in_files(spark, tmp_path):
     pick = random.Random(1)
     rows = [
