@@ -23,7 +23,8 @@ from quayload.llm.repeats import remove_repeats
 from quayload.llm.scratch import Scratch, stored
 from quayload.llm.tokenizer import ByteLevelTokenizer
 
-REPEAT_BYTES = 400
+# Short enough for any shared passage of over 50 words, at five bytes or more for a word and a space.
+REPEAT_BYTES = 250
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
