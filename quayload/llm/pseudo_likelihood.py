@@ -6,6 +6,8 @@ is the sum of these log-probabilities (Salazar et al., "Masked Language Model Sc
 The softmax is factored to keep this affordable for every word of a corpus. The network predicts a
 class, and corpus counts share a class out among its words. The most frequent words are classes of
 their own. Any other falls into the class of its shape: its capital, if any, and its last character.
+Words that are too rare to count share their class's remainder by how likely their bytes are, so the
+model is a distribution over all possible words.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +28,7 @@ from quayload.llm.rows import doc_id, text_bytes
 from quayload.llm.scratch import Scratch
 from quayload.llm.tasks import Rows, in_chunks, map_rows, summarise
 from quayload.llm.window_network import WindowNetwork
-from quayload.llm.words import Spans, split_words
+from quayload.llm.words import WHITE_SPACE, Spans, split_words
 
 # The last bytes that tell shapes apart. All other bytes make one more group.
 _ENDINGS = [*string.ascii_lowercase, string.ascii_uppercase, string.digits, ".", "!?", ",;:"]
@@ -36,7 +39,7 @@ _ENDING_OF_BYTE = np.array(
 )
 # Network inputs: the shapes, the edge of a text, then the frequent words.
 _EDGE, _FIRST_WORD = _SHAPES, _SHAPES + 1
-_WORDS_PER_TALLY = 1 << 21
+_CHUNKS_PER_TALLY = 32
 
 
 @dataclass(frozen=True)
@@ -56,21 +59,26 @@ class ModelSize:
 
 
 class Examples(NamedTuple):
-    """For every word: its neighbours, its class, and its log-probability within that class."""
+    """For every word: its neighbours, its class, and its entry in `Vocabulary.shares`."""
 
     words: Spans
     contexts: np.ndarray
     classes: np.ndarray
-    shares: np.ndarray
+    entries: np.ndarray
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The frequent words by rank. A row of ``shares`` is a shape's other words, or such a rank."""
+    """The counted words by rank, with log-probabilities.
+
+    ``shares`` has that of all uncounted words within each shape, then that of each rank within its
+    class. ``spelling`` has that of each byte, where white space stands for the end of a word.
+    """
 
     size: ModelSize
     ranks: HashTable
     shares: np.ndarray
+    spelling: np.ndarray
 
     def examples(self, texts: Sequence[bytes]) -> Examples:
         size, words = self.size, split_words(texts)
@@ -86,8 +94,15 @@ class Vocabulary:
         inputs[places] = own_or_shape(size.embedded_words, _FIRST_WORD)
         steps = [step for step in range(-size.reach, size.reach + 1) if step]
         contexts = np.stack([inputs[places + step] for step in steps], axis=1)
-        shares = self.shares[own_or_shape(size.counted_words, _SHAPES)]
-        return Examples(words, contexts, own_or_shape(size.class_words, _SHAPES), shares)
+        entries = own_or_shape(size.counted_words, _SHAPES)
+        return Examples(words, contexts, own_or_shape(size.class_words, _SHAPES), entries)
+
+    def within_class(self, examples: Examples) -> np.ndarray:
+        """The log-probability of each word, given its class."""
+        words = examples.words
+        spelt = np.cumsum(self.spelling.take(np.frombuffer(words.data, np.uint8)))
+        own_bytes = spelt[words.ends] - spelt[words.starts - 1]
+        return self.shares[examples.entries] + own_bytes * (examples.entries < _SHAPES)
 
 
 class MaskedModel(NamedTuple):
@@ -96,6 +111,12 @@ class MaskedModel(NamedTuple):
     vocabulary: Vocabulary
     network: WindowNetwork
 
+    def log_probabilities(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """For each text, that of every word given its neighbours."""
+        examples = self.vocabulary.examples(texts)
+        of_classes = self.network.log_probabilities(examples.contexts, examples.classes)
+        return examples.words.by_text(of_classes + self.vocabulary.within_class(examples))
+
 
 def train_masked_model(
     docs: DataFrame, size: ModelSize = ModelSize(), rounds: int = 2, epochs: int = 1
@@ -106,6 +127,8 @@ def train_masked_model(
     network on its documents, and the copies are averaged by the words they saw. The weights thus
     depend a little on how the input is partitioned. Repeated rows count as often as they occur,
     and a corpus without words leaves the network untrained.
+
+    A model learns whatever junk is common in its corpus. To rank by quality, train on clean text.
     """
     context, texts = docs.sparkSession.sparkContext, _texts(docs)
     vocabulary = _count_vocabulary(texts.select("text"), size)
@@ -130,9 +153,8 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_words``, ``log_likelihood``, ``pseudo_perplexity``.
 
     ``log_likelihood`` sums natural logarithms over all words of the text, however long. A null or
-    wordless text has 0 and no perplexity. An unknown word is as likely as the average uncounted one
-    of its shape. Rows are scored one by one, whatever their ids. Other columns are ignored, and no
-    rows give no rows.
+    wordless text has 0 and no perplexity, and a perplexity too large for a double is infinite. Rows
+    are scored one by one, whatever their ids. Other columns are ignored, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "doc_id long, n_words long, log_likelihood double"
@@ -145,27 +167,29 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _count_vocabulary(texts: DataFrame, size: ModelSize) -> Vocabulary:
-    tallies = map_rows(texts, _tally_words, "code array<long>, uses array<long>")
-    counts = tallies.select(F.inline(F.arrays_zip("code", "uses"))).groupBy("code")
+    """A word that occurs once is not counted, or it would be predicted from itself."""
+    tallies = map_rows(texts, _tally, "is_word boolean, code array<long>, uses array<long>")
+    counts = tallies.select("is_word", F.inline(F.arrays_zip("code", "uses")))
     with Scratch() as scratch:
-        counts = scratch.store(counts.agg(F.sum("uses").alias("uses")))
-        frequent = counts.orderBy(F.desc("uses"), "code").limit(size.counted_words).toArrow()
-        by_shape = counts.groupBy(F.pmod("code", F.lit(_SHAPES))).agg(F.sum("uses"), F.count("*"))
-        # Every shape is given one more word, used once, to stand for those never seen.
-        all_uses, all_words = np.ones((2, _SHAPES))
-        for shape, uses, words in by_shape.collect():
-            all_uses[shape] += uses
-            all_words[shape] += words
+        counts = scratch.store(counts.groupBy("is_word", "code").agg(F.sum("uses").alias("uses")))
+        repeated = counts.where("is_word AND uses > 1").orderBy(F.desc("uses"), "code")
+        frequent = repeated.limit(size.counted_words).toArrow()
+        kind = F.when(F.col("is_word"), F.pmod("code", F.lit(_SHAPES))).otherwise(F.col("code"))
+        # Every shape and byte is given one more use, so that none is impossible.
+        shape_uses, byte_uses = np.ones(_SHAPES), np.ones(256)
+        for is_word, code, uses in counts.groupBy("is_word", kind).sum("uses").collect():
+            (shape_uses if is_word else byte_uses)[code] += uses
 
     codes, uses = frequent["code"].to_numpy().view(np.uint64), frequent["uses"].to_numpy()
     shapes, alone = (codes % _SHAPES).astype(np.int64), slice(size.class_words)
-    class_uses = all_uses - np.bincount(shapes[alone], uses[alone], _SHAPES)
-    rare_uses = all_uses - np.bincount(shapes, uses, _SHAPES)
-    rare_words = all_words - np.bincount(shapes, minlength=_SHAPES)
-    shares = uses / class_uses[shapes]
-    shares[alone] = 1
-    shares = np.log(np.concatenate([rare_uses / rare_words / class_uses, shares]))
-    return Vocabulary(size, HashTable.of(codes, np.arange(len(codes))), shares)
+    class_uses = shape_uses - np.bincount(shapes[alone], uses[alone], _SHAPES)
+    uncounted = (shape_uses - np.bincount(shapes, uses, _SHAPES)) / class_uses
+    counted = uses / class_uses[shapes]
+    counted[alone] = 1
+    spelling = byte_uses / byte_uses.sum()
+    spelling[list(WHITE_SPACE)] = spelling[list(WHITE_SPACE)].sum()
+    ranks = HashTable.of(codes, np.arange(len(codes)))
+    return Vocabulary(size, ranks, np.log(np.concatenate([uncounted, counted])), np.log(spelling))
 
 
 def _word_codes(words: Spans) -> np.ndarray:
@@ -176,15 +200,14 @@ def _word_codes(words: Spans) -> np.ndarray:
     return hashes // _SHAPES * _SHAPES + shapes
 
 
-def _tally_words(rows: Rows) -> Rows:
-    codes = []
-    for chunk in in_chunks(rows):
-        codes.append(_word_codes(split_words([row.text for row in chunk])).view(np.int64))
-        if sum(map(len, codes)) >= _WORDS_PER_TALLY:
-            yield np.unique(np.concatenate(codes), return_counts=True)
-            codes = []
-    if codes:
-        yield np.unique(np.concatenate(codes), return_counts=True)
+def _tally(rows: Rows) -> Rows:
+    """The uses of words and of bytes, summed over some chunks at a time."""
+    chunks = in_chunks(rows)
+    while texts := [b" ".join(row.text for row in own) for own in islice(chunks, _CHUNKS_PER_TALLY)]:
+        codes = np.concatenate([_word_codes(split_words([text])) for text in texts])
+        yield True, *np.unique(codes.view(np.int64), return_counts=True)
+        uses = sum(np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts)
+        yield False, np.arange(256), uses
 
 
 def _train_copy(rows: Rows, vocabulary: Broadcast, start: WindowNetwork) -> tuple[int, np.ndarray]:
@@ -202,9 +225,6 @@ def _add_copies(one: tuple, other: tuple) -> tuple[int, np.ndarray]:
 
 
 def _score(rows: Rows, model: Broadcast) -> Rows:
-    vocabulary, network = model.value
     for chunk in in_chunks(rows):
-        words, contexts, classes, shares = vocabulary.examples([row.text for row in chunk])
-        scores = network.log_probabilities(contexts, classes) + shares
-        for row, own in zip(chunk, words.by_text(scores)):
+        for row, own in zip(chunk, model.value.log_probabilities([row.text for row in chunk])):
             yield row.doc_id, len(own), float(own.sum())

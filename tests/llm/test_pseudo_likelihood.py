@@ -7,11 +7,14 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from quayload.feeds.inputs import read_input
 from quayload.llm import queries
 from quayload.llm.pseudo_likelihood import ModelSize, score_documents, train_masked_model
+from quayload.llm.quality import keep_quality
+from quayload.llm.scratch import stored
 from quayload.llm.window_network import WindowNetwork
 from tests.llm.samples import documents
-from tests.support import data_folder, rows_of, run_sql
+from tests.support import assert_matches_sql, data_folder, rows_of
 
 GRAMMAR = [
     ["The", "A", "Every"],
@@ -35,9 +38,7 @@ def model(spark):
 
 def probability(model, words: list[str], place: int) -> float:
     """That of one word, given the others."""
-    examples = model.vocabulary.examples([" ".join(words).encode()])
-    scores = model.network.log_probabilities(examples.contexts, examples.classes) + examples.shares
-    return math.exp(scores[place])
+    return math.exp(model.log_probabilities([" ".join(words).encode()])[0][place])
 
 
 def test_unseen_sentences_score_far_above_their_own_words_shuffled(spark, model):
@@ -50,14 +51,18 @@ def test_unseen_sentences_score_far_above_their_own_words_shuffled(spark, model)
     assert min(perplexities[30:]) > 5 * best_possible
 
 
-def test_a_word_is_predicted_from_both_sides_and_not_from_itself(model):
+def test_a_hidden_word_has_one_distribution_whatever_it_is(model):
     sentence = "The old crane lifts cargo.".split()
     known = [word for choices in GRAMMAR for word in choices]
     chances = [probability(model, [*sentence[:2], word, *sentence[3:]], 2) for word in known]
     assert 0.95 < sum(chances) <= 1
-    spoilt_left, spoilt_right = ["gull", "sees", *sentence[2:]], [*sentence[:3], "A", "old"]
-    for spoilt in (spoilt_left, spoilt_right):
-        assert probability(model, spoilt, 2) < probability(model, sentence, 2) / 2
+
+
+def test_a_word_that_only_both_neighbours_together_decide_is_predicted(spark):
+    triples = [[left, left + right, right] for left in "ab" for right in "xy"]
+    corpus = documents(spark, enumerate(map(" ".join, triples * 10_000))).coalesce(1)
+    model = train_masked_model(corpus)
+    assert min(probability(model, triple, 1) for triple in triples) > 0.9
 
 
 def test_odd_rows_score_the_sum_over_their_own_words(spark, model):
@@ -90,9 +95,16 @@ def test_gradients_match_finite_differences():
     assert network.gradient(contexts, classes) == pytest.approx(slopes, abs=1e-6)
 
 
-def test_the_report_ranks_labelled_junk_below_prose(spark):
-    folder = data_folder("sf0.01")
-    scores = {row[0]: row[3] for row in rows_of(queries.language_model_scores(spark, folder))}
-    labels = rows_of(run_sql("SELECT doc_id, quality FROM labels", folder))
-    junk, good = (np.array([scores[n] for n, own in labels if own == label]) for label in (0, 1))
-    assert len(scores) == 1000 and (junk[:, None] > good).mean() > 0.8
+def test_a_model_of_clean_documents_ranks_held_out_junk_below_prose(spark):
+    docs, labels = (read_input(spark, data_folder("sf0.01"), name) for name in ("documents", "labels"))
+    model = train_masked_model(stored(keep_quality(docs.join(labels, "doc_id", "left_anti"))))
+    scores = score_documents(docs, model).join(labels, "doc_id")
+    quality, perplexity = np.array(rows_of(scores.select("quality", "pseudo_perplexity"))).T
+    assert (perplexity[quality == 0, None] > perplexity[quality == 1]).mean() > 0.8
+
+
+def test_the_report_scores_every_word_of_every_document(spark):
+    folder = data_folder("sf0.001")
+    scored = queries.language_model_scores(spark, folder).where("log_likelihood < 0")
+    counted = r"SELECT doc_id, len(regexp_extract_all(text, '\S+')) AS n_words FROM documents"
+    assert_matches_sql(scored.select("doc_id", "n_words"), counted, folder)
