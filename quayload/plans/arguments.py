@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections import Counter
 from collections.abc import Sequence
 
 from quayload.errors import InvalidJob
@@ -19,12 +20,17 @@ class Arguments:
     """The keys of one job argument. Errors name keys, never values that could be secret.
 
     The `TARGET_KEYS` may carry a one-word platform prefix, as in ``lake_table_location``, so that
-    arguments written for another launcher run unchanged.
+    arguments written for another launcher run unchanged. All must then carry the same one, or a
+    stray ``backup_table_location`` could redirect a write.
     """
 
     def __init__(self, text: str):
         given = _parse_object(text, "the job argument")
-        self._values = {_plain_key(key): given[key] for key in given if given[key] not in _UNSET}
+        given = {key: value for key, value in given.items() if value not in _UNSET}
+        targets = [key for key in given if _plain_key(key) in TARGET_KEYS]
+        if len({key.removesuffix(_plain_key(key)) for key in targets}) > 1:
+            raise InvalidJob(f"the target keys must share one prefix: {', '.join(targets)}")
+        self._values = {_plain_key(key): value for key, value in given.items()}
 
     def __contains__(self, key: str) -> bool:
         return key in self._values
@@ -110,9 +116,15 @@ def _plain_key(key: str) -> str:
 
 
 def _parse_object(text: str, what: str) -> dict:
+    def without_repeats(pairs: list[tuple[str, object]]) -> dict:
+        for key, count in Counter(key for key, _ in pairs).most_common(1):
+            if count > 1:
+                raise InvalidJob(f"{what} gives {key!r} more than once")
+        return dict(pairs)
+
     try:
-        parsed = json.loads(text)
-    except ValueError as error:
+        parsed = json.loads(text, object_pairs_hook=without_repeats)
+    except json.JSONDecodeError as error:
         raise InvalidJob(f"{what} is not JSON: {error}") from None
     if not isinstance(parsed, dict):
         raise InvalidJob(f"{what} must be a JSON object")
