@@ -52,6 +52,9 @@ def write_csv(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE)
         if isinstance(field.dataType, nested)
     }
     writer = rows.withColumns(as_json).write.options(**LOSSLESS_CSV)
+    if len(rows.columns) == 1:
+        # A lone empty field would be a blank line, which readers skip.
+        writer = writer.option("nullValue", '""')
     writer.option("maxRecordsPerFile", rows_per_file).csv(folder, mode="overwrite")
 
 
