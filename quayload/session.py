@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -16,6 +18,9 @@ from quayload.errors import InvalidJob
 
 T = TypeVar("T")
 
+_SETTINGS_LOCK = threading.Lock()
+_HOLDERS: Counter[tuple[str, str]] = Counter()
+
 
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
@@ -31,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise InvalidJob("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="quayload-"))
     return context.getCheckpointDir()
@@ -45,15 +50,26 @@ def jvm_runs_in_utc(spark: SparkSession) -> bool:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Within the block, use these values for the SQL settings that the caller has left alone."""
-    changed = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in changed:
-        spark.conf.set(key, settings[key])
+    """Within the block, use these values for the SQL settings that the caller has left alone.
+
+    A session's threads share its settings, so this suits only those that change no result. Blocks
+    may overlap: a setting is undone when the last block that asked for it ends.
+    """
+    session = spark._jsparkSession.sessionUUID() if settings else None
+    with _SETTINGS_LOCK:
+        held = [key for key in settings if _HOLDERS[session, key] or not spark.conf.get(key, None)]
+        for key in held:
+            spark.conf.set(key, settings[key])
+            _HOLDERS[session, key] += 1
     try:
         yield
     finally:
-        for key in changed:
-            spark.conf.unset(key)
+        with _SETTINGS_LOCK:
+            for key in held:
+                _HOLDERS[session, key] -= 1
+                if not _HOLDERS[session, key]:
+                    del _HOLDERS[session, key]
+                    spark.conf.unset(key)
 
 
 def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
