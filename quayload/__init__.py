@@ -5,8 +5,10 @@ from quayload.errors import (
     InvalidJob,
     LoadError,
     RequestFailed,
+    ReusedName,
     SchemaMismatch,
     TableExists,
+    UnfinishedLoad,
     UnsafeWrite,
 )
 from quayload.operators.columns import clean_columns, map_columns
@@ -26,10 +28,12 @@ __all__ = [
     "KeyedTable",
     "LoadError",
     "RequestFailed",
+    "ReusedName",
     "SchemaMismatch",
     "Table",
     "TableExists",
     "TableName",
+    "UnfinishedLoad",
     "UnsafeWrite",
     "clean_columns",
     "flatten",

@@ -26,4 +26,12 @@ class UnsafeWrite(LoadError):
 
 
 class RequestFailed(LoadError):
-    """A strict API load met an answer whose status is not 200."""
+    """A strict API load met a status other than 200, or a replacing one met nothing else."""
+
+
+class UnfinishedLoad(LoadError):
+    """A table holds only a part of a load. Its next write, or `Table.recover`, adds the rest."""
+
+
+class ReusedName(LoadError):
+    """A file that a stream has read was replaced, and the stream would pass the new one over."""

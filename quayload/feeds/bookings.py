@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayload.feeds.inputs import declared, mapping_file, read_for_parsing, schema_file
+from quayload.feeds.depots import FILE_ID_PATTERN
+from quayload.feeds.inputs import declared, mapping_file, read_input, schema_file
 from quayload.feeds.workspace import Workspace
-from quayload.operators.columns import clean_columns
+from quayload.operators.columns import clean_columns, stack
 from quayload.operators.documents import audit_documents, parse_documents
 from quayload.operators.flatten import flatten
+from quayload.sinks.family import child_table, land_family
+from quayload.sinks.table import Table
+from quayload.sources.files import FileSource
 
 BOOKING_JOB = {
     "source_system": "file",
@@ -21,7 +25,7 @@ BOOKING_JOB = {
 
 def audit_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file: whether it is readable, and how many rows flattening would make of it."""
-    files = read_for_parsing(spark, data_dir, "booking_files").select("file_id", "file_content")
+    files = read_input(spark, data_dir, "booking_files").select("file_id", "file_content")
     audit = audit_documents(files, "file_content", declared(spark, "booking"))
     return audit.withColumnsRenamed({"state": "file_state", "record_count": "booking_count"})
 
@@ -59,7 +63,34 @@ def value_by_priority(bookings: DataFrame) -> DataFrame:
     )
 
 
+def land_with_child_tables(spark: SparkSession, inbox: str, table: Table, load_id: str) -> None:
+    """Land one row per booking, with parcels and tags in tables linked by file and position."""
+    source = FileSource(
+        inbox,
+        "json",
+        declared(spark, "booking"),
+        name_columns={"file_id": FILE_ID_PATTERN},
+        number_column="booking_no",
+    )
+    bookings = source.read(spark).withColumn("file_id", F.col("file_id").cast("bigint"))
+    land_family(bookings, ["file_id", "booking_no"], table, load_id)
+
+
+def family_listing(spark: SparkSession, table: Table) -> DataFrame:
+    """The rows of a booking table and of its children, each with its ``table_name``."""
+    own_columns = {
+        "bookings": ["0 AS element_no", "booking_ref", "sender_account"],
+        "parcels": ["parcels_no AS element_no", "sku", "qty", "price"],
+        "tags": ["tags_no AS element_no", "tags_value AS tag"],
+    }
+    listings = {}
+    for name, columns in own_columns.items():
+        member = table if name == "bookings" else child_table(table, name)
+        listings[name] = member.read(spark).selectExpr("file_id", "booking_no", *columns)
+    return stack("table_name", listings)
+
+
 def _read_bookings(spark: SparkSession, data_dir: str, keep_broken: bool = True) -> DataFrame:
-    files = read_for_parsing(spark, data_dir, "booking_files").select("file_content")
+    files = read_input(spark, data_dir, "booking_files").select("file_content")
     schema = declared(spark, "booking")
     return parse_documents(files, "file_content", schema, keep_broken=keep_broken)

@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from quayload.functions.times import utc_instant
 from quayload.sources.declarations import load_schema
-from quayload.sources.files import read_raw_parquet
 from quayload.storage import join_path
 
 # Feeds that are loaded twice a month have their first load at this time, in UTC.
@@ -27,11 +26,6 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, name))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input whose text is about to be parsed."""
-    return read_raw_parquet(spark, input_path(data_dir, name))
-
-
 def half_months(rows: DataFrame, time_column: str) -> tuple[DataFrame, DataFrame]:
     """The rows of the load at `MID_MONTH`, and all others."""
     is_early = F.col(time_column) < utc_instant(MID_MONTH)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayload.feeds.inputs import declared, read_for_parsing, read_input, schema_file
+from quayload.feeds.inputs import declared, read_input, schema_file
 from quayload.feeds.workspace import Workspace
 from quayload.functions.times import utc_date
 from quayload.operators.columns import stack
@@ -16,6 +16,9 @@ from quayload.operators.messages import RECORD_DATE, decode_messages
 from quayload.operators.profile import profile_columns
 from quayload.operators.topic_audits import audit_offsets, field_drift, lateness_by_key
 from quayload.plans.topics import TopicTable
+from quayload.session import checkpointed
+from quayload.sinks.compaction import TARGET_FILE_BYTES, compact, file_counts
+from quayload.sources.listing import folder_value
 
 PARCEL_SCANS = "parcel_scans"
 SCAN_TOPICS = (PARCEL_SCANS, "return_scans")
@@ -48,7 +51,7 @@ _RECORD_NAMES = {
 
 def read_records(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     """The retained records of some topics, or of all, ready to be decoded."""
-    records = read_for_parsing(spark, data_dir, "topic_records").withColumnsRenamed(_RECORD_NAMES)
+    records = read_input(spark, data_dir, "topic_records").withColumnsRenamed(_RECORD_NAMES)
     return records.where(F.col("topic").isin(*topics)) if topics else records
 
 
@@ -74,6 +77,31 @@ def reload_topic_day(
     return table.read(spark).groupBy(RECORD_DATE).agg(*counts)
 
 
+def compact_landed_table(
+    spark: SparkSession, data_dir: str, appends: int = 8, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Land raw records by day in several appends, merge their files, and count each day."""
+    table = Workspace.new(spark).named_table("records", partition_by=(RECORD_DATE,))
+    records = read_input(spark, data_dir, "topic_records")
+    dated = records.withColumn(RECORD_DATE, utc_date(F.col("msg_ts")))
+    for turn in range(appends):
+        table.write(dated.where(F.pmod("msg_offset", F.lit(appends)) == turn))
+
+    def files_by_day(name: str) -> DataFrame:
+        day = folder_value(F.col("folder"), F.lit(RECORD_DATE)).cast("date").alias(RECORD_DATE)
+        return checkpointed(file_counts(spark, table).select(day, F.col("files").alias(name)))
+
+    before = files_by_day("files_before")
+    compact(spark, table, target_bytes)
+    days = table.name.read(spark).groupBy(RECORD_DATE).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("topic", "msg_partition", "msg_offset").alias("distinct_records"),
+        F.sum(F.coalesce(F.octet_length("msg_value"), F.lit(0))).alias("value_bytes"),
+        F.max("msg_ts").alias("last_ts"),
+    )
+    return days.join(before, RECORD_DATE).join(files_by_day("files_after"), RECORD_DATE)
+
+
 def profile_landed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts and estimated distinct values of each payload column of the parcel scans."""
     scans = decode_messages(read_records(spark, data_dir, PARCEL_SCANS), declared(spark, "scan"))
@@ -89,14 +117,13 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset range and the gaps of each topic partition."""
-    records = read_input(spark, data_dir, "topic_records").withColumnsRenamed(_RECORD_NAMES)
+    records = read_records(spark, data_dir)
     return audit_offsets(records).withColumnRenamed("partition", "msg_partition")
 
 
 def topic_lateness_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far record times run behind arrival order, for each topic and key."""
-    records = read_input(spark, data_dir, "topic_records").withColumnsRenamed(_RECORD_NAMES)
-    return lateness_by_key(records)
+    return lateness_by_key(read_records(spark, data_dir))
 
 
 def scan_listing(scans: DataFrame) -> DataFrame:

@@ -78,3 +78,11 @@ LATENESS_BY_KEY = """
         FROM topic_records
     ) GROUP BY ALL
 """
+
+RECORDS_BY_DAY = """
+    SELECT CAST(msg_ts AT TIME ZONE 'UTC' AS DATE) AS record_date, count(*) AS row_count,
+           count(DISTINCT (topic, msg_partition, msg_offset)) AS distinct_records,
+           CAST(sum(coalesce(octet_length(msg_value), 0)) AS BIGINT) AS value_bytes,
+           max(msg_ts) AS last_ts
+    FROM topic_records GROUP BY record_date
+"""

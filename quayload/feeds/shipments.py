@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayload.feeds.inputs import declared, half_months, read_for_parsing, schema_file
+from quayload.feeds.inputs import declared, half_months, read_input, schema_file
 from quayload.feeds.scans import PARCEL_SCANS, read_records
 from quayload.feeds.workspace import Workspace
 from quayload.operators.columns import clean_columns
@@ -28,7 +28,7 @@ SHIPMENT_JOB = {
 def quarantine_csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the lines that fit the schema; return the others, with their place and reason."""
     space = Workspace.new(spark)
-    files = read_for_parsing(spark, data_dir, "shipment_files")
+    files = read_input(spark, data_dir, "shipment_files")
     shipments, quarantine = space.table("shipments"), space.table("quarantine")
     land_or_quarantine(files, declared(spark, "shipment"), shipments, quarantine, space.run_id)
     return quarantine.read(spark)
@@ -39,19 +39,19 @@ def skip_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace.new(spark)
     schema = declared(spark, "shipment")
     target = LedgeredTable(space.table("shipments"), space.table("ledger"), schema)
-    for drop in half_months(read_for_parsing(spark, data_dir, "shipment_files"), "arrived_at"):
+    for drop in half_months(read_input(spark, data_dir, "shipment_files"), "arrived_at"):
         target.load(drop)
     return target.ledger.read(spark).select("file_id", "decision", "first_file_id", "landed_rows")
 
 
 def upsert_shipment_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge two drops into one row per shipment: the last line of the file that arrived last."""
-    shipments = KeyedTable(Workspace.new(spark).table("shipments"), ["ship_ref"])
-    schema = declared(spark, "shipment")
     order = ["arrived_at", "file_id", "line_no"]
-    for drop in half_months(read_for_parsing(spark, data_dir, "shipment_files"), "arrived_at"):
+    shipments = KeyedTable(Workspace.new(spark).table("shipments"), ["ship_ref"], newest_by=order)
+    schema = declared(spark, "shipment")
+    for drop in half_months(read_input(spark, data_dir, "shipment_files"), "arrived_at"):
         rows = clean_columns(parse_lines(drop, schema).select("record.*", *order))
-        shipments.upsert(rows.where(_names_a_shipment()), newest_by=order)
+        shipments.upsert(rows.where(_names_a_shipment()))
     return shipments.read(spark).drop("arrived_at", "line_no")
 
 
@@ -60,7 +60,7 @@ def shipment_tracking_table(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace.new(spark)
     shipments, tracking = space.table("shipments"), space.table("tracking")
     scans = TopicTable(space.table("scans"), declared(spark, "scan"), keep_offsets=True)
-    files = read_for_parsing(spark, data_dir, "shipment_files")
+    files = read_input(spark, data_dir, "shipment_files")
     lines = parse_lines(files, declared(spark, "shipment"))
     loads = [
         partial(shipments.write, clean_columns(lines.select("record.*"))),

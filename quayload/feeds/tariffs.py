@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayload.feeds.inputs import declared, mapping_file, read_for_parsing, read_input, schema_file
+from quayload.feeds.inputs import declared, mapping_file, read_input, read_input, schema_file
 from quayload.feeds.workspace import Workspace
 from quayload.operators.columns import clean_columns
 from quayload.operators.headers import align_by_header, audit_headers, infer_field_types
@@ -28,12 +28,12 @@ def clean_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each field of each header layout, as a start for a schema file."""
-    return infer_field_types(read_for_parsing(spark, data_dir, "tariff_files"), DELIMITER)
+    return infer_field_types(read_input(spark, data_dir, "tariff_files"), DELIMITER)
 
 
 def align_drifting_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all layouts in one table by header name, with the fuel surcharge that some have."""
-    files = read_for_parsing(spark, data_dir, "tariff_files").select("file_id", "file_content")
+    files = read_input(spark, data_dir, "tariff_files").select("file_id", "file_content")
     schema = declared(spark, "tariff").add("Fuel %", "double")
     tariffs = Workspace.new(spark).table("tariffs")
     tariffs.write(clean_columns(align_by_header(files, schema, DELIMITER)))

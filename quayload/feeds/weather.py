@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,22 +14,38 @@ from quayload.feeds.inputs import (
     half_months,
     input_path,
     mapping_file,
-    read_for_parsing,
     read_input,
     schema_file,
 )
 from quayload.feeds.workspace import Workspace, job_argument
 from quayload.functions.evaluation import computed_once
 from quayload.functions.json_text import parse_object
-from quayload.operators.calls import STATUS_OK, retry_list
+from quayload.operators.calls import retry_list, succeeded
+from quayload.operators.columns import clean_columns, stack
 from quayload.operators.documents import parse_documents
-from quayload.plans.runner import run_job
+from quayload.operators.profile import column_fills
+from quayload.plans.runner import plan_job, run_job
+from quayload.plans.services import ServiceLoad
+from quayload.session import in_parallel, no_rows
+from quayload.sinks.csv_export import read_csv_export
 from quayload.sinks.keyed import KeyedTable
 from quayload.sinks.table import Table
 from quayload.sources.rest import Fetcher, replay_client
 
 # Answers each request from its own recording, so nothing goes over the network.
-REPLAY = Fetcher(replay_client, context=("status", "body"), secret_params=("key",), threads=1)
+REPLAY = Fetcher(
+    replay_client, context=("status", "body"), secret_params=("key",), threads=1, retries=0
+)
+
+ENDPOINTS = ("current", "history", "forecast", "search")
+# For a service that often fails: each run tries what is still unanswered up to three times.
+PERSISTENT_CURRENT_JOB = {
+    "source_system": "api",
+    "table_schema": schema_file("current"),
+    "keep_columns": ["request_id"],
+    "send_once": True,
+    "retries": 2,
+}
 
 FORECAST_KEYS = ["postcode", "weather_date", "hour_start"]
 
@@ -37,7 +55,7 @@ def endpoint_job(endpoint: str, schema: str, table: Table, when: str = "true", *
     return job_argument(
         table,
         source_system="api",
-        filter=f"endswith(url, '/{endpoint}.json') AND {when}",
+        filter=f"{_calls_to(endpoint)} AND {when}",
         keep_columns=["call_id"],
         table_schema=schema_file(schema),
         column_mapping_path=mapping_file(schema),
@@ -77,11 +95,61 @@ def ingest_api_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(spark, argument, REPLAY).read(spark)
 
 
+def ingest_api_csv_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the history requests and export their hours as CSV, with no table; read that back."""
+    argument = job_argument(
+        None,
+        source_system="api",
+        requests_path=input_path(data_dir, "api_calls"),
+        filter=_calls_to("history"),
+        keep_columns=["call_id"],
+        table_schema=schema_file("history"),
+        column_mapping_path=mapping_file("history_export"),
+        export_path=Workspace.new(spark).path("export"),
+    )
+    plan = plan_job(spark, argument, REPLAY)
+    plan.run(spark)
+    answer = no_rows(spark, plan.schema).select(F.lit(0).cast("long").alias("call_id"), "*")
+    return clean_columns(read_csv_export(spark, plan.export_path, plan.shape.mapped(answer).schema))
+
+
+def ingest_api_without_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land each endpoint under a schema generated from its answers, and list the landed columns."""
+    space = Workspace.new(spark)
+
+    def land(endpoint: str) -> DataFrame:
+        argument = job_argument(
+            space.named_table(endpoint),
+            source_system="api",
+            answers_path=input_path(data_dir, "api_calls"),
+            filter=_calls_to(endpoint),
+            keep_columns=["call_id"],
+            generate_schema=True,
+        )
+        return column_fills(run_job(spark, argument).read(spark))
+
+    listings = in_parallel(spark, [partial(land, endpoint) for endpoint in ENDPOINTS])
+    columns = stack("endpoint", dict(zip(ENDPOINTS, listings, strict=True)))
+    return columns.where(F.col("column_name") != "call_id")
+
+
+def request_outcomes(spark: SparkSession, load: ServiceLoad) -> DataFrame:
+    """Per ``request_id``: its attempts, last status, the run that settled it and its landed rows."""
+    answers = load.answer_log(spark, "request_id bigint, attempts int, status int")
+    outcomes = answers.groupBy("request_id").agg(
+        F.max("attempts").alias("attempts"),
+        F.max_by("status", "attempts").alias("status"),
+        F.min(F.when(succeeded(), F.col("run_no"))).alias("settled_run"),
+    )
+    landed = load.table.read(spark).groupBy("request_id").agg(F.count("*").alias("landed_rows"))
+    return outcomes.join(landed, "request_id", "left").fillna({"landed_rows": 0})
+
+
 def fetch_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every request from the executors and keep each answer or failure, without the key."""
     requests = read_input(spark, data_dir, "api_calls")
     folder = Workspace.new(spark).path("answers")
-    return REPLAY.fetch(requests, folder, keep=["call_id"]).drop("url")
+    return REPLAY.fetch(requests, folder, keep=["call_id"]).drop("url", "request_key", "attempts")
 
 
 def parse_api_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,20 +160,19 @@ def parse_api_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls without a usable answer, and the later call that made up for each, if any."""
-    return retry_list(read_for_parsing(spark, data_dir, "api_calls"))
+    return retry_list(read_input(spark, data_dir, "api_calls"))
 
 
 def upsert_latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge overlapping forecasts in two runs, keeping the newest for each place and hour.
 
-    The table is partitioned by the day forecast, so a run rewrites only the days it speaks of.
+    The table is partitioned by the day forecast, so a reader of some days resolves only those.
     """
     table = Workspace.new(spark).table("forecasts", partition_by=("weather_date",))
-    forecasts = KeyedTable(table, FORECAST_KEYS)
+    forecasts = KeyedTable(table, FORECAST_KEYS, ["called_at", "call_id", "day_no", "hour_no"])
     schema = declared(spark, "forecast")
     for calls in half_months(_good_calls(spark, data_dir, "forecast"), "called_at"):
-        hours = forecast_hours(calls, schema)
-        forecasts.upsert(hours, newest_by=["called_at", "call_id", "day_no", "hour_no"])
+        forecasts.upsert(forecast_hours(calls, schema))
     return forecasts.read(spark).select(*FORECAST_KEYS, "temp_c", "sky", "call_id", "called_at")
 
 
@@ -136,5 +203,9 @@ def _land_and_export(spark: SparkSession, data_dir: str, endpoint: str) -> DataF
 
 
 def _good_calls(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
-    calls = read_for_parsing(spark, data_dir, "api_calls")
-    return calls.where(F.col("url").endswith(f"/{endpoint}.json") & (F.col("status") == STATUS_OK))
+    calls = read_input(spark, data_dir, "api_calls")
+    return calls.where(_calls_to(endpoint)).where(succeeded())
+
+
+def _calls_to(endpoint: str) -> str:
+    return f"endswith(url, '/{endpoint}.json')"

@@ -128,3 +128,19 @@ LATEST_FORECASTS = f"""
         ORDER BY called_at DESC, call_id DESC, day_no DESC, hour_no DESC
     )
 """
+
+EXPORTED_HOURS = f"""
+    SELECT call_id,
+           nullif({member("answer", "location.name")}, '') AS city,
+           nullif({member("answer", "location.region")}, '') AS location_region,
+           nullif({member("answer", "location.postcode")}, '') AS location_postcode,
+           {member("answer", "location.lat", "DOUBLE")} AS location_lat,
+           {member("answer", "location.lon", "DOUBLE")} AS location_lon,
+           {member("d", "date", "DATE")} AS weather_date,
+           {member("d", "summary.max_c", "DOUBLE")} AS forecast_days_summary_max_c,
+           nullif({member("h", "time")}, '') AS forecast_days_hours_time,
+           {member("h", "temp_c", "DOUBLE")} AS temp_c,
+           nullif({member("h", "condition.text")}, '') AS forecast_days_hours_condition_text,
+           {member("h", "condition.code", "INTEGER")} AS forecast_days_hours_condition_code
+    FROM ({_hours("history")})
+"""

@@ -39,8 +39,10 @@ class Workspace:
         return Table(self.path(name), TableName(f"{name}_{self.run_id}"), **settings)
 
 
-def job_argument(table: Table, **settings) -> str:
-    """The JSON argument of a job with these settings that lands in this table."""
+def job_argument(table: Table | None, **settings) -> str:
+    """The JSON argument of a job with these settings that lands in this table, if any."""
+    if table is None:
+        return json.dumps(settings)
     target = {
         "table_location": table.location,
         "table_format": table.format,

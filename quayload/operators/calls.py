@@ -16,31 +16,38 @@ from quayload.operators.running import with_smallest_after
 from quayload.session import checkpointed
 
 STATUS_OK = 200
-SECRET_PARAMS = ("key", "api_key", "apikey", "apiKey", "token", "access_token", "password")
+SECRET_PARAMS = ("key", "api_key", "apikey", "token", "access_token", "password")
 
 
 def redacted(url: Column, secret_params: Sequence[str] = SECRET_PARAMS) -> Column:
-    """A URL with its login and the values of its secret parameters masked."""
+    """A URL with its login and the values of its secret parameters, in any case, masked."""
     names = "|".join(map(re.escape, secret_params))
-    return F.regexp_replace(url, rf"(?<=://)[^/?]*(?=@)|(?<=[?&](?:{names})=)[^&]*", "***")
+    return F.regexp_replace(url, rf"(?iu)(?<=://)[^/?]*(?=@)|(?<=[?&](?:{names})=)[^&]*", "***")
 
 
-def failed_calls(calls: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The calls without status 200: the ``keep`` columns, ``url`` and ``status``."""
+def succeeded() -> Column:
+    return F.col("status").eqNullSafe(STATUS_OK)
+
+
+def call_listing(
+    calls: DataFrame, keep: Sequence[str] = (), secret_params: Sequence[str] = SECRET_PARAMS
+) -> DataFrame:
+    """What a report may show of calls: the ``keep`` columns, the masked ``url`` and ``status``."""
     kept = [column(name) for name in keep if name not in ("url", "status")]
-    failed = calls.where(~F.col("status").eqNullSafe(STATUS_OK))
-    return failed.select(*kept, redacted(F.col("url")).alias("url"), "status")
+    return calls.select(*kept, redacted(F.col("url"), secret_params).alias("url"), "status")
 
 
-def require_success(calls: DataFrame) -> None:
+def require_success(calls: DataFrame, secret_params: Sequence[str] = SECRET_PARAMS) -> None:
     """Raise `RequestFailed`, naming the status, if any call lacks status 200."""
-    failure = failed_calls(calls).first()
+    failure = call_listing(calls.where(~succeeded()), secret_params=secret_params).first()
     if failure is not None:
         outcome = "no answer" if failure.status is None else f"status {failure.status}"
         raise RequestFailed(f"GET {failure.url} gave {outcome}")
 
 
-def retry_list(calls: DataFrame, block_seconds: int = 60) -> DataFrame:
+def retry_list(
+    calls: DataFrame, block_seconds: int = 60, secret_params: Sequence[str] = SECRET_PARAMS
+) -> DataFrame:
     """One row per call without a usable answer, and the later call that made up for it, if any.
 
     Calls have ``call_id``, ``called_at``, ``url``, ``params``, ``status`` and ``body``.
@@ -59,7 +66,7 @@ def retry_list(calls: DataFrame, block_seconds: int = 60) -> DataFrame:
     verdicts = calls.select(
         "call_id",
         "called_at",
-        redacted(F.col("url")).alias("url"),
+        redacted(F.col("url"), secret_params).alias("url"),
         F.unhex(F.sha2(F.to_json(F.array("url", "params")), 256)).alias("request"),
         "status",
         reason.alias("reason"),

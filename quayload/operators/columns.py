@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,9 +55,12 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def stack(label: str, parts: Mapping[object, DataFrame]) -> DataFrame:
-    """The rows of several DataFrames, with each one's key in a first column called ``label``."""
+    """The rows of several DataFrames, with each one's key in a first column called ``label``.
+
+    A column that some of them lack is null there.
+    """
     labelled = [rows.select(F.lit(key).alias(label), "*") for key, rows in parts.items()]
-    return reduce(DataFrame.unionByName, labelled)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
 
 
 def _renamed(rows: DataFrame, names: list[str]) -> DataFrame:

@@ -20,6 +20,7 @@ def parse_documents(
     *,
     keep_broken: bool = True,
     keep_blank: bool = False,
+    number_column: str | None = None,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Replace a column of documents by the declared fields, with one row per record.
@@ -29,13 +30,23 @@ def parse_documents(
     Args:
         keep_broken: Give one row of nulls for text that is not a well-formed object or array.
         keep_blank: Give one such row for null, empty or white-space text.
+        number_column: A column to add, with each record's position in its document from 1.
         options: Further options for Spark's JSON parser.
     """
     text = column(text_column)
     is_kept = F.when(_is_blank(text), keep_blank).otherwise(keep_broken)
     placeholder = F.when(is_kept, F.array(F.lit(None).cast(schema)))
-    records = F.inline(F.coalesce(parse_records(text, schema, options), placeholder))
-    return rows.select([records if name == text_column else column(name) for name in rows.columns])
+    records = F.coalesce(parse_records(text, schema, options), placeholder)
+    parsed = rows.select("*", F.posexplode(records).alias("_position", "_record"))
+    wanted = ["_record.*" if name == text_column else column(name) for name in rows.columns]
+    number = [(F.col("_position") + 1).alias(number_column)] if number_column else []
+    return parsed.select(*wanted, *number)
+
+
+def holds_objects(text: Column) -> Column:
+    """Whether text is a well-formed JSON object, or an array of nothing else."""
+    records = parse_records(text, StructType())
+    return F.coalesce(F.forall(records, lambda record: record.isNotNull()), F.lit(False))
 
 
 def audit_documents(rows: DataFrame, text_column: str, schema: StructType) -> DataFrame:

@@ -32,10 +32,7 @@ class Mark:
         """The largest non-null value of a column, which may be named as it was before cleaning."""
         name = find_column(rows.columns, cursor)
         data_type = rows.schema[name].dataType
-        largest = F.max(column(name))
-        is_instant = isinstance(data_type, TimestampType)
-        text = F.date_format(largest, _INSTANT_FORMAT) if is_instant else largest.cast("string")
-        return cls(rows.agg(text).first()[0], data_type)
+        return cls(rows.agg(mark_text(F.max(column(name)), data_type)).first()[0], data_type)
 
     @property
     def value(self) -> Column:
@@ -49,7 +46,16 @@ class Mark:
         """Whether a cursor lies above the mark, or at most ``lookback`` below it."""
         if self.text is None:
             return cursor.isNotNull()
-        return cursor >= (self.value - F.lit(lookback)).cast(self.data_type)
+        return cursor >= self.less(lookback)
+
+    def less(self, lookback: timedelta | int) -> Column:
+        return (self.value - F.lit(lookback)).cast(self.data_type)
+
+
+def mark_text(value: Column, data_type: DataType) -> Column:
+    """A cursor value as the text of a `Mark`."""
+    is_instant = isinstance(data_type, TimestampType)
+    return F.date_format(value, _INSTANT_FORMAT) if is_instant else value.cast("string")
 
 
 def reconcile(

@@ -33,6 +33,20 @@ def even_bounds(value: Column, parts: int) -> Column:
     return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_bigint(sketch, ranks))
 
 
+def column_fills(rows: DataFrame) -> DataFrame:
+    """One row per column: its name and type, the ``row_count`` and its non-null ``filled_rows``."""
+    lines = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(data_type).alias("data_type"),
+            F.count("*").alias("row_count"),
+            F.count(column(name)).alias("filled_rows"),
+        )
+        for name, data_type in rows.dtypes
+    ]
+    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+
+
 def split_bounds(rows: DataFrame, key: str, parts: int) -> DataFrame:
     """`even_bounds` as rows of ``bound_no``, ``upper_<key>`` and the number of ``keyed_rows``."""
     value = column(key)

@@ -19,7 +19,8 @@ def latest_per_key(
     """
     order = F.struct(*[column(item) if isinstance(item, str) else item for item in newest_by])
     latest = F.max_by(F.struct("*"), order).alias("_latest")
-    return rows.groupBy(*map(column, keys)).agg(latest).select("_latest.*")
+    picked = [column(name) if name in keys else F.col("_latest")[name] for name in rows.columns]
+    return rows.groupBy(*map(column, keys)).agg(latest).select(picked).toDF(*rows.columns)
 
 
 def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,7 +10,13 @@ from pyspark.sql import SparkSession
 from quayload.errors import InvalidJob
 from quayload.operators.columns import clean_columns
 from quayload.plans.arguments import Arguments
-from quayload.plans.parts import INCREMENTAL_KEYS, incremental_target, load_mode, target_table
+from quayload.plans.parts import (
+    INCREMENTAL_KEYS,
+    cursor_type,
+    incremental_target,
+    load_mode,
+    target_table,
+)
 from quayload.session import jvm_runs_in_utc
 from quayload.sinks.incremental import IncrementalTable
 from quayload.sinks.table import Table
@@ -51,16 +57,18 @@ class DatabaseLoad:
         if self.increment is None:
             self.table.write(clean_columns(self.source.read(spark)), self.mode)
             return
-        mark = self.increment.mark(spark)
+        increment = self.increment
+        increment.require_fitting(self.source.schema(spark))
+        mark = increment.mark(spark)
         log.info("loading %s from the mark %s", self.table.location, mark.text)
-        due = self.source.read(spark, self.increment.is_due(self.source.columns(spark), mark))
-        self.increment.append(clean_columns(due), mark)
+        due = self.source.read_above(spark, increment.cursor, mark, increment.lookback)
+        increment.append(clean_columns(due), mark)
 
 
 def plan_database(spark: SparkSession, args: Arguments) -> DatabaseLoad:
     """The plan for a database job. Spark takes the SQL dialect from the URL."""
     args.allow_only(DATABASE_KEYS)
-    is_zoneless = args.text("inc_col_type", "").upper() == "DATETIME"
+    is_zoneless = cursor_type(args) == "DATETIME"
     if is_zoneless and not jvm_runs_in_utc(spark):
         # Spark would shift the values that it reads but not the mark, and so skip rows.
         raise InvalidJob("a DATETIME cursor needs all JVMs to run with -Duser.timezone=UTC")
@@ -83,7 +91,7 @@ def _split(args: Arguments) -> Split | None:
     return Split(
         args.text("split_column"),
         args.number("connections", DEFAULT_CONNECTIONS),
-        args.flag("split_balanced", True),
+        args.flag("split_balanced", "split_tiebreak" in args),
         args.text("split_tiebreak"),
         args.text("split_query"),
     )

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
-from quayload.errors import InvalidJob
+from quayload.errors import InvalidJob, ReusedName
 from quayload.plans.arguments import Arguments
 from quayload.plans.parts import (
     INCREMENTAL_KEYS,
@@ -24,14 +24,15 @@ from quayload.plans.parts import (
     stream_trigger,
     target_table,
 )
-from quayload.session import tuned_for_small_files
+from quayload.session import cached, tuned_for_small_files
 from quayload.sinks.incremental import IncrementalTable
-from quayload.sinks.staging import Load
+from quayload.sinks.staging import Load, new_load_id
 from quayload.sinks.table import Table
-from quayload.sources.archive import archive_files, check_archive, write_manifest
+from quayload.sources.archive import archive_files, check_archive, describe_files, move_files
 from quayload.sources.files import FileSource
 from quayload.sources.formats import provider
-from quayload.storage import Storage, input_files, join_path
+from quayload.sources.listing import root_folder
+from quayload.storage import Storage, join_path
 from quayload.streaming.writer import AVAILABLE_NOW, Trigger, stream_to_table
 
 log = logging.getLogger(__name__)
@@ -46,6 +47,7 @@ FILE_KEYS = (
     "multi_line",
     "reader_options",
     "file_name_columns",
+    "file_path_column",
     "filter",
     "archive_processed_files",
     "archive_dir",
@@ -83,17 +85,17 @@ class FileLoad:
         if source_rows is None:
             return False
         rows = self.shape.apply(filtered(source_rows, self.filter))
-        files = input_files(source_rows)
-        log.info("found %d files at %s", len(files), self.source.path)
-        if not files:
+        files = self.source.files(spark, source_rows)
+        if files.isEmpty():
+            log.info("found no files at %s", self.source.path)
             if self.mode not in ("ignore", "error"):
                 self.table.create(spark, rows.schema)
             return False
-        self.source.require_all_read(files)
 
-        load = Load(self._writer(spark))
+        load = Load(_writer_of(spark, self.source))
         if self.archive_dir:
-            write_manifest(spark, files, self._manifest(load.id))
+            manifest = describe_files(files, root_folder(spark, self.source.path))
+            manifest.write.parquet(self._manifest(load.id))
         with tuned_for_small_files(spark):
             if self.increment is None:
                 return self.table.write(rows, self.mode, load)
@@ -109,12 +111,7 @@ class FileLoad:
                 log.info("load %s: moved %d files to %s", load_id, moved, destination)
 
     def _last_load(self, spark: SparkSession) -> str | None:
-        return self.table.recover(spark).get(self._writer(spark))
-
-    def _writer(self, spark: SparkSession) -> str:
-        """Each inbox is a writer of its own, so several can feed one table."""
-        inbox = Storage(spark).qualify(self.source.path)
-        return "inbox-" + hashlib.sha256(inbox.encode()).hexdigest()[:16]
+        return self.table.recover(spark).get(_writer_of(spark, self.source))
 
     def _manifest(self, load_id: str) -> str:
         return join_path(self.table.location, "manifests", load_id)
@@ -132,7 +129,14 @@ class FileLoad:
 
 @dataclass(frozen=True)
 class FileStream:
-    """Appends files to a table as they arrive. Spark archives a batch's files during the next."""
+    """Appends files to a table as they arrive.
+
+    Spark knows a file by its path alone. So with an archive, arrivals are first claimed: moved to a
+    new folder below ``<archive>/claimed``, which is what Spark reads. A delivery may then reuse a
+    name. Spark moves a batch's files on to ``<archive>/landed`` during the next batch.
+
+    Without an archive files stay where they are, and one that is replaced raises `ReusedName`.
+    """
 
     source: FileSource
     table: Table
@@ -141,15 +145,60 @@ class FileStream:
     archive_dir: str | None = None
     trigger: Trigger = AVAILABLE_NOW
 
-    def start(self, spark: SparkSession) -> StreamingQuery:
-        archiving = {"cleanSource": "archive", "sourceArchiveDir": self.archive_dir}
-        rows = self.source.stream(spark, **(archiving if self.archive_dir else {}))
-        rows = self.shape.apply(filtered(rows, self.filter))
-        return stream_to_table(rows, self.table, self.trigger)
-
     def run(self, spark: SparkSession) -> None:
+        """Land what is there or, under a trigger with an interval, go on until the query stops."""
+        admit = self._claim_arrivals if self.archive_dir else self._refuse_replaced_files
         with tuned_for_small_files(spark):
-            self.start(spark).awaitTermination()
+            admit(spark)
+            rows = self.shape.apply(filtered(self._arrivals(spark), self.filter))
+            query = stream_to_table(rows, self.table, self.trigger)
+            try:
+                while self.trigger.seconds and not query.awaitTermination(self.trigger.seconds):
+                    admit(spark)
+                query.awaitTermination()
+            finally:
+                query.stop()
+        self.table.refresh(spark)
+
+    def _arrivals(self, spark: SparkSession) -> DataFrame:
+        if not self.archive_dir:
+            return self.source.stream(spark)
+        claimed = replace(self.source, path=self._claims(spark))
+        landed = join_path(self.archive_dir, "landed")
+        return claimed.stream(spark, own_levels=1, cleanSource="archive", sourceArchiveDir=landed)
+
+    def _claims(self, spark: SparkSession) -> str:
+        return join_path(self.archive_dir, "claimed", _writer_of(spark, self.source))
+
+    def _claim_arrivals(self, spark: SparkSession) -> None:
+        """A file lies in the inbox or among the claims, so an interruption can lose none."""
+        storage, claims = Storage(spark), self._claims(spark)
+        try:
+            files = self.source.files(spark)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND" and storage.exists(claims):
+                return
+            raise
+        storage.make_folder(claims)
+        if not files.isEmpty():
+            inbox = root_folder(spark, self.source.path)
+            log.info("claimed %d files", move_files(files, inbox, join_path(claims, new_load_id())))
+
+    def _refuse_replaced_files(self, spark: SparkSession) -> None:
+        seen = Table(join_path(self.table.location, "seen_files"))
+        inbox = root_folder(spark, self.source.path)
+        present = describe_files(self.source.files(spark), inbox)
+        seen.create(spark, present.schema)
+        known = seen.read(spark)
+        with cached(present.subtract(known)) as unseen:
+            replaced = unseen.join(known, "name", "left_semi").agg(F.min("name")).first()[0]
+            if replaced is not None:
+                raise ReusedName(
+                    f"{join_path(inbox, replaced)} has changed since the stream found it: "
+                    "give it a new name, or let the job archive its files"
+                )
+            if not unseen.isEmpty():
+                seen.write(unseen)
 
 
 def plan_files(
@@ -172,6 +221,12 @@ def plan_files(
     return FileLoad(source, table, shape, condition, archive_dir, mode, increment)
 
 
+def _writer_of(spark: SparkSession, source: FileSource) -> str:
+    """Each inbox is a writer of its own, so several can share a table or an archive."""
+    inbox = Storage(spark).qualify(source.path)
+    return "inbox-" + hashlib.sha256(inbox.encode()).hexdigest()[:16]
+
+
 def _file_source(spark: SparkSession, args: Arguments, file_format: str) -> FileSource:
     """Typed formats carry their schema; only a stream, which may find no file, takes another."""
     provider(spark, file_format)
@@ -187,6 +242,7 @@ def _file_source(spark: SparkSession, args: Arguments, file_format: str) -> File
         declared_schema(spark, args) if is_declared or file_format in _UNTYPED_FORMATS else None,
         {**options, **args.mapping("reader_options")},
         args.mapping("file_name_columns"),
+        args.text("file_path_column"),
     )
 
 

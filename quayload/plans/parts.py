@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -31,6 +30,14 @@ FLATTEN_RULES = ("auto", "always", "never")
 TRIGGER_TYPES = ("availableNow", "processingTime")
 DEFAULT_INTERVAL = "10 seconds"
 
+# The SQL types that a cursor may be declared as: times, then numbers and text.
+TIME_CURSORS = ("DATE", "DATETIME", "TIMESTAMP")
+OTHER_CURSORS = (
+    *("TINYINT", "SMALLINT", "MEDIUMINT", "INT", "INTEGER", "BIGINT", "LONG"),
+    *("DECIMAL", "NUMERIC", "NUMBER", "DOUBLE"),
+    *("CHAR", "VARCHAR", "STRING", "TEXT"),
+)
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -85,12 +92,25 @@ def declared_schema(spark: SparkSession, args: Arguments) -> StructType:
     return load_schema(spark, args.text("table_schema"))
 
 
+def cursor_type(args: Arguments) -> str | None:
+    """The declared type of the cursor, if any, without its length or precision."""
+    if "inc_col_type" not in args:
+        return None
+    declared = args.text("inc_col_type").partition("(")[0].strip().upper()
+    if declared not in (*TIME_CURSORS, *OTHER_CURSORS):
+        raise InvalidJob(f"inc_col_type must be a SQL type, not {args.text('inc_col_type')!r}")
+    return declared
+
+
 def incremental_target(args: Arguments, table: Table, mode: str) -> IncrementalTable | None:
     """A load is incremental if its mode says so, or if it appends and names a typed cursor."""
-    has_cursor = "incremental_column" in args and "inc_col_type" in args
+    declared = cursor_type(args)
+    has_cursor = "incremental_column" in args and declared is not None
     if mode != "incremental" and not (mode == "append" and has_cursor):
         return None
     hours = args.number("lookback_hours", least=0)
+    if hours is not None and declared in OTHER_CURSORS:
+        raise InvalidJob(f"lookback_hours needs a date or time as cursor, not {declared}")
     return IncrementalTable(
         table,
         args.required("incremental_column"),
@@ -102,10 +122,7 @@ def incremental_target(args: Arguments, table: Table, mode: str) -> IncrementalT
 def stream_trigger(args: Arguments) -> Trigger:
     if args.choice("trigger_type", TRIGGER_TYPES, "availableNow") == "availableNow":
         return AVAILABLE_NOW
-    interval = args.text("trigger_interval", DEFAULT_INTERVAL)
-    if not re.fullmatch(r"\d+ (millisecond|second|minute|hour)s?", interval):
-        raise InvalidJob(f"trigger_interval must be like {DEFAULT_INTERVAL!r}, not {interval!r}")
-    return Trigger(interval)
+    return Trigger(args.text("trigger_interval", DEFAULT_INTERVAL))
 
 
 def filtered(rows: DataFrame, condition: str | None) -> DataFrame:

@@ -30,9 +30,9 @@ RUNTIMES = ("local", "aws", "azure", "gcp")
 
 
 class Plan(Protocol):
-    """A checked job, ready to run. Plans of streams also have ``start``, which does not wait."""
+    """A checked job, ready to run. Only an API job that just exports CSV has no table."""
 
-    table: Table
+    table: Table | None
 
     def run(self, spark: SparkSession) -> None: ...
 
@@ -71,8 +71,8 @@ def plan_job(spark: SparkSession, argument: str, fetcher: Fetcher | None = None)
             return plan_files(spark, args, file_format)
 
 
-def run_job(spark: SparkSession, argument: str, fetcher: Fetcher | None = None) -> Table:
-    """Run one job to its end and return its table. A stream with an interval has no end."""
+def run_job(spark: SparkSession, argument: str, fetcher: Fetcher | None = None) -> Table | None:
+    """Run one job to its end and return its table, if any. A stream with an interval has no end."""
     plan = plan_job(spark, argument, fetcher)
     plan.run(spark)
     return plan.table

@@ -1,20 +1,27 @@
-"""Land the JSON answers of an HTTP service as flat rows, in a table and as CSV."""
+"""Land the JSON answers of an HTTP service as flat rows: in a table, as CSV or both."""
 
 from __future__ import annotations
 
 import logging
+from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayload.errors import InvalidJob
+from quayload.errors import InvalidJob, TableExists
 from quayload.functions.names import column
-from quayload.operators.calls import STATUS_OK, failed_calls, require_success
+from quayload.operators.calls import (
+    SECRET_PARAMS,
+    call_listing,
+    redacted,
+    require_success,
+    succeeded,
+)
 from quayload.operators.columns import clean_columns
-from quayload.operators.documents import parse_documents
+from quayload.operators.documents import holds_objects, parse_documents
 from quayload.plans.arguments import Arguments, reveal
 from quayload.plans.parts import (
     SHAPE_KEYS,
@@ -24,11 +31,13 @@ from quayload.plans.parts import (
     load_mode,
     target_table,
 )
+from quayload.session import cached
 from quayload.sinks.csv_export import write_csv
-from quayload.sinks.staging import Load
+from quayload.sinks.staging import Load, new_load_id
 from quayload.sinks.table import SAVE_MODES, Table
-from quayload.sources.files import read_raw_parquet
-from quayload.sources.rest import Fetcher, HttpClient
+from quayload.sources.inference import infer_schema
+from quayload.sources.listing import path_below
+from quayload.sources.rest import Fetcher, HttpClient, stored_answers
 from quayload.storage import Storage, join_path
 
 log = logging.getLogger(__name__)
@@ -40,16 +49,25 @@ SERVICE_KEYS = (
     "headers",
     "filter",
     "keep_columns",
+    "generate_schema",
     "export_path",
     "strict",
+    "send_once",
     "secret_params",
     "timeout_seconds",
     "retries",
+    "retry_pause_ms",
     "fetch_tasks",
+    "requests_per_task",
+    "parse_tasks",
     "trigger_type",
     *SHAPE_KEYS,
 )
 
+# The answers of a run lie in a folder whose name begins with its number, in so many digits.
+_RUN_DIGITS = 8
+_LANDED = "_LANDED"
+
 
 @dataclass(frozen=True)
 class Calls:
@@ -60,6 +78,7 @@ class Calls:
         fetcher: Sends the requests. Without one, the table already holds ``status`` and ``body``.
         filter: A Spark SQL condition that picks rows of the table.
         keep: Columns of the table that every answer, and so every landed row, carries.
+        send_once: Never send a request that any earlier run got status 200 for.
     """
 
     path: str | None = None
@@ -67,58 +86,129 @@ class Calls:
     fetcher: Fetcher | None = None
     filter: str | None = None
     keep: tuple[str, ...] = ()
+    secret_params: tuple[str, ...] = SECRET_PARAMS
+    send_once: bool = False
 
-    def answers(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The answers. New ones are stored in a folder first, so no request is sent twice."""
+    def answers(self, spark: SparkSession, store: str, run: str) -> DataFrame:
+        """The answers of a run, with masked URLs. Those it stored before it failed are reused."""
         if self.path is None:
             calls = spark.createDataFrame(pa.table({"url": [self.url]}))
         else:
-            calls = filtered(read_raw_parquet(spark, self.path), self.filter)
-        return self.fetcher.fetch(calls, folder, self.keep) if self.fetcher else calls
+            calls = filtered(spark.read.parquet(self.path), self.filter)
+        if self.fetcher is None:
+            return calls.withColumn("url", redacted(F.col("url"), self.secret_params))
+
+        fetcher = replace(self.fetcher, secret_params=self.secret_params)
+        folder = join_path(store, run)
+        tries = Storage(spark).children(folder, "try=*")
+        path = join_path(folder, f"try={len(tries) + 1}")
+        new = fetcher.fetch(calls, path, self.keep, earlier=store if self.send_once else folder)
+        if not tries:
+            return new
+        good = stored_answers(spark, folder, new.schema).where(succeeded())
+        return good.union(new.where(~succeeded()))
 
 
 @dataclass(frozen=True)
 class ServiceLoad:
-    """Lands the answers with status 200; an unreadable one gives a row of nulls.
+    """Lands the answers with status 200; under a declared schema an unreadable one is a null row.
 
-    Other calls are listed in the table ``<location>/failed_calls``. A ``strict`` load then fails
-    without landing anything. The CSV export has the mapped names, the table the cleaned ones.
+    Skipped calls are listed in `failures`. A ``strict`` load fails on any status but 200, and every
+    load does if it got nothing else to replace a table or an export with. Nothing lands then. The
+    CSV export has the mapped names, the table the cleaned ones.
+
+    Attributes:
+        schema: That of one answer. Without one, it is inferred from all the answers of the run.
+        folder: Holds the stored answers and the `failures`.
+        parse_tasks: Shuffle the bodies over this many tasks first, for input in too few files.
     """
 
     calls: Calls
-    schema: StructType
-    table: Table
+    schema: StructType | None
+    table: Table | None
+    folder: str
     shape: Shape = Shape("always")
     mode: str = "append"
     export_path: str | None = None
     strict: bool = False
+    parse_tasks: int | None = None
 
     @property
     def failures(self) -> Table:
-        return Table(join_path(self.table.location, "failed_calls"))
+        return Table(join_path(self.folder, "failed_calls"))
+
+    @property
+    def answer_store(self) -> str:
+        return join_path(self.folder, "answers")
+
+    def answer_log(self, spark: SparkSession, columns: str) -> DataFrame:
+        """These columns, given as DDL, of all stored answers, and the ``run_no`` that got each."""
+        root = Storage(spark).qualify(self.answer_store)
+        answers = stored_answers(spark, root, StructType.fromDDL(columns))
+        run = F.substring(path_below(root, F.input_file_name()), 1, _RUN_DIGITS)
+        return answers.withColumn("run_no", run.cast("int"))
 
     def run(self, spark: SparkSession) -> None:
-        load = Load("service")
-        answers = self.calls.answers(spark, join_path(self.table.location, "answers", load.id))
-        if self._report_failures(answers, load) and self.strict:
-            require_success(answers)
-
-        good = answers.where(F.col("status") == STATUS_OK)
-        bodies = good.select(*map(column, self.calls.keep), "body")
-        mapped = self.shape.mapped(parse_documents(bodies, "body", self.schema, keep_blank=True))
-        cleaned = clean_columns(mapped)
-        # The export comes first: it can be redone after a failure, which an append cannot.
-        if self.export_path:
-            write_csv(mapped, self.export_path)
-        self.table.write(cleaned, self.mode, load)
-
-    def _report_failures(self, answers: DataFrame, load: Load) -> int:
-        failed = failed_calls(answers, self.calls.keep)
-        self.failures.write(failed.withColumn("load_id", F.lit(load.id)))
-        count = self.failures.read(answers.sparkSession).where(F.col("load_id") == load.id).count()
-        if count:
-            log.warning("%d calls had no status 200; see %s", count, self.failures.location)
-        return count
+        if self.table and self.mode in ("ignore", "error") and self.table.exists(spark):
+            if self.mode == "error":
+                raise TableExists(f"there already is a table at {self.table.location}")
+            return
+        load = Load("service", self._open_run(spark))
+        answers = self.calls.answers(spark, self.answer_store, load.id)
+        is_usable = succeeded() & (holds_objects(F.col("body")) if self.schema is None else True)
+        calls, skipped = self._report_skipped(answers, is_usable, load)
+        if skipped and (self.strict or (skipped == calls and self._would_replace(spark))):
+            require_success(answers, self.calls.secret_params)
+
+        self._land(self._mapped(answers.where(is_usable)), load)
+        if self.calls.fetcher:
+            Storage(spark).write_text(join_path(self.answer_store, load.id, _LANDED))
+
+    def _open_run(self, spark: SparkSession) -> str:
+        """The name of the last run if its answers have not landed, and else that of a new one."""
+        storage = Storage(spark)
+        last = max(storage.children(self.answer_store, "[0-9]*"), default=None)
+        if last and not storage.exists(join_path(self.answer_store, last, _LANDED)):
+            if not self.table or self.table.recover(spark).get("service") != last:
+                return last
+        number = int(last[:_RUN_DIGITS]) + 1 if last else 1
+        return f"{number:0{_RUN_DIGITS}d}-{new_load_id()}"
+
+    def _report_skipped(self, answers: DataFrame, is_usable: Column, load: Load) -> tuple[int, int]:
+        """List the calls that give no rows; return the numbers of all calls and of those."""
+        counts = Observation()
+        judged = answers.withColumn("_is_skipped", ~is_usable).observe(
+            counts, F.count("*").alias("calls"), F.count_if("_is_skipped").alias("skipped")
+        )
+        listing = call_listing(judged.where("_is_skipped"), self.calls.keep)
+        self.failures.write(listing.withColumn("load_id", F.lit(load.id)))
+        if skipped := counts.get["skipped"]:
+            log.warning("%d calls gave no rows; see %s", skipped, self.failures.location)
+        return counts.get["calls"], skipped
+
+    def _would_replace(self, spark: SparkSession) -> bool:
+        if self.export_path and Storage(spark).exists(self.export_path):
+            return True
+        return self.mode == "overwrite" and self.table is not None and self.table.exists(spark)
+
+    def _mapped(self, answers: DataFrame) -> DataFrame:
+        bodies = answers.select(*map(column, self.calls.keep), "body")
+        if self.parse_tasks:
+            bodies = bodies.repartition(self.parse_tasks)
+        schema = infer_schema(bodies.select("body")) if self.schema is None else self.schema
+        return self.shape.mapped(parse_documents(bodies, "body", schema, keep_blank=True))
+
+    def _land(self, mapped: DataFrame, load: Load) -> None:
+        """The export comes first: it can be redone after a failure, which an append cannot."""
+        if not mapped.columns:
+            return
+        if self.table:
+            self.table.require_accepted(clean_columns(mapped), self.mode)
+        with cached(mapped) if self.table and self.export_path else nullcontext():
+            if self.export_path:
+                write_csv(mapped, self.export_path)
+            if self.table:
+                self.table.write(clean_columns(mapped), self.mode, load)
 
 
 def plan_service(spark: SparkSession, args: Arguments, fetcher: Fetcher | None) -> ServiceLoad:
@@ -127,46 +217,56 @@ def plan_service(spark: SparkSession, args: Arguments, fetcher: Fetcher | None)
     if sum(key in args for key in _SOURCE_KEYS) != 1:
         raise InvalidJob(f"give exactly one of {', '.join(_SOURCE_KEYS)}")
     args.choice("src_sys_format", ["json"], "json")
-    table = target_table(spark, args)
+    mode, export_path = load_mode(args, SAVE_MODES), args.text("export_path")
+    only_exports = export_path and "table_location" not in args and "table" not in args
+    table = None if only_exports else target_table(spark, args)
+    if table and export_path and Storage(spark).is_within(table.data_path, export_path):
+        raise InvalidJob("export_path is replaced by every run, so it cannot hold the table")
+    if args.flag("send_once") and (mode != "append" or export_path or "answers_path" in args):
+        raise InvalidJob("send_once is for requests whose answers are appended to a table")
+    generates_schema = args.flag("generate_schema", "table_schema" not in args)
+    if generates_schema and "table_schema" in args:
+        raise InvalidJob("give table_schema or generate_schema, not both")
     return ServiceLoad(
         _calls(args, fetcher),
-        declared_schema(spark, args),
+        None if generates_schema else declared_schema(spark, args),
         table,
+        table.location if table else export_path.rstrip("/") + "_calls",
         Shape.from_arguments(spark, args, "always"),
-        load_mode(args, SAVE_MODES),
-        _export_path(spark, args, table),
+        mode,
+        export_path,
         args.flag("strict", "api_url" in args),
+        args.number("parse_tasks"),
     )
 
 
 def _calls(args: Arguments, fetcher: Fetcher | None) -> Calls:
+    """A parameter that comes from the environment is a secret, whatever it is called."""
+    if fetcher is None:
+        fetcher = Fetcher(HttpClient(args.number("timeout_seconds", HttpClient.timeout_seconds)))
+    params, keep = args.mapping("params"), args.names("keep_columns")
+    from_environment = [name for name, value in params.items() if reveal(value) != value]
+    if unsafe := {"params", "headers"}.intersection(map(str.lower, keep)):
+        raise InvalidJob(f"keep_columns cannot land {min(unsafe)}, which may hold a secret")
     return Calls(
         path=args.text("answers_path") or args.text("requests_path"),
         url=args.text("api_url"),
         fetcher=None if "answers_path" in args else _configured(fetcher, args),
         filter=args.text("filter"),
-        keep=args.names("keep_columns"),
+        keep=keep,
+        secret_params=(*fetcher.secret_params, *args.names("secret_params"), *from_environment),
+        send_once=args.flag("send_once"),
     )
 
 
-def _configured(fetcher: Fetcher | None, args: Arguments) -> Fetcher:
-    """The given fetcher, or one for HTTP, with the job's parameters and headers."""
-    if fetcher is None:
-        timeout = args.number("timeout_seconds", HttpClient.timeout_seconds)
-        fetcher = Fetcher(HttpClient(timeout, args.number("retries", HttpClient.retries, least=0)))
+def _configured(fetcher: Fetcher, args: Arguments) -> Fetcher:
     params, headers = args.mapping("params"), args.mapping("headers")
-    from_environment = [name for name, value in params.items() if reveal(value) != value]
     return replace(
         fetcher,
         params={**fetcher.params, **{name: reveal(value) for name, value in params.items()}},
         headers={**fetcher.headers, **{name: reveal(value) for name, value in headers.items()}},
-        secret_params=(*fetcher.secret_params, *args.names("secret_params"), *from_environment),
         tasks=1 if "api_url" in args else args.number("fetch_tasks", fetcher.tasks),
+        requests_per_task=args.number("requests_per_task", fetcher.requests_per_task),
+        retries=args.number("retries", fetcher.retries, least=0),
+        pause_seconds=args.number("retry_pause_ms", 1000 * fetcher.pause_seconds, least=0) / 1000,
     )
-
-
-def _export_path(spark: SparkSession, args: Arguments, table: Table) -> str | None:
-    export_path = args.text("export_path")
-    if export_path and Storage(spark).is_within(table.data_path, export_path):
-        raise InvalidJob("export_path is replaced by every run, so it cannot hold the table")
-    return export_path

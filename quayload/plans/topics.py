@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from quayload.errors import InvalidJob
+from quayload.errors import InvalidJob, UnsafeWrite
 from quayload.functions.times import utc_instant
 from quayload.operators.messages import RECORD_DATE, decode_messages, record_date
 from quayload.plans.arguments import Arguments
@@ -73,11 +73,21 @@ class TopicTable:
         self.table.write(self.decode(records), "overwrite")
 
     def reload_day(self, records: DataFrame, day: date) -> None:
-        """Replace one UTC day. The records must include all of that day's; no other is decoded."""
+        """Replace one UTC day. The records must include all of that day's; no other is decoded.
+
+        Raises:
+            UnsafeWrite: If the day has landed but the records hold nothing of it, as they do once
+                the broker no longer retains it.
+        """
         if RECORD_DATE not in self.table.partition_by:
             raise InvalidJob(f"only a table partitioned by {RECORD_DATE} can reload a day")
         start, end = (utc_instant(str(edge)) for edge in (day, day + timedelta(days=1)))
         of_day = records.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
+        spark = records.sparkSession
+        self.table.recover(spark)
+        if of_day.isEmpty() and self.table.exists(spark):
+            if not self.table.read(spark).where(F.col(RECORD_DATE) == day).isEmpty():
+                raise UnsafeWrite(f"there are no records by which to replace the rows of {day}")
         self.table.replace_partitions(self.decode(of_day))
 
     def _kept_columns(self) -> list[Column]:
@@ -107,6 +117,16 @@ class TopicStream:
 
     def run(self, spark: SparkSession) -> None:
         self.start(spark).awaitTermination()
+        self.table.refresh(spark)
+
+    def catch_up(self, spark: SparkSession) -> None:
+        """Run under the job's own trigger until no record is left, and then stop."""
+        query = self.start(spark)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        self.table.refresh(spark)
 
 
 def plan_topics(spark: SparkSession, args: Arguments, runtime: str) -> TopicStream:

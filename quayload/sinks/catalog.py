@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +12,7 @@ from quayload.errors import UnsafeWrite
 from quayload.functions.names import quote
 from quayload.sinks.layout import Layout, format_options
 from quayload.sources.formats import provider
-from quayload.storage import Storage
+from quayload.storage import NULL_FOLDER, Storage
 
 
 @dataclass(frozen=True)
@@ -47,26 +49,41 @@ class TableName:
             at = " LOCATION :path" if location else ""
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._namespace}{at}", {"path": location})
 
+    def location(self, spark: SparkSession) -> str | None:
+        """The folder that the name stands for; None for a view or a name that is free."""
+        return self._details(spark).get("Location") if self.exists(spark) else None
+
+    def is_at(self, spark: SparkSession, path: str) -> bool:
+        storage, location = Storage(spark), self.location(spark)
+        return location is not None and storage.qualify(location) == storage.qualify(path)
+
     def require_free_or_at(self, spark: SparkSession, path: str) -> None:
         """Refuse a name that already stands for data somewhere else."""
-        if self.exists(spark):
-            storage = Storage(spark)
-            location = self._details(spark).get("Location")
-            if location is None or storage.qualify(location) != storage.qualify(path):
-                raise UnsafeWrite(f"the name {self} is taken by data that is not at {path}")
+        if self.exists(spark) and not self.is_at(spark, path):
+            raise UnsafeWrite(f"the name {self} is taken by data that is not at {path}")
 
     def register(self, spark: SparkSession, path: str, layout: Layout) -> None:
-        """Make the name an external table over a path, or bring it up to date after a write."""
+        """Make the name an external table over a path, or have it list its files again."""
         if self.exists(spark):
             self.refresh(spark)
-        else:
-            self.create_database(spark)
-            statement = f"CREATE TABLE {self} {_definition(spark, layout)} LOCATION :path"
-            options = format_options(layout.format)
-            spark.sql(statement, {"path": Storage(spark).qualify(path), **options})
+            return
+        self.create_database(spark)
+        statement = f"CREATE TABLE {self} {_definition(spark, layout)} LOCATION :path"
+        options = format_options(layout.format)
+        spark.sql(statement, {"path": Storage(spark).qualify(path), **options})
+        self.sync_partitions(spark, layout)
+
+    def sync_partitions(self, spark: SparkSession, layout: Layout) -> None:
+        """Make the catalog's partitions those on storage. This lists the whole table."""
         if layout.is_plain_files and layout.partition_by:
             spark.sql(f"REPAIR TABLE {self} SYNC PARTITIONS")
 
+    def add_partitions(self, spark: SparkSession, folders: Sequence[str]) -> None:
+        """Enter partitions that are given as folders, such as ``day=2025-03-01/depot=7``."""
+        if folders:
+            clauses = " ".join(map(_partition_clause, folders))
+            spark.sql(f"ALTER TABLE {self} ADD IF NOT EXISTS {clauses}")
+
     def drop(self, spark: SparkSession) -> None:
         """Forget the name and keep the data. A managed table is refused, as it would lose both."""
         if self.exists(spark):
@@ -79,6 +96,15 @@ class TableName:
         return {line.col_name: line.data_type for line in described}
 
 
+def _partition_clause(folder: str) -> str:
+    def assignment(level: str) -> str:
+        name, value = map(unquote, level.split("=", 1))
+        text = value.replace("\\", "\\\\").replace("'", "\\'").replace("{", "\\{")
+        return f"{quote(name)} = " + ("NULL" if value == NULL_FOLDER else f"'{text}'")
+
+    return f"PARTITION ({', '.join(map(assignment, folder.split('/')))})"
+
+
 def _definition(spark: SparkSession, layout: Layout) -> str:
     """The middle of ``CREATE TABLE``, with a parameter for each of the format's options."""
     using = f"USING {provider(spark, layout.format)}"

@@ -6,13 +6,14 @@ data. Appends are all or nothing, so a failed run cannot leave a mark that skips
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, NumericType, StructType, TimestampNTZType, TimestampType
 
 from quayload.errors import InvalidJob
 from quayload.functions.names import column, find_column
@@ -23,6 +24,8 @@ from quayload.sinks.catalog import TableName
 from quayload.sinks.staging import Load
 from quayload.sinks.table import Table
 
+_TIME_TYPES = (DateType, TimestampType, TimestampNTZType)
+
 
 @dataclass(frozen=True)
 class IncrementalTable:
@@ -51,6 +54,7 @@ class IncrementalTable:
 
         ``where`` is a further SQL filter; None or empty text means none.
         """
+        self.require_fitting(source.schema)
         mark = self.mark(source.sparkSession)
         if where and where.strip():
             source = source.where(where)
@@ -62,6 +66,13 @@ class IncrementalTable:
         self.table.recover(spark)
         return Mark.of(self.table.read(spark), self.cursor) if self.table.exists(spark) else Mark()
 
+    def require_fitting(self, schema: StructType) -> None:
+        """Refuse a lookback that cannot be taken from the cursor, even before there is a mark."""
+        cursor = schema[find_column(schema.names, self.cursor)]
+        fitting = _TIME_TYPES if isinstance(self.lookback, timedelta) else NumericType
+        if self.lookback is not None and not isinstance(cursor.dataType, fitting):
+            raise InvalidJob(f"a lookback of {self.lookback} does not fit {cursor.simpleString()}")
+
     def is_due(self, columns: Sequence[str], mark: Mark) -> Column:
         """The condition on rows with these columns under which a run from this mark reads them."""
         cursor = column(find_column(columns, self.cursor))
@@ -78,6 +89,11 @@ class IncrementalTable:
 
 
 def marks_of(spark: SparkSession, table: Table | TableName, cursors: StructType) -> DataFrame:
-    """One row with the largest value of each cursor, by location or by name; null if absent."""
+    """One row with the largest value of each cursor, by location or by name; null if absent.
+
+    Like `Table.read`, it refuses a table in which a load is only half landed.
+    """
+    if isinstance(table, TableName) and (data_path := table.location(spark)):
+        Table(posixpath.dirname(data_path)).require_whole(spark)
     rows = table.read(spark) if table.exists(spark) else no_rows(spark, cursors)
     return rows.agg(*[F.max(column(name)).alias(name) for name in cursors.names])

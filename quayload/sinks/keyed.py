@@ -1,13 +1,14 @@
 """Upserts, snapshot syncs and inserts by key, on formats that have no ``MERGE``.
 
-A change rewrites only the partitions that its keys fall in. Joins carry no broadcast hint: Spark
-broadcasts the changed keys when their measured size allows it and shuffles them otherwise.
+A merge only appends its own rows, so it costs as much as the change and touches no stored file.
+Reading picks the winner of each key, and compaction drops the rest.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,67 +22,45 @@ from quayload.operators.versions import (
     with_keys_in,
     without_keys_in,
 )
-from quayload.session import cached, cores
-from quayload.sinks.staging import Load
 from quayload.sinks.table import Table
 
-MAX_DEFAULT_BUCKETS = 4096
+# Rows that fall in more partitions than this are sought in all, rather than in a list of them.
+MOST_LISTED_PARTITIONS = 10_000
 
-# The name of the hash partition column ends in the number of buckets, which it thereby records.
-_BUCKET_OF = "key_bucket_of_"
+_MERGED_AT, _IS_DELETED = "_merged_at_ns", "_is_deleted"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key.
-
-    It is partitioned by some of its key columns, best by those in which changes cluster, such as
-    a date. If the table names none, it is partitioned by a hash of the key. Many tasks share a
-    large partition, so their number limits only how little a change can rewrite.
+    """One row per key, kept as versions in a plain table. Read it through `read`.
 
     Attributes:
-        buckets: The number of hash partitions of a new table; by default one per core of the
-            cluster. An existing table keeps its own.
+        newest_by: The columns in which a key's winning row is largest. The later merge wins a tie,
+            and so always wins if there are none.
     """
 
     table: Table
     keys: Sequence[str]
-    buckets: int | None = None
+    newest_by: Sequence[str] = ()
 
     def __post_init__(self):
         if not self.keys or not set(self.table.partition_by) <= set(self.keys):
             raise InvalidJob("a keyed table needs key columns, and can be partitioned only by them")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        table = self._partitioned(spark)
-        return table.read(spark).drop(*set(table.partition_by) - set(self.keys))
+        """The winning row of each key that is not deleted. A filter on keys reaches the scan."""
+        return self._winners(self.table.read(spark)).drop(_MERGED_AT, _IS_DELETED)
 
     def overwrite(self, extract: DataFrame) -> None:
         """Replace the whole table by an extract with one row per key."""
-        table = self._partitioned(extract.sparkSession)
-        table.write(self._placed(extract, table), "overwrite")
+        self.table.write(_as_versions(extract), "overwrite")
 
-    def upsert(self, changes: DataFrame, newest_by: Sequence[str]) -> None:
-        """Merge rows by key. The row that is largest in ``newest_by`` stays, whole, nulls included.
+    def upsert(self, changes: DataFrame) -> None:
+        """Merge rows by key. A winner replaces the whole row, nulls included.
 
-        A change wins a tie with the stored row. So repeating a merge changes nothing, and an
-        older change never undoes a newer one.
+        Repeating a merge changes nothing, and an older change never undoes a newer one.
         """
-        spark = changes.sparkSession
-        self.table.recover(spark)
-        table = self._partitioned(spark)
-        changes = self._placed(latest_per_key(changes, self.keys, newest_by), table)
-        if not table.exists(spark):
-            table.write(changes, load=Load("upsert"))
-            return
-        stored = table.read(spark)
-        with cached(conform(changes, stored.schema)) as changes:
-            stored = _in_partitions(stored, table, _partitions_of(changes, table))
-            rivals = with_keys_in(stored, changes, self.keys).withColumn("_is_change", F.lit(False))
-            rivals = rivals.unionByName(changes.withColumn("_is_change", F.lit(True)))
-            winners = latest_per_key(rivals, self.keys, [*newest_by, "_is_change"])
-            unchanged = without_keys_in(stored, changes, self.keys)
-            table.replace_partitions(unchanged.unionByName(winners.drop("_is_change")))
+        self.table.write(self._winners(_as_versions(changes)))
 
     def sync(self, extract: DataFrame, change_log: Table) -> DataFrame:
         """Make the table equal to a full extract with one row per key, deletes included.
@@ -89,42 +68,28 @@ class KeyedTable:
         The extract is read once. The changes, as `compare_snapshots` gives them, replace the
         content of ``change_log``, and are applied and returned from there.
         """
+        if self.newest_by:
+            raise InvalidJob("only a table in which the later merge always wins can be synced")
         spark = extract.sparkSession
         self.table.recover(spark)
-        table = self._partitioned(spark)
-        table.create(spark, self._placed(extract, table).schema)
+        self.table.create(spark, _as_versions(extract).schema)
         stored = self.read(spark)
         differences = compare_snapshots(stored, conform(extract, stored.schema), self.keys)
         change_log.write(differences, "overwrite")
         changes = change_log.read(spark)
 
-        new_rows = self._placed(changes.where(F.col("new").isNotNull()).select("new.*"), table)
-        synced = without_keys_in(table.read(spark), changes, self.keys).unionByName(new_rows)
-        touched = _partitions_of(self._placed(changes, table), table)
-        rewritten = _in_partitions(synced, table, touched)
-        if _partitions_of(rewritten, table) == touched:
-            table.replace_partitions(rewritten)
-        else:
-            # Spark cannot replace a partition by no rows, so a sync that empties one rewrites all.
-            table.write(synced, "overwrite")
+        rows = changes.select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias("gone"))
+        marked = rows.select("row.*", F.col("gone").alias(_IS_DELETED))
+        self.table.write(_as_versions(marked, F.col(_IS_DELETED)))
         return changes
 
-    def _partitioned(self, spark: SparkSession) -> Table:
-        """The table with the partition columns that it has, or will get."""
-        if self.table.partition_by:
-            return self.table
-        stored = self.table.layout(spark)
-        if stored and stored.partition_by and stored.partition_by[0].startswith(_BUCKET_OF):
-            return replace(self.table, partition_by=stored.partition_by)
-        buckets = self.buckets or min(cores(spark), MAX_DEFAULT_BUCKETS)
-        return replace(self.table, partition_by=(f"{_BUCKET_OF}{buckets}",))
+    def compact(self, spark: SparkSession) -> None:
+        """Rewrite the table without the versions that have lost. What `read` gives is unchanged."""
+        self.table.rewrite(spark, self._winners)
 
-    def _placed(self, rows: DataFrame, table: Table) -> DataFrame:
-        if self.table.partition_by:
-            return rows
-        (name,) = table.partition_by
-        bucket = F.pmod(F.xxhash64(*map(column, self.keys)), int(name.removeprefix(_BUCKET_OF)))
-        return rows.withColumn(name, bucket.cast("int"))
+    def _winners(self, versions: DataFrame) -> DataFrame:
+        latest = latest_per_key(versions, self.keys, [*self.newest_by, _MERGED_AT])
+        return latest.where(~F.col(_IS_DELETED))
 
 
 def not_yet_landed(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
@@ -139,22 +104,20 @@ def not_yet_landed(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFr
         return rows
     stored = table.read(spark)
     if table.partition_by:
-        stored = _in_partitions(stored, table, _partitions_of(rows, table))
+        label = _partition_label(table)
+        partitions = rows.select(*map(column, table.partition_by)).distinct()
+        labels = [own for (own,) in partitions.select(label).take(MOST_LISTED_PARTITIONS + 1)]
+        if len(labels) <= MOST_LISTED_PARTITIONS:
+            stored = stored.where(label.isin(labels))
     # An anti join can broadcast only its right side, so that side is first cut down to matches.
     return without_keys_in(rows, with_keys_in(stored, rows, keys), keys)
 
 
+def _as_versions(rows: DataFrame, is_deleted: Column | bool = False) -> DataFrame:
+    return rows.withColumns({_MERGED_AT: F.lit(time.time_ns()), _IS_DELETED: F.lit(is_deleted)})
+
+
 def _partition_label(table: Table) -> Column:
     """Text that tells partitions apart. Spark files empty text and null in the same folder."""
     values = [F.coalesce(column(name).cast("string"), F.lit("")) for name in table.partition_by]
     return F.to_json(F.array(*values))
-
-
-def _partitions_of(rows: DataFrame, table: Table) -> set[str]:
-    """One label per folder that the rows would be written to."""
-    partitions = rows.select(*map(column, table.partition_by)).distinct()
-    return {label for (label,) in partitions.select(_partition_label(table)).collect()}
-
-
-def _in_partitions(rows: DataFrame, table: Table, labels: set[str]) -> DataFrame:
-    return rows.where(_partition_label(table).isin(sorted(labels)))

@@ -2,7 +2,8 @@
 
 Spark writes a load's files beside the table. A receipt then marks them as whole, and they are
 renamed into the table. A load that stops before its receipt has added nothing to the table. One
-that stops after it is finished by the table's next load, and is not written a second time.
+that stops after it is finished by the table's next load, and is not written a second time. Until
+then the table refuses to be read.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ RENAME_THREADS = 32
 
 # A receipt is an empty file called <state>.<folder of the staged files>.<load id>.
 _REPLACING = "_REPLACING"
+_LANDING = "_LANDING"
 _LANDED = "_LANDED"
 
 
@@ -54,16 +56,23 @@ class _Receipt(NamedTuple):
 class Staging:
     """One writer's folder beside a table: its load in flight and the receipt of its last one.
 
-    ``make_room`` empties the table for the staged folder that is to replace it.
+    Both callbacks get the staged folder and may be called again. ``make_room`` empties what it is
+    to replace, and ``announce`` runs before its files are moved.
     """
 
     def __init__(
-        self, storage: Storage, folder: str, data_path: str, make_room: Callable[[str], None]
+        self,
+        storage: Storage,
+        folder: str,
+        data_path: str,
+        make_room: Callable[[str], None],
+        announce: Callable[[str], None],
     ):
         self._storage = storage
         self._folder = folder
         self._data_path = data_path
         self._make_room = make_room
+        self._announce = announce
 
     @contextmanager
     def attempt(self, load_id: str, replaces: bool) -> Iterator[str]:
@@ -74,7 +83,7 @@ class Staging:
         except Exception:
             staged.remove()
             raise
-        self._issue(_Receipt(_REPLACING if replaces else _LANDED, staged.name, load_id))
+        self._issue(_Receipt(_REPLACING if replaces else _LANDING, staged.name, load_id))
         self.finish()
         staged.remove()
 
@@ -90,13 +99,21 @@ class Staging:
         staged = join_path(self._folder, receipt.staged_name)
         if receipt.state == _REPLACING:
             self._make_room(staged)
+            self._issue(receipt._replace(state=_LANDING))
+        if receipt.state != _LANDED:
+            self._announce(staged)
+            self._publish(staged)
             self._issue(receipt._replace(state=_LANDED))
-        self._publish(staged)
         return receipt.load_id
 
+    def is_unfinished(self) -> bool:
+        """Whether the table may hold just a part of the last recorded load."""
+        receipt = self._receipt()
+        return receipt is not None and receipt.state != _LANDED
+
     def _receipt(self) -> _Receipt | None:
         for name in self._storage.children(self._folder):
-            if name.startswith((_REPLACING, _LANDED)):
+            if name.startswith((_REPLACING, _LANDING, _LANDED)):
                 return _Receipt(*name.split(".", 2))
         return None
 

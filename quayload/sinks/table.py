@@ -4,34 +4,37 @@
 
     <location>/data/          the rows
     <location>/layout.json    their format and columns
+    <location>/name.json      the name under which they were last registered
     <location>/checkpoint/    the progress of a stream that feeds the table
     <location>/staging/       loads in flight
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayload.errors import InvalidJob, SchemaMismatch, TableExists, UnsafeWrite
+from quayload.errors import InvalidJob, SchemaMismatch, TableExists, UnfinishedLoad, UnsafeWrite
 from quayload.functions.names import column
 from quayload.operators.columns import conform
-from quayload.session import default_settings, no_rows
+from quayload.session import default_settings, in_parallel, no_rows
 from quayload.sinks.catalog import TableName
 from quayload.sinks.layout import Layout, format_options
-from quayload.sinks.staging import Load, Staging
+from quayload.sinks.staging import Load, Staging, new_load_id
 from quayload.sources.formats import provider
 from quayload.storage import Storage, holds_data, join_path
 
 SAVE_MODES = ("append", "overwrite", "ignore", "error")
 
 _STAGED_LAYOUT = "_layout.json"
-_LOG_OWNERS = {"_delta_log": "delta", "_spark_metadata": "Spark's file sink"}
+_STREAM_LOG = "_spark_metadata"
+_LOG_OWNERS = {"_delta_log": "delta", _STREAM_LOG: "a stream"}
 # A file takes time however small it is, so few rows for many folders still deserve many tasks.
 _PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 
@@ -71,7 +74,8 @@ class Table:
         return self._layout_of(_reader(spark, self.format).load(self.data_path).schema)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The rows as they are now, read by location."""
+        """The rows as they are now, read by location. A half-landed load raises."""
+        self.require_whole(spark)
         layout = self.layout(spark)
         if layout is None:
             raise FileNotFoundError(f"there is no table at {self.location}")
@@ -101,78 +105,102 @@ class Table:
         """
         if mode not in SAVE_MODES:
             raise InvalidJob(f"the save mode must be one of {', '.join(SAVE_MODES)}, not {mode!r}")
-        spark = rows.sparkSession
-        last_loads = self.recover(spark)
-        stored = self.layout(spark)
-        if stored:
-            is_repeat = load is not None and last_loads.get(load.writer) == load.id
-            if is_repeat or mode == "ignore":
-                self._require_own_name(spark)
-                self._register(spark, stored)
-                return False
-            if mode == "error":
-                raise TableExists(f"there already is a table at {self.location}")
-            if mode == "append":
-                rows = self._fit(rows, stored)
+        return self._named(rows.sparkSession)._write(rows, mode, load)
 
-        layout = self._layout_of(rows.schema)
-        replaces = stored is not None and mode == "overwrite"
-        self._require_writable(spark)
-        if layout.is_plain_files and (load or replaces):
-            self._write_staged(rows, stored, replaces, load or Load("overwrite"))
-        else:
-            self._write_directly(rows, stored, replaces, load)
-        self._register(spark, layout)
-        return True
+    def require_accepted(self, rows: DataFrame, mode: str) -> None:
+        """Raise now what `write` would raise for these columns and this mode."""
+        self._accepted(rows, mode, self.layout(rows.sparkSession))
+
+    def open_for_stream(self, stream: DataFrame) -> DataFrame:
+        """Create the table for Spark's own sink, and fit a stream to its columns.
+
+        Readers of such a folder see only the files in the sink's log, which also makes the sink
+        skip batch numbers that it has seen. So it can neither join files that are already there,
+        nor start over with a new checkpoint.
+        """
+        spark = stream.sparkSession
+        self.recover(spark)
+        self.create(spark, stream.schema)
+        storage, stored = Storage(spark), self.layout(spark)
+        has_begun = storage.children(join_path(self.checkpoint_path, "offsets"))
+        has_log = storage.exists(join_path(self.data_path, _STREAM_LOG))
+        has_files = any(map(holds_data, storage.children(self.data_path)))
+        if stored.is_plain_files and has_files and not (has_begun and has_log):
+            raise UnsafeWrite(f"{self.data_path} holds files that this stream did not write")
+        self._require_own_name(spark)
+        self._register(spark, stored)
+        return self._fit(stream, stored)
+
+    def refresh(self, spark: SparkSession) -> None:
+        """Have the session list the files again when the table is next read by name."""
+        if (name := self._named(spark).name) and name.exists(spark):
+            name.refresh(spark)
 
     def rewrite(self, spark: SparkSession, transform: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the table by a function of its own rows, for instance to merge small files."""
+        """Replace the table by a function of its own rows."""
         self.recover(spark)
         self.write(transform(self.read(spark)), "overwrite")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace the partitions in which the rows fall, and leave all other files untouched.
 
-        The rows may be derived from the table itself: Spark swaps the folders only once every
-        task has succeeded, so a failed job leaves the table as it was.
+        A table without partition columns is one partition. The rows may be derived from the table
+        itself, as the old files stay until all new ones are written. If the rows are ``arranged``,
+        each task writes the rows that it has, without a shuffle.
         """
-        if not self.partition_by:
-            raise UnsafeWrite(f"the table at {self.location} has no partitions to replace")
         spark = rows.sparkSession
-        self.recover(spark)
-        self.create(spark, rows.schema)
-        self._require_writable(spark)
-        stored = self.layout(spark)
-        fitted = self._fit(rows, stored)
-        self._save(fitted, self.data_path, "overwrite", partitionOverwriteMode="dynamic")
-        self._register(spark, stored)
+        table = self._named(spark)
+        table.recover(spark)
+        table.create(spark, rows.schema)
+        stored = table.layout(spark)
+        fitted = table._accepted(rows, "append", stored)
+        if stored.is_plain_files:
+            with table._staging(spark, "partitions").attempt(new_load_id(), True) as folder:
+                table._save(fitted, folder, "error", arranged)
+        else:
+            table._save(fitted, self.data_path, "overwrite", partitionOverwriteMode="dynamic")
+        table._register(spark, stored)
 
     def recover(self, spark: SparkSession) -> dict[str, str | None]:
         """Finish any load that was cut short while landing; return each writer's last load id.
 
         Writes do this themselves. Call it before reading rows from which a write is derived.
         """
-        writers = filter(holds_data, Storage(spark).children(join_path(self.location, "staging")))
-        last_loads = {writer: self._staging(spark, writer).finish() for writer in writers}
-        self._finish_partition_swaps(spark)
-        return last_loads
+        return {writer: staging.finish() for writer, staging in self._stagings(spark).items()}
 
-    def _finish_partition_swaps(self, spark: SparkSession) -> None:
-        """Redo a `replace_partitions` that was killed between deleting folders and moving new in.
+    def require_whole(self, spark: SparkSession) -> None:
+        """Refuse a table in which a load is landing, or was cut short while it did."""
+        if any(staging.is_unfinished() for staging in self._stagings(spark).values()):
+            raise UnfinishedLoad(f"a load has only partly landed at {self.location}")
 
-        Spark then leaves the new ones in a hidden folder, which it has marked as fully written.
-        """
-        layout = self._saved_layout(spark)
-        if layout is None or not layout.partition_by:
-            return
-        storage = Storage(spark)
-        as_stored = replace(self, format=layout.format, partition_by=layout.partition_by)
-        for name in storage.children(self.data_path, ".spark-staging-*"):
-            folder = join_path(self.data_path, name)
-            if storage.exists(join_path(folder, "_SUCCESS")):
-                rest = _reader(spark, layout.format).load(folder, schema=layout.schema)
-                as_stored._save(rest, self.data_path, "overwrite", partitionOverwriteMode="dynamic")
-                storage.rename(join_path(folder, "_SUCCESS"), join_path(folder, "_RECOVERED"))
+    def _write(self, rows: DataFrame, mode: str, load: Load | None) -> bool:
+        spark = rows.sparkSession
+        last_loads = self.recover(spark)
+        stored = self.layout(spark)
+        is_repeat = load is not None and last_loads.get(load.writer) == load.id
+        if stored and (is_repeat or mode == "ignore"):
+            self._require_own_name(spark)
+            self._register(spark, stored)
+            return False
+
+        rows = self._accepted(rows, mode, stored)
+        layout = self._layout_of(rows.schema)
+        replaces = stored is not None and mode == "overwrite"
+        # Staging also tells which partitions were written, which a catalog has to know.
+        if layout.is_plain_files and (load or replaces or (self.name and self.partition_by)):
+            self._write_staged(rows, stored, replaces, load or Load(mode))
+        else:
+            self._write_directly(rows, stored, replaces, load)
+        self._register(spark, layout)
+        return True
+
+    def _accepted(self, rows: DataFrame, mode: str, stored: Layout | None) -> DataFrame:
+        if stored and mode == "error":
+            raise TableExists(f"there already is a table at {self.location}")
+        fitted = self._fit(rows, stored) if stored and mode == "append" else rows
+        self._layout_of(fitted.schema)
+        self._require_writable(rows.sparkSession)
+        return fitted
 
     def _write_staged(
         self, rows: DataFrame, stored: Layout | None, replaces: bool, load: Load
@@ -200,35 +228,73 @@ class Table:
             self._staging(spark, load.writer).acknowledge(load.id)
 
     def _make_room(self, spark: SparkSession, staged: str) -> None:
-        """Overwrite the table with no rows, and give it the layout of the staged ones."""
-        layout = Layout.from_json(Storage(spark).read_text(join_path(staged, _STAGED_LAYOUT)))
-        # A partitioned write of no rows leaves not even an empty file.
-        nothing = spark.range(0).withColumn("part", F.lit(0)).write.partitionBy("part")
-        nothing.save(self.data_path, "parquet", "overwrite", partitionOverwriteMode="static")
-        self._adopt(spark, layout, self._saved_layout(spark))
-
-    def _save(self, rows: DataFrame, path: str, mode: str, **options: str) -> None:
+        """Empty the whole table if a layout is staged with the rows, else just their partitions."""
+        storage, layout_path = Storage(spark), join_path(staged, _STAGED_LAYOUT)
+        if not storage.exists(layout_path):
+            folders = [join_path(self.data_path, own) for own in self._partitions(spark, staged)]
+            in_parallel(spark, [partial(_overwrite_by_nothing, spark, own) for own in folders])
+            return
+        table, layout = self._named(spark), Layout.from_json(storage.read_text(layout_path))
+        _overwrite_by_nothing(spark, self.data_path)
+        table._adopt(spark, layout, self._saved_layout(spark))
+        if table.name:
+            table._register(spark, layout)
+            table.name.sync_partitions(spark, layout)
+
+    def _announce(self, spark: SparkSession, staged: str) -> None:
+        """Enter the staged partitions in the catalog, without listing those that it has."""
+        name = self._saved_layout(spark).partition_by and self._named(spark).name
+        if name and name.exists(spark):
+            name.add_partitions(spark, self._partitions(spark, staged))
+
+    def _partitions(self, spark: SparkSession, root: str) -> list[str]:
+        """The partition folders below a root, as relative paths."""
+        storage, found = Storage(spark), [()]
+        for _ in self._saved_layout(spark).partition_by:
+            listed = ((above, storage.children(join_path(root, *above), "*=*")) for above in found)
+            found = [(*above, name) for above, names in listed for name in names]
+        return ["/".join(levels) for levels in found]
+
+    def _save(
+        self, rows: DataFrame, path: str, mode: str, arranged: bool = False, **options: str
+    ) -> None:
         spark = rows.sparkSession
-        writer = rows.write
-        if self.partition_by:
+        is_shuffled = self.partition_by and not arranged
+        if is_shuffled:
             # Gathers each partition's rows into few files, but splits a partition that is large.
-            balanced = rows.hint("rebalance", *map(column, self.partition_by))
-            writer = balanced.write.partitionBy(*self.partition_by)
-        writer = writer.options(**format_options(self.format), **options)
-        with default_settings(spark, _PARTITIONED_WRITE if self.partition_by else {}):
-            writer.save(path, provider(spark, self.format), mode)
+            rows = rows.hint("rebalance", *map(column, self.partition_by))
+        writer = rows.write.options(**format_options(self.format), **options)
+        with default_settings(spark, _PARTITIONED_WRITE if is_shuffled else {}):
+            writer.save(path, provider(spark, self.format), mode, list(self.partition_by) or None)
+
+    def _stagings(self, spark: SparkSession) -> dict[str, Staging]:
+        writers = filter(holds_data, Storage(spark).children(join_path(self.location, "staging")))
+        return {writer: self._staging(spark, writer) for writer in writers}
 
     def _staging(self, spark: SparkSession, writer: str) -> Staging:
         folder = join_path(self.location, "staging", writer)
-        return Staging(Storage(spark), folder, self.data_path, partial(self._make_room, spark))
+        steps = partial(self._make_room, spark), partial(self._announce, spark)
+        return Staging(Storage(spark), folder, self.data_path, *steps)
+
+    def _named(self, spark: SparkSession) -> Table:
+        """The table with the name it was registered under, while that name still stands for it."""
+        name = None if self.name else self._saved_name(spark)
+        return replace(self, name=name) if name and name.is_at(spark, self.data_path) else self
+
+    def _saved_name(self, spark: SparkSession) -> TableName | None:
+        text = Storage(spark).text_if_any(self._name_path)
+        return TableName(**json.loads(text)) if text else None
+
+    @property
+    def _name_path(self) -> str:
+        return join_path(self.location, "name.json")
 
     @property
     def _layout_path(self) -> str:
         return join_path(self.location, "layout.json")
 
     def _saved_layout(self, spark: SparkSession) -> Layout | None:
-        storage = Storage(spark)
-        text = storage.read_text(self._layout_path) if storage.exists(self._layout_path) else ""
+        text = Storage(spark).text_if_any(self._layout_path)
         return Layout.from_json(text) if text else None
 
     def _layout_of(self, schema: StructType) -> Layout:
@@ -254,6 +320,8 @@ class Table:
     def _register(self, spark: SparkSession, layout: Layout) -> None:
         spark.catalog.refreshByPath(self.data_path)
         if self.name:
+            if self.name != self._saved_name(spark):
+                Storage(spark).write_text(self._name_path, json.dumps(asdict(self.name)))
             self.name.register(spark, self.data_path, layout)
 
     def _require_writable(self, spark: SparkSession) -> None:
@@ -269,5 +337,11 @@ class Table:
             self.name.require_free_or_at(spark, self.data_path)
 
 
+def _overwrite_by_nothing(spark: SparkSession, folder: str) -> None:
+    """A partitioned write of no rows leaves not even an empty file."""
+    nothing = spark.range(0).withColumn("part", F.lit(0)).write.partitionBy("part")
+    nothing.save(folder, "parquet", "overwrite", partitionOverwriteMode="static")
+
+
 def _reader(spark: SparkSession, table_format: str) -> DataFrameReader:
     return spark.read.format(provider(spark, table_format)).options(**format_options(table_format))

@@ -7,23 +7,20 @@ during the load, and it leaves alone a new delivery that has taken an old name.
 
 from __future__ import annotations
 
-import math
 import posixpath
 import re
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayload.errors import InvalidJob
 from quayload.storage import Storage, join_path
 
-FILES_PER_TASK = 500
-
 # Hadoop's URI schemes, with the names under which Arrow knows the same stores.
 _ARROW_SCHEMES = {
     "abfs": "abfs",
@@ -56,13 +53,9 @@ def check_archive(spark: SparkSession, inbox: str, archive: str) -> None:
         raise InvalidJob("the archive must lie outside the inbox")
 
 
-def write_manifest(spark: SparkSession, paths: Sequence[str], manifest: str) -> None:
-    """Record the files at these qualified paths with their current size and time."""
-    folder = posixpath.commonprefix(paths).rpartition("/")[0]
-    names = pa.table({"name": [path[len(folder) + 1 :] for path in paths]})
-    listing = spark.createDataFrame(names).coalesce(math.ceil(len(paths) / FILES_PER_TASK))
-    listing = listing.select(F.lit(folder).alias("folder"), "name")
-    listing.mapInArrow(_describe, _MANIFEST).write.parquet(manifest)
+def describe_files(names: DataFrame, folder: str) -> DataFrame:
+    """A manifest: each ``name`` below a qualified ``folder``, with ``size`` and ``modified_ns``."""
+    return _with_folder(names, folder).mapInArrow(_describe, _MANIFEST)
 
 
 def archive_files(spark: SparkSession, manifest: str, destination: str) -> int:
@@ -71,11 +64,14 @@ def archive_files(spark: SparkSession, manifest: str, destination: str) -> int:
     done = join_path(manifest, _DONE)
     if not storage.exists(manifest) or storage.exists(done):
         return 0
-    files = spark.read.schema(_MANIFEST).parquet(manifest)
-    files = files.withColumn("destination", F.lit(storage.qualify(destination)))
-    moved = files.mapInArrow(_move, "moved bigint").agg(F.sum("moved")).first()[0]
+    moved = _moved(spark.read.schema(_MANIFEST).parquet(manifest), _move, destination)
     storage.write_text(done)
-    return moved or 0
+    return moved
+
+
+def move_files(names: DataFrame, folder: str, destination: str) -> int:
+    """Move files as they are now, each to its ``name`` below another folder; return how many."""
+    return _moved(_with_folder(names, folder), lambda batches: _move(_describe(batches)), destination)
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -85,6 +81,15 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return system, root.rstrip("/") + path
 
 
+def _with_folder(names: DataFrame, folder: str) -> DataFrame:
+    return names.select(F.lit(folder).alias("folder"), "name")
+
+
+def _moved(files: DataFrame, move: Callable, destination: str) -> int:
+    files = files.withColumn("destination", F.lit(Storage(files.sparkSession).qualify(destination)))
+    return files.mapInArrow(move, "moved bigint").agg(F.sum("moved")).first()[0] or 0
+
+
 def _split_uri(uri: str) -> tuple[str, ...]:
     return _URI.fullmatch(uri).groups(default="")
 

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from quayload.functions.names import column, find_column
+from quayload.operators.marks import Mark, mark_text
+from quayload.session import no_rows
+from quayload.sources.dialect import Dialect
 from quayload.sources.ranges import RangeColumn, balanced_ranges, equal_width_ranges
 
+FILTER_PLACEHOLDER = "{filter}"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -45,14 +53,18 @@ class Split:
 
     column: str
     connections: int
-    balanced: bool = True
+    balanced: bool = False
     tiebreak: str | None = None
     bounds_query: str | None = None
 
 
 @dataclass(frozen=True)
 class QuerySource:
-    """A query in the database's own dialect, with an optional filter on its result columns."""
+    """A query in the database's own dialect, with an optional filter.
+
+    The filter applies to the result's columns. If the query holds `FILTER_PLACEHOLDER`, the filter
+    takes that place instead, and can name any column of the query's tables.
+    """
 
     database: Database
     query: str
@@ -62,53 +74,101 @@ class QuerySource:
     @property
     def relation(self) -> str:
         """The filtered query as a derived table. Nesting makes any ``WHERE`` or ``OR`` safe."""
-        relation = f"({self.query.strip().rstrip(';')}\n) source_rows"
-        if self.filter and self.filter.strip():
-            return f"(SELECT * FROM {relation} WHERE {self.filter}\n) filtered_rows"
-        return relation
+        condition = (self.filter or "").strip()
+        if FILTER_PLACEHOLDER in self.query:
+            return _derived(self.query.replace(FILTER_PLACEHOLDER, f"({condition or '1 = 1'}\n)"))
+        if condition:
+            return f"(SELECT * FROM {_derived(self.query)} WHERE {condition}\n) filtered_rows"
+        return _derived(self.query)
 
-    def columns(self, spark: SparkSession) -> list[str]:
-        """The result's column names, as the database reports them. No row is read."""
-        return self._open(spark, self.relation).columns
+    def schema(self, spark: SparkSession) -> StructType:
+        """The result's columns, as the database reports them. No row is read."""
+        return self._open(spark, self.relation).schema
 
     def read(self, spark: SparkSession, condition: Column | None = None) -> DataFrame:
-        """The rows of the result that meet a condition, which Spark hands on to the database.
-
-        Ranges are balanced among just those rows, so an increment is spread as well.
-        """
+        """The rows of the result that meet a condition, which Spark hands on to the database."""
         condition = F.lit(True) if condition is None else condition
-        split = self.split
-        if split is None or split.connections < 2:
+        if not self._is_split:
             return self._open(spark, self.relation).where(condition)
-        if split.bounds_query:
-            stand_in = QuerySource(self.database, split.bounds_query, split=split)
-            ranges = stand_in._ranges(spark, F.lit(True))
-        else:
-            ranges = self._ranges(spark, condition)
-        return self._read_ranges(spark, ranges, condition)
-
-    def _ranges(self, spark: SparkSession, condition: Column) -> list[str]:
-        split = self.split
-        schema = self._open(spark, self.relation).schema
-        key = RangeColumn.find(schema, split.column)
-        equal_widths = equal_width_ranges(key, self._extremes(spark, key), split.connections)
-        if not split.balanced:
-            return equal_widths
-        tiebreak = RangeColumn.find(schema, split.tiebreak) if split.tiebreak else None
-        rows = self._read_ranges(spark, equal_widths, condition)
-        return balanced_ranges(rows, key, split.connections, tiebreak)
-
-    def _read_ranges(self, spark: SparkSession, ranges: list[str], condition: Column) -> DataFrame:
-        rows = self._open(spark, self.relation, ranges)
-        return rows.where(condition).coalesce(self.split.connections)
-
-    def _extremes(self, spark: SparkSession, key: RangeColumn) -> list[int]:
-        """The smallest and the largest key, as the database computes them; none without keys."""
-        query = f"SELECT MIN({key.sql}) AS low_key, MAX({key.sql}) AS high_key FROM {self.relation}"
-        keys = self._open(spark, f"({query}) ends").select(F.explode(F.array("*")).alias(key.name))
-        return [value for (value,) in keys.select(key.ordinal).collect() if value is not None]
+        key = RangeColumn.find(self.schema(spark), self.split.column)
+        ends = self._summary(spark, self._planning_relation, _key_ends(key))
+        return self._in_ranges(spark, key, ends.select(_ordinals(key)).first(), condition)
+
+    def read_above(
+        self, spark: SparkSession, cursor: str, mark: Mark, lookback: timedelta | int | None = None
+    ) -> DataFrame:
+        """The rows above a mark, or at most ``lookback`` below it, up to the cursor's largest value.
+
+        One query finds that value and the extremes of the keys that are due. Each range is read at
+        its own moment; without the common upper bound, a late one could lift the next mark above
+        rows that were committed meanwhile into an early one. If nothing is due, no range is read.
+        """
+        schema, dialect = self.schema(spark), Dialect(spark, self.database.url)
+        name = find_column(schema.names, cursor)
+        value, data_type, quoted = column(name), schema[name].dataType, dialect.quote(name)
+        is_due, due_sql = mark.is_below(value), f"{quoted} IS NOT NULL"
+        if mark.text is not None and lookback is None:
+            due_sql = f"{quoted} > {dialect.literal(mark)}"
+        elif mark.text is not None:
+            floor = Mark.of(spark.range(1).select(mark.less(lookback).alias(name)), name)
+            is_due, due_sql = value >= floor.value, f"{quoted} >= {dialect.literal(floor)}"
+
+        key = RangeColumn.find(schema, self.split.column) if self._is_split else None
+        wanted = {"top": f"MAX({quoted})", **(_key_ends(key) if key else {})}
+        ends = self._summary(spark, f"{self.relation} WHERE {due_sql}", wanted)
+        figures = [mark_text(F.col("top"), data_type), *(_ordinals(key) if key else [])]
+        top, *extremes = ends.select(figures).first()
+        if top is None:
+            return no_rows(spark, schema)
+        is_due &= value <= Mark(top, data_type).value
+        if key is None:
+            return self._open(spark, self.relation).where(is_due)
+        return self._in_ranges(spark, key, extremes, is_due)
+
+    @property
+    def _is_split(self) -> bool:
+        return self.split is not None and self.split.connections > 1
+
+    @property
+    def _planning_relation(self) -> str:
+        return _derived(self.split.bounds_query) if self.split.bounds_query else self.relation
+
+    def _in_ranges(
+        self, spark: SparkSession, key: RangeColumn, ends: Sequence[int | None], condition: Column
+    ) -> DataFrame:
+        split, extremes = self.split, [end for end in ends if end is not None]
+
+        def read(relation: str, ranges: list[str], wanted: Column) -> DataFrame:
+            return self._open(spark, relation, ranges).where(wanted).coalesce(split.connections)
+
+        ranges = equal_width_ranges(key, extremes, split.connections)
+        if split.balanced:
+            # A cheaper query need not have the condition's columns, so the keys stand in for it.
+            within = [f"({own}) AND {key.within(extremes)}" for own in ranges]
+            wanted = F.lit(True) if split.bounds_query else condition
+            keys = read(self._planning_relation, within, wanted)
+            tiebreak = RangeColumn.find(keys.schema, split.tiebreak) if split.tiebreak else None
+            ranges = balanced_ranges(keys, key, split.connections, tiebreak)
+        return read(self.relation, ranges, condition)
+
+    def _summary(self, spark: SparkSession, rows: str, figures: Mapping[str, str]) -> DataFrame:
+        """One row of named aggregates, which the database computes."""
+        selected = ", ".join(f"{sql} AS figure_{name}" for name, sql in figures.items())
+        return self._open(spark, f"(SELECT {selected} FROM {rows}) figures").toDF(*figures)
 
     def _open(self, spark: SparkSession, table: str, ranges: list[str] | None = None) -> DataFrame:
         url = self.database.url
         properties = self.database.properties
         return spark.read.jdbc(url, table, predicates=ranges, properties=properties)
+
+
+def _derived(query: str) -> str:
+    return f"({query.strip().rstrip(';')}\n) source_rows"
+
+
+def _key_ends(key: RangeColumn) -> dict[str, str]:
+    return {"low": f"MIN({key.sql})", "high": f"MAX({key.sql})"}
+
+
+def _ordinals(key: RangeColumn) -> list[Column]:
+    return [replace(key, name=name).ordinal for name in _key_ends(key)]

@@ -2,36 +2,40 @@
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayload.errors import InvalidJob
 from quayload.functions.delimited import CSV_DIALECT, float_fields, floats_as_text, parse_float
 from quayload.functions.json_text import REJECTED, is_json_object, with_rejected
 from quayload.functions.names import column
 from quayload.functions.times import STRICT_DATES
 from quayload.operators.documents import parse_documents
-from quayload.session import cores
-from quayload.sources.formats import Reader, provider
-from quayload.storage import Storage, input_files
-
-# Bytes per task of raw input. Between the last two it pays to count the tasks that get any rows.
-_LEAST_BYTES_PER_TASK = 256 << 10
-_ALWAYS_SPREAD_UP_TO_BYTES = 2 << 20
-_NEVER_SPREAD_ABOVE_BYTES = 256 << 20
-
+from quayload.sources.archive import describe_files
+from quayload.sources.formats import ANY_FILE_AGE, Reader, provider
+from quayload.sources.listing import (
+    folder_types,
+    folder_value,
+    listed_files,
+    path_below,
+    root_folder,
+    unescaped,
+)
+from quayload.storage import join_path
+
+_URI = "_file_uri"
 _DEFAULT_OPTIONS = {"csv": CSV_DIALECT, "json": {"multiLine": "true", **STRICT_DATES}}
 
 
 @dataclass(frozen=True)
 class FileSource:
-    """Files at a path, which may be one file, a folder or a glob.
+    """The files at a path, which may be one file, a folder or a glob, and those at any depth below.
+
+    A ``name=value`` folder adds a column, in the schema's type for that name if it has one. As in
+    Spark, files and folders whose name starts with ``.`` or ``_`` are hidden.
 
     Attributes:
         schema: The declared schema. Without one, CSV and JSON types are inferred and typed
@@ -40,6 +44,8 @@ class FileSource:
             ``multiLine`` is false. ``mode`` works as in Spark; by default a missing or ill-typed
             value is null alone, and a JSON document or line with a syntax error is one null row.
         name_columns: Columns to add, each the first group of a pattern in the file's name.
+        path_column: A column to add, with the file's path below the root.
+        number_column: A column to add for JSON documents, with a record's position from 1.
     """
 
     path: str
@@ -47,39 +53,49 @@ class FileSource:
     schema: StructType | None = None
     options: Mapping[str, object] = field(default_factory=dict)
     name_columns: Mapping[str, str] = field(default_factory=dict)
+    path_column: str | None = None
+    number_column: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of the files that are there now."""
-        return self._load(spark, spark.read, self.schema)
+        if self.format == "delta":
+            return self._open(spark, spark.read, None).drop(_URI)
+        root = root_folder(spark, self.path)
+        rows = self._load(spark, spark.read, self.schema)
+        folders = folder_types(_names(listed_files(rows), root))
+        if (in_files := _without(self.schema, folders)) != self.schema:
+            rows = self._load(spark, spark.read, in_files)
+        return self._with_origin(rows, root, folders)
 
     def read_if_any(self, spark: SparkSession) -> DataFrame | None:
         """As `read`, but None where the schema would have to come from files and there are none."""
-        if self.schema is None and self.format != "text":
-            listing = spark.read.format("binaryFile").options(**self._settings).load(self.path)
-            if not input_files(listing):
-                return None
+        if self.schema is None and self.format != "text" and self.files(spark).isEmpty():
+            return None
         return self.read(spark)
 
-    def stream(self, spark: SparkSession, **stream_options: object) -> DataFrame:
-        """The rows of files as they arrive. A stream reads each path once, so names must be new."""
-        schema = self.schema or self._open(spark, spark.read, None).schema
-        return self._load(spark, spark.readStream.options(**stream_options), schema)
-
-    def require_all_read(self, files: Sequence[str]) -> None:
-        """Refuse files that lie beside ``name=value`` folders: Spark lists but never reads them."""
-        if self._settings.get("recursivefilelookup") == "true":
-            return
-        folders = {posixpath.dirname(path) for path in files}
-        for folder in folders:
-            while "=" in posixpath.basename(folder):
-                folder = posixpath.dirname(folder)
-                if folder in folders:
-                    raise InvalidJob(f"{folder} holds both files and partition folders")
+    def files(self, spark: SparkSession, rows: DataFrame | None = None) -> DataFrame:
+        """The ``name`` below the root of each file that is there, or that `read` gave rows for."""
+        if rows is None:
+            rows = spark.read.format("binaryFile").options(**self._settings).load(self.path)
+        return _names(listed_files(rows), root_folder(spark, self.path))
+
+    def stream(self, spark: SparkSession, own_levels: int = 0, **options: object) -> DataFrame:
+        """The rows of files as they arrive, however old. Spark reads each path only once.
+
+        Folders add columns only if they are there at the start. The first ``own_levels`` of
+        folders are the caller's, and no part of a file's path.
+        """
+        folders = folder_types(self.files(spark))
+        schema = self.schema or self._open(spark, spark.read, None).drop(_URI).schema
+        reader = spark.readStream.options(**ANY_FILE_AGE, **options)
+        rows = self._load(spark, reader, _without(schema, folders))
+        root = join_path(root_folder(spark, self.path), *"*" * own_levels)
+        return self._with_origin(rows, root, folders)
 
     @property
     def _settings(self) -> dict[str, str]:
         defaults = {**_DEFAULT_OPTIONS.get(self.format, {}), "inferSchema": self.schema is None}
-        given = {**defaults, **self.options}
+        given = {**defaults, **self.options, "recursiveFileLookup": self.format != "delta"}
         return {
             key.lower(): str(value).lower() if isinstance(value, bool) else str(value)
             for key, value in given.items()
@@ -94,77 +110,78 @@ class FileSource:
             if settings["multiline"].lower() == "true":
                 return self._json_documents(reader, schema)
             return self._json_lines(spark, reader, schema)
-        return self._open(spark, reader, schema).select("*", *self._from_name())
+        return self._open(spark, reader, schema)
 
     def _open(self, spark: SparkSession, reader: Reader, schema: StructType | None) -> DataFrame:
         reader = reader.format(provider(spark, self.format)).options(**self._settings)
         if schema and self.format != "text":
             reader = reader.schema(schema)
-        return reader.load(self.path)
+        return _with_uri(reader.load(self.path))
 
     def _csv_lines(self, spark: SparkSession, reader: Reader, schema: StructType) -> DataFrame:
-        lines = self._open(spark, reader, floats_as_text(schema)).select("*", *self._from_name())
+        lines = self._open(spark, reader, floats_as_text(schema))
         floats = float_fields(schema).items()
         return lines.withColumns({name: parse_float(column(name), kind) for name, kind in floats})
 
     def _json_documents(self, reader: Reader, schema: StructType) -> DataFrame:
         """Spark's own multi-line reader can pass off the start of a broken file as all of it."""
-        files = reader.format("text").options(**self._settings, wholetext=True).load(self.path)
-        files = files.select("*", *self._from_name())
-        return parse_documents(files, "value", schema, options=self._settings)
+        settings, number = self._settings, self.number_column
+        files = _with_uri(reader.format("text").options(**settings, wholetext=True).load(self.path))
+        return parse_documents(files, "value", schema, number_column=number, options=settings)
 
     def _json_lines(self, spark: SparkSession, reader: Reader, schema: StructType) -> DataFrame:
         reader = reader.option("columnNameOfCorruptRecord", REJECTED)
-        lines = self._open(spark, reader, with_rejected(schema)).select("*", *self._from_name())
+        lines = self._open(spark, reader, with_rejected(schema))
         broken = F.col(REJECTED).isNotNull() & ~is_json_object(F.col(REJECTED))
         values = {name: F.when(~F.col(REJECTED), column(name)) for name in schema.names}
         return lines.withColumn(REJECTED, broken).withColumns(values).drop(REJECTED)
 
-    def _from_name(self) -> list[Column]:
-        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-        return [
-            F.nullif(F.regexp_extract(name, pattern, 1), F.lit("")).alias(label)
-            for label, pattern in self.name_columns.items()
-        ]
-
-
-def read_raw_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet that holds text still to be parsed, spread out if it would leave cores idle.
-
-    A task reads whole row groups, and their compressed size understates such work. Input that is
-    large for the cluster has splits enough and is never shuffled.
-    """
-    rows = spark.read.parquet(path)
-    size = Storage(spark).size(path)
-    tasks = min(cores(spark), size // _LEAST_BYTES_PER_TASK)
-    if tasks < 2 or size // tasks > _NEVER_SPREAD_ABOVE_BYTES:
-        return rows
-    if size // tasks > _ALWAYS_SPREAD_UP_TO_BYTES:
-        busy_tasks = rows.select(F.spark_partition_id()).distinct().count()
-        if busy_tasks > tasks // 2:
-            return rows
-    return rows.repartition(tasks)
+    def _with_origin(self, rows: DataFrame, root: str, folders: Mapping[str, str]) -> DataFrame:
+        path = path_below(root, unescaped(F.col(_URI)))
+        declared = {member.name: member.dataType for member in self.schema or []}
+        added = {
+            name: folder_value(path, F.lit(name)).try_cast(declared.get(name, kind))
+            for name, kind in folders.items()
+        }
+        for label, pattern in self.name_columns.items():
+            added[label] = F.nullif(F.regexp_extract(_file_name(path), pattern, 1), F.lit(""))
+        if self.path_column:
+            added[self.path_column] = path
+        return rows.withColumns(added).drop(_URI)
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """One row per non-empty file: ``file_id``, ``file_name``, ``arrived_at``, ``file_content``.
+    """One row per file at any depth: ``file_id``, ``file_name``, ``arrived_at``, ``file_content``.
 
     This is the input of the operators that need a file as a whole, for its header, its line
     numbers or its digest. The id is derived from path and time, so a reused name gets a new one.
     """
-    files = spark.read.format("binaryFile").load(path)
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("arrived_at"),
+    root = root_folder(spark, path)
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    filled = files.select(path_below(root, F.col("path")), "modificationTime", "content")
+    # Spark gives no row for an empty file.
+    empty = describe_files(_names(listed_files(files), root), root).where("size = 0")
+    empty = empty.select("name", F.timestamp_millis(F.expr("modified_ns div 1000000")), F.lit(b""))
+    both = filled.union(empty).toDF("name", "arrived_at", "content")
+    return both.select(
+        F.xxhash64(F.lit(root), "name", "arrived_at").alias("file_id"),
+        _file_name(F.col("name")).alias("file_name"),
+        "arrived_at",
         F.col("content").cast("string").alias("file_content"),
     )
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``name`` of every file below a folder, empty ones included."""
-    found = []
-    if Storage(spark).exists(folder):
-        found = input_files(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
-    paths = spark.createDataFrame(pa.table({"path": pa.array(found, pa.string())}))
-    return paths.withColumn("name", F.substring_index("path", "/", -1))
+def _with_uri(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_URI, F.col("_metadata.file_path"))
+
+
+def _names(files: DataFrame, root: str) -> DataFrame:
+    return files.select(path_below(root, F.col("path")).alias("name"))
+
+
+def _file_name(path: Column) -> Column:
+    return F.substring_index(path, "/", -1)
+
+
+def _without(schema: StructType | None, names: Mapping[str, str]) -> StructType | None:
+    return schema and StructType([member for member in schema if member.name not in names])

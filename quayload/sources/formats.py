@@ -15,6 +15,9 @@ Reader = DataFrameReader | DataStreamReader
 
 BUILT_IN_FORMATS = ("csv", "json", "orc", "parquet", "text", "xml")
 
+# By default a file stream passes over any file that is a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "100000d"}
+
 # Spark ships its Avro format, but only the optional spark-avro package gives it a short name.
 _CLASS_NAMES = {"avro": "org.apache.spark.sql.avro.AvroFileFormat"}
 _NOT_FOUND = re.compile("Failed to find (the )?data source")

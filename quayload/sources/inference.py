@@ -27,11 +27,16 @@ def infer_document_schema(spark: SparkSession, path: str) -> StructType:
     can be loaded under the result. Keys are case-sensitive.
     """
     session = session_with(spark, {"spark.sql.caseSensitive": "true"})
-    files = session.read.text(path, wholetext=True)
-    records = files.select(F.explode(parse_records(F.col("value"), VariantType())).alias("record"))
-    objects = records.where(F.col("record").try_cast("struct<>").isNotNull())
     with tuned_for_small_files(session):
-        described = objects.agg(F.schema_of_variant_agg("record")).first()[0]
+        return infer_schema(session.read.text(path, wholetext=True, recursiveFileLookup=True))
+
+
+def infer_schema(documents: DataFrame) -> StructType:
+    """`infer_document_schema` for one column of documents. The session decides if case counts."""
+    each = F.explode(parse_records(F.col("text"), VariantType())).alias("record")
+    records = documents.toDF("text").select(each)
+    objects = records.where(F.col("record").try_cast("struct<>").isNotNull())
+    described = objects.agg(F.schema_of_variant_agg("record")).first()[0]
     ddl = _NAME_OR_WORD.sub(lambda found: _DDL_WORDS.get(found[1], found[0]), described)
     schema = _without_empty_structs(DataType.fromDDL(ddl))
     return schema if isinstance(schema, StructType) else StructType()

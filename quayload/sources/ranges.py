@@ -67,6 +67,11 @@ class RangeColumn:
     def holds(self, ordinal: int | None) -> str:
         return f"{self.sql} IS NULL" if ordinal is None else f"{self.sql} = {self.literal(ordinal)}"
 
+    def within(self, extremes: list[int]) -> str:
+        """A predicate for null and for the values from the smallest to the largest of these."""
+        low, high = (self.literal(end(extremes, default=0)) for end in (min, max))
+        return f"({self.sql} BETWEEN {low} AND {high} OR {self.holds(None)})"
+
     def cut_after(self, bounds: Iterable[int]) -> list[str]:
         """Predicates that divide all non-null values."""
         name = self.sql

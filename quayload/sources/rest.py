@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 import time
 import urllib.error
@@ -15,17 +16,20 @@ from urllib.parse import urlencode, urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayload.functions.json_text import string_members
 from quayload.functions.names import column
-from quayload.operators.calls import SECRET_PARAMS, STATUS_OK, redacted
-from quayload.session import cores
+from quayload.operators.calls import SECRET_PARAMS, redacted, succeeded
+from quayload.session import cores, no_rows
+from quayload.storage import Storage
 
 REQUESTS_PER_BATCH = 256
 
-_WORTH_RETRYING = (None, 429, 500, 502, 503, 504)
+_REQUEST_COLUMNS = ("url", "params", "headers")
+_WORTH_RETRYING = {None, 429, *range(500, 600)}
 
 # Tasks get this module's code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,12 +37,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass(frozen=True)
 class Request:
-    """One GET. ``context`` holds further columns of its row, for clients that want them."""
+    """One GET. ``context`` has further columns of its row; ``attempt`` counts over all runs."""
 
     url: str = field(repr=False)
     params: Mapping[str, str] = field(repr=False)
     headers: Mapping[str, str] = field(repr=False)
     context: Mapping[str, object] = field(default_factory=dict, repr=False)
+    attempt: int = 1
 
 
 class Answer(NamedTuple):
@@ -53,22 +58,11 @@ Client = Callable[[Request], Answer]
 
 @dataclass(frozen=True)
 class HttpClient:
-    """Sends requests over HTTP or HTTPS, retrying throttled and failed ones with growing pauses."""
+    """Sends requests over HTTP or HTTPS."""
 
     timeout_seconds: float = 30.0
-    retries: int = 2
-    pause_seconds: float = 1.0
 
     def __call__(self, request: Request) -> Answer:
-        answer = self._send(request)
-        for attempt in range(self.retries):
-            if answer.status not in _WORTH_RETRYING:
-                break
-            time.sleep(self.pause_seconds * 2**attempt)
-            answer = self._send(request)
-        return answer
-
-    def _send(self, request: Request) -> Answer:
         """Errors become answers: their messages can quote the URL, and with it a credential."""
         try:
             with urllib.request.urlopen(_outgoing(request), timeout=self.timeout_seconds) as reply:
@@ -93,9 +87,12 @@ class Fetcher:
     Attributes:
         params, headers: Added to every request, so that a key need not be in the request table.
         context: Columns of the request table to show to the client.
-        secret_params: Names of the parameters that must never be stored.
+        secret_params: Names of the parameters that must never be stored, in any case.
         tasks: How many tasks send at once; by default one per core.
         threads: Requests in flight per task. The service sees at most tasks times threads.
+        requests_per_task: About as many are sent again if a task is lost.
+        retries: Further attempts after no answer, status 429 or a server error.
+        pause_seconds: The pause before the first retry. Each further one is twice as long.
     """
 
     client: Client = HttpClient()
@@ -105,50 +102,75 @@ class Fetcher:
     secret_params: tuple[str, ...] = SECRET_PARAMS
     tasks: int | None = None
     threads: int = 4
+    requests_per_task: int = 2000
+    retries: int = 2
+    pause_seconds: float = 1.0
 
-    def fetch(self, requests: DataFrame, path: str, keep: Sequence[str] = ()) -> DataFrame:
+    def fetch(
+        self, requests: DataFrame, path: str, keep: Sequence[str] = (), earlier: str | None = None
+    ) -> DataFrame:
         """Send each request, store the answers in a new folder and return the stored rows.
 
         Requests have a ``url``, and ``params`` and ``headers`` as maps or as JSON objects of
         strings. Answers have the ``keep`` columns, then ``url`` and ``query_text`` without secrets,
-        ``header_count``, ``status``, ``outcome`` and ``body``. The body of a failure is dropped,
-        since services echo the key in it.
+        ``header_count``, a digest as ``request_key``, ``attempts``, ``status``, ``outcome`` and
+        ``body``. The body of a failure is dropped, since services echo the key in it.
 
-        Reading the result sends nothing. A task that is lost and rerun does send its requests
-        again, which is why only GET is offered.
+        A request is not sent if it has status 200 among the answers stored below ``earlier``. The
+        rest go out in waves, each stored before the next. Reading the result sends nothing. A task
+        that is lost does send its requests again, which is why only GET is offered.
         """
         spark = requests.sparkSession
+        outgoing = _unsettled(self._outgoing(requests, keep), earlier)
+        tasks = self.tasks or cores(spark)
+        waves = math.ceil(outgoing.count() / (tasks * self.requests_per_task)) or 1
+        for wave in range(waves):
+            due = outgoing.where(F.pmod(F.xxhash64("request_key"), F.lit(waves)) == wave)
+            answers = self._answers(due.repartition(tasks))
+            answers.write.parquet(path, "append" if wave else "error")
+        return stored_answers(spark, path, answers.schema)
+
+    def _outgoing(self, requests: DataFrame, keep: Sequence[str]) -> DataFrame:
         params, headers = _as_map(requests, "params"), _as_map(requests, "headers")
         request = F.struct(
             "url", params.alias("params"), headers.alias("headers"), *map(column, self.context)
         )
-        outgoing = requests.repartition(self.tasks or cores(spark)).select(
+        identity = [name for name in requests.columns if name in (*keep, *_REQUEST_COLUMNS)]
+        return requests.select(
             *[column(name) for name in keep if name != "url"],
             redacted(F.col("url"), self.secret_params).alias("url"),
             self._query_text(params).alias("query_text"),
             F.size(_with_defaults(headers, dict.fromkeys(self.headers, ""))).alias("header_count"),
+            F.unhex(F.sha2(F.to_json(F.struct(*map(column, identity))), 256)).alias("request_key"),
             request.alias("_request"),
         )
+
+    def _answers(self, outgoing: DataFrame) -> DataFrame:
         answered = outgoing.drop("_request").schema.add("status", "integer").add("body", "string")
-        sender = _Sender(self.client, self.params, self.headers, self.threads)
-        answers = outgoing.mapInArrow(sender, answered)
-        is_ok = F.col("status") == STATUS_OK
-        answers = answers.select(
+        pauses = [self.pause_seconds * 2**retry for retry in range(self.retries)]
+        sender = _Sender(self.client, self.params, self.headers, self.threads, pauses)
+        return outgoing.mapInArrow(sender, answered).select(
             *[column(name) for name in answered.names[:-1]],
-            F.when(is_ok, "ok").otherwise("failed").alias("outcome"),
-            F.when(is_ok, F.col("body")).alias("body"),
+            F.when(succeeded(), "ok").otherwise("failed").alias("outcome"),
+            F.when(succeeded(), F.col("body")).alias("body"),
         )
-        answers.write.parquet(path)
-        return spark.read.schema(answers.schema).parquet(path)
 
     def _query_text(self, params: Column) -> Column:
         """Secrets are left out before they become literals, which query plans would show."""
-        common = {name: self.params[name] for name in self.params if name not in self.secret_params}
-        own = F.map_filter(params, lambda name, _: ~name.isin(*self.secret_params))
+        secrets = [name.lower() for name in self.secret_params]
+        common = {name: self.params[name] for name in self.params if name.lower() not in secrets}
+        own = F.map_filter(params, lambda name, _: ~F.lower(name).isin(secrets))
         pairs = F.sort_array(F.map_entries(_with_defaults(own, common)))
         return F.array_join(F.transform(pairs, lambda p: F.concat_ws("=", p.key, p.value)), "&")
 
 
+def stored_answers(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """These columns of the answers that fetches have stored at any depth below a folder."""
+    if not Storage(spark).exists(folder):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+
+
 @dataclass(frozen=True, repr=False)
 class _Sender:
     """The part of a fetch that runs in tasks. It must use nothing from other modules here."""
@@ -157,6 +179,7 @@ class _Sender:
     params: Mapping[str, str]
     headers: Mapping[str, str]
     threads: int
+    pauses: Sequence[float]
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Answers are handed back in small batches, so that few bodies are in memory at a time."""
@@ -164,18 +187,38 @@ class _Sender:
             for batch in batches:
                 for start in range(0, batch.num_rows, REQUESTS_PER_BATCH):
                     part = batch.slice(start, REQUESTS_PER_BATCH)
-                    answers = pool.map(self._send, part["_request"].to_pylist())
-                    statuses, bodies = zip(*answers, strict=True)
+                    requests = part["_request"].to_pylist(), part["attempts"].to_pylist()
+                    attempts, statuses, bodies = zip(*pool.map(self._send, *requests), strict=True)
                     yield (
-                        part.drop_columns("_request")
+                        part.drop_columns(["_request", "attempts"])
+                        .append_column("attempts", pa.array(attempts, pa.int32()))
                         .append_column("status", pa.array(statuses, pa.int32()))
                         .append_column("body", pa.array(bodies, pa.string()))
                     )
 
-    def _send(self, row: dict) -> Answer:
+    def _send(self, row: dict, attempts: int) -> tuple[int, int | None, str | None]:
+        url = row.pop("url")
         params = {**self.params, **dict(row.pop("params"))}
         headers = {**self.headers, **dict(row.pop("headers"))}
-        return self.client(Request(row.pop("url"), params, headers, context=row))
+        for attempt, pause in enumerate([0, *self.pauses], attempts + 1):
+            if pause:
+                time.sleep(pause)
+            answer = self.client(Request(url, params, headers, row, attempt))
+            if answer.status not in _WORTH_RETRYING:
+                break
+        return attempt, *answer
+
+
+def _unsettled(outgoing: DataFrame, earlier: str | None) -> DataFrame:
+    """The requests that have had no status 200, with the number of their ``attempts`` so far."""
+    if earlier is None:
+        return outgoing.withColumn("attempts", F.lit(0))
+    schema = StructType.fromDDL("request_key binary, attempts int, status int")
+    answers = stored_answers(outgoing.sparkSession, earlier, schema).groupBy("request_key")
+    history = answers.agg(F.max("attempts").alias("attempts"), F.bool_or(succeeded()).alias("_done"))
+    unsettled = outgoing.join(history, "request_key", "left").where("_done IS NOT TRUE")
+    attempts = F.coalesce("attempts", F.lit(0)).alias("attempts")
+    return unsettled.select(*map(column, outgoing.columns), attempts)
 
 
 def _with_defaults(entries: Column, defaults: Mapping[str, str]) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayload.session import cores
-from quayload.sources.formats import Reader, provider
+from quayload.sources.formats import ANY_FILE_AGE, Reader, provider
 
 RECORDS_PER_CORE_AND_BATCH = 1_000_000
 
@@ -97,7 +97,7 @@ class SavedTopics:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records of the topics, or of all topics if none is named, as files arrive."""
-        return self._open(spark.readStream)
+        return self._open(spark.readStream.options(**ANY_FILE_AGE))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The same records as one batch."""

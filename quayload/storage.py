@@ -6,12 +6,13 @@ the cluster's credentials apply. Table data never passes through here.
 
 from __future__ import annotations
 
-import json
 import uuid
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+# The value by which Spark names the folder of a null partition.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -24,15 +25,6 @@ def holds_data(name: str) -> bool:
     return not name.startswith(".") and (not name.startswith("_") or "=" in name)
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """The paths of the files that rows are read from, as Spark has listed them.
-
-    ``DataFrame.inputFiles`` would fetch them from the JVM one by one, at minutes per million.
-    """
-    mapper = getattr(rows.sparkSession._jvm, "com.fasterxml.jackson.databind.ObjectMapper")()
-    return [unquote(uri) for uri in json.loads(mapper.writeValueAsString(rows._jdf.inputFiles()))]
-
-
 class Storage:
     """The file systems of one Spark session."""
 
@@ -63,11 +55,9 @@ class Storage:
         system, located = self.locate(path)
         return system.exists(located)
 
-    def size(self, path: str) -> int:
-        """The bytes in the files that a path or glob names, and below the folders it names."""
+    def is_file(self, path: str) -> bool:
         system, located = self.locate(path)
-        matches = system.globStatus(located)
-        return sum(system.getContentSummary(match.getPath()).getLength() for match in matches)
+        return system.exists(located) and system.getFileStatus(located).isFile()
 
     def children(self, folder: str, pattern: str = "*") -> list[str]:
         """The names in a folder that match a glob pattern; none if it is absent."""
@@ -95,6 +85,9 @@ class Storage:
         finally:
             stream.close()
 
+    def text_if_any(self, path: str) -> str:
+        return self.read_text(path) if self.exists(path) else ""
+
     def write_text(self, path: str, text: str = "") -> None:
         self.write_bytes(path, text.encode())
 

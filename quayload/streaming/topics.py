@@ -29,8 +29,10 @@ from quayload.session import cached, default_settings, in_parallel
 from quayload.sinks.keyed import KeyedTable, not_yet_landed
 from quayload.sinks.staging import Load
 from quayload.sinks.table import Table
-from quayload.streaming.writer import AVAILABLE_NOW, Trigger, stream_to_table, write_batches
+from quayload.streaming.writer import AVAILABLE_NOW, Trigger, stream_over_table, write_batches
 
+# The order in which the changes of one key count, for the `KeyedTable` of `upsert_states`.
+OFFSET_ORDER = ("offset", "partition")
 # Every state store writes files for each batch, and hourly counts are too few to need many.
 _VOLUME_STORES = 4
 
@@ -100,27 +102,25 @@ def drop_retries(
     """Land each event once, however long after it a producer sends the same bytes again.
 
     A watermark would let late copies through, and state without one grows for ever. So the table
-    itself is the memory: it gains a ``message_digest`` and is partitioned by ``event_date``.
-    Copies carry the same event time, so a batch looks only at the days of its own events. A
-    message without an id cannot be told from another event; its digest covers its place in the
-    topic, so it always lands.
+    itself is the memory: it gains a ``message_digest`` and is partitioned by ``has_id`` and
+    ``event_date``. Copies carry the same event time, so a batch looks only at the days of its own
+    events. A message without an id cannot be told from another event: it always lands, is never
+    looked up, and lies in partitions that no batch searches.
     """
-    table = replace(table, partition_by=("event_date",))
+    table = replace(table, partition_by=("has_id", "event_date"))
     keys = ["message_digest"]
 
     def write(batch: DataFrame, load: Load) -> None:
-        earliest = latest_per_key(batch, keys, [-F.unix_micros("row_insert_ts")])
-        with cached(earliest):
-            table.write(not_yet_landed(earliest, table, keys), load=load)
+        with cached(batch):
+            events = latest_per_key(batch.where("has_id"), keys, [-F.unix_micros("row_insert_ts")])
+            with cached(events):
+                new = not_yet_landed(events, table, keys)
+                table.write(new.unionByName(batch.where("NOT has_id")), load=load)
 
-    place = F.concat_ws(":", "partition", "offset", F.unix_micros("timestamp"), "topic")
-    raw = [F.col("value").alias("_bytes"), place.cast("binary").alias("_place")]
-    rows = decode_messages(records, schema, keep=raw)
-    identity = F.when(column(id_column).isNotNull(), F.col("_bytes")).otherwise(F.col("_place"))
-    digest = F.unhex(F.sha2(identity, 256))
-    day = utc_date(column(time_column))
-    rows = rows.withColumns({"message_digest": digest, "event_date": day})
-    return write_batches(rows.drop("_bytes", "_place"), [table], write, trigger)
+    digest = F.unhex(F.sha2("value", 256)).alias("message_digest")
+    rows = decode_messages(records, schema, keep=[digest])
+    places = {"has_id": column(id_column).isNotNull(), "event_date": utc_date(column(time_column))}
+    return write_batches(rows.withColumns(places), [table], write, trigger)
 
 
 def upsert_states(
@@ -132,9 +132,11 @@ def upsert_states(
     so that an older update cannot bring it back; `current_states` leaves those rows out.
     """
     (key_name,) = states.keys
+    if tuple(states.newest_by) != OFFSET_ORDER:
+        raise InvalidJob(f"a table of states must be newest by {OFFSET_ORDER}")
 
     def merge(changes: DataFrame, _: Load) -> None:
-        states.upsert(changes, newest_by=["offset", "partition"])
+        states.upsert(changes)
 
     changes = keyed_changes(records, schema, key_name)
     return write_batches(changes, [states.table], merge, trigger)
@@ -158,4 +160,4 @@ def track_hourly_volume(
         F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).alias("value_bytes"),
     )
     with default_settings(records.sparkSession, {"spark.sql.shuffle.partitions": _VOLUME_STORES}):
-        return stream_to_table(volume, table, trigger, "complete")
+        return stream_over_table(volume, table, trigger)

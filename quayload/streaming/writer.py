@@ -1,23 +1,35 @@
 """Write the micro-batches of a stream to landed tables, each exactly once.
 
-Spark's own file sink keeps a log in the data folder, which grows with every file and hides whatever
-else is written there. Batches are staged and renamed instead. The table stays a plain folder, so a
-backfill or the reload of a day can work on it, and one batch can feed several tables.
+A stream that appends to one table goes through Spark's own sink, whose log shows readers whole
+batches only. That sink can neither feed two tables nor replace one, so such streams hand each batch
+to `Table.write`.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
-
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import (
+    QueryProgressEvent,
+    QueryStartedEvent,
+    QueryTerminatedEvent,
+)
+
+from quayload.errors import InvalidJob
+from quayload.sinks.layout import format_options
 from quayload.sinks.staging import Load
 from quayload.sinks.table import Table
+from quayload.sources.formats import provider
 from quayload.storage import Storage, join_path
 
+_UNIT_SECONDS = {"millisecond": 0.001, "second": 1, "minute": 60, "hour": 3600}
+_INTERVAL = re.compile(rf"([1-9]\d*) ({'|'.join(_UNIT_SECONDS)})s?")
+
 
 @dataclass(frozen=True)
 class Trigger:
@@ -25,6 +37,15 @@ class Trigger:
 
     interval: str | None = None
 
+    def __post_init__(self):
+        if self.interval and not _INTERVAL.fullmatch(self.interval):
+            raise InvalidJob(f"a trigger interval must be like '10 seconds', not {self.interval!r}")
+
+    @property
+    def seconds(self) -> float | None:
+        parts = _INTERVAL.fullmatch(self.interval or "")
+        return parts and int(parts[1]) * _UNIT_SECONDS[parts[2]]
+
     @property
     def settings(self) -> dict[str, str | bool]:
         return {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -58,8 +79,7 @@ def write_batches(
         write(batch, Load(writer, str(batch_id)))
         # Batches run in a copy of the session, so the caller's would keep an old list of files.
         for table in tables:
-            if table.name:
-                table.name.refresh(spark)
+            table.refresh(spark)
 
     return (
         stream.writeStream.foreachBatch(write_batch)
@@ -69,25 +89,59 @@ def write_batches(
 
 
 def stream_to_table(
-    stream: DataFrame, table: Table, trigger: Trigger = AVAILABLE_NOW, output_mode: str = "append"
+    stream: DataFrame, table: Table, trigger: Trigger = AVAILABLE_NOW
+) -> StreamingQuery:
+    """Append a stream to a table. A folder of plain files then takes no other writes."""
+    spark = stream.sparkSession
+    writer = table.open_for_stream(stream).writeStream.trigger(**trigger.settings)
+    query = writer.options(**format_options(table.format)).start(
+        table.data_path,
+        provider(spark, table.format),
+        partitionBy=list(table.partition_by) or None,
+        checkpointLocation=table.checkpoint_path,
+    )
+    if table.name and trigger.interval:
+        spark.streams.addListener(_NameRefresher(spark, table, query))
+    return query
+
+
+def stream_over_table(
+    aggregates: DataFrame, table: Table, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Append each batch to a table or, in ``complete`` mode, replace the table by it."""
-    save_mode = "overwrite" if output_mode == "complete" else "append"
+    """Replace a table by the complete result of an aggregating stream after each batch."""
 
     def write(batch: DataFrame, load: Load) -> None:
-        if not table.write(batch, save_mode, load):
+        if not table.write(batch, "overwrite", load):
             # A skipped batch must still be run, or its state would not be saved.
             batch.write.save(format="noop", mode="append")
 
-    table.create(stream.sparkSession, stream.schema)
-    return write_batches(stream, [table], write, trigger, output_mode)
+    table.create(aggregates.sparkSession, aggregates.schema)
+    return write_batches(aggregates, [table], write, trigger, "complete")
+
+
+class _NameRefresher(StreamingQueryListener):
+    """While a query runs, keeps its session from serving an old list of the table's files."""
+
+    def __init__(self, spark: SparkSession, table: Table, query: StreamingQuery):
+        self._session, self._table, self._run_id = spark, table, query.runId
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        pass
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        if str(event.progress.runId) == self._run_id:
+            self._table.refresh(self._session)
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        if str(event.runId) == self._run_id:
+            self._session.streams.removeListener(self)
 
 
 def _writer_name(spark: SparkSession, checkpoint: str) -> str:
     """A name that lasts as long as the checkpoint, as batch numbers start over with a new one."""
     storage = Storage(spark)
     path = join_path(checkpoint, "writer")
-    name = storage.read_text(path) if storage.exists(path) else ""
+    name = storage.text_if_any(path)
     if not name:
         name = f"stream-{uuid.uuid4().hex}"
         storage.write_text(path, name)

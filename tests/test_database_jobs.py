@@ -8,8 +8,10 @@ from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from quayload import InvalidJob, plan_job, run_job
+from quayload.operators.marks import Mark
 from quayload.sources.database import Database, QuerySource, Split
 from quayload.sources.ranges import RangeColumn, balanced_ranges
 from tests.support import physical_plan, rows_of, utc, values_of
@@ -74,6 +76,49 @@ def test_a_cursor_without_a_type_does_not_make_an_append_incremental(spark, job)
     assert plan_job(spark, job(incremental_column="id", outputmode="incremental")).increment
 
 
+@pytest.mark.parametrize("condition, ids", [("s.id = 1 OR s.id > 7", [16, 18]), (None, [14, 16, 18])])
+def test_a_filter_in_the_placeholder_sees_unselected_columns(spark, url, job, condition, ids):
+    spark.range(10).toDF("ID").write.jdbc(url, "source")
+    query = "SELECT 2 * s.id AS twice FROM source s WHERE s.id > 6 AND {filter}"
+    assert values_of(run_job(spark, job(query=query, filter=condition)).read(spark)) == ids
+
+
+def test_rows_committed_between_two_range_reads_all_land_by_the_next_run(spark, url, job, table):
+    def commit(*rows):
+        spark.createDataFrame(rows, "SEQ int, PLACE int").write.jdbc(url, "source", "append")
+
+    commit((1, 0), (2, 100))
+    settings = {"incremental_column": "seq", "inc_col_type": "INT", "connections": 2}
+    plan = plan_job(spark, job(split_column="place", **settings))
+    due = plan.source.read_above(spark, "seq", Mark())
+    table.write(due.where("place <= 50"))
+    commit((3, 0), (4, 100))
+    table.write(due.where("place > 50"))
+    plan.run(spark)
+    assert values_of(table.read(spark)) == [1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("balanced", [False, True])
+def test_an_increment_is_spread_and_an_empty_one_reads_no_range(spark, url, balanced):
+    spark.range(400).toDF("ID").write.jdbc(url, "source")
+    split = Split("id", 4, balanced, bounds_query="SELECT id FROM source")
+    source = QuerySource(Database(url), "SELECT * FROM source", split=split)
+    due = source.read_above(spark, "id", Mark("359", LongType()))
+    sizes = values_of(due.groupBy(F.spark_partition_id()).count().select("count"))
+    assert sum(sizes) == 40 and max(sizes) <= 11
+    assert "JDBC" not in physical_plan(source.read_above(spark, "id", Mark("399", LongType())))
+
+
+def test_a_lookback_is_applied_in_the_database(spark, url, job):
+    cursor = {"incremental_column": "seen", "inc_col_type": "timestamp(6)"}
+    argument = job(**cursor, lookback_hours=2, key_columns="id")
+    for hours in ([12], [9, 10]):
+        rows = [(hour, utc(f"2025-03-01 {hour:02}:00")) for hour in hours]
+        spark.createDataFrame(rows, "ID int, SEEN timestamp").write.jdbc(url, "source", "append")
+        landed = run_job(spark, argument).read(spark)
+    assert values_of(landed) == [10, 12]
+
+
 def test_the_database_applies_the_mark(spark, url):
     spark.range(10).toDF("ID").write.jdbc(url, "source")
     rows = QuerySource(Database(url), "SELECT * FROM source").read(spark, F.col("id") > 7)
@@ -83,11 +128,11 @@ def test_the_database_applies_the_mark(spark, url):
 @pytest.mark.parametrize(
     "split",
     [
-        Split("hot", 4, balanced=False),
         Split("hot", 4),
-        Split("hot", 8, tiebreak="id"),
-        Split("hot", 4, bounds_query="SELECT hot FROM source WHERE id < 9"),
-        Split("unset", 4),
+        Split("hot", 4, balanced=True),
+        Split("hot", 8, balanced=True, tiebreak="id"),
+        Split("hot", 4, balanced=True, bounds_query="SELECT hot FROM source WHERE id < 9"),
+        Split("unset", 4, balanced=True),
     ],
 )
 def test_every_row_is_read_once_however_it_is_split(spark, url, split):

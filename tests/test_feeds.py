@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
+from contextlib import suppress
+from itertools import product
+
 import pytest
 
 from quayload.feeds import (
@@ -51,6 +56,7 @@ ONE_RUN = [
     (tariffs.infer_csv_types, tariffs_sql.FIELD_TYPES),
     (weather.api_retry_list, weather_sql.RETRY_LIST),
     (weather.fetch_api_requests, weather_sql.ANSWERS),
+    (weather.ingest_api_csv_only, weather_sql.EXPORTED_HOURS),
     (weather.ingest_api_current, weather_sql.CURRENT_CONDITIONS),
     (weather.ingest_api_forecast, weather_sql.FORECAST_HOURS_AND_ALERTS),
     (weather.ingest_api_search, weather_sql.MAPPED_PLACES),
@@ -123,3 +129,37 @@ def test_split_bounds_lie_at_their_ranks(spark):
         assert keyed_rows == len(ids) and bound in ids
         assert (ids < bound).mean() <= number / 16 + 0.005
         assert (ids <= bound).mean() >= number / 16 - 0.005
+
+
+def test_compaction_keeps_every_days_records_and_leaves_it_one_file(spark):
+    folder = data_folder("sf0.001")
+    days = scans.compact_landed_table(spark, folder)
+    assert_matches_sql(days.drop("files_before", "files_after"), scans_sql.RECORDS_BY_DAY, folder)
+    assert rows_of(days.selectExpr("max(files_before)", "max(files_after)")) == [(8, 1)]
+
+
+def flat_rows(value, path=()) -> list[dict]:
+    if isinstance(value, list):
+        return [row for element in value for row in flat_rows(element, path)] or [{}]
+    if isinstance(value, dict):
+        members = [flat_rows(member, (*path, name)) for name, member in value.items()]
+        return [dict(pair for row in rows for pair in row.items()) for rows in product(*members)]
+    return [{} if value is None else {"_".join(path): value}]
+
+
+def test_generated_schemas_land_what_flattening_each_answer_by_hand_gives(spark):
+    folder, rows = data_folder("sf0.01"), defaultdict(list)
+    answered = "SELECT parse_filename(url, true), body FROM api_calls WHERE status = 200"
+    for endpoint, body in rows_of(run_sql(answered, folder)):
+        with suppress(TypeError, ValueError):
+            answers = json.loads(body)
+            if answers != [] and isinstance(answers, (dict, list)):
+                rows[endpoint] += flat_rows(answers)
+    types = [({int}, "bigint"), ({int, float}, "double"), ({bool}, "boolean")]
+    expected = set()
+    for endpoint, own in rows.items():
+        for name in set().union(*own):
+            kinds = [type(row[name]) for row in own if name in row]
+            data_type = next((word for fitting, word in types if fitting >= set(kinds)), "string")
+            expected.add((endpoint, name, data_type, len(own), len(kinds)))
+    assert set(rows_of(weather.ingest_api_without_schema(spark, folder))) == expected

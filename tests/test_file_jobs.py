@@ -1,16 +1,19 @@
 from __future__ import annotations
 
 import json
+import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from quayload import BadColumnNames, InvalidJob, SchemaMismatch, plan_job, run_job
+from quayload import BadColumnNames, InvalidJob, ReusedName, SchemaMismatch, plan_job, run_job
 from tests.support import (
     SPARK_FAILURES,
     files_below,
     rows_of,
     values_of,
+    wait_until,
     write_files,
     write_json,
     write_schema,
@@ -106,12 +109,25 @@ def test_files_stay_in_the_inbox_unless_they_were_written(spark, job, inbox, tab
     assert contents(inbox) == ["one"] and values_of(table.read(spark)) == [0]
 
 
-def test_a_file_that_spark_would_pass_over_is_not_archived(spark, job, inbox):
-    write_files(inbox, {"depot=1/a.log": "one", "stray.log": "two"})
-    with pytest.raises(InvalidJob, match="both files and partition folders"):
-        run_job(spark, job())
-    table = run_job(spark, job(reader_options={"recursiveFileLookup": True}))
-    assert values_of(table.read(spark)) == ["one", "two"] and not contents(inbox)
+@pytest.mark.parametrize("is_stream", [False, True])
+def test_files_land_from_any_depth_with_their_folders(spark, job, inbox, is_stream):
+    tree = {"depot=1/zip=007/a.log": "one", "x y+z/depot=2/a.log": "two", "stray.log": "three"}
+    write_files(inbox, tree)
+    landed = run_job(spark, job(stream_api=is_stream, file_path_column="origin")).read(spark)
+    assert landed.columns == ["value", "depot", "zip", "origin"] and not contents(inbox)
+    assert rows_of(landed) == [
+        ("one", 1, "007", "depot=1/zip=007/a.log"),
+        ("three", None, None, "stray.log"),
+        ("two", 2, None, "x y+z/depot=2/a.log"),
+    ]
+
+
+def test_a_declared_column_may_come_from_a_folder_which_the_archive_keeps(spark, job, inbox, archive):
+    write_files(inbox, {"depot=7/late/a.csv": "1,x"})
+    schema = write_schema(inbox.parent, "n int, depot string, note string")
+    landed = run_job(spark, job(src_sys_format="csv", table_schema=schema)).read(spark)
+    assert rows_of(landed) == [(1, "x", "7")]
+    assert files_below(archive)[0].parts[-3:] == ("depot=7", "late", "a.csv")
 
 
 def test_a_run_that_stopped_before_archiving_lands_nothing_twice(spark, job, inbox, archive):
@@ -156,10 +172,52 @@ def test_a_stream_resumes_and_archives_earlier_batches(spark, job, inbox, archiv
         write_files(inbox, drop)
         table = run_job(spark, argument)
     assert values_of(table.read(spark)) == ["one", "three", "two"]
-    deadline = time.monotonic() + 30
-    while len(files_below(archive)) < 2 and time.monotonic() < deadline:
-        time.sleep(0.1)
-    assert {"one", "two"} <= set(contents(archive))
+    wait_until(lambda: {"one", "two"} <= set(contents(archive / "landed")))
+
+
+def test_a_stream_lands_each_delivery_under_a_reused_name_once(spark, job, inbox):
+    argument = job(stream_api=True, file_path=str(inbox / "daily.csv"))
+    for drop in ({"daily.csv": "monday"}, {"daily.csv": "tuesday"}, {}):
+        write_files(inbox, drop)
+        table = run_job(spark, argument)
+    assert values_of(table.read(spark)) == ["monday", "tuesday"] and not contents(inbox)
+
+
+@pytest.mark.parametrize("archives", [True, False])
+def test_a_stream_lands_a_file_that_is_a_month_old_once(spark, job, inbox, archives):
+    argument = job(stream_api=True, archive_processed_files=archives)
+    write_files(inbox, {"new.log": "new"})
+    run_job(spark, argument)
+    write_files(inbox, {"old.log": "old"})
+    os.utime(inbox / "old.log", (0, time.time() - 30 * 86400))
+    for _ in range(2):
+        assert values_of(run_job(spark, argument).read(spark)) == ["new", "old"]
+
+
+def test_a_stream_without_an_archive_fails_on_a_replaced_file_and_names_it(spark, job, inbox):
+    argument = job(stream_api=True, archive_processed_files=False)
+    write_files(inbox, {"daily.csv": "monday"})
+    run_job(spark, argument)
+    write_files(inbox, {"daily.csv": "tuesday"})
+    with pytest.raises(ReusedName, match="daily.csv"):
+        run_job(spark, argument)
+    (inbox / "daily.csv").rename(inbox / "daily-2.csv")
+    assert values_of(run_job(spark, argument).read(spark)) == ["monday", "tuesday"]
+
+
+def test_an_endless_stream_goes_on_claiming_arrivals(spark, job, inbox, table):
+    argument = job(stream_api=True, trigger_type="processingTime", trigger_interval="1 second")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(run_job, spark, argument)
+        try:
+            for count, day in enumerate(["monday", "tuesday"], 1):
+                write_files(inbox, {".upload": day})
+                (inbox / ".upload").rename(inbox / "daily.csv")
+                wait_until(lambda: table.exists(spark) and table.read(spark).count() == count)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert values_of(running.result().read(spark)) == ["monday", "tuesday"]
 
 
 def test_a_stream_of_typed_files_can_start_on_an_empty_inbox(spark, job, inbox, tmp_path):

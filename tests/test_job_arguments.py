@@ -14,6 +14,7 @@ from quayload.plans.runner import job_report
 from tests.support import files_below, rows_of, values_of, write_files, write_json, write_schema
 
 NO_FILES = {"src_sys_format": None, "file_path": None}
+CURSOR = {"incremental_column": "value", "key_columns": "value"}
 TOPIC = {**NO_FILES, "source_system": "kafka", "subscribe_topic": "t"}
 
 
@@ -47,6 +48,10 @@ def text_job(table, tmp_path) -> dict:
         ({"partition_by": [1]}, "list of names"),
         ({"reader_options": "[]"}, "JSON object"),
         ({"archiv_dir": "/typo"}, "archiv_dir"),
+        ({"backup_table_location": "/backup"}, "one prefix"),
+        ({"table": "logs", "source_table": "raw"}, "one prefix"),
+        ({**CURSOR, "inc_col_type": "nonsense"}, "nonsense"),
+        ({**CURSOR, "inc_col_type": "INT", "lookback_hours": 1}, "date or time"),
         ({**TOPIC, "src_sys_format": "avro"}, "avro"),
         ({**TOPIC, "trigger_type": "hourly"}, "hourly"),
         ({**TOPIC, "trigger_type": "processingTime", "trigger_interval": "often"}, "often"),
@@ -60,6 +65,18 @@ def test_invalid_arguments_are_refused_before_any_write(spark, table, text_job,
     assert not Path(table.location).exists()
 
 
+def test_a_key_that_is_given_twice_is_refused(spark, text_job):
+    with pytest.raises(InvalidJob, match="'table_location' more than once"):
+        plan_job(spark, json.dumps(text_job).replace("{", '{"table_location": "/other", '))
+
+
+def test_a_lookback_that_does_not_fit_an_untyped_cursor_stops_the_first_run(spark, table, text_job):
+    argument = {**text_job, **CURSOR, "outputmode": "incremental", "lookback_hours": 1}
+    with pytest.raises(InvalidJob, match="does not fit value:string"):
+        plan_job(spark, json.dumps(argument)).run(spark)
+    assert not table.exists(spark)
+
+
 def test_target_keys_may_carry_a_platform_prefix(spark, text_job):
     target = {"catalog": "default", "db": "default", "table": "logs", "table_format": "ORC"}
     target["table_location"] = text_job.pop("table_location")

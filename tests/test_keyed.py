@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import random
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,11 +15,11 @@ from tests.support import (
     failing_at,
     files_below,
     in_order,
+    physical_plan,
     renames_that_stop_after,
     rows_of,
     utc,
     values_of,
-    write_files,
 )
 
 VERSIONS = "key string, version int, note string"
@@ -33,41 +32,40 @@ def test_upserts_in_any_order_leave_the_newest_row_of_each_key(spark, table):
     rows = [(pick.choice(keys), version, pick.choice([None, "x"])) for version in range(60)]
     newest = {row[0]: row for row in rows}
     pick.shuffle(rows)
-    target = KeyedTable(table, ["key"])
+    target = KeyedTable(table, ["key"], newest_by=["version"])
     for batch in (rows[:20], rows[20:], rows[:20]):
-        target.upsert(spark.createDataFrame(batch, VERSIONS), newest_by=["version"])
+        target.upsert(spark.createDataFrame(batch, VERSIONS))
     assert rows_of(target.read(spark)) == in_order(newest.values())
 
 
-def test_a_change_wins_a_tie_and_rewrites_only_its_bucket(spark, table):
-    rows = spark.range(100).withColumn("note", F.lit("old"))
-    KeyedTable(table, ["id"], buckets=7).overwrite(rows)
-    before = set(files_below(table.data_path))
-    target = KeyedTable(table, ["id"], buckets=3)
-    target.upsert(spark.range(5, 6).withColumn("note", F.lit("new")), newest_by=["id"])
-    assert len(before) == 7 and len(before - set(files_below(table.data_path))) == 1
-    assert rows_of(target.read(spark).groupBy("note").count()) == [("new", 1), ("old", 99)]
+def test_a_change_wins_a_tie_and_leaves_the_stored_files_untouched(spark, table):
+    target = KeyedTable(table, ["id"], newest_by=["id"])
+    target.overwrite(spark.range(20_000).withColumn("note", F.lit("old")))
+    before = {file: file.stat().st_mtime_ns for file in files_below(table.data_path)}
+    target.upsert(spark.range(0, 20_000, 1000).withColumn("note", F.lit("new")))
+    assert {file: file.stat().st_mtime_ns for file in before} == before
+    assert table.read(spark).count() == 20_020
+    assert rows_of(target.read(spark).groupBy("note").count()) == [("new", 20), ("old", 19_980)]
+    assert "EqualTo(id,7)" in physical_plan(target.read(spark).where("id = 7"))
 
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, table):
     target = KeyedTable(table, ["id"])
     target.overwrite(spark.range(10))
     with pytest.raises(SPARK_FAILURES):
-        target.upsert(failing_at(spark.range(20), 19), newest_by=["id"])
+        target.upsert(failing_at(spark.range(20), 19))
     assert values_of(target.read(spark)) == list(range(10))
 
 
-def test_an_upsert_that_was_killed_while_swapping_partitions_loses_no_row(spark, table):
-    target = KeyedTable(table, ["id"], buckets=3)
-    target.overwrite(spark.range(30))
-    # What Spark leaves if it is killed after deleting a partition and before moving in the new one.
-    left_behind = Path(table.data_path, ".spark-staging-killed")
-    write_files(left_behind, {"_SUCCESS": ""})
-    partition = files_below(table.data_path)[0].parent
-    partition.rename(left_behind / partition.name)
-    for end in (40, 50):
-        target.upsert(spark.range(end - 10, end), newest_by=["id"])
-    assert values_of(target.read(spark)) == list(range(50))
+def test_an_interrupted_compaction_loses_no_row_and_its_repeat_leaves_only_winners(spark, table):
+    target = KeyedTable(table, ["id"])
+    for end in (30, 40):
+        target.upsert(spark.range(end))
+    with renames_that_stop_after(1), pytest.raises(OSError):
+        target.compact(spark)
+    target.upsert(spark.range(35, 50))
+    target.compact(spark)
+    assert values_of(target.read(spark)) == values_of(table.read(spark)) == list(range(50))
 
 
 def test_a_table_cannot_be_partitioned_by_a_column_that_may_change(table):
@@ -76,7 +74,7 @@ def test_a_table_cannot_be_partitioned_by_a_column_that_may_change(table):
 
 
 def test_a_sync_makes_the_table_equal_to_each_extract(spark, table, tmp_path):
-    target, change_log = KeyedTable(table, ["key"], buckets=2), Table(str(tmp_path / "changes"))
+    target, change_log = KeyedTable(table, ["key"]), Table(str(tmp_path / "changes"))
     stable = [(f"k{number}", 1, "x") for number in range(8)]
     steps = [
         ([*stable, ("a", 1, None), (None, 1, "x")], {"insert": 10}),

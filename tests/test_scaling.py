@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import random
+from contextlib import ExitStack
 from dataclasses import replace
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -19,7 +17,6 @@ from quayload.operators.versions import latest_per_key
 from quayload.plans.parts import Shape
 from quayload.session import default_settings, shared_folder
 from quayload.sinks.keyed import not_yet_landed
-from quayload.sources.files import read_raw_parquet
 from quayload.sources.topics import SavedTopics
 from tests.support import files_below, physical_plan, record, topic, values_of, write_files
 
@@ -41,12 +38,15 @@ def test_decoding_reads_only_its_topics_and_columns(spark, tmp_path):
     assert "ReadSchema: struct<value:binary,topic:string,timestamp:timestamp>" in plan
 
 
-@pytest.mark.parametrize("row_groups, is_spread", [(1, True), (16, False)])
-def test_raw_text_is_shuffled_only_if_cores_would_idle(spark, tmp_path, row_groups, is_spread):
-    path = str(tmp_path / "raw.parquet")
-    contents = [random.Random(seed).randbytes(1 << 20) for seed in range(16)]
-    pq.write_table(pa.table({"content": contents}), path, row_group_size=16 // row_groups)
-    assert ("Exchange" in physical_plan(read_raw_parquet(spark, path))) == is_spread
+def test_a_setting_lasts_until_the_last_block_that_asked_for_it_ends(spark):
+    key = "spark.sql.files.openCostInBytes"
+    first, second = ExitStack(), ExitStack()
+    for block in (first, second):
+        block.enter_context(default_settings(spark, {key: "1k"}))
+    first.close()
+    assert spark.conf.get(key, None) == "1k"
+    second.close()
+    assert spark.conf.get(key, None) is None
 
 
 def test_winners_are_picked_before_the_shuffle(spark):

@@ -13,7 +13,8 @@ from email.message import Message
 
 import pytest
 
-from quayload import RequestFailed, plan_job, run_job
+from quayload import RequestFailed, SchemaMismatch, TableExists, plan_job, run_job
+from quayload.sinks.csv_export import read_csv_export, write_csv
 from quayload.sources.rest import Answer, Fetcher, HttpClient, Request
 from tests.support import files_below, rows_of, values_of, write_json, write_schema
 
@@ -105,6 +106,87 @@ def test_equal_requests_are_each_sent_and_reading_sends_nothing(spark, service,
     assert len(files_below(sent)) == 1100
 
 
+def test_only_passing_trouble_is_retried_and_tasks_stay_small(spark, tmp_path):
+    def scripted(request: Request) -> Answer:
+        return Answer(request.context["statuses"][request.attempt - 1], "{}")
+
+    scripts = [[429, None, 200], [403, 200], [503, 599, 500, 200], [200]] * 20
+    requests = spark.createDataFrame(enumerate(scripts), "url string, statuses array<int>")
+    pace = {"tasks": 2, "requests_per_task": 10, "pause_seconds": 0.001}
+    answers = Fetcher(scripted, context=("statuses",), **pace).fetch(requests, str(tmp_path / "a"))
+    outcomes = rows_of(answers.groupBy("attempts", "status").count())
+    assert outcomes == [(1, 200, 20), (1, 403, 20), (3, 200, 20), (3, 500, 20)]
+    assert len(files_below(tmp_path / "a")) == 8
+
+
+@pytest.fixture
+def recorded(spark, job, tmp_path):
+    """The argument of a job over recorded answers, each a URL, a status and a body."""
+
+    def argument(*answers, **settings) -> str:
+        path = str(tmp_path / uuid.uuid4().hex)
+        spark.createDataFrame(answers, "url string, status int, body string").write.parquet(path)
+        return job(source_system="api", answers_path=path, **settings)
+
+    return argument
+
+
+def test_declared_secrets_are_masked_in_any_case_in_recorded_answers(spark, recorded):
+    url, masked = (f"{URL}?AppId={key}&q=1&API_KEY={key}" for key in (SECRET, "***"))
+    answers, settings = [(url, 500, None), (url, 200, "{}")], {"secret_params": "appid"}
+    plan = plan_job(spark, recorded(*answers, **settings, keep_columns="url"))
+    plan.run(spark)
+    assert values_of(plan.failures.read(spark)) == values_of(plan.table.read(spark)) == [masked]
+    with pytest.raises(RequestFailed) as failure:
+        run_job(spark, recorded(*answers, **settings, strict=True))
+    assert masked in str(failure.value)
+
+
+@pytest.mark.parametrize(
+    "status, settings, error",
+    [
+        (200, {"outputmode": "error"}, TableExists),
+        (200, {"keep_columns": "status"}, SchemaMismatch),
+        (503, {"outputmode": "overwrite"}, RequestFailed),
+    ],
+)
+def test_a_refusal_or_outage_keeps_table_and_export(spark, recorded, tmp_path, status, settings, error):
+    export = str(tmp_path / "csv")
+    table = run_job(spark, recorded((URL, 200, '{"hours": [1]}'), export_path=export))
+    exported = files_below(export)
+    with pytest.raises(error):
+        run_job(spark, recorded((URL, status, '{"hours": [2]}'), export_path=export, **settings))
+    assert values_of(table.read(spark)) == [1] and files_below(export) == exported
+
+
+def test_a_rerun_sends_only_unanswered_requests_and_a_new_run_all(spark, job, service, sent, tmp_path):
+    path, ddl = str(tmp_path / "requests"), "url string, params string"
+    spark.createDataFrame([(URL, '{"q": "Oslo"}'), (URL, None)], ddl).write.parquet(path)
+    settings = {"source_system": "api", "requests_path": path, "strict": True}
+    with pytest.raises(RequestFailed):
+        run_job(spark, job(**settings), service)
+    for runs, requests in ((1, 3), (2, 5)):
+        landed = run_job(spark, job(**settings, params={"q": "Bonn"}), service).read(spark)
+        assert rows_of(landed.groupBy("town_en").count()) == [("Bonn", 2 * runs), ("Oslo", 2 * runs)]
+        assert len(files_below(sent)) == requests
+
+
+def test_a_job_may_export_csv_with_no_table_and_no_schema_file(spark, job, service, table, tmp_path):
+    export = tmp_path / "csv"
+    settings = {"table_location": None, "table_schema": "", "export_path": str(export)}
+    for town in ("Oslo", "Bonn"):
+        assert run_job(spark, job(api_url=URL, params={"q": town}, **settings), service) is None
+    lines = {line for file in files_below(export) for line in file.read_text().splitlines()}
+    assert lines == {"hours,Town (EN),place_ok", "1,Bonn,true", "2,Bonn,true"}
+    assert not table.exists(spark)
+
+
+def test_a_one_column_export_keeps_its_null_row(spark, tmp_path):
+    rows = spark.createDataFrame([("a",), (None,)], "only string")
+    write_csv(rows, str(tmp_path / "csv"))
+    assert values_of(read_csv_export(spark, str(tmp_path / "csv"), rows.schema)) == ["a", None]
+
+
 @pytest.fixture
 def network(monkeypatch):
     """Stands in for the network: gives the scripted outcomes in turn and records the requests."""
@@ -125,20 +207,19 @@ def refusal(status: int) -> Exception:
     return urllib.error.HTTPError(URL, status, SECRET, Message(), io.BytesIO(SECRET.encode()))
 
 
-def test_the_http_client_escapes_parameters_and_retries_passing_trouble(network):
+def test_the_http_client_escapes_parameters_and_keeps_headers_from_redirects(network):
     outcomes, requests = network
-    outcomes += [refusal(429), TimeoutError(), "é".encode()]
+    outcomes += ["é".encode()]
     request = Request(f"{URL}?v=1", {"q": "a&b c"}, {"Authorization": SECRET})
-    assert HttpClient(pause_seconds=0)(request) == Answer(200, "é")
-    assert [sent.full_url for sent in requests] == [f"{URL}?v=1&q=a%26b+c"] * 3
+    assert HttpClient()(request) == Answer(200, "é")
+    assert [sent.full_url for sent in requests] == [f"{URL}?v=1&q=a%26b+c"]
     assert requests[0].unredirected_hdrs == {"Authorization": SECRET}
 
 
-def test_the_http_client_gives_up_without_an_error_body(network):
+def test_the_http_client_reports_trouble_without_an_error_body(network):
     outcomes, requests = network
-    outcomes += [refusal(403), refusal(503), refusal(503)]
-    client = HttpClient(retries=1, pause_seconds=0)
-    assert client(Request(URL, {}, {})) == Answer(403)
-    assert client(Request(URL, {}, {})) == Answer(503)
-    assert client(Request("file:///places.json", {}, {})) == Answer(None)
-    assert len(requests) == 3
+    outcomes += [refusal(403), TimeoutError()]
+    assert HttpClient()(Request(URL, {}, {})) == Answer(403)
+    assert HttpClient()(Request(URL, {}, {})) == Answer(None)
+    assert HttpClient()(Request("file:///places.json", {}, {})) == Answer(None)
+    assert len(requests) == 2

@@ -7,7 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from quayload import InvalidJob, SchemaMismatch, TableExists, TableName, UnsafeWrite
+from quayload import InvalidJob, SchemaMismatch, TableExists, TableName, UnfinishedLoad, UnsafeWrite
+from quayload.sinks.compaction import compact
+from quayload.sinks.family import child_table, land_family
+from quayload.sinks.incremental import marks_of
 from quayload.sinks.staging import Load
 from tests.support import (
     SPARK_FAILURES,
@@ -153,11 +156,79 @@ def test_replacing_a_partition_leaves_other_files_alone(spark, table, name):
 
 def test_a_name_sees_appends_by_location_and_dropping_it_keeps_the_data(spark, table, name):
     replace(table, name=name).write(spark.range(1))
-    assert name.read(spark).count() == 1
+    assert values_of(spark.sql(f"SELECT * FROM {name}")) == [0]
     table.write(spark.range(1, 2))
-    assert values_of(name.read(spark)) == [0, 1]
+    assert values_of(spark.sql(f"SELECT * FROM {name}")) == [0, 1]
     name.drop(spark)
-    assert not name.exists(spark) and values_of(table.read(spark)) == [0, 1]
+    table.write(spark.range(2, 3))
+    assert not name.exists(spark) and values_of(table.read(spark)) == [0, 1, 2]
+
+
+def test_an_append_registers_just_the_partitions_that_it_wrote(spark, table, name):
+    table, ddl = replace(table, partition_by=("code",)), "n int, code string"
+    replace(table, name=name).write(spark.createDataFrame([(1, "a")], ddl))
+    Path(table.data_path, "code=stray").mkdir()
+    awkward = [(2, "it's {a/b}\\=%"), (3, None)]
+    table.write(spark.createDataFrame(awkward, ddl))
+    assert rows_of(spark.sql(f"SELECT * FROM {name}")) == [(1, "a"), *awkward]
+    assert spark.sql(f"SHOW PARTITIONS {name}").count() == 3
+    table.write(spark.createDataFrame([(4, "b")], ddl), "overwrite")
+    assert values_of(spark.sql(f"SHOW PARTITIONS {name}")) == ["code=b"]
+    assert rows_of(spark.sql(f"SELECT * FROM {name}")) == [(4, "b")]
+
+
+@pytest.mark.parametrize("mode, count", [("append", 500), ("overwrite", 400)])
+def test_a_half_landed_table_gives_neither_rows_nor_a_mark(spark, table, name, mode, count):
+    table, cursors = replace(table, name=name), spark.range(0).schema
+    table.write(spark.range(100))
+    with renames_that_stop_after(2), pytest.raises(OSError):
+        table.write(spark.range(100, 500, numPartitions=4), mode, Load("w"))
+    with pytest.raises(UnfinishedLoad):
+        table.read(spark)
+    for route in (table, name):
+        with pytest.raises(UnfinishedLoad):
+            marks_of(spark, route, cursors)
+    table.recover(spark)
+    assert table.read(spark).count() == count and values_of(marks_of(spark, name, cursors)) == [499]
+
+
+@pytest.mark.parametrize("renames", [0, 2])
+def test_compaction_merges_only_crowded_partitions_and_survives_a_stop(spark, table, name, renames):
+    table = replace(table, name=name, partition_by=("part",))
+    rows = spark.range(30).withColumn("part", F.concat(F.lit("a b:"), F.col("id") % 3))
+    for due in ("id < 9 OR id % 3 = 0", "id >= 9 AND id % 3 > 0"):
+        table.write(rows.where(due))
+    untouched = files_below(table.data_path)[0]
+    with renames_that_stop_after(renames), pytest.raises(OSError):
+        compact(spark, table)
+    compact(spark, table)
+    merged = files_below(table.data_path)
+    assert len(merged) == 3 and untouched in merged
+    assert rows_of(table.read(spark)) == rows_of(spark.table(str(name))) == rows_of(rows)
+    assert compact(spark, table) == 0 and files_below(table.data_path) == merged
+
+
+def test_compaction_aims_at_the_target_size(spark, table):
+    rows = spark.range(0, 40_000, numPartitions=16).select(F.xxhash64("id").alias("id"))
+    table.write(rows)
+    assert compact(spark, table, target_bytes=100_000) == 1
+    sizes = [file.stat().st_size for file in files_below(table.data_path)]
+    assert len(sizes) == 4 and max(sizes) < 100_000
+    assert values_of(table.read(spark)) == values_of(rows)
+
+
+def test_each_array_lands_in_a_linked_table_of_its_own_also_on_a_repeat(spark, table, name):
+    ddl = "Id int, leg struct<ports array<struct<Name string, fees array<int>>>>, tags array<string>"
+    rows = [(1, ([("Oslo", [7, 8]), None],), ["x"]), (2, None, [])]
+    table = replace(table, name=name)
+    for _ in range(2):
+        land_family(spark.createDataFrame(rows, ddl), ["Id"], table, "monday")
+    ports, tags = child_table(table, "leg_ports"), child_table(table, "tags")
+    fees = child_table(ports, "fees").name.read(spark)
+    assert rows_of(table.read(spark)) == [(1,), (2,)] and rows_of(tags.read(spark)) == [(1, 1, "x")]
+    assert rows_of(ports.read(spark)) == [(1, 1, "Oslo"), (1, 2, None)]
+    assert fees.columns == ["id", "leg_ports_no", "fees_no", "fees_value"]
+    assert rows_of(fees) == [(1, 1, 1, 7), (1, 1, 2, 8)]
 
 
 def test_a_name_that_stands_for_other_data_is_neither_taken_over_nor_dropped(spark, table, name):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import time
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -12,13 +11,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import DataType
 
-from quayload import InvalidJob, KeyedTable, Table, plan_job, run_job
+from quayload import InvalidJob, KeyedTable, Table, UnsafeWrite, plan_job, run_job
 from quayload.plans.arguments import Arguments
-from quayload.plans.topics import subscription
+from quayload.plans.topics import TopicTable, subscription
 from quayload.sources.topics import SavedTopics
 from quayload.streaming import topics
-from quayload.streaming.writer import write_batches
-from tests.support import files_below, record, rows_of, topic, utc, values_of, write_schema
+from quayload.streaming.writer import stream_to_table, write_batches
+from tests.support import (
+    failing_at,
+    files_below,
+    record,
+    rows_of,
+    topic,
+    utc,
+    values_of,
+    wait_until,
+    write_schema,
+)
 
 
 @pytest.fixture
@@ -71,8 +80,10 @@ def crash_after_writing(table: Table, start) -> None:
 
 def test_every_record_lands_once_across_a_crash_and_restarts(spark, job, publish, table):
     publish(record({"n": 1}), record({"n": 1}), record("{oops"), record({"n": 9}, topic="T"))
-    crash_after_writing(table, lambda: plan_job(spark, job()).start(spark))
-    assert table.read(spark).count() == 3
+    assert run_job(spark, job()).read(spark).count() == 3
+    # This leaves things as a crash between writing the batch and recording it would.
+    Path(table.checkpoint_path, "commits", "0").unlink()
+    Path(table.checkpoint_path, "commits", ".0.crc").unlink()
     publish(record({"n": 2}, time="1999-01-01"))
     for _ in range(2):
         assert values_of(run_job(spark, job()).read(spark)) == [1, 1, 2, None]
@@ -86,9 +97,7 @@ def test_a_stream_with_an_interval_keeps_running_and_its_name_current(spark, job
     try:
         for count in (1, 2):
             publish(record({"n": count}))
-            deadline = time.monotonic() + 30
-            while spark.table("live").count() < count and time.monotonic() < deadline:
-                time.sleep(0.1)
+            wait_until(lambda: spark.table("live").count() == count)
         assert query.isActive and values_of(spark.table("live")) == [1, 2]
     finally:
         query.stop()
@@ -105,17 +114,48 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_repeat(spark, saved, publish, ta
     assert table.read(spark).count() == 2
 
 
-def test_a_day_of_a_streams_table_can_be_reloaded_and_the_stream_goes_on(spark, job, publish):
-    plan, last_moment = plan_job(spark, job(partition_by="record_date")), "2025-03-01 23:59:59.999"
-    publish(record({"n": 1}, time=last_moment), record({"n": 2}, time="2025-03-02"))
-    plan.run(spark)
-    first_day = Path(plan.table.data_path, "record_date=2025-03-01")
+def test_a_day_is_reloaded_alone_and_never_from_nothing(spark, schema, table):
+    target = TopicTable(Table(table.location, partition_by=("record_date",)), schema)
+    times = ["2025-03-01 23:59:59.999", "2025-03-02"]
+    target.rebuild(topic(spark, [record({"n": n}, time=at) for n, at in zip((1, 2), times)]))
+    first_day = Path(table.data_path, "record_date=2025-03-01")
     untouched = files_below(first_day)
-    corrected = [record({"n": 10}, time=last_moment), record({"n": 20}, time="2025-03-02")]
-    plan.target.reload_day(topic(spark, corrected), date(2025, 3, 2))
-    publish(record({"n": 3}, time="2025-03-02"))
-    plan.run(spark)
-    assert values_of(plan.table.read(spark)) == [1, 3, 20] and files_below(first_day) == untouched
+    corrected = [record({"n": n}, time=at) for n, at in zip((10, 20), times)]
+    target.reload_day(topic(spark, corrected), date(2025, 3, 2))
+    with pytest.raises(UnsafeWrite, match="2025-03-02"):
+        target.reload_day(topic(spark, corrected[:1]), date(2025, 3, 2))
+    assert values_of(table.read(spark)) == [1, 20] and files_below(first_day) == untouched
+
+
+def test_a_failed_batch_is_invisible_to_readers(spark, table, tmp_path):
+    spark.range(0, 80, numPartitions=8).write.parquet(str(tmp_path / "source"))
+    stream = spark.readStream.schema("id bigint").parquet(str(tmp_path / "source"))
+    with pytest.raises(StreamingQueryException):
+        stream_to_table(failing_at(stream, 79), table).awaitTermination()
+    assert table.read(spark).isEmpty()
+    stream_to_table(stream, table).awaitTermination()
+    assert values_of(spark.read.parquet(table.data_path)) == list(range(80))
+
+
+def test_a_stream_shares_its_table_with_no_other_writer(spark, job, publish, table, tmp_path):
+    publish(record({"n": 1}))
+    rows = run_job(spark, job()).read(spark)
+    with pytest.raises(UnsafeWrite, match="managed by a stream"):
+        table.write(rows)
+    filled = Table(str(tmp_path / "filled"))
+    filled.write(rows)
+    Path(table.checkpoint_path).rename(tmp_path / "lost")
+    for location in (filled.location, table.location):
+        with pytest.raises(UnsafeWrite, match="did not write"):
+            run_job(spark, job(table_location=location))
+
+
+def test_catching_up_lands_every_batch(spark, job, publish, table):
+    for number in range(3):
+        publish(record({"n": number}))
+    pace = {"trigger_type": "processingTime", "trigger_interval": "100 milliseconds"}
+    plan_job(spark, job(**pace, reader_options={"maxFilesPerTrigger": 1})).catch_up(spark)
+    assert values_of(table.read(spark)) == [0, 1, 2] and not spark.streams.active
 
 
 def test_each_record_is_in_the_table_or_a_dead_letter(spark, job, publish, table, tmp_path):
@@ -169,8 +209,22 @@ def test_retries_are_dropped_within_and_across_runs_however_late(spark, saved, p
     assert values_of(table.read(spark)) == [1, 2, 3, 3, 3, 4]
 
 
+def test_rows_without_an_id_are_never_searched_for_retries(spark, saved, publish, table):
+    schema = DataType.fromDDL("id string, at timestamp")
+    for name in ("a", "b"):
+        publish(record({"id": name}), record("{oops"))
+        query = topics.drop_retries(
+            saved.stream(spark), schema, table, id_column="id", time_column="at"
+        )
+        query.awaitTermination()
+        # Deliberately corrupt: a batch that opened these files would fail.
+        for file in files_below(Path(table.data_path, "has_id=false")):
+            file.write_text("not parquet")
+    assert values_of(table.read(spark).where("has_id")) == ["a", "b"]
+
+
 def test_an_older_record_undoes_no_update_and_no_delete(spark, saved, publish, schema, table):
-    states = KeyedTable(table, ["ref"])
+    states = KeyedTable(table, ["ref"], topics.OFFSET_ORDER)
     waves = [
         [("kept", 5, {"n": 5}), ("deleted", 6, None), ("revived", 1, None), (None, 7, {"n": 7})],
         [("kept", 2, {"n": 2}), ("deleted", 3, {"n": 3}), ("revived", 8, {}), ("kept", 9, "{oops")],
