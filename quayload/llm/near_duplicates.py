@@ -3,7 +3,8 @@
 Documents with the same shingle set become one node, and nodes that agree in a band share a bucket.
 A bucket's pairs are never listed. Its members are first tried against its smallest node, which
 joins up a group of near copies in linear time. Only members that are then still in different
-components meet, in tiles of bounded size, so no link is lost however large a bucket is.
+components meet, in tiles of bounded size, so no link is lost however large a bucket is. Where a
+shared template crowds a bucket, an exact bound first removes the members that can match no other.
 
 Each tile is visited twice: with signatures, to rule pairs out, and with the texts of the nodes that
 are left, to confirm links on whole shingle sets.
@@ -25,6 +26,8 @@ from quayload.llm.tasks import Rows, in_chunks, map_groups, map_rows
 
 # A node takes one place in a block for so many of its shingles, which bounds a tile's bytes too.
 _SHINGLES_PER_PLACE = 4096
+# Tiles grow with the square of a bucket's blocks, so a bucket with more is thinned out first.
+_CROWDED_BLOCKS = 8
 _SEAT = "tile string, band int, block long, node long, label long"
 
 
@@ -98,9 +101,19 @@ def _link_nodes(
         hopeful = map_groups(signed, ["tile"], _prune_tile, _SEAT, minhash).join(candidates, "node")
         return map_groups(hopeful, ["tile"], _verify_tile, "node long, root long", minhash)
 
+    def with_blocks(rows: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+        labelled = scratch.store(_labelled(rows, roots))
+        return labelled, scratch.store(_unsettled_buckets(labelled, block_size))
+
     roots = component_roots(links_in(_pivot_tiles(members)), scratch)
-    rest = _remaining_tiles(scratch.store(_labelled(members, roots)), block_size, scratch)
-    return component_roots(links_in(rest).union(roots), scratch)
+    members, buckets = with_blocks(members, roots)
+    crowded = buckets.where(F.col("minors") > _CROWDED_BLOCKS)
+    if not crowded.isEmpty():
+        left = _thinned(members.join(crowded, "bucket", "left_semi"), candidates, minhash, scratch)
+        roots = component_roots(links_in(_pivot_tiles(left)).union(roots), scratch)
+        others = members.join(crowded, "bucket", "left_anti")
+        members, buckets = with_blocks(others.unionByName(left), roots)
+    return component_roots(links_in(_remaining_tiles(members, buckets)).union(roots), scratch)
 
 
 def _bucket_members(nodes: DataFrame, minhash: MinHash, scratch: Scratch) -> DataFrame:
@@ -134,24 +147,49 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_tiles(members: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
-    """Tiles in which any two members of a bucket meet if their labels differ.
-
-    A bucket is dealt into blocks, and a tile is a pair of them. The largest component gets the
-    last blocks to itself, and those need not meet each other.
-    """
-
-    def blocks_for(places: Column) -> Column:
-        return F.ceil(places / block_size)
-
+def _unsettled_buckets(members: DataFrame, block_size: int) -> DataFrame:
+    """For buckets with several labels: the ``major`` one, and the blocks it and the others fill."""
     sizes = members.groupBy("bucket", "label").agg(F.sum("places").alias("places"))
     buckets = sizes.groupBy("bucket").agg(
         F.max_by("label", "places").alias("major"),
-        blocks_for(F.max("places")).alias("majors"),
-        blocks_for(F.sum("places") - F.max("places")).alias("minors"),
+        F.ceil(F.max("places") / block_size).alias("majors"),
+        F.ceil((F.sum("places") - F.max("places")) / block_size).alias("minors"),
     )
-    unsettled = members.join(scratch.store(buckets.where("minors > 0")), "bucket")
+    return buckets.where("minors > 0")
+
+
+def _thinned(
+    members: DataFrame, candidates: DataFrame, minhash: MinHash, scratch: Scratch
+) -> DataFrame:
+    """The members that may yet be linked within their bucket, with the likeliest as new pivot.
 
+    A shingle that only one component has is private: it adds to the union of any new link and not
+    to its intersection. So a node can do no better than against the member with the fewest.
+    """
+    nodes = members.select("node", "label").distinct().join(candidates.drop("signature"), "node")
+    schema = "node long, label long, shingles array<long>"
+    sets = scratch.store(map_rows(nodes, _list_shingles, schema, minhash))
+    uses = sets.select("node", "label", F.explode("shingles").alias("shingle"))
+    spread = uses.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("is_shared"))
+    counts = uses.join(scratch.store(spread.where("is_shared")), "shingle", "left").groupBy("node")
+    shared = F.count("is_shared")
+    counts = counts.agg(shared.alias("shared"), (F.count("*") - shared).alias("private"))
+
+    counted = scratch.store(members.join(counts, "node"))
+    best = counted.groupBy("bucket").agg(F.min(F.struct("private", "node")).alias("best"))
+    least_union = F.col("shared") + F.col("private") + F.col("best.private")
+    may_link = F.col("shared") >= F.floor(minhash.threshold * least_union)
+    left = counted.join(scratch.store(best), "bucket").where(may_link)
+    return scratch.store(left.withColumn("pivot", F.col("best.node")).select(members.columns))
+
+
+def _remaining_tiles(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Tiles in which any two members of one of these buckets meet if their labels differ.
+
+    A bucket is dealt into blocks, and a tile is a pair of them. The largest component gets the
+    last blocks to itself, and those need not meet each other.
+    """
+    unsettled = members.join(buckets, "bucket")
     is_major, lot = F.col("label") == F.col("major"), F.xxhash64("node")
     minors, majors = F.col("minors"), F.col("majors")
     block = F.when(is_major, minors + F.pmod(lot, majors)).otherwise(F.pmod(lot, minors))
@@ -168,6 +206,12 @@ def _sketch(rows: Rows, minhash: MinHash) -> Rows:
             yield row.key, row.doc_id, len(shingles), set_key, minhash.signature(shingles)
 
 
+def _list_shingles(rows: Rows, minhash: MinHash) -> Rows:
+    for chunk in in_chunks(rows):
+        for row, shingles in zip(chunk, minhash.shingle_sets([row.text for row in chunk])):
+            yield row.node, row.label, shingles.view(np.int64)
+
+
 def _hopeful_pairs(seats: list, minhash: MinHash) -> np.ndarray:
     """The pairs of a tile that pass the Bayesian test and did not meet in an earlier band."""
     blocks, labels = np.array([(seat.block, seat.label) for seat in seats]).T

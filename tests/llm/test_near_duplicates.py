@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from quayload.llm import queries, queries_sql
+from quayload.llm import near_duplicates, queries, queries_sql
 from quayload.llm.minhash import SIGNATURE_TYPE, MinHash
 from quayload.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.samples import documents, edited, prose, words
@@ -59,6 +59,20 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     assert rows_of(found) == all_pairs_groups(rows)
 
 
+def test_texts_that_share_just_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    remaining_tiles, seats = near_duplicates._remaining_tiles, []
+
+    def counting(*tables):
+        seats.append(remaining_tiles(*tables).count())
+        return remaining_tiles(*tables)
+
+    monkeypatch.setattr(near_duplicates, "_remaining_tiles", counting)
+    rows = [(n, f"{BASE} {prose(n, 22)}") for n in range(2000)]
+    rows += [(-1, edited(rows[7][1], "copy", 1))]
+    groups = near_duplicate_groups(documents(spark, rows), block_size=4)
+    assert rows_of(groups.where("NOT kept")) == [(7, 138, -1, False)] and seats[0] < len(rows)
+
+
 def test_odd_rows_each_get_a_result(spark):
     docs = documents(spark, ODD_ROWS, "key", "node", "kept", "signature")
     assert rows_of(near_duplicate_groups(docs)) == in_order(
