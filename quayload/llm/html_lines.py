@@ -78,7 +78,7 @@ class _LineReader(HTMLParser):
         self._stack = [_Element("", "", _ANYWHERE, False, False)]
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._has_plain_words = False
+        self._words_are_linked: set[bool] = set()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._stack[-1].is_hidden:
@@ -101,7 +101,8 @@ class _LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].is_hidden:
             self._parts.append(data)
-            self._has_plain_words |= not self._open["a"] and any(map(str.isalnum, data))
+            if any(map(str.isalnum, data)):
+                self._words_are_linked.add(self._open["a"] > 0)
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do. Some versions of the base class raise an error."""
@@ -112,12 +113,13 @@ class _LineReader(HTMLParser):
         self._end_line()
 
     def _end_line(self) -> None:
+        """A block of nothing but links is a menu, unless it is a heading or a paragraph."""
         if text := " ".join("".join(self._parts).split()):
             element = self._stack[-1]
-            if not self._has_plain_words and element.block not in _HEADINGS_AND_PARAGRAPHS:
+            if self._words_are_linked == {True} and element.block not in _HEADINGS_AND_PARAGRAPHS:
                 element = element._replace(is_furniture=True)
             self.lines.append((text, element))
-        self._parts, self._has_plain_words = [], False
+        self._parts, self._words_are_linked = [], set()
 
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
