@@ -36,10 +36,10 @@ _MATCHES = (
 
 @dataclass(frozen=True)
 class Tiling:
-    """A document holds an item if tiles of ``min_match`` tokens or more cover ``min_coverage`` of it.
+    """A document holds an item if tiles cover at least ``min_coverage`` of the item's tokens.
 
-    The benchmark is broadcast in blocks of about ``block_bytes`` of text, and the corpus is read
-    once for each; results do not depend on it.
+    A tile has ``min_match`` tokens or more. The benchmark is broadcast in blocks of about
+    ``block_bytes`` of text, and the corpus is read once for each; results do not depend on it.
     """
 
     min_match: int = 4
@@ -54,7 +54,7 @@ class Tiling:
 def mark_contamination(
     docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()
 ) -> DataFrame:
-    """Add ``contaminated`` and ``matches``: the ``item_id``, ``coverage`` and ``tiles`` of each item.
+    """Add ``contaminated``, and ``matches`` with each item's id, ``coverage`` and ``tiles``.
 
     ``benchmark`` has ``item_id`` and ``text``. Tiles count tokens from 0.
 

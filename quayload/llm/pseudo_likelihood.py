@@ -46,8 +46,8 @@ _CHUNKS_PER_TALLY = 32
 class ModelSize:
     """The bounds of a model, none of which depends on the corpus.
 
-    Of the most frequent words, ``counted_words`` keep their own count, ``embedded_words`` have their
-    own embedding and ``class_words`` their own class. The network sees ``reach`` words each way.
+    Of the most frequent words, ``counted_words`` have their own count, ``embedded_words`` their own
+    embedding and ``class_words`` their own class. The network sees ``reach`` words each way.
     """
 
     counted_words: int = 1 << 17
@@ -202,8 +202,8 @@ def _word_codes(words: Spans) -> np.ndarray:
 
 def _tally(rows: Rows) -> Rows:
     """The uses of words and of bytes, summed over some chunks at a time."""
-    chunks = in_chunks(rows)
-    while texts := [b" ".join(row.text for row in own) for own in islice(chunks, _CHUNKS_PER_TALLY)]:
+    chunks = (b" ".join(row.text for row in chunk) for chunk in in_chunks(rows))
+    while texts := list(islice(chunks, _CHUNKS_PER_TALLY)):
         codes = np.concatenate([_word_codes(split_words([text])) for text in texts])
         yield True, *np.unique(codes.view(np.int64), return_counts=True)
         uses = sum(np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts)

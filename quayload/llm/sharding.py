@@ -28,7 +28,7 @@ _STRIPES_PER_SHARD = 1024
 
 @dataclass(frozen=True)
 class SlotMap:
-    """The shard and the measured bytes of each slot, and the hashes of the texts that are spread."""
+    """The shard and the measured bytes of each slot, and the hashes of the spread texts."""
 
     version: int
     shards: int

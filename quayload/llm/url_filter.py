@@ -96,7 +96,7 @@ def train_url_model(
 def judge_urls(
     pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``block_probability``, ``rule`` and ``verdict`` to rows with a ``url``.
+    """Add ``host``, ``path``, ``block_probability``, ``rule`` and ``verdict`` for each ``url``.
 
     The longest rule that fits gives the verdict, and of equally long ones the first. Without one,
     ``rule`` is null and the URL is blocked if its probability is above ``threshold``.

@@ -16,8 +16,8 @@ from quayload.llm.tokenizer import DEFAULT_FILE
 
 def words(seed: object, count: int) -> list[str]:
     """Words that hardly ever occur twice, under this seed or another."""
-    pick = random.Random(str(seed))
-    return ["".join(pick.choices("abcdefghiklmnoprstuvé", k=pick.randint(4, 9))) for _ in range(count)]
+    pick, letters = random.Random(str(seed)), "abcdefghiklmnoprstuvé"
+    return ["".join(pick.choices(letters, k=pick.randint(4, 9))) for _ in range(count)]
 
 
 def prose(seed: object, count: int) -> str:
@@ -27,7 +27,8 @@ def prose(seed: object, count: int) -> str:
 def edited(text: str, seed: object, edits: int) -> str:
     """A text with some words replaced."""
     parts = text.split(" ")
-    for place, word in zip(random.Random(str(seed)).sample(range(len(parts)), edits), words(seed, edits)):
+    places = random.Random(str(seed)).sample(range(len(parts)), edits)
+    for place, word in zip(places, words(seed, edits)):
         parts[place] = word
     return " ".join(parts)
 

@@ -77,10 +77,11 @@ def test_differencing_alone_removes_the_template_of_each_section(spark):
     for number in range(60):
         host, section = f"site{number % 2}.example", ["blog", "news", "shop"][number % 3]
         own = [prose(number, 12), prose(-number - 1, 20)]
-        body = unmarked(f"Welcome to {host}", f"All {section}", own[0], "Tell a friend", own[1], "End")
+        body = unmarked(host, f"All {section}", own[0], "Tell a friend", own[1], "End")
         rows.append((number, f"https://{host}/{section}/{number}", body))
         expected.append((number, "\n".join(own), 4, 0))
-    assert rows_of(extract_main_text(pages(spark, rows), ranges=7).drop("url")) == in_order(expected)
+    extracted = extract_main_text(pages(spark, rows), ranges=7)
+    assert rows_of(extracted.drop("url")) == in_order(expected)
 
 
 def test_the_borders_of_ranges_change_no_result(spark):

@@ -89,14 +89,15 @@ def test_gradients_match_finite_differences():
     contexts, classes = np.array([[0, 1], [1, 1], [3, 0]]), np.array([2, 0, 1])
     slopes = []
     for step in np.eye(network.state.shape[1]) * 1e-6:
-        lower, upper = (replace(network, state=network.state + shift) for shift in (-step, step))
-        change = lower.log_probabilities(contexts, classes) - upper.log_probabilities(contexts, classes)
-        slopes.append(change.sum() / 2e-6)
+        shifted = (replace(network, state=network.state + shift) for shift in (-step, step))
+        lower, upper = (other.log_probabilities(contexts, classes).sum() for other in shifted)
+        slopes.append((lower - upper) / 2e-6)
     assert network.gradient(contexts, classes) == pytest.approx(slopes, abs=1e-6)
 
 
 def test_a_model_of_clean_documents_ranks_held_out_junk_below_prose(spark):
-    docs, labels = (read_input(spark, data_folder("sf0.01"), name) for name in ("documents", "labels"))
+    folder = data_folder("sf0.01")
+    docs, labels = (read_input(spark, folder, name) for name in ("documents", "labels"))
     model = train_masked_model(stored(keep_quality(docs.join(labels, "doc_id", "left_anti"))))
     scores = score_documents(docs, model).join(labels, "doc_id")
     quality, perplexity = np.array(rows_of(scores.select("quality", "pseudo_perplexity"))).T
