@@ -23,7 +23,7 @@ from quayload.llm.repeats import remove_repeats
 from quayload.llm.scratch import Scratch, stored
 from quayload.llm.tokenizer import ByteLevelTokenizer
 
-# Short enough for any shared passage of over 50 words, at five bytes or more for a word and a space.
+# Short enough for any shared passage of over 50 words, at five bytes or more per word and space.
 REPEAT_BYTES = 250
 
 
