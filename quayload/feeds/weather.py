@@ -134,7 +134,7 @@ def ingest_api_without_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_outcomes(spark: SparkSession, load: ServiceLoad) -> DataFrame:
-    """Per ``request_id``: its attempts, last status, the run that settled it and its landed rows."""
+    """Per ``request_id``: its attempts, last status, settling run and landed rows."""
     answers = load.answer_log(spark, "request_id bigint, attempts int, status int")
     outcomes = answers.groupBy("request_id").agg(
         F.max("attempts").alias("attempts"),

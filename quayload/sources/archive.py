@@ -71,7 +71,8 @@ def archive_files(spark: SparkSession, manifest: str, destination: str) -> int:
 
 def move_files(names: DataFrame, folder: str, destination: str) -> int:
     """Move files as they are now, each to its ``name`` below another folder; return how many."""
-    return _moved(_with_folder(names, folder), lambda batches: _move(_describe(batches)), destination)
+    files = _with_folder(names, folder)
+    return _moved(files, lambda batches: _move(_describe(batches)), destination)
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:

@@ -97,9 +97,9 @@ class QuerySource:
     def read_above(
         self, spark: SparkSession, cursor: str, mark: Mark, lookback: timedelta | int | None = None
     ) -> DataFrame:
-        """The rows above a mark, or at most ``lookback`` below it, up to the cursor's largest value.
+        """The rows above a mark, or at most ``lookback`` below it, up to the largest cursor.
 
-        One query finds that value and the extremes of the keys that are due. Each range is read at
+        One query finds that cursor and the extremes of the keys that are due. Each range is read at
         its own moment; without the common upper bound, a late one could lift the next mark above
         rows that were committed meanwhile into an early one. If nothing is due, no range is read.
         """

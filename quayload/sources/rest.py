@@ -215,8 +215,8 @@ def _unsettled(outgoing: DataFrame, earlier: str | None) -> DataFrame:
         return outgoing.withColumn("attempts", F.lit(0))
     schema = StructType.fromDDL("request_key binary, attempts int, status int")
     answers = stored_answers(outgoing.sparkSession, earlier, schema).groupBy("request_key")
-    history = answers.agg(F.max("attempts").alias("attempts"), F.bool_or(succeeded()).alias("_done"))
-    unsettled = outgoing.join(history, "request_key", "left").where("_done IS NOT TRUE")
+    history = answers.agg(F.max("attempts").alias("attempts"), F.bool_or(succeeded()).alias("_ok"))
+    unsettled = outgoing.join(history, "request_key", "left").where("_ok IS NOT TRUE")
     attempts = F.coalesce("attempts", F.lit(0)).alias("attempts")
     return unsettled.select(*map(column, outgoing.columns), attempts)
 

@@ -76,7 +76,9 @@ def test_a_cursor_without_a_type_does_not_make_an_append_incremental(spark, job)
     assert plan_job(spark, job(incremental_column="id", outputmode="incremental")).increment
 
 
-@pytest.mark.parametrize("condition, ids", [("s.id = 1 OR s.id > 7", [16, 18]), (None, [14, 16, 18])])
+@pytest.mark.parametrize(
+    "condition, ids", [("s.id = 1 OR s.id > 7", [16, 18]), (None, [14, 16, 18])]
+)
 def test_a_filter_in_the_placeholder_sees_unselected_columns(spark, url, job, condition, ids):
     spark.range(10).toDF("ID").write.jdbc(url, "source")
     query = "SELECT 2 * s.id AS twice FROM source s WHERE s.id > 6 AND {filter}"

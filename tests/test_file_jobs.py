@@ -122,7 +122,7 @@ def test_files_land_from_any_depth_with_their_folders(spark, job, inbox, is_stre
     ]
 
 
-def test_a_declared_column_may_come_from_a_folder_which_the_archive_keeps(spark, job, inbox, archive):
+def test_a_folder_may_fill_a_declared_column_and_is_archived_too(spark, job, inbox, archive):
     write_files(inbox, {"depot=7/late/a.csv": "1,x"})
     schema = write_schema(inbox.parent, "n int, depot string, note string")
     landed = run_job(spark, job(src_sys_format="csv", table_schema=schema)).read(spark)

@@ -150,7 +150,7 @@ def test_declared_secrets_are_masked_in_any_case_in_recorded_answers(spark, reco
         (503, {"outputmode": "overwrite"}, RequestFailed),
     ],
 )
-def test_a_refusal_or_outage_keeps_table_and_export(spark, recorded, tmp_path, status, settings, error):
+def test_a_refusal_or_outage_replaces_nothing(spark, recorded, tmp_path, status, settings, error):
     export = str(tmp_path / "csv")
     table = run_job(spark, recorded((URL, 200, '{"hours": [1]}'), export_path=export))
     exported = files_below(export)
@@ -159,7 +159,7 @@ def test_a_refusal_or_outage_keeps_table_and_export(spark, recorded, tmp_path, s
     assert values_of(table.read(spark)) == [1] and files_below(export) == exported
 
 
-def test_a_rerun_sends_only_unanswered_requests_and_a_new_run_all(spark, job, service, sent, tmp_path):
+def test_a_rerun_sends_only_the_unanswered_and_a_new_run_all(spark, job, service, sent, tmp_path):
     path, ddl = str(tmp_path / "requests"), "url string, params string"
     spark.createDataFrame([(URL, '{"q": "Oslo"}'), (URL, None)], ddl).write.parquet(path)
     settings = {"source_system": "api", "requests_path": path, "strict": True}
@@ -167,11 +167,12 @@ def test_a_rerun_sends_only_unanswered_requests_and_a_new_run_all(spark, job, se
         run_job(spark, job(**settings), service)
     for runs, requests in ((1, 3), (2, 5)):
         landed = run_job(spark, job(**settings, params={"q": "Bonn"}), service).read(spark)
-        assert rows_of(landed.groupBy("town_en").count()) == [("Bonn", 2 * runs), ("Oslo", 2 * runs)]
+        towns = landed.groupBy("town_en").count()
+        assert rows_of(towns) == [("Bonn", 2 * runs), ("Oslo", 2 * runs)]
         assert len(files_below(sent)) == requests
 
 
-def test_a_job_may_export_csv_with_no_table_and_no_schema_file(spark, job, service, table, tmp_path):
+def test_a_job_may_export_csv_without_table_or_schema(spark, job, service, table, tmp_path):
     export = tmp_path / "csv"
     settings = {"table_location": None, "table_schema": "", "export_path": str(export)}
     for town in ("Oslo", "Bonn"):

@@ -218,7 +218,8 @@ def test_compaction_aims_at_the_target_size(spark, table):
 
 
 def test_each_array_lands_in_a_linked_table_of_its_own_also_on_a_repeat(spark, table, name):
-    ddl = "Id int, leg struct<ports array<struct<Name string, fees array<int>>>>, tags array<string>"
+    port = "struct<Name string, fees array<int>>"
+    ddl = f"Id int, leg struct<ports array<{port}>>, tags array<string>"
     rows = [(1, ([("Oslo", [7, 8]), None],), ["x"]), (2, None, [])]
     table = replace(table, name=name)
     for _ in range(2):
