@@ -26,9 +26,9 @@ from quayload.plans.parts import (
 )
 from quayload.session import cached, tuned_for_small_files
 from quayload.sinks.incremental import IncrementalTable
-from quayload.sinks.staging import Load, new_load_id
+from quayload.sinks.staging import Load
 from quayload.sinks.table import Table
-from quayload.sources.archive import archive_files, check_archive, describe_files, move_files
+from quayload.sources.archive import archive_files, check_archive, claim_files, describe_files
 from quayload.sources.files import FileSource
 from quayload.sources.formats import provider
 from quayload.sources.listing import root_folder
@@ -131,8 +131,8 @@ class FileLoad:
 class FileStream:
     """Appends files to a table as they arrive.
 
-    Spark knows a file by its path alone. So with an archive, arrivals are first claimed: moved to a
-    new folder below ``<archive>/claimed``, which is what Spark reads. A delivery may then reuse a
+    Spark knows a file by its path alone. So with an archive, arrivals are first claimed: moved under
+    new names to ``<archive>/claimed``, which is what Spark reads. A delivery may then reuse a
     name. Spark moves a batch's files on to ``<archive>/landed`` during the next batch.
 
     Without an archive files stay where they are, and one that is replaced raises `ReusedName`.
@@ -163,9 +163,10 @@ class FileStream:
     def _arrivals(self, spark: SparkSession) -> DataFrame:
         if not self.archive_dir:
             return self.source.stream(spark)
-        claimed = replace(self.source, path=self._claims(spark))
+        options = {**self.source.options, "pathGlobFilter": "*"}
+        claims = replace(self.source, path=self._claims(spark), options=options)
         landed = join_path(self.archive_dir, "landed")
-        return claimed.stream(spark, own_levels=1, cleanSource="archive", sourceArchiveDir=landed)
+        return claims.stream(spark, claimed=True, cleanSource="archive", sourceArchiveDir=landed)
 
     def _claims(self, spark: SparkSession) -> str:
         return join_path(self.archive_dir, "claimed", _writer_of(spark, self.source))
@@ -182,12 +183,12 @@ class FileStream:
         storage.make_folder(claims)
         if not files.isEmpty():
             inbox = root_folder(spark, self.source.path)
-            log.info("claimed %d files", move_files(files, inbox, join_path(claims, new_load_id())))
+            log.info("claimed %d files", claim_files(files, inbox, claims))
 
     def _refuse_replaced_files(self, spark: SparkSession) -> None:
         seen = Table(join_path(self.table.location, "seen_files"))
         inbox = root_folder(spark, self.source.path)
-        present = describe_files(self.source.files(spark), inbox)
+        present = self.source.versions(spark)
         seen.create(spark, present.schema)
         known = seen.read(spark)
         with cached(present.subtract(known)) as unseen:

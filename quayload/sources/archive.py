@@ -10,12 +10,13 @@ from __future__ import annotations
 import posixpath
 import re
 import sys
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayload.errors import InvalidJob
@@ -69,12 +70,19 @@ def archive_files(spark: SparkSession, manifest: str, destination: str) -> int:
     return moved
 
 
-def move_files(names: DataFrame, folder: str, destination: str) -> int:
-    """Move files as they are now, each to its ``name`` below another folder; return how many."""
-    files = _with_folder(names, folder)
+def claim_files(names: DataFrame, folder: str, destination: str) -> int:
+    """Move files as they are now below another folder, under names never used; return how many.
+
+    A file keeps its subfolders, and its name gains a prefix, which `unclaimed` removes.
+    """
+    files = _with_folder(names, folder).withColumn("prefix", F.lit(f"{uuid.uuid4().hex[-12:]}~"))
     return _moved(files, lambda batches: _move(_describe(batches)), destination)
 
 
+def unclaimed(path: Column) -> Column:
+    return F.regexp_replace(path, "(?<![^/])[0-9a-f]+~(?=[^/]*$)", "")
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system for a qualified folder, and the folder's path within it."""
     scheme, authority, path = _split_uri(uri)
@@ -109,13 +117,18 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("size", sizes).append_column("modified_ns", times)
 
 
+def _target(destination: str, path: str, prefix: str) -> str:
+    folder, name = posixpath.split(path)
+    return posixpath.join(destination, folder, prefix + name)
+
+
 def _move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A file that an earlier attempt of the task has moved is no longer found, and is skipped."""
     for batch in batches:
         system, found = _inspect(batch)
         _, destination = open_folder(batch["destination"][0].as_py())
         moves = {
-            file.path: f"{destination}/{entry['name']}"
+            file.path: _target(destination, entry["name"], entry.get("prefix", ""))
             for entry, file in zip(batch.to_pylist(), found, strict=True)
             if file.is_file and (file.size, file.mtime_ns) == (entry["size"], entry["modified_ns"])
         }

@@ -14,7 +14,7 @@ from quayload.functions.json_text import REJECTED, is_json_object, with_rejected
 from quayload.functions.names import column
 from quayload.functions.times import STRICT_DATES
 from quayload.operators.documents import parse_documents
-from quayload.sources.archive import describe_files
+from quayload.sources.archive import describe_files, unclaimed
 from quayload.sources.formats import ANY_FILE_AGE, Reader, provider
 from quayload.sources.listing import (
     folder_types,
@@ -24,7 +24,6 @@ from quayload.sources.listing import (
     root_folder,
     unescaped,
 )
-from quayload.storage import join_path
 
 _URI = "_file_uri"
 _DEFAULT_OPTIONS = {"csv": CSV_DIALECT, "json": {"multiLine": "true", **STRICT_DATES}}
@@ -65,7 +64,7 @@ class FileSource:
         folders = folder_types(_names(listed_files(rows), root))
         if (in_files := _without(self.schema, folders)) != self.schema:
             rows = self._load(spark, spark.read, in_files)
-        return self._with_origin(rows, root, folders)
+        return self._with_origin(rows, _own_path(root), folders)
 
     def read_if_any(self, spark: SparkSession) -> DataFrame | None:
         """As `read`, but None where the schema would have to come from files and there are none."""
@@ -75,22 +74,28 @@ class FileSource:
 
     def files(self, spark: SparkSession, rows: DataFrame | None = None) -> DataFrame:
         """The ``name`` below the root of each file that is there, or that `read` gave rows for."""
-        if rows is None:
-            rows = spark.read.format("binaryFile").options(**self._settings).load(self.path)
-        return _names(listed_files(rows), root_folder(spark, self.path))
+        listing = listed_files(self._as_binary(spark) if rows is None else rows)
+        return _names(listing, root_folder(spark, self.path))
 
-    def stream(self, spark: SparkSession, own_levels: int = 0, **options: object) -> DataFrame:
+    def versions(self, spark: SparkSession) -> DataFrame:
+        """The `files` with their ``length`` and ``modified`` time; both are null for empty ones."""
+        files = self._as_binary(spark)
+        name = path_below(root_folder(spark, self.path), F.col("path")).alias("name")
+        filled = files.select(name, "length", F.col("modificationTime").alias("modified"))
+        return self.files(spark, files).join(filled, "name", "left")
+
+    def stream(self, spark: SparkSession, claimed: bool = False, **options: object) -> DataFrame:
         """The rows of files as they arrive, however old. Spark reads each path only once.
 
-        Folders add columns only if they are there at the start. The first ``own_levels`` of
-        folders are the caller's, and no part of a file's path.
+        Folders add columns only if they are there at the start. Files that were ``claimed``
+        are shown under the names with which they were delivered.
         """
         folders = folder_types(self.files(spark))
         schema = self.schema or self._open(spark, spark.read, None).drop(_URI).schema
         reader = spark.readStream.options(**ANY_FILE_AGE, **options)
         rows = self._load(spark, reader, _without(schema, folders))
-        root = join_path(root_folder(spark, self.path), *"*" * own_levels)
-        return self._with_origin(rows, root, folders)
+        path = _own_path(root_folder(spark, self.path))
+        return self._with_origin(rows, unclaimed(path) if claimed else path, folders)
 
     @property
     def _settings(self) -> dict[str, str]:
@@ -101,6 +106,9 @@ class FileSource:
             for key, value in given.items()
         }
 
+    def _as_binary(self, spark: SparkSession) -> DataFrame:
+        return spark.read.format("binaryFile").options(**self._settings).load(self.path)
+
     def _load(self, spark: SparkSession, reader: Reader, schema: StructType | None) -> DataFrame:
         settings = self._settings
         nulls_bad_values = schema and settings.get("mode", "permissive").lower() == "permissive"
@@ -136,8 +144,7 @@ class FileSource:
         values = {name: F.when(~F.col(REJECTED), column(name)) for name in schema.names}
         return lines.withColumn(REJECTED, broken).withColumns(values).drop(REJECTED)
 
-    def _with_origin(self, rows: DataFrame, root: str, folders: Mapping[str, str]) -> DataFrame:
-        path = path_below(root, unescaped(F.col(_URI)))
+    def _with_origin(self, rows: DataFrame, path: Column, folders: Mapping[str, str]) -> DataFrame:
         declared = {member.name: member.dataType for member in self.schema or []}
         added = {
             name: folder_value(path, F.lit(name)).try_cast(declared.get(name, kind))
@@ -175,6 +182,10 @@ def _with_uri(rows: DataFrame) -> DataFrame:
     return rows.withColumn(_URI, F.col("_metadata.file_path"))
 
 
+def _own_path(root: str) -> Column:
+    return path_below(root, unescaped(F.col(_URI)))
+
+
 def _names(files: DataFrame, root: str) -> DataFrame:
     return files.select(path_below(root, F.col("path")).alias("name"))
 
