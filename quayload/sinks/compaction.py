@@ -35,14 +35,17 @@ def compact(spark: SparkSession, table: Table, target_bytes: int = TARGET_FILE_B
     layout = table.layout(spark)
     if layout is None or not layout.is_plain_files:
         raise UnsafeWrite(f"{table.location} holds no table of plain files to compact")
-    counts = file_counts(spark, table).withColumn("needed", F.ceil(F.col("bytes") / target_bytes))
-    crowded = counts.where((F.col("needed") > 0) & (F.col("files") >= 2 * F.col("needed")))
-    done, pending = 0, crowded
-    while folders := pending.orderBy("folder").take(PARTITIONS_PER_PASS):
-        table.replace_partitions(_dealt_to_files(spark, table, folders), arranged=True)
+    needed = F.ceil(F.col("bytes") / target_bytes)
+    is_crowded = (needed > 0) & (F.col("files") >= 2 * needed)
+    done, is_pending = 0, F.lit(True)
+    while True:
+        due = file_counts(spark, table).where(is_crowded & is_pending).withColumn("needed", needed)
+        if folders := due.orderBy("folder").take(PARTITIONS_PER_PASS):
+            table.replace_partitions(_dealt_to_files(spark, table, folders), arranged=True)
         done += len(folders)
-        pending = crowded.where(F.col("folder") > folders[-1].folder)
-    return done
+        if len(folders) < PARTITIONS_PER_PASS:
+            return done
+        is_pending = F.col("folder") > folders[-1].folder
 
 
 def _dealt_to_files(spark: SparkSession, table: Table, folders: Sequence[Row]) -> DataFrame:
