@@ -122,10 +122,11 @@ class Table:
         self.recover(spark)
         self.create(spark, stream.schema)
         storage, stored = Storage(spark), self.layout(spark)
+        stream_log = join_path(self.data_path, _STREAM_LOG)
         has_begun = storage.children(join_path(self.checkpoint_path, "offsets"))
-        has_log = storage.exists(join_path(self.data_path, _STREAM_LOG))
-        has_files = any(map(holds_data, storage.children(self.data_path)))
-        if stored.is_plain_files and has_files and not (has_begun and has_log):
+        is_used = any(map(holds_data, storage.children(self.data_path)))
+        is_foreign = not (has_begun and storage.exists(stream_log))
+        if stored.is_plain_files and is_foreign and (is_used or storage.children(stream_log)):
             raise UnsafeWrite(f"{self.data_path} holds files that this stream did not write")
         self._require_own_name(spark)
         self._register(spark, stored)
