@@ -34,7 +34,12 @@ from quayload.sources.rest import Fetcher, replay_client
 
 # Answers each request from its own recording, so nothing goes over the network.
 REPLAY = Fetcher(
-    replay_client, context=("status", "body"), secret_params=("key",), threads=1, retries=0
+    replay_client,
+    context=("status", "body"),
+    secret_params=("key",),
+    exact_case=True,
+    threads=1,
+    retries=0,
 )
 
 ENDPOINTS = ("current", "history", "forecast", "search")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import sys
 import time
 import urllib.error
@@ -88,6 +89,8 @@ class Fetcher:
         params, headers: Added to every request, so that a key need not be in the request table.
         context: Columns of the request table to show to the client.
         secret_params: Names of the parameters that must never be stored, in any case.
+        exact_case: Let ``query_text`` show names that differ from those just in case, for a service
+            to which they are other parameters.
         tasks: How many tasks send at once; by default one per core.
         threads: Requests in flight per task. The service sees at most tasks times threads.
         requests_per_task: About as many are sent again if a task is lost.
@@ -100,6 +103,7 @@ class Fetcher:
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     context: tuple[str, ...] = ()
     secret_params: tuple[str, ...] = SECRET_PARAMS
+    exact_case: bool = False
     tasks: int | None = None
     threads: int = 4
     requests_per_task: int = 2000
@@ -157,9 +161,10 @@ class Fetcher:
 
     def _query_text(self, params: Column) -> Column:
         """Secrets are left out before they become literals, which query plans would show."""
-        secrets = [name.lower() for name in self.secret_params]
-        common = {name: self.params[name] for name in self.params if name.lower() not in secrets}
-        own = F.map_filter(params, lambda name, _: ~F.lower(name).isin(secrets))
+        names = "|".join(map(re.escape, self.secret_params))
+        secret = f"^(?:{names})$" if self.exact_case else f"(?iu)^(?:{names})$"
+        common = {name: self.params[name] for name in self.params if not re.match(secret, name)}
+        own = F.map_filter(params, lambda name, _: ~name.rlike(secret))
         pairs = F.sort_array(F.map_entries(_with_defaults(own, common)))
         return F.array_join(F.transform(pairs, lambda p: F.concat_ws("=", p.key, p.value)), "&")
 
