@@ -109,6 +109,9 @@ class _LineReader(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def close(self) -> None:
+        """A tag or comment that never ends shows nothing. The base class may take it for text."""
+        if re.match("<[A-Za-z/!?]", self.rawdata):
+            self.reset()
         super().close()
         self._end_line()
 

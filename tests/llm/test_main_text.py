@@ -57,8 +57,10 @@ def test_aligned_lines_are_a_longest_common_subsequence(lines, others):
         ("<header>h</header>x<article><header><h1>t</h1></header><p>body</article>", ["t", "body"]),
         (f"<article>teaser</article><p>{'long ' * 20}", ["teaser", ("long " * 20).strip()]),
         ("<div>" * 5000 + "deep" + "</span>" * 5000, ["deep"]),
+        ("<p>cut off" + "<a href=" * 5000, ["cut off"]),
+        ("<p>1 < 2<div>***</div><!-- <p>open", ["1 < 2", "***"]),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_markup_gives_lines_and_marks_furniture(markup, expected):
     lines, roles = page_lines(markup)
