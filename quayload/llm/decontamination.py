@@ -79,24 +79,23 @@ def drop_contaminated(
 
 def _matches_by_key(docs: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFrame:
     texts, found = keyed_texts(docs).drop("doc_id"), []
-    for items in _blocks(benchmark, tiling.block_bytes):
-        index = docs.sparkSession.sparkContext.broadcast(_SeedIndex(items, tiling))
-        found.append(stored(map_rows(texts, _match_items, _MATCHES, index)))
-        index.destroy()
-    matches = F.array_sort(F.collect_set(F.struct("item_id", "coverage", "tiles")))
-    return reduce(DataFrame.union, found).groupBy("key").agg(matches.alias("matches"))
+    with Scratch() as scratch:
+        for items in _blocks(benchmark, tiling.block_bytes, scratch):
+            index = docs.sparkSession.sparkContext.broadcast(_SeedIndex(items, tiling))
+            found.append(scratch.store(map_rows(texts, _match_items, _MATCHES, index)))
+            index.destroy()
+        matches = F.array_sort(F.collect_set(F.struct("item_id", "coverage", "tiles")))
+        return stored(reduce(DataFrame.union, found).groupBy("key").agg(matches.alias("matches")))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list]:
+def _blocks(benchmark: DataFrame, block_bytes: int, scratch: Scratch) -> Iterator[list]:
     """The distinct items, one block of measured size at a time."""
     items = benchmark.select(F.col("item_id").cast("long"), text_bytes().alias("text"))
-    with Scratch() as scratch:
-        items = scratch.store(items.distinct())
-        size = items.agg(F.sum(F.length("text") + _BYTES_PER_ITEM)).first()[0] or 0
-        blocks = size // block_bytes + 1
-        for block in range(blocks):
-            is_due = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
-            yield items.where(is_due).collect()
+    items = scratch.store(items.distinct())
+    size = items.agg(F.sum(F.length("text") + _BYTES_PER_ITEM)).first()[0] or 0
+    blocks = size // block_bytes + 1
+    for block in range(blocks):
+        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
 
 
 def _tokens(texts: Sequence[bytes]) -> Spans:
