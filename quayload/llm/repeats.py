@@ -90,7 +90,8 @@ def _with_spans(docs: DataFrame, name: str, min_length: int, max_segments: int)
     with Scratch() as scratch:
         found = _Search(_coverage, min_length, max_segments, scratch).in_corpus(keyed_texts(docs))
         schema = f"key binary, {name} {_SPANS}"
-        spans = stored(map_groups(found.drop("repeat_id"), ["key", "start"], _merge_spans, schema))
+        ranges = found.groupBy("key", "start").agg(F.max("length").alias("length"))
+        spans = stored(map_groups(ranges, ["key", "start"], _merge_spans, schema))
     return with_finding(docs, spans, name).withColumn(name, F.coalesce(name, F.array()))
 
 
