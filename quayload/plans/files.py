@@ -131,8 +131,8 @@ class FileLoad:
 class FileStream:
     """Appends files to a table as they arrive.
 
-    Spark knows a file by its path alone. So with an archive, arrivals are first claimed: moved under
-    new names to ``<archive>/claimed``, which is what Spark reads. A delivery may then reuse a
+    Spark knows a file by its path alone. So with an archive, arrivals are first claimed: moved
+    under new names to ``<archive>/claimed``, which is what Spark reads. A delivery may then reuse a
     name. Spark moves a batch's files on to ``<archive>/landed`` during the next batch.
 
     Without an archive files stay where they are, and one that is replaced raises `ReusedName`.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -35,6 +36,7 @@ def compact(spark: SparkSession, table: Table, target_bytes: int = TARGET_FILE_B
     layout = table.layout(spark)
     if layout is None or not layout.is_plain_files:
         raise UnsafeWrite(f"{table.location} holds no table of plain files to compact")
+    table = replace(table, format=layout.format, partition_by=layout.partition_by)
     needed = F.ceil(F.col("bytes") / target_bytes)
     is_crowded = (needed > 0) & (F.col("files") >= 2 * needed)
     done, is_pending = 0, F.lit(True)

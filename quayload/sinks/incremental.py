@@ -93,7 +93,9 @@ def marks_of(spark: SparkSession, table: Table | TableName, cursors: StructType)
 
     Like `Table.read`, it refuses a table in which a load is only half landed.
     """
-    if isinstance(table, TableName) and (data_path := table.location(spark)):
+    if isinstance(table, Table):
+        table.require_whole(spark)
+    elif data_path := table.location(spark):
         Table(posixpath.dirname(data_path)).require_whole(spark)
     rows = table.read(spark) if table.exists(spark) else no_rows(spark, cursors)
     return rows.agg(*[F.max(column(name)).alias(name) for name in cursors.names])

@@ -37,7 +37,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def root_folder(spark: SparkSession, path: str) -> str:
-    """The folder that a path names, or else the one that holds its file or the start of its glob."""
+    """The folder that a path names, or the one that holds its file or the start of its glob."""
     storage = Storage(spark)
     levels = storage.qualify(path).split("/")
     fixed = "/".join(takewhile(lambda level: not re.search(r"[*?\[{]", level), levels))
