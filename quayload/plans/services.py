@@ -106,7 +106,9 @@ class Calls:
         if not tries:
             return new
         good = stored_answers(spark, folder, new.schema).where(succeeded())
-        return good.union(new.where(~succeeded()))
+        if not self.send_once:
+            good = good.join(fetcher.request_keys(calls, self.keep), "request_key", "left_semi")
+        return good.unionByName(new.where(~succeeded()))
 
 
 @dataclass(frozen=True)

@@ -134,18 +134,23 @@ class Fetcher:
             answers.write.parquet(path, "append" if wave else "error")
         return stored_answers(spark, path, answers.schema)
 
+    def request_keys(self, requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The ``request_key`` under which `fetch` stores the answer to each request."""
+        return self._outgoing(requests, keep).select("request_key")
+
     def _outgoing(self, requests: DataFrame, keep: Sequence[str]) -> DataFrame:
         params, headers = _as_map(requests, "params"), _as_map(requests, "headers")
         request = F.struct(
             "url", params.alias("params"), headers.alias("headers"), *map(column, self.context)
         )
-        identity = [name for name in requests.columns if name in (*keep, *_REQUEST_COLUMNS)]
+        query_text = self._query_text(params).alias("query_text")
+        own = [column(name) for name in requests.columns if name in (*keep, *_REQUEST_COLUMNS)]
         return requests.select(
             *[column(name) for name in keep if name != "url"],
             redacted(F.col("url"), self.secret_params).alias("url"),
-            self._query_text(params).alias("query_text"),
+            query_text,
             F.size(_with_defaults(headers, dict.fromkeys(self.headers, ""))).alias("header_count"),
-            F.unhex(F.sha2(F.to_json(F.struct(*map(column, identity))), 256)).alias("request_key"),
+            F.unhex(F.sha2(F.to_json(F.struct(*own, query_text)), 256)).alias("request_key"),
             request.alias("_request"),
         )
 

@@ -172,6 +172,13 @@ def test_a_rerun_sends_only_the_unanswered_and_a_new_run_all(spark, job, service
         assert len(files_below(sent)) == requests
 
 
+def test_the_answer_of_a_failed_run_is_not_taken_for_other_parameters(spark, job, service):
+    with pytest.raises(SchemaMismatch):
+        run_job(spark, job(api_url=URL, params={"q": "Oslo"}, partition_by="absent"), service)
+    landed = run_job(spark, job(api_url=URL, params={"q": "Bonn"}), service).read(spark)
+    assert values_of(landed.select("town_en")) == ["Bonn", "Bonn"]
+
+
 def test_a_job_may_export_csv_without_table_or_schema(spark, job, service, table, tmp_path):
     export = tmp_path / "csv"
     settings = {"table_location": None, "table_schema": "", "export_path": str(export)}
