@@ -110,15 +110,19 @@ class _Search:
 
     def in_corpus(self, texts: DataFrame) -> DataFrame:
         texts = texts.where(F.length("text") >= self.window).select("key", "text")
-        sizes = self.window, max(self.window // 4, 1)
-        listed = map_rows(texts, _list_anchors, "key binary, anchors array<long>", *sizes)
-        listed = self.scratch.store(listed)
+        anchor_length = max(self.window // 4, 1)
+        suspects = texts.join(self._repeated_anchors(texts, anchor_length), "key")
+        return self._in_texts(suspects.withColumn("copies", F.lit(1)), anchor_length)
+
+    def _repeated_anchors(self, texts: DataFrame, anchor_length: int) -> DataFrame:
+        """For each text that has any, its anchors that occur more than once, as ``wanted``."""
+        store, schema = self.scratch.store, "key binary, anchors array<long>"
+        listed = store(map_rows(texts, _list_anchors, schema, self.window, anchor_length))
         uses = listed.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count()
-        repeated = self.scratch.store(uses.where("count > 1").select("anchor"))
+        repeated = store(uses.where("count > 1").select("anchor"))
         owners = listed.select("key", F.explode(F.array_distinct("anchors")).alias("anchor"))
-        wanted = owners.join(repeated, "anchor").groupBy("key")
-        wanted = wanted.agg(F.collect_set("anchor").alias("wanted"), F.lit(1).alias("copies"))
-        return self._in_texts(texts.join(self.scratch.store(wanted), "key"), sizes[1])
+        by_text = owners.join(repeated, "anchor").groupBy("key")
+        return store(by_text.agg(F.collect_set("anchor").alias("wanted")))
 
     def _in_texts(self, texts: DataFrame, anchor_length: int) -> DataFrame:
         """Search the segments around the ``wanted`` anchors of each text; if null, around all."""
@@ -133,6 +137,7 @@ class _Search:
         )
 
     def _in_segments(self, segments: DataFrame, anchor_length: int) -> DataFrame:
+        """Scan each anchor's segments or, if they are too many, search them as texts in turn."""
         variety = segments.groupBy("anchor").agg(F.count_distinct("key").alias("variety"))
         crowded = self.scratch.store(variety.where(F.col("variety") > self.max_segments))
         if anchor_length == self.window or crowded.isEmpty():
