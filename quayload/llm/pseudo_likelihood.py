@@ -6,8 +6,11 @@ is the sum of these log-probabilities (Salazar et al., "Masked Language Model Sc
 The softmax is factored to keep this affordable for every word of a corpus. The network predicts a
 class, and corpus counts share a class out among its words. The most frequent words are classes of
 their own. Any other falls into the class of its shape: its capital, if any, and its last character.
-Words that are too rare to count share their class's remainder by how likely their bytes are, so the
-model is a distribution over all possible words.
+Words that the corpus has at most once share their class's remainder by how likely their bytes are,
+so the model is a distribution over all possible words.
+
+Every other word has its own count, however many there are. The most frequent are broadcast. The
+rest stay in a table that grows with the corpus, and are joined to the documents that use them.
 """
 
 from __future__ import annotations
@@ -20,12 +23,12 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayload.llm.hashing import HashTable
-from quayload.llm.rows import doc_id, text_bytes
-from quayload.llm.scratch import Scratch
+from quayload.llm.rows import doc_id, literal, text_bytes
+from quayload.llm.scratch import Scratch, stored
 from quayload.llm.tasks import Rows, in_chunks, map_rows, summarise
 from quayload.llm.window_network import WindowNetwork
 from quayload.llm.words import WHITE_SPACE, Spans, split_words
@@ -40,28 +43,38 @@ _ENDING_OF_BYTE = np.array(
 # Network inputs: the shapes, the edge of a text, then the frequent words.
 _EDGE, _FIRST_WORD = _SHAPES, _SHAPES + 1
 _CHUNKS_PER_TALLY = 32
+_DRAFT_SCORES = (
+    "doc_id long, n_words long, draft double, "
+    "code array<long>, uses array<long>, spelt array<double>"
+)
 
 
 @dataclass(frozen=True)
 class ModelSize:
-    """The bounds of a model, none of which depends on the corpus.
+    """The bounds of what a task holds of a model, none of which depends on the corpus.
 
-    Of the most frequent words, ``counted_words`` have their own count, ``embedded_words`` their own
-    embedding and ``class_words`` their own class. The network sees ``reach`` words each way.
+    Of the most frequent words, ``embedded_words`` have their own embedding and ``class_words``
+    their own class. The network sees ``reach`` words each way. The counts of ``broadcast_words``
+    are sent to every task; scores do not depend on how many.
     """
 
-    counted_words: int = 1 << 17
+    broadcast_words: int = 1 << 17
     embedded_words: int = 2048
     class_words: int = 32
     reach: int = 2
     embedding: int = 12
     hidden: int = 32
 
+    def __post_init__(self):
+        if self.broadcast_words < max(self.embedded_words, self.class_words):
+            raise ValueError("words with their own embedding or class must be broadcast")
+
 
 class Examples(NamedTuple):
-    """For every word: its neighbours, its class, and its entry in `Vocabulary.shares`."""
+    """For every word: its code, its neighbours, its class, and its entry in `Vocabulary.shares`."""
 
     words: Spans
+    codes: np.ndarray
     contexts: np.ndarray
     classes: np.ndarray
     entries: np.ndarray
@@ -69,7 +82,7 @@ class Examples(NamedTuple):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The counted words by rank, with log-probabilities.
+    """The broadcast words by rank, with log-probabilities.
 
     ``shares`` has that of all uncounted words within each shape, then that of each rank within its
     class. ``spelling`` has that of each byte, where white space stands for the end of a word.
@@ -94,11 +107,11 @@ class Vocabulary:
         inputs[places] = own_or_shape(size.embedded_words, _FIRST_WORD)
         steps = [step for step in range(-size.reach, size.reach + 1) if step]
         contexts = np.stack([inputs[places + step] for step in steps], axis=1)
-        entries = own_or_shape(size.counted_words, _SHAPES)
-        return Examples(words, contexts, own_or_shape(size.class_words, _SHAPES), entries)
+        entries = own_or_shape(size.broadcast_words, _SHAPES)
+        return Examples(words, codes, contexts, own_or_shape(size.class_words, _SHAPES), entries)
 
     def within_class(self, examples: Examples) -> np.ndarray:
-        """The log-probability of each word, given its class."""
+        """The log-probability of each word, given its class. Words without a rank are spelt."""
         words = examples.words
         spelt = np.cumsum(self.spelling.take(np.frombuffer(words.data, np.uint8)))
         own_bytes = spelt[words.ends] - spelt[words.starts - 1]
@@ -106,13 +119,18 @@ class Vocabulary:
 
 
 class MaskedModel(NamedTuple):
-    """A trained model: about 4 MB at the default size."""
+    """A trained model. Tasks get its first two parts, about 4 MB at the default size.
+
+    ``rare_words`` is a stored table of the counted words beyond the vocabulary: each one's ``code``
+    and its ``share``, the log-probability within its class.
+    """
 
     vocabulary: Vocabulary
     network: WindowNetwork
+    rare_words: DataFrame
 
     def log_probabilities(self, texts: Sequence[bytes]) -> list[np.ndarray]:
-        """For each text, that of every word given its neighbours."""
+        """Look into a few texts word by word, without Spark. The ``rare_words`` are then spelt."""
         examples = self.vocabulary.examples(texts)
         of_classes = self.network.log_probabilities(examples.contexts, examples.classes)
         return examples.words.by_text(of_classes + self.vocabulary.within_class(examples))
@@ -131,7 +149,7 @@ def train_masked_model(
     A model learns whatever junk is common in its corpus. To rank by quality, train on clean text.
     """
     context, texts = docs.sparkSession.sparkContext, _texts(docs)
-    vocabulary = _count_vocabulary(texts.select("text"), size)
+    vocabulary, rare_words = _count_vocabulary(texts.select("text"), size)
     network = WindowNetwork.untrained(
         inputs=_FIRST_WORD + size.embedded_words,
         classes=_SHAPES + size.class_words,
@@ -146,7 +164,7 @@ def train_masked_model(
         if words:
             network = replace(network, state=(state / words).astype(np.float32))
     shared.destroy()
-    return MaskedModel(vocabulary, network)
+    return MaskedModel(vocabulary, network, rare_words)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -156,9 +174,16 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     wordless text has 0 and no perplexity, and a perplexity too large for a double is infinite. Rows
     are scored one by one, whatever their ids. Other columns are ignored, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = "doc_id long, n_words long, log_likelihood double"
-    scores = map_rows(_texts(docs), _score, schema, shared)
+    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.network))
+    with Scratch() as scratch:
+        drafts = map_rows(_texts(docs), _draft_scores, _DRAFT_SCORES, shared)
+        drafts = scratch.store(drafts.withColumn("serial", F.monotonically_increasing_id()))
+        shared.destroy()
+        spelt = drafts.select("serial", F.inline(F.arrays_zip("code", "uses", "spelt")))
+        gain = F.sum(F.col("uses") * (F.col("share") - F.col("spelt"))).alias("gain")
+        gains = spelt.join(model.rare_words, "code").groupBy("serial").agg(gain)
+        total = (F.col("draft") + F.coalesce("gain", F.lit(0.0))).alias("log_likelihood")
+        scores = stored(drafts.join(gains, "serial", "left").select("doc_id", "n_words", total))
     return scores.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
 
 
@@ -166,30 +191,52 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id(), text_bytes().alias("text"))
 
 
-def _count_vocabulary(texts: DataFrame, size: ModelSize) -> Vocabulary:
-    """A word that occurs once is not counted, or it would be predicted from itself."""
+def _count_vocabulary(texts: DataFrame, size: ModelSize) -> tuple[Vocabulary, DataFrame]:
+    """The frequent and the rare words. One seen once is neither, as it would predict itself."""
     tallies = map_rows(texts, _tally, "is_word boolean, code array<long>, uses array<long>")
     counts = tallies.select("is_word", F.inline(F.arrays_zip("code", "uses")))
     with Scratch() as scratch:
         counts = scratch.store(counts.groupBy("is_word", "code").agg(F.sum("uses").alias("uses")))
-        repeated = counts.where("is_word AND uses > 1").orderBy(F.desc("uses"), "code")
-        frequent = repeated.limit(size.counted_words).toArrow()
-        kind = F.when(F.col("is_word"), F.pmod("code", F.lit(_SHAPES))).otherwise(F.col("code"))
-        # Every shape and byte is given one more use, so that none is impossible.
-        shape_uses, byte_uses = np.ones(_SHAPES), np.ones(256)
-        for is_word, code, uses in counts.groupBy("is_word", kind).sum("uses").collect():
-            (shape_uses if is_word else byte_uses)[code] += uses
-
-    codes, uses = frequent["code"].to_numpy().view(np.uint64), frequent["uses"].to_numpy()
-    shapes, alone = (codes % _SHAPES).astype(np.int64), slice(size.class_words)
-    class_uses = shape_uses - np.bincount(shapes[alone], uses[alone], _SHAPES)
-    uncounted = (shape_uses - np.bincount(shapes, uses, _SHAPES)) / class_uses
+        shape_uses, single_uses, byte_uses = _totals(counts)
+        repeated = counts.where("is_word AND uses > 1")
+        frequent = repeated.orderBy(F.desc("uses"), "code").limit(size.broadcast_words)
+        ranked = frequent.toArrow()
+        codes, uses = ranked["code"].to_numpy().view(np.uint64), ranked["uses"].to_numpy()
+        shapes, alone = (codes % _SHAPES).astype(np.int64), slice(size.class_words)
+        class_uses = shape_uses - np.bincount(shapes[alone], uses[alone], _SHAPES)
+
+        of_class = literal(class_uses.tolist(), "array<double>")[_shape_of_code()]
+        rare = repeated.join(frequent, "code", "left_anti")
+        rare = stored(rare.select("code", F.ln(F.col("uses") / of_class).alias("share")))
+
     counted = uses / class_uses[shapes]
     counted[alone] = 1
+    shares = np.concatenate([single_uses / class_uses, counted])
     spelling = byte_uses / byte_uses.sum()
     spelling[list(WHITE_SPACE)] = spelling[list(WHITE_SPACE)].sum()
     ranks = HashTable.of(codes, np.arange(len(codes)))
-    return Vocabulary(size, ranks, np.log(np.concatenate([uncounted, counted])), np.log(spelling))
+    return Vocabulary(size, ranks, np.log(shares), np.log(spelling)), rare
+
+
+def _totals(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The uses of each shape, of its words that occur once, and of each byte.
+
+    All are given one more use, so that none is impossible.
+    """
+    kind = F.when(F.col("is_word"), _shape_of_code()).otherwise(F.col("code"))
+    totals = counts.groupBy("is_word", kind).agg(F.sum("uses"), F.count_if(F.col("uses") == 1))
+    shape_uses, single_uses, byte_uses = np.ones(_SHAPES), np.ones(_SHAPES), np.ones(256)
+    for is_word, code, uses, singles in totals.collect():
+        if is_word:
+            shape_uses[code] += uses
+            single_uses[code] += singles
+        else:
+            byte_uses[code] += uses
+    return shape_uses, single_uses, byte_uses
+
+
+def _shape_of_code() -> Column:
+    return F.pmod("code", F.lit(_SHAPES)).cast("int")
 
 
 def _word_codes(words: Spans) -> np.ndarray:
@@ -224,7 +271,14 @@ def _add_copies(one: tuple, other: tuple) -> tuple[int, np.ndarray]:
     return one[0] + other[0], one[1] + other[1]
 
 
-def _score(rows: Rows, model: Broadcast) -> Rows:
+def _draft_scores(rows: Rows, shared: Broadcast) -> Rows:
+    """Each text's score if all words without a rank are spelt, and the distinct ones of them."""
+    vocabulary, network = shared.value
     for chunk in in_chunks(rows):
-        for row, own in zip(chunk, model.value.log_probabilities([row.text for row in chunk])):
-            yield row.doc_id, len(own), float(own.sum())
+        examples = vocabulary.examples([row.text for row in chunk])
+        within = vocabulary.within_class(examples)
+        scores = network.log_probabilities(examples.contexts, examples.classes) + within
+        per_word = scores, within, examples.codes.view(np.int64), examples.entries < _SHAPES
+        for row, own, shares, codes, is_spelt in zip(chunk, *map(examples.words.by_text, per_word)):
+            spelt, first, uses = np.unique(codes[is_spelt], return_index=True, return_counts=True)
+            yield row.doc_id, len(own), float(own.sum()), spelt, uses, shares[is_spelt][first]

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -13,6 +14,7 @@ from quayload.llm.pseudo_likelihood import ModelSize, score_documents, train_mas
 from quayload.llm.quality import keep_quality
 from quayload.llm.scratch import stored
 from quayload.llm.window_network import WindowNetwork
+from tests.llm import samples
 from tests.llm.samples import documents
 from tests.support import assert_matches_sql, data_folder, rows_of
 
@@ -77,6 +79,26 @@ def test_odd_rows_score_the_sum_over_their_own_words(spark, model):
     assert scores[4][1] == len(long) and scores[4][3] < 5
 
 
+def test_words_beyond_the_broadcast_table_score_as_if_they_were_in_it(spark):
+    pick, lexicon = random.Random(0), samples.words("lexicon", 600)
+    texts = [" ".join(pick.choices(lexicon, k=60)) for _ in range(30)]
+    odd_rows = [(None, texts[0]), (1, texts[1]), (2, texts[3]), (40, None), (41, "")]
+    docs = documents(spark, [*enumerate(texts), *odd_rows], "serial", "share").coalesce(1)
+    size = ModelSize(embedded_words=16, class_words=4)
+    whole, split = (train_masked_model(docs, replace(size, broadcast_words=n)) for n in (600, 16))
+
+    uses = Counter(word for _, text, *_ in rows_of(docs) for word in (text or "").split())
+    assert whole.rare_words.isEmpty()
+    assert split.rare_words.count() == sum(count > 1 for count in uses.values()) - 16
+    expected = rows_of(score_documents(docs, whole))
+    assert rows_of(score_documents(docs, split)) == [pytest.approx(row) for row in expected]
+
+
+def test_an_embedded_word_must_be_broadcast():
+    with pytest.raises(ValueError, match="broadcast"):
+        ModelSize(broadcast_words=10)
+
+
 def test_an_empty_corpus_gives_a_model_that_still_scores(spark):
     untrained = train_masked_model(documents(spark, []))
     assert score_documents(documents(spark, []), untrained).isEmpty()
