@@ -4,7 +4,8 @@ A document is hashed into one of some thousand slots, and only the map says whic
 belongs to. Rebalancing edits the map, so just the slots that change owner have to move.
 
 Equal texts share a slot, which keeps copies from straddling a held-out shard. The exception is a
-text whose copies would fill more than half a shard: those are hashed with their ids.
+text whose copies would fill more than half a shard: those are hashed with their ids, and where
+even the id is repeated in bulk, with a number for each copy.
 
 Everything that touches documents is a Spark SQL expression.
 """
@@ -12,29 +13,36 @@ Everything that touches documents is a Spark SQL expression.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayload.llm.rows import doc_id, literal, numbered, spare_name, text_or_empty
-from quayload.llm.scratch import Scratch
+from quayload.llm.scratch import Scratch, stored
 from quayload.storage import NewFolder, Storage, join_path
 
 RECORD_OVERHEAD = 16
 _STRIPES_PER_SHARD = 1024
+# Copies are numbered in stripes of at most 2 ** 20 consecutive rows of one task.
+_STRIPE_BITS = 20
 
 
 @dataclass(frozen=True)
 class SlotMap:
-    """The shard and the measured bytes of each slot, and the hashes of the spread texts."""
+    """The shard and the measured bytes of each slot, and the hashes of what is too heavy for one.
+
+    ``spread_texts`` fill over half a shard each, so there are fewer than two per shard. The copies
+    of each of the ``repeated_rows`` outweigh a mean slot, so there are fewer than slots.
+    """
 
     version: int
     shards: int
     owners: list[int]
     sizes: list[int]
     spread_texts: list[int]
+    repeated_rows: list[int] = field(default_factory=list)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> SlotMap | None:
@@ -91,13 +99,17 @@ def plan_shards(
         records = scratch.store(records)
         total = records.agg(F.sum("size")).first()[0] or 0
         texts = records.groupBy("text_hash").agg(F.sum("size").alias("size"))
-        heavy = texts.where(F.col("size") > total // (2 * shards))
-        spread = sorted(row.text_hash for row in heavy.collect())
-        slot = _slot(F.col("text_hash"), spread, len(owners))
+        spread = _heavier_than(texts, total // (2 * shards))
+        rows = records.groupBy(_row_hash("text_hash")).agg(
+            F.sum("size").alias("size"), F.count("*").alias("copies")
+        )
+        repeated = _heavier_than(rows.where("copies > 1"), total // len(owners))
+        records = _with_copy_numbers(records, "copy", "text_hash", repeated, scratch.store)
+        slot = _slot("text_hash", "copy", spread, len(owners))
         measured = dict(records.groupBy(slot).agg(F.sum("size")).collect())
     sizes = [measured.get(slot, 0) for slot in range(len(owners))]
     owners = _balanced(owners, sizes, shards, tolerance * total / shards)
-    return SlotMap(earlier.version + 1 if earlier else 1, shards, owners, sizes, spread)
+    return SlotMap(earlier.version + 1 if earlier else 1, shards, owners, sizes, spread, repeated)
 
 
 def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
@@ -107,20 +119,21 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
     so they shuffle a shard and do not depend on how the input is partitioned.
 
     A null text counts as empty, and a text is never split, however long. A null id is hashed like
-    any other. Repeated rows share a slot and get consecutive positions. Other columns are kept,
-    unless they have one of the four new names, and no rows give no rows.
+    any other. Repeated rows each get a place; which copy gets which is open. Other columns are
+    kept, unless they have one of the four new names, and no rows give no rows.
     """
-    text_hash = spare_name(docs, "text_hash")
-    slot = _slot(F.col(text_hash), slot_map.spread_texts, len(slot_map.owners))
-    slotted = docs.withColumns({text_hash: _text_hash(), "size": _size()})
-    slotted = slotted.withColumn("virtual_slot", slot)
+    text_hash, copy = spare_name(docs, "text_hash"), spare_name(docs, "copy")
+    sized = docs.withColumns({text_hash: _text_hash(), "size": _size()})
+    sized = _with_copy_numbers(sized, copy, text_hash, slot_map.repeated_rows, stored)
+    slot = _slot(text_hash, copy, slot_map.spread_texts, len(slot_map.owners))
+    slotted = sized.withColumn("virtual_slot", slot)
     # Never null; saying so spares the join below a filter that would hash each text again.
     shard = F.coalesce(literal(slot_map.owners, "array<int>")[F.col("virtual_slot")], F.lit(0))
-    stripe = F.pmod(F.xxhash64(doc_id(), text_hash), F.lit(_STRIPES_PER_SHARD))
+    stripe = F.pmod(F.xxhash64(doc_id(), text_hash, copy), F.lit(_STRIPES_PER_SHARD))
     placed = numbered(
         slotted.withColumn("shard", shard), "position", "shard", stripe, [text_hash, "doc_id"]
     )
-    return placed.drop(text_hash)
+    return placed.drop(text_hash, copy)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
@@ -141,8 +154,39 @@ def _size() -> Column:
     return F.octet_length(text_or_empty()).cast("long") + RECORD_OVERHEAD
 
 
-def _slot(text_hash: Column, spread: Sequence[int], slots: int) -> Column:
-    own = F.when(text_hash.isin(spread), F.xxhash64(text_hash, doc_id())).otherwise(text_hash)
+def _row_hash(text_hash: str, *more: str) -> Column:
+    """A null adds nothing to a hash, so a row without a copy number keeps its own."""
+    return F.xxhash64(text_hash, doc_id(), *more)
+
+
+def _heavier_than(groups: DataFrame, size: int) -> list[int]:
+    return sorted(group[0] for group in groups.where(F.col("size") > size).collect())
+
+
+def _with_copy_numbers(
+    rows: DataFrame,
+    name: str,
+    text_hash: str,
+    repeated: list[int],
+    store: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Add a column that counts the copies of each ``repeated`` row from 0; for others it is null.
+
+    Only the order of reading tells such copies apart, so they are stored to fix it.
+    """
+    if not repeated:
+        return rows.withColumn(name, F.lit(None).cast("long"))
+    row, serial = spare_name(rows, "row"), spare_name(rows, "serial")
+    hashed, is_repeated = rows.withColumn(row, _row_hash(text_hash)), F.col(row).isin(repeated)
+    copies = store(hashed.where(is_repeated).withColumn(serial, F.monotonically_increasing_id()))
+    copies = numbered(copies, name, row, F.shiftright(serial, _STRIPE_BITS), [serial])
+    others = hashed.where(~is_repeated)
+    return others.unionByName(copies, allowMissingColumns=True).drop(row, serial)
+
+
+def _slot(text_hash: str, copy: str, spread: Sequence[int], slots: int) -> Column:
+    text = F.col(text_hash)
+    own = F.when(text.isin(spread), _row_hash(text_hash, copy)).otherwise(text)
     return F.pmod(own, F.lit(slots)).cast("int")
 
 

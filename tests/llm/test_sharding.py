@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayload.llm import queries
 from quayload.llm.sharding import SlotMap, assign_shards, plan_shards, shard_documents, write_shards
-from tests.llm.samples import documents
+from tests.llm.samples import documents, with_extras
 from tests.support import data_folder, files_below, in_order, physical_plan, rows_of, run_sql
 
 
@@ -43,6 +43,19 @@ def test_shards_are_even_and_only_the_hot_text_is_spread(corpus):
     assert "Python" not in physical_plan(assigned) and "RDD" not in physical_plan(assigned)
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_rows_equal_in_id_and_text_are_spread_too(corpus, hot_id):
+    own_id = F.when(F.col("text").startswith("hot"), hot_id).otherwise(F.col("doc_id"))
+    docs = with_extras(corpus.withColumn("doc_id", own_id), "_copy", "_row", "_serial", "a.b")
+    slot_map = plan_shards(docs, 8)
+    assigned = assign_shards(docs, slot_map)
+    loads = loads_of(rows_of(assigned.select("shard", "position", "size")))
+    assert len(loads) == 8 and max(loads) < 1.001 * min(loads)
+    assert rows_of(assigned.drop("size", "virtual_slot", "shard", "position")) == rows_of(docs)
+    assert rows_of(assign_shards(docs.repartition(5), slot_map)) == rows_of(assigned)
+    assert "Python" not in physical_plan(assigned) and "RDD" not in physical_plan(assigned)
+
+
 def test_rebalancing_edits_the_map_and_keeps_earlier_versions(spark, corpus, tmp_path):
     folder = str(tmp_path / "maps")
     for shards in (8, 8, 9, 8):
