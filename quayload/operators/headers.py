@@ -21,7 +21,7 @@ from quayload.functions.delimited import (
     split_at,
 )
 from quayload.functions.names import clean_name, clean_name_values
-from quayload.operators.lines import file_columns
+from quayload.operators.lines import file_columns, one_row_per_line
 
 _FIRST_FILLED_LINE = r"(?:\A|[\r\n])([ \t]*+[^ \t\r\n][^\r\n]*+)"
 _INTEGER = r"\A[+-]?[0-9]+\z"
@@ -100,8 +100,7 @@ def _header_line() -> Column:
 def _headed_lines(files: DataFrame, header: Column) -> DataFrame:
     """Non-blank lines, the header at index 0, each with a value computed once for its file."""
     filled = F.filter(lines_of(F.col("file_content")), is_filled)
-    lines = F.posexplode(filled).alias("_line_index", "_line")
-    return files.withColumn("_header", header).select(*file_columns(files), "_header", lines)
+    return one_row_per_line(files.withColumn("_header", header), filled, "_line_index", "_line")
 
 
 def _fitting_types(text: Column) -> Column:

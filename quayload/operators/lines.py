@@ -1,7 +1,7 @@
 """Delimited files as numbered lines, for work that Spark's CSV reader cannot do.
 
 Input is one row per file with its text in ``file_content``, as `read_deliveries` gives it. Lines
-are split and parsed where the file is read, so nothing here shuffles them.
+are parsed where their file is read. Only those of large files are shuffled, to share out the work.
 """
 
 from __future__ import annotations
@@ -14,20 +14,35 @@ from quayload.functions.delimited import is_empty, is_filled, lines_of, parse_li
 from quayload.functions.evaluation import computed_once
 from quayload.functions.names import clean_name, column
 
+# A task parses so much of one file in a few seconds.
+LARGE_FILE_BYTES = 8 << 20
+
 
 def file_columns(files: DataFrame) -> list[Column]:
     """The columns that describe a file, which each of its lines inherits."""
     return [column(name) for name in files.columns if name != "file_content"]
 
 
+def one_row_per_line(files: DataFrame, lines: Column, index_name: str, line_name: str) -> DataFrame:
+    """The `file_columns`, and each element of a file's ``lines`` with its index from 0.
+
+    The lines of a file above `LARGE_FILE_BYTES` are dealt out to many tasks. Finding such files
+    takes a second scan, which spares the lines of all others a shuffle.
+    """
+    columns = *file_columns(files), F.posexplode(lines).alias(index_name, line_name)
+    is_large = F.octet_length("file_content") > LARGE_FILE_BYTES
+    dealt_out = files.where(is_large).select(*columns).repartition(index_name)
+    return files.where(~is_large).select(*columns).union(dealt_out)
+
+
 def parse_lines(files: DataFrame, schema: StructType, delimiter: str = ",") -> DataFrame:
     """One row per non-blank line of headerless files.
 
     Adds ``line_no``, which counts all lines from 1; ``raw_line``; and ``record``, a struct that
     holds what a file load would land.
     """
-    numbered = F.posexplode(lines_of(F.col("file_content"))).alias("line_no", "raw_line")
-    lines = files.select(*file_columns(files), numbered).where(is_filled(F.col("raw_line")))
+    numbered = one_row_per_line(files, lines_of(F.col("file_content")), "line_no", "raw_line")
+    lines = numbered.where(is_filled(F.col("raw_line")))
     record = computed_once(parse_line(F.col("raw_line"), schema, delimiter))
     line_no = F.col("line_no").cast("bigint") + 1
     return lines.withColumn("line_no", line_no).withColumn("record", record)

@@ -26,8 +26,8 @@ def land_or_quarantine(
     """Append each non-blank line of headerless files to exactly one of two tables.
 
     The quarantine gets ``file_id``, ``line_no``, ``reason``, ``bad_column`` and ``raw_line``. Each
-    write is a single pass with no shuffle and no cache, so the drop can be of any size. A failed
-    run that is repeated with the same ``run_id`` completes whichever write was missing.
+    write parses the files anew and caches nothing, so the drop can be of any size. A failed run
+    that is repeated with the same ``run_id`` completes whichever write was missing.
     """
     checked = check_lines(files.select("file_id", "file_content"), schema, delimiter)
     is_good = F.col("reason").isNull()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from contextlib import ExitStack
 from dataclasses import replace
 from pathlib import Path
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from quayload import FileSource
+from quayload.operators.headers import align_by_header, infer_field_types
+from quayload.operators.lines import parse_lines
 from quayload.operators.messages import decode_messages
 from quayload.operators.running import with_largest_before
 from quayload.operators.versions import latest_per_key
@@ -18,7 +21,7 @@ from quayload.plans.parts import Shape
 from quayload.session import default_settings, shared_folder
 from quayload.sinks.keyed import not_yet_landed
 from quayload.sources.topics import SavedTopics
-from tests.support import files_below, physical_plan, record, topic, values_of, write_files
+from tests.support import files_below, physical_plan, record, rows_of, topic, values_of, write_files
 
 
 @pytest.mark.parametrize("multi_line", [True, False])
@@ -66,6 +69,31 @@ def test_the_ordered_rows_of_one_key_are_spread_over_tasks(spark):
     assert sum(sizes) == 4095 and max(sizes) < 2048
 
 
+@pytest.fixture
+def uneven_files(spark, monkeypatch):
+    """A large file, a small one and one without content, all read by one task."""
+    monkeypatch.setattr("quayload.operators.lines.LARGE_FILE_BYTES", 100)
+    large = "n\r\n\n" + "\n".join(map(str, range(3, 1003)))
+    rows = [("large", large), ("small", "n\n2\n3"), ("none", None)]
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield spark.createDataFrame(rows, "file_name string, file_content string").coalesce(1)
+
+
+def test_a_large_file_is_parsed_by_several_tasks_and_keeps_its_line_numbers(uneven_files):
+    lines = parse_lines(uneven_files, DataType.fromDDL("n int"))
+    found = rows_of(lines.select("file_name", "line_no", "record.n", F.spark_partition_id()))
+    numbered = [(name, task) for name, line_no, value, task in found if line_no == value]
+    assert (len(found), len(numbered)) == (1004, 1002)
+    tasks = Counter(name for name, _ in set(numbered))
+    assert tasks["small"] == 1 and max(Counter(numbered).values()) < 500
+
+
+def test_the_dealt_out_lines_of_a_large_file_keep_their_header(uneven_files):
+    aligned = align_by_header(uneven_files, DataType.fromDDL("other int, n int"), "|")
+    assert values_of(aligned.select("n")) == [2, 3, *range(3, 1003)]
+    assert rows_of(infer_field_types(uneven_files, "|")) == [("n", 1, "int")]
+
+
 def test_a_hot_partition_is_written_by_several_tasks(spark, table):
     rows = spark.range(0, 40_000, numPartitions=4).withColumn("hot", F.col("id") > 9)
     with default_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
