@@ -20,6 +20,8 @@ from quayload.sources.listing import (
     folder_types,
     folder_value,
     listed_files,
+    open_as_binary,
+    open_files,
     path_below,
     root_folder,
     unescaped,
@@ -107,7 +109,8 @@ class FileSource:
         }
 
     def _as_binary(self, spark: SparkSession) -> DataFrame:
-        return spark.read.format("binaryFile").options(**self._settings).load(self.path)
+        reader = spark.read.format("binaryFile").options(**self._settings)
+        return open_files(spark, reader, self.path)
 
     def _load(self, spark: SparkSession, reader: Reader, schema: StructType | None) -> DataFrame:
         settings = self._settings
@@ -116,7 +119,7 @@ class FileSource:
             return self._csv_lines(spark, reader, schema)
         if nulls_bad_values and self.format == "json" and "encoding" not in settings:
             if settings["multiline"].lower() == "true":
-                return self._json_documents(reader, schema)
+                return self._json_documents(spark, reader, schema)
             return self._json_lines(spark, reader, schema)
         return self._open(spark, reader, schema)
 
@@ -124,17 +127,18 @@ class FileSource:
         reader = reader.format(provider(spark, self.format)).options(**self._settings)
         if schema and self.format != "text":
             reader = reader.schema(schema)
-        return _with_uri(reader.load(self.path))
+        return _with_uri(open_files(spark, reader, self.path))
 
     def _csv_lines(self, spark: SparkSession, reader: Reader, schema: StructType) -> DataFrame:
         lines = self._open(spark, reader, floats_as_text(schema))
         floats = float_fields(schema).items()
         return lines.withColumns({name: parse_float(column(name), kind) for name, kind in floats})
 
-    def _json_documents(self, reader: Reader, schema: StructType) -> DataFrame:
+    def _json_documents(self, spark: SparkSession, reader: Reader, schema: StructType) -> DataFrame:
         """Spark's own multi-line reader can pass off the start of a broken file as all of it."""
         settings, number = self._settings, self.number_column
-        files = _with_uri(reader.format("text").options(**settings, wholetext=True).load(self.path))
+        reader = reader.format("text").options(**settings, wholetext=True)
+        files = _with_uri(open_files(spark, reader, self.path))
         return parse_documents(files, "value", schema, number_column=number, options=settings)
 
     def _json_lines(self, spark: SparkSession, reader: Reader, schema: StructType) -> DataFrame:
@@ -164,7 +168,7 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     numbers or its digest. The id is derived from path and time, so a reused name gets a new one.
     """
     root = root_folder(spark, path)
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    files = open_as_binary(spark, path)
     filled = files.select(path_below(root, F.col("path")), "modificationTime", "content")
     # Spark gives no row for an empty file.
     empty = describe_files(_names(listed_files(files), root), root).where("size = 0")

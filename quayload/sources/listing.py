@@ -8,6 +8,8 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayload.session import tuned_for_small_files
+from quayload.sources.formats import Reader
 from quayload.storage import NULL_FOLDER, Storage
 
 _SCHEME_AND_AUTHORITY = r"^[^:/]+:(?://[^/]*)?"
@@ -15,6 +17,22 @@ _SCHEME_AND_AUTHORITY = r"^[^:/]+:(?://[^/]*)?"
 _FOLDER_TYPES = ("int", "bigint", "date")
 
 
+def open_files(spark: SparkSession, reader: Reader, path: str) -> DataFrame:
+    """Load a path, sharing its folders among one listing task per core.
+
+    Spark lists a path as soon as it is loaded, by default with one task per folder. In a tree of
+    small folders, the reports of those tasks far outweigh the file names that they bring back.
+    """
+    with tuned_for_small_files(spark):
+        return reader.load(path)
+
+
+def open_as_binary(spark: SparkSession, path: str) -> DataFrame:
+    """The files at any depth below a path, in Spark's ``binaryFile`` format."""
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True)
+    return open_files(spark, reader, path)
+
+
 def listed_files(rows: DataFrame) -> DataFrame:
     """The ``path`` of every file that rows are read from, empty ones included.
 
@@ -31,8 +49,7 @@ def listed_files(rows: DataFrame) -> DataFrame:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` and ``name`` of every file below a folder, which may be absent."""
     has_files = Storage(spark).exists(folder)
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True) if has_files else None
-    paths = listed_files(spark.range(0) if files is None else files)
+    paths = listed_files(open_as_binary(spark, folder) if has_files else spark.range(0))
     return paths.withColumn("name", F.substring_index("path", "/", -1))
 
 

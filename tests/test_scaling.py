@@ -18,11 +18,21 @@ from quayload.operators.messages import decode_messages
 from quayload.operators.running import with_largest_before
 from quayload.operators.versions import latest_per_key
 from quayload.plans.parts import Shape
-from quayload.session import default_settings, shared_folder
+from quayload.session import cores, default_settings, shared_folder
 from quayload.sinks.keyed import not_yet_landed
+from quayload.sources.files import read_deliveries
+from quayload.sources.listing import list_files
 from quayload.sources.topics import SavedTopics
 from tests.support import files_below, physical_plan, record, rows_of, topic, values_of, write_files
 
+TREE_READERS = {
+    "csv": lambda spark, inbox: FileSource(inbox, "csv", DataType.fromDDL("n int")).read(spark),
+    "json": lambda spark, inbox: FileSource(inbox, "json", DataType.fromDDL("n int")).read(spark),
+    "names": lambda spark, inbox: FileSource(inbox, "text").files(spark),
+    "deliveries": read_deliveries,
+    "listing": list_files,
+}
+
 
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_landing_files_needs_no_shuffle_and_no_python(spark, tmp_path, multi_line):
@@ -33,6 +43,21 @@ def test_landing_files_needs_no_shuffle_and_no_python(spark, tmp_path, multi_lin
     assert "Exchange" not in plan and "Python" not in plan and "Arrow" not in plan
 
 
+@pytest.mark.parametrize("reader", TREE_READERS)
+def test_a_tree_is_listed_by_one_task_per_core_rather_than_per_folder(spark, tmp_path, reader):
+    inbox = write_files(tmp_path, {f"day=1/batch_{n}/data": "{}" for n in range(100)})
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", inbox)
+    try:
+        rows = TREE_READERS[reader](spark, inbox)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows.count() == 100
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(inbox))
+    stages = [tracker.getStageInfo(max(job.stageIds)) for job in jobs]
+    assert max(stage.numTasks for stage in stages) == cores(spark)
+
+
 def test_decoding_reads_only_its_topics_and_columns(spark, tmp_path):
     topic(spark, [record({})]).write.parquet(str(tmp_path / "saved"))
     records = SavedTopics(str(tmp_path / "saved"), ("t",)).read(spark)
