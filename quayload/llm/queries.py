@@ -22,6 +22,7 @@ from quayload.llm.tokenizer import ByteLevelTokenizer
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 SHARDS = 40
+PASSAGE_WORDS = 51
 PLACEMENT = ("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
@@ -45,14 +46,22 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes or more, and a hash of the rest."""
+    """How much of each document lies in repeats of 400 bytes or more, and a hash of the rest.
+
+    The last two columns also count the repeats of over 50 words that are too short to be removed.
+    """
     size = F.length(text_bytes()).cast("long")
-    return mark_repeats(_documents(spark, data_dir)).select(
+    in_passages = F.aggregate(
+        "passage_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
+    )
+    return mark_repeats(_documents(spark, data_dir), min_words=PASSAGE_WORDS).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept_bytes")).alias("n_removed"),
         F.size("repeated_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        in_passages.alias("n_repeated_bytes"),
+        (F.size("passage_spans") > 0).alias("has_repeated_passage"),
     )
 
 

@@ -9,8 +9,9 @@ as the window has just one.
 
 from __future__ import annotations
 
+import struct
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 
@@ -23,6 +24,7 @@ from quayload.llm.scratch import Scratch, stored
 from quayload.llm.suffix_array import (
     LONGEST_WINDOW,
     Segment,
+    Window,
     cut_at_anchors,
     maximal_repeats,
     suffix_blocks,
@@ -47,23 +49,30 @@ def repeat_groups(docs: DataFrame, min_length: int = 400, max_segments: int = 10
     """
     texts = keyed_texts(docs)
     with Scratch() as scratch:
-        found = _Search(_occurrences, min_length, max_segments, scratch).in_corpus(texts)
+        found = _Search(_occurrences, Window(min_length), max_segments, scratch).in_corpus(texts)
         placed = found.distinct().join(texts.drop("text"), "key")
         return stored(placed.select("repeat_id", "length", "doc_id", "start"))
 
 
-def mark_repeats(docs: DataFrame, min_length: int = 400, max_segments: int = 1024) -> DataFrame:
+def mark_repeats(
+    docs: DataFrame, min_length: int = 400, max_segments: int = 1024, min_words: int | None = None
+) -> DataFrame:
     """Add ``repeated_spans``, maximal byte ranges in order, and the ``kept_bytes`` outside them.
 
     A byte is in a span if a string of ``min_length`` bytes covers it that also starts elsewhere, in
     any text or the same. That holds for the first occurrence too. A task holds ``max_segments``
     segments at a time; the result does not depend on it.
 
+    With ``min_words``, the same search also adds ``passage_spans``. They cover the repeated spans,
+    and every string of that many words that also starts elsewhere, however few bytes it has. Words
+    lie between ASCII white space, and such a string runs from the last byte of its first word to
+    the first byte of its last. The other two columns do not depend on ``min_words``.
+
     Null, empty and short texts have no spans, and long ones are searched whole. Ids play no part:
-    a repeated row repeats its text. Other columns are kept, unless they have one of the two new
-    names, and no rows give no rows.
+    a repeated row repeats its text. Other columns are kept, unless they have one of the new names,
+    and no rows give no rows.
     """
-    marked = _with_spans(docs, "repeated_spans", min_length, max_segments)
+    marked = _with_spans(docs, "repeated_spans", Window(min_length, min_words), max_segments)
     kept = F.array_join(_kept_parts(F.col("repeated_spans")), "")
     return marked.withColumn("kept_bytes", kept.cast("binary"))
 
@@ -81,36 +90,41 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, max_segments: int = 1
     spans, rest = spare_name(docs, "spans"), spare_name(docs, "rest")
     parts = F.transform(_kept_parts(F.col(spans)), whole_characters)
     remainder = computed_once(F.when(F.size(spans) > 0, F.array_join(parts, "")))
-    cut = _with_spans(docs, spans, min_length, max_segments).withColumn(rest, remainder)
+    cut = _with_spans(docs, spans, Window(min_length), max_segments).withColumn(rest, remainder)
     kept = cut.where(F.isnull(rest) | F.col(rest).rlike(r"\S"))
     return kept.withColumn("text", F.coalesce(rest, "text")).drop(spans, rest)
 
 
-def _with_spans(docs: DataFrame, name: str, min_length: int, max_segments: int) -> DataFrame:
+def _with_spans(docs: DataFrame, name: str, window: Window, max_segments: int) -> DataFrame:
     with Scratch() as scratch:
-        found = _Search(_coverage, min_length, max_segments, scratch).in_corpus(keyed_texts(docs))
-        schema = f"key binary, {name} {_SPANS}"
+        found = _Search(_coverage, window, max_segments, scratch).in_corpus(keyed_texts(docs))
+        schema = f"key binary, {name} struct<spans: {_SPANS}, passages: {_SPANS}>"
         ranges = found.groupBy("key", "start").agg(F.max("length").alias("length"))
-        spans = stored(map_groups(ranges, ["key", "start"], _merge_spans, schema))
-    return with_finding(docs, spans, name).withColumn(name, F.coalesce(name, F.array()))
+        spans = stored(map_groups(ranges, ["key", "start"], _merge_spans, schema, window))
+    columns = {name: F.coalesce(F.col(name)["spans"], F.array())}
+    if window.words:
+        columns["passage_spans"] = F.coalesce(F.col(name)["passages"], F.array())
+    return with_finding(docs, spans, name).withColumns(columns)
 
 
 @dataclass(frozen=True)
 class _Search:
     """Gives ``key``, ``start``, ``length`` and ``repeat_id`` for what ``report`` finds in texts."""
 
-    report: Callable[[Rows, int], Rows]
-    window: int
+    report: Callable[[Rows, Window], Rows]
+    window: Window
     max_segments: int
     scratch: Scratch
 
     def __post_init__(self):
-        if not 1 <= self.window <= LONGEST_WINDOW:
+        if not 1 <= self.window.length <= LONGEST_WINDOW:
             raise ValueError(f"min_length must be from 1 to {LONGEST_WINDOW}")
+        if self.window.words is not None and self.window.words < 3:
+            raise ValueError("min_words must be at least 3")
 
     def in_corpus(self, texts: DataFrame) -> DataFrame:
-        texts = texts.where(F.length("text") >= self.window).select("key", "text")
-        anchor_length = max(self.window // 4, 1)
+        texts = texts.where(F.length("text") >= self.window.fewest_bytes).select("key", "text")
+        anchor_length = max(self.window.length // 4, 1)
         suspects = texts.join(self._repeated_anchors(texts, anchor_length), "key")
         return self._in_texts(suspects.withColumn("copies", F.lit(1)), anchor_length)
 
@@ -140,11 +154,13 @@ class _Search:
         """Scan each anchor's segments or, if they are too many, search them as texts in turn."""
         variety = segments.groupBy("anchor").agg(F.count_distinct("key").alias("variety"))
         crowded = self.scratch.store(variety.where(F.col("variety") > self.max_segments))
-        if anchor_length == self.window or crowded.isEmpty():
+        if anchor_length == self.window.length or crowded.isEmpty():
             return self._scan(segments)
-        again = _distinct(segments.join(crowded, "anchor", "left_semi"))
+        # Cutting multiplies these rows, so Spark must not gather them in few tasks by their size.
+        tasks = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        again = _distinct(segments.join(crowded, "anchor", "left_semi")).repartition(tasks, "key")
         again = again.withColumn("wanted", F.lit(None).cast("array<long>"))
-        longer = self.window - (self.window - anchor_length) // _REFINEMENT
+        longer = self.window.length - (self.window.length - anchor_length) // _REFINEMENT
         settled = self._scan(segments.join(crowded, "anchor", "left_anti"))
         return settled.unionByName(self._in_texts(again, longer))
 
@@ -172,23 +188,33 @@ def _digest(content: bytes) -> bytes:
     return blake2b(content, digest_size=16).digest()
 
 
-def _with_cuts(rows: Rows, window: int, anchor_length: int) -> Rows:
+def _with_cuts(rows: Rows, window: Window, anchor_length: int) -> Rows:
     for chunk in in_chunks(rows):
         yield from zip(chunk, cut_at_anchors([row.text for row in chunk], window, anchor_length))
 
 
-def _list_anchors(rows: Rows, window: int, anchor_length: int) -> Rows:
+def _list_anchors(rows: Rows, window: Window, anchor_length: int) -> Rows:
     return ((row.key, cuts.anchors) for row, cuts in _with_cuts(rows, window, anchor_length))
 
 
-def _cut(rows: Rows, window: int, anchor_length: int) -> Rows:
+def _cut(rows: Rows, window: Window, anchor_length: int) -> Rows:
     for row, cuts in _with_cuts(rows, window, anchor_length):
         wanted, found = set(row.wanted or ()), defaultdict(list)
         for anchor, place, start, end in zip(*(values.tolist() for values in cuts)):
-            if row.wanted is None or anchor in wanted:
-                found[anchor, place - start, row.text[start:end]].append(start)
+            # Within a segment, windows that miss its anchor are searched under their own.
+            if row.wanted is None and start <= row.lead < end:
+                anchor = _nested_anchor(row.anchor, place - row.lead, anchor)
+            elif anchor not in wanted:
+                continue
+            found[anchor, place - start, row.text[start:end]].append(start)
         for (anchor, lead, text), starts in found.items():
-            yield row.key, starts, anchor, lead, _digest(text), text, row.copies * len(starts)
+            key = _digest(struct.pack("<2q", anchor, lead) + text)
+            yield row.key, starts, anchor, lead, key, text, row.copies * len(starts)
+
+
+def _nested_anchor(outer: int, offset: int, inner: int) -> int:
+    """An anchor within a segment. Segments overlap, and a place in two must not match itself."""
+    return struct.unpack_from("<q", _digest(struct.pack("<3q", outer, offset, inner)))[0]
 
 
 def _segments_of(rows: Rows) -> list[Segment]:
@@ -196,34 +222,58 @@ def _segments_of(rows: Rows) -> list[Segment]:
     return [Segment(row.key, row.text, row.lead) for row in rows for _ in range(min(row.copies, 2))]
 
 
-def _occurrences(rows: Rows, window: int) -> Rows:
+def _occurrences(rows: Rows, window: Window) -> Rows:
     for suffixes in suffix_blocks(_segments_of(rows)):
-        for length, first, end in maximal_repeats(suffixes, window):
+        for length, first, end in maximal_repeats(suffixes, window.length):
             repeat_id = _digest(suffixes[first].text[:length]).hex()
             for key, start in {(suffix.key, suffix.start) for suffix in suffixes[first:end]}:
                 yield key, start, length, repeat_id
 
 
-def _coverage(rows: Rows, window: int) -> Rows:
-    """The union of each segment's `_occurrences`, which is one range as all cover its anchor."""
+def _coverage(rows: Rows, window: Window) -> Rows:
+    """The union of each segment's `_occurrences`, which is one range as all cover its anchor.
+
+    Repeats that count only for their words are not merged here, so their length tells them apart.
+    """
     covered: dict[bytes, tuple[int, int]] = {}
+    found: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
     for suffixes in suffix_blocks(_segments_of(rows)):
         longest = [0] * len(suffixes)
-        for length, first, end in reversed(list(maximal_repeats(suffixes, window))):
+        for length, first, end in reversed(list(maximal_repeats(suffixes, window.fewest_bytes))):
             longest[first:end] = [length] * (end - first)
-        for (_, key, start, _), length in zip(suffixes, longest):
-            if length:
+        for (text, key, start, _), length in zip(suffixes, longest):
+            if length >= window.length:
                 low, high = covered.get(key, (start, start))
                 covered[key] = min(low, start), max(high, start + length)
-    return [(key, low, high - low, None) for key, (low, high) in covered.items()]
+            elif length and len(words := text[:length].split()) >= window.words:
+                low = text.index(words[0]) + len(words[0]) - 1
+                found[key].append((start + low, start + text.rindex(words[-1], 0, length) + 1))
+    for key, span in covered.items():
+        found[key].append(span)
+    return [(key, low, high - low, None) for key in found for low, high in _outermost(found[key])]
+
+
+def _outermost(ranges: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    reached = 0
+    for start, end in sorted(ranges, key=lambda edges: (edges[0], -edges[1])):
+        if end > reached:
+            reached = end
+            yield start, end
 
 
-def _merge_spans(rows: Rows) -> Rows:
+def _merge_spans(rows: Rows, window: Window) -> Rows:
     spans: list[tuple[int, int]] = []
+    passages: list[tuple[int, int]] = []
     for row in rows:
-        start, end = row.start, row.start + row.length
-        if spans and start <= spans[-1][1]:
-            start, earlier_end = spans.pop()
-            end = max(end, earlier_end)
-        spans.append((start, end))
-    yield row.key, spans
+        if row.length >= window.length:
+            _extend(spans, row.start, row.start + row.length)
+        if window.words:
+            _extend(passages, row.start, row.start + row.length)
+    yield row.key, (spans, passages)
+
+
+def _extend(spans: list[tuple[int, int]], start: int, end: int) -> None:
+    if spans and start <= spans[-1][1]:
+        start, earlier_end = spans.pop()
+        end = max(end, earlier_end)
+    spans.append((start, end))

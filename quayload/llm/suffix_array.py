@@ -3,7 +3,8 @@
 The intervals are those of Abouelhoda, Kurtz and Ohlebusch ("Replacing suffix trees with enhanced
 suffix arrays", 2004). To share the array out, every window of the least repeat length is given an
 anchor: its substring with the smallest hash. Equal windows have equal anchors at equal offsets, so
-the suffixes around one anchor can be sorted and scanned without the rest of the corpus.
+the suffixes around one anchor can be sorted and scanned without the rest of the corpus. Windows
+that are measured in words choose among the same substrings, so most of them need no new anchor.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 
 from quayload.llm.hashing import bounds_of, mix, ranges, span_hashes, window_hashes
+from quayload.llm.words import split_words
 
 # A candidate anchor is ranked by 32 bits: half its hash, then its place in a slab of the text.
 _SLAB_BYTES = 1 << 16
@@ -23,6 +25,17 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 LONGEST_WINDOW = _SLAB_BYTES // 2
 
 
+class Window(NamedTuple):
+    """The least that a repeat must hold: ``length`` bytes or else, if given, so many ``words``."""
+
+    length: int
+    words: int | None = None
+
+    @property
+    def fewest_bytes(self) -> int:
+        return min(self.length, 2 * self.words - 1) if self.words else self.length
+
+
 class Cuts(NamedTuple):
     """A text's segments: each spans a run of windows whose anchor begins at the same ``place``."""
 
@@ -57,17 +70,28 @@ class Interval(NamedTuple):
     end: int
 
 
-def cut_at_anchors(texts: Sequence[bytes], window: int, anchor_length: int) -> list[Cuts]:
-    """Cut texts of at least one window into segments, so that each window lies in exactly one."""
+class _Slab(NamedTuple):
+    """The joined texts from ``base`` on, and the rank of the candidate anchor at each place."""
+
+    base: int
+    text: bytes
+    ranked: np.ndarray
+
+
+def cut_at_anchors(texts: Sequence[bytes], window: Window, anchor_length: int) -> list[Cuts]:
+    """Cut texts into segments, so that each window lies in the segment of its anchor.
+
+    A window of words that is shorter than ``anchor_length`` is its own anchor and segment.
+    """
     edges = bounds_of([len(text) for text in texts])
-    runs = _cut_joined(b"".join(texts), window, anchor_length)
-    firsts = np.searchsorted(runs.starts, edges[:-1], "right") - 1
-    counts = np.searchsorted(runs.starts, edges[1:] - window, "right") - firsts
-    anchors, places, starts, ends = np.stack(runs)[:, ranges(firsts, counts)]
-    begin, end = np.repeat(edges[:-1], counts), np.repeat(edges[1:], counts)
-    offsets = np.stack([places, np.maximum(starts, begin), np.minimum(ends, end)]) - begin
-    shares = pairwise(bounds_of(counts).tolist())
-    return [Cuts(anchors[first:last], *offsets[:, first:last]) for first, last in shares]
+    slabs = list(_ranked_slabs(texts, window.length, anchor_length))
+    cuts = _cut_by_bytes(slabs, edges, window.length, anchor_length)
+    if window.words:
+        cuts = np.hstack([cuts, *_cut_by_words(slabs, _word_windows(texts, window), anchor_length)])
+        cuts = _merge_runs(*cuts[:, np.lexsort(cuts[:2])])
+    bounds = np.searchsorted(cuts[1], edges)
+    cuts[1:] -= np.repeat(edges[:-1], np.diff(bounds))
+    return [Cuts(*cuts[:, first:last]) for first, last in pairwise(bounds.tolist())]
 
 
 def suffix_blocks(segments: Sequence[Segment]) -> Iterator[list[Suffix]]:
@@ -117,20 +141,81 @@ def _common_prefix(one: bytes, other: bytes) -> int:
     return size - (difference.bit_length() + 7) // 8
 
 
-def _cut_joined(joined: bytes, window: int, anchor_length: int) -> Cuts:
+def _ranked_slabs(texts: Sequence[bytes], length: int, anchor_length: int) -> Iterator[_Slab]:
+    """Overlapping slabs, padded so that ``length`` bytes begin at every place of every text."""
+    joined = b"".join([*texts, bytes(length)])
+    for base in range(0, len(joined) - length + 1, _SLAB_BYTES - length + 1):
+        text = joined[base : base + _SLAB_BYTES]
+        hashes = window_hashes(_BYTE_VALUES.take(np.frombuffer(text, np.uint8)), anchor_length)
+        yield _Slab(base, text, hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint32))
+
+
+def _cut_by_bytes(
+    slabs: Sequence[_Slab], edges: np.ndarray, length: int, anchor_length: int
+) -> np.ndarray:
+    """The stacked `Cuts` of all windows of ``length`` bytes that cross none of the ``edges``."""
     parts, last_place = [], -1
-    for base in range(0, len(joined) - window + 1, _SLAB_BYTES - window + 1):
-        slab = joined[base : base + _SLAB_BYTES]
-        hashes = window_hashes(_BYTE_VALUES.take(np.frombuffer(slab, np.uint8)), anchor_length)
-        ranked = hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint32)
-        chosen = _sliding_minimum(ranked, window - anchor_length + 1) & _PLACE
+    for base, text, ranked in slabs:
+        chosen = _sliding_minimum(ranked, length - anchor_length + 1) & _PLACE
         is_new = np.append(base + int(chosen[0]) != last_place, chosen[1:] != chosen[:-1])
         starts, places = np.flatnonzero(is_new), chosen[is_new].astype(np.int64)
-        anchors = span_hashes(slab, places, places + anchor_length).view(np.int64)
-        parts.append((anchors, base + places, base + starts))
+        anchors = span_hashes(text, places, places + anchor_length).view(np.int64)
+        parts.append(np.stack([anchors, base + places, base + starts]))
         last_place = base + int(chosen[-1])
-    anchors, places, starts = map(np.concatenate, zip(*parts))
-    return Cuts(anchors, places, starts, np.append(starts[1:] + window - 1, len(joined)))
+    runs = np.hstack(parts)
+    runs = np.vstack([runs, np.append(runs[2, 1:] + length - 1, edges[-1])])
+    firsts = np.searchsorted(runs[2], edges[:-1], "right") - 1
+    counts = np.searchsorted(runs[2], edges[1:] - length, "right") - firsts
+    counts[np.diff(edges) < length] = 0
+    cuts = runs[:, ranges(firsts, counts)]
+    cuts[2:] = cuts[2:].clip(np.repeat(edges[:-1], counts), np.repeat(edges[1:], counts))
+    return cuts
+
+
+def _word_windows(texts: Sequence[bytes], window: Window) -> np.ndarray:
+    """The starts and ends, in the joined texts, of the windows of words that have too few bytes.
+
+    Each is as short as can be: it holds just one byte of its first word and of its last.
+    """
+    words = split_words(texts)
+    counts = np.maximum(np.diff(words.bounds) - window.words + 1, 0)
+    firsts = ranges(words.bounds[:-1], counts)
+    spans = np.stack([words.ends[firsts] - 1, words.starts[firsts + window.words - 1] + 1])
+    # `split_words` counts a space before each text.
+    spans -= np.repeat(np.arange(1, len(texts) + 1), counts)
+    return spans.compress(spans[1] - spans[0] < window.length, axis=1)
+
+
+def _cut_by_words(
+    slabs: Sequence[_Slab], windows: np.ndarray, anchor_length: int
+) -> Iterator[np.ndarray]:
+    """For each slab, the stacked `Cuts` of the `_word_windows` that begin in it."""
+    bounds = np.searchsorted(windows[0], [slab.base for slab in slabs[1:]])
+    for (base, text, ranked), share in zip(slabs, np.split(windows, bounds, axis=1)):
+        starts, ends = share - base
+        sizes = np.minimum(ends - starts, anchor_length)
+        chosen = _range_minimum(ranked, starts, ends - sizes + 1) & _PLACE
+        sizes, places, starts, ends = _merge_runs(sizes, chosen.astype(np.int64), starts, ends)
+        anchors = span_hashes(text, places, places + sizes).view(np.int64)
+        yield np.stack([anchors, base + places, base + starts, base + ends])
+
+
+def _merge_runs(
+    labels: np.ndarray, places: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    """Stack the arrays, with one range for each run of entries of equal label and place."""
+    firsts = np.flatnonzero(np.diff(labels, prepend=0) | np.diff(places, prepend=-1))
+    starts, ends = np.minimum.reduceat(starts, firsts), np.maximum.reduceat(ends, firsts)
+    return np.stack([labels[firsts], places[firsts], starts, ends])
+
+
+def _range_minimum(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    widths, least = ends - starts, values[starts]
+    for level in range(1, int(widths.max(initial=0)).bit_length()):
+        half, fitting = 1 << level - 1, np.flatnonzero(widths >> level == 1)
+        values = np.minimum(values[:-half], values[half:])
+        least[fitting] = np.minimum(values[starts[fitting]], values[ends[fitting] - 2 * half])
+    return least
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -30,6 +31,24 @@ def by_counting_windows(rows, size):
         yield doc_id, spans, bytes(byte for byte, gone in zip(text, removed) if not gone)
 
 
+def by_counting_words(rows, size, count):
+    """Each row's spans under repeated windows of either so many bytes or so many words."""
+
+    def windows(text):
+        words = list(re.finditer(rb"\S+", text))
+        pairs = zip(words, words[count - 1 :])
+        return [(first.end() - 1, last.start() + 1) for first, last in pairs]
+
+    texts = [(text or "").encode() for _, text in rows]
+    uses = Counter(text[start:end] for text in texts for start, end in windows(text))
+    for text, (_, spans, _) in zip(texts, by_counting_windows(rows, size)):
+        repeated = [(start, end) for start, end in windows(text) if uses[text[start:end]] > 1]
+        covered = bytearray(len(text))
+        for start, end in [*repeated, *(span.values() for span in spans)]:
+            covered[start:end] = b"x" * (end - start)
+        yield [{"start": run.start(), "end": run.end()} for run in re.finditer(b"x+", covered)]
+
+
 def places_of(part: bytes, text: bytes) -> list[int]:
     return [start for start in range(len(text)) if text.startswith(part, start)]
 
@@ -68,6 +87,25 @@ def test_spans_equal_those_of_counting_all_windows_even_around_crowded_anchors(s
     assert found == in_order((*row, "_key") for row in by_counting_windows(rows, 40))
 
 
+@pytest.mark.parametrize("max_segments", [3, 1024])
+def test_passages_equal_those_of_counting_all_runs_of_words(spark, max_segments):
+    pick, base = random.Random(0), prose("base", 40)
+    texts = [f"{prose(n, n % 3)} a b\tc  d e {prose(-n, n % 5)}" for n in range(1, 30)]
+    texts += [edited(base, seed, 6) for seed in range(20)]
+    texts += ["".join(pick.choices("ab \n", [9, 2, 3, 1], k=n)) for n in range(5, 200, 3)]
+    texts += ["v w x y z", "v w x y z", "f g h i", "f g h i", "z" * 41, " " * 50, None, ""]
+    long = prose("long", 20_000).split()
+    texts += [" ".join(long), " | ".join(" ".join(long[n : n + 5]) for n in range(0, 20_000, 7))]
+    # The two halves of a repeat, which must not be joined across documents.
+    texts += ["k l m n o p", "k l m ", "n o p"]
+    rows = list(enumerate(texts))
+    docs = documents(spark, rows, "passage_spans")
+    marked = mark_repeats(docs, min_length=40, max_segments=max_segments, min_words=5)
+    found = rows_of(marked.select("doc_id", "repeated_spans", "kept_bytes", "passage_spans"))
+    expected = zip(by_counting_windows(rows, 40), by_counting_words(rows, 40, 5))
+    assert found == in_order((*row, passages) for row, passages in expected)
+
+
 def test_a_group_lists_all_places_of_its_string_and_groups_cover_all_repeats(spark):
     rows = [(n, f"{prose(n, 3)} {PASSAGE[n:]} {PASSAGE[: 9 * n]}") for n in range(12)]
     texts = {doc_id: text.encode() for doc_id, text in rows}
@@ -100,7 +138,18 @@ def test_the_report_equals_counting_all_windows(spark):
     folder = data_folder("sf0.001")
     rows = rows_of(run_sql("SELECT doc_id, text FROM documents", folder))
     expected = []
-    for (_, text), (doc_id, spans, kept) in zip(rows, by_counting_windows(rows, 400)):
+    counted = zip(rows, by_counting_windows(rows, 400), by_counting_words(rows, 400, 51))
+    for (_, text), (doc_id, spans, kept), passages in counted:
         size, digest = len(text.encode()), hashlib.sha256(kept).hexdigest()
-        expected.append((doc_id, size, size - len(kept), len(spans), digest))
+        repeated = sum(span["end"] - span["start"] for span in passages), bool(passages)
+        expected.append((doc_id, size, size - len(kept), len(spans), digest, *repeated))
     assert rows_of(queries.repeated_passages(spark, folder)) == expected
+
+
+def test_the_report_flags_over_fifty_shared_words_that_are_too_short_to_remove(spark, tmp_path):
+    fifty, more = (" ".join(map(str, run)) for run in (range(100, 150), range(200, 251)))
+    texts = [f"one {more} two", f"three\n{more}", f"one {fifty} two", f"four {fifty} six", None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.repeated_passages(spark, str(tmp_path))
+    found = rows_of(report.select("doc_id", "n_removed", "has_repeated_passage"))
+    assert found == [(0, 0, True), (1, 0, True), (2, 0, False), (3, 0, False), (4, 0, False)]
