Drop retries with one cache and one shuffle by digest

Symptom: stream_drop_retries cached every batch twice and shuffled it again to look it up in the table.
Evidence: On 1,000,000 records it ran 21 stages with 10 cache scans; the null-safe joins ignored the existing partitioning and moved 56 MB a second time.
Fix: Rows without an id are keyed by their whole record and share the one pass and cache; joins on keys that cannot be null use plain equality and reuse its partitioning, and the key is shuffled once per row, not twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 913 -> 628 s, shuffle 3.61 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 3.96 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 193 -> 185 MB; at 6 GB of input CPU 3300 -> 1796 s, shuffle 22.05 -> 18.20 GB, spill 0.00 -> 0.00 GB, read 36.32 -> 23.87 GB, longest task 48 -> 25 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 488 -> 618 s, shuffle 3.61 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 3.96 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 193 -> 185 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,16 +12,27 @@ from quayload.functions.names import column
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], newest_by: Sequence[Column | str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    newest_by: Sequence[Column | str],
+    count_as: str | None = None,
 ) -> DataFrame:
     """The row of each key that is largest in ``newest_by``, where nulls rank lowest.
 
     Each task reduces its own rows first, so a hot key costs one shuffled row per task.
+
+    Args:
+        count_as: The name of a further column, for the number of rows that the key had.
     """
+    names = rows.columns
     order = F.struct(*[column(item) if isinstance(item, str) else item for item in newest_by])
-    latest = F.max_by(F.struct("*"), order).alias("_latest")
-    picked = [column(name) if name in keys else F.col("_latest")[name] for name in rows.columns]
-    return rows.groupBy(*map(column, keys)).agg(latest).select(picked).toDF(*rows.columns)
+    values = F.struct(*[column(name) for name in names if name not in keys])
+    latest = F.max_by(values, order).alias("_latest")
+    picked = {name: column(name) if name in keys else F.col("_latest")[name] for name in names}
+    if count_as:
+        picked[count_as] = F.col("_count")
+    winners = rows.groupBy(*map(column, keys)).agg(latest, F.count("*").alias("_count"))
+    return winners.select([value.alias(name) for name, value in picked.items()])
 
 
 def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,5 +94,12 @@ def compare_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Da
 def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     aliases = {name: f"_other_key_{position}" for position, name in enumerate(keys)}
     other_keys = others.select([column(name).alias(alias) for name, alias in aliases.items()])
-    same_key = [column(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    # A null-safe join shuffles even rows that are already partitioned by its keys.
+    nulls_can_meet = _may_be_null(rows, keys) and _may_be_null(others, keys)
+    equal = F.equal_null if nulls_can_meet else operator.eq
+    same_key = [equal(column(name), F.col(alias)) for name, alias in aliases.items()]
     return rows.join(other_keys, same_key, how)
+
+
+def _may_be_null(rows: DataFrame, keys: Sequence[str]) -> bool:
+    return any(field.nullable for field in rows.select(*map(column, keys)).schema)

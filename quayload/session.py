@@ -110,13 +110,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, keep_partitions: bool = False) -> Iterator[DataFrame]:
     """Cache rows for several actions, in as many partitions as their size calls for.
 
-    Lineage is kept, so the blocks of a lost executor are recomputed.
+    With ``keep_partitions`` they stay as their last shuffle left them, so that a join on the same
+    key need not shuffle them again. Lineage is kept, so a lost executor's blocks are recomputed.
     """
     adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-    with default_settings(rows.sparkSession, adaptive):
+    with default_settings(rows.sparkSession, {} if keep_partitions else adaptive):
         rows.persist()
     try:
         yield rows

@@ -92,25 +92,31 @@ class KeyedTable:
         return latest.where(~F.col(_IS_DELETED))
 
 
-def not_yet_landed(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
+def not_yet_landed(
+    rows: DataFrame, table: Table, keys: Sequence[str], is_sought: Column | None = None
+) -> DataFrame:
     """The rows whose key the table lacks. Rows of one key must always fall in one partition.
 
     Only the key columns of the partitions in which the rows fall are scanned. The rows are used
     several times, so they are best cached.
+
+    Args:
+        is_sought: A condition on partition columns. Rows that fail it are new without a search.
     """
     spark = rows.sparkSession
     table.recover(spark)
     if not table.exists(spark):
         return rows
     stored = table.read(spark)
+    sought = rows if is_sought is None else rows.where(is_sought)
     if table.partition_by:
         label = _partition_label(table)
-        partitions = rows.select(*map(column, table.partition_by)).distinct()
+        partitions = sought.select(*map(column, table.partition_by)).distinct()
         labels = [own for (own,) in partitions.select(label).take(MOST_LISTED_PARTITIONS + 1)]
         if len(labels) <= MOST_LISTED_PARTITIONS:
             stored = stored.where(label.isin(labels))
     # An anti join can broadcast only its right side, so that side is first cut down to matches.
-    return without_keys_in(rows, with_keys_in(stored, rows, keys), keys)
+    return without_keys_in(rows, with_keys_in(stored, sought, keys), keys)
 
 
 def _as_versions(rows: DataFrame, is_deleted: Column | bool = False) -> DataFrame:

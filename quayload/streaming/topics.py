@@ -108,19 +108,22 @@ def drop_retries(
     looked up, and lies in partitions that no batch searches.
     """
     table = replace(table, partition_by=("has_id", "event_date"))
-    keys = ["message_digest"]
+    keys, earliest = ["message_digest"], [-F.unix_micros("row_insert_ts")]
+    has_id = column(id_column).isNotNull()
+    places = {"has_id": has_id, "event_date": utc_date(column(time_column))}
 
     def write(batch: DataFrame, load: Load) -> None:
-        with cached(batch):
-            events = latest_per_key(batch.where("has_id"), keys, [-F.unix_micros("row_insert_ts")])
-            with cached(events):
-                new = not_yet_landed(events, table, keys)
-                table.write(new.unionByName(batch.where("NOT has_id")), load=load)
+        keyed = _key_unidentified(batch, has_id)
+        events = latest_per_key(keyed, keys, earliest, count_as="_arrivals").withColumns(places)
+        # The small batches of an interval gain more from few tasks than from a saved shuffle.
+        with cached(events, keep_partitions=not trigger.interval):
+            new = not_yet_landed(events, table, keys, is_sought=F.col("has_id"))
+            table.write(_restore_unidentified(new), load=load)
 
-    digest = F.unhex(F.sha2("value", 256)).alias("message_digest")
-    rows = decode_messages(records, schema, keep=[digest])
-    places = {"has_id": column(id_column).isNotNull(), "event_date": utc_date(column(time_column))}
-    return write_batches(rows.withColumns(places), [table], write, trigger)
+    digest = _digest(F.col("value")).alias("message_digest")
+    position = F.struct("partition", "offset").alias("_position")
+    rows = decode_messages(records, schema, keep=[digest, position])
+    return write_batches(rows, [table], write, trigger)
 
 
 def upsert_states(
@@ -161,3 +164,29 @@ def track_hourly_volume(
     )
     with default_settings(records.sparkSession, {"spark.sql.shuffle.partitions": _VOLUME_STORES}):
         return stream_over_table(volume, table, trigger)
+
+
+def _digest(data: Column) -> Column:
+    return F.unhex(F.sha2(data, 256))
+
+
+def _key_unidentified(rows: DataFrame, has_id: Column) -> DataFrame:
+    """Give rows without an id the digest of their whole record, and put their own aside.
+
+    Equal messages then do not make them copies, so they need no separate pass over the batch.
+    """
+    digest = F.col("message_digest")
+    record = F.to_json(F.struct("kafka_topic", "_position", F.unix_micros("row_insert_ts"), digest))
+    # The last value is never used. It tells Spark that the key cannot be null.
+    key = F.coalesce(F.when(has_id, digest), _digest(record), F.lit(b""))
+    keyed = rows.withColumns({"message_digest": key, "_own_digest": F.when(~has_id, digest)})
+    return keyed.drop("_position")
+
+
+def _restore_unidentified(events: DataFrame) -> DataFrame:
+    """Undo `_key_unidentified`. Such a record lands as often as the source has delivered it."""
+    has_id = F.col("has_id")
+    digest = F.when(has_id, F.col("message_digest")).otherwise(F.col("_own_digest"))
+    times = F.when(has_id, 1).otherwise(F.col("_arrivals"))
+    rows = events.withColumn("_arrivals", F.explode(F.sequence(F.lit(1), times)))
+    return rows.withColumn("message_digest", digest).drop("_own_digest", "_arrivals")

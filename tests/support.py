@@ -97,6 +97,18 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_steps(frame: DataFrame) -> Counter[str]:
+    """How often each operator occurs in a plan, without those that fill its caches."""
+
+    def names(node) -> list[str]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return names(node.initialPlan())
+        children = map(node.children().apply, range(node.children().size()))
+        return [node.nodeName(), *itertools.chain.from_iterable(map(names, children))]
+
+    return Counter(names(frame._jdf.queryExecution().executedPlan()))
+
+
 def failing_at(rows: DataFrame, last_id: int) -> DataFrame:
     """Rows whose task fails when it reaches one ``id``."""
     failure = F.when(F.col("id") == last_id, F.raise_error("made-up failure"))

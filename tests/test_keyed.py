@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from quayload import InvalidJob, KeyedTable, Table, UnsafeWrite
+from quayload.operators.versions import latest_per_key, with_keys_in, without_keys_in
 from quayload.sinks.ledger import LedgeredTable
 from quayload.sinks.quarantine import land_or_quarantine
 from tests.support import (
@@ -26,6 +27,18 @@ VERSIONS = "key string, version int, note string"
 FILES = "file_id bigint, arrived_at timestamp, file_content string"
 
 
+def test_a_null_key_matches_only_a_null_key(spark):
+    nullable, filled = spark.createDataFrame([(1,), (None,)], "id bigint"), spark.range(2)
+    assert values_of(with_keys_in(nullable, nullable, ["id"])) == [1, None]
+    assert values_of(without_keys_in(nullable, filled, ["id"])) == [None]
+    assert values_of(without_keys_in(filled, nullable, ["id"])) == [0]
+
+
+def test_rows_that_are_all_key_are_reduced_to_one_each(spark):
+    rows = spark.createDataFrame([(1,), (1,), (None,), (None,)], "id int")
+    assert rows_of(latest_per_key(rows, ["id"], ["id"])) == [(1,), (None,)]
+
+
 def test_upserts_in_any_order_leave_the_newest_row_of_each_key(spark, table):
     pick = random.Random(3)
     keys = [None, "", "hot", "hot", "hot", "Hot", "a", "b"]

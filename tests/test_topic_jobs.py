@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import date
+from hashlib import sha256
 from pathlib import Path
 from unittest import mock
 
@@ -14,12 +15,15 @@ from pyspark.sql.types import DataType
 from quayload import InvalidJob, KeyedTable, Table, UnsafeWrite, plan_job, run_job
 from quayload.plans.arguments import Arguments
 from quayload.plans.topics import TopicTable, subscription
+from quayload.session import default_settings
 from quayload.sources.topics import SavedTopics
 from quayload.streaming import topics
-from quayload.streaming.writer import stream_to_table, write_batches
+from quayload.streaming.writer import Trigger, stream_to_table, write_batches
 from tests.support import (
     failing_at,
     files_below,
+    in_order,
+    plan_steps,
     record,
     rows_of,
     topic,
@@ -223,6 +227,47 @@ def test_rows_without_an_id_are_never_searched_for_retries(spark, saved, publish
     assert values_of(table.read(spark).where("has_id")) == ["a", "b"]
 
 
+@pytest.mark.parametrize("interval", [None, "100 milliseconds"])
+def test_records_without_an_id_all_land_as_they_came(spark, saved, publish, table, interval):
+    schema = DataType.fromDDL("id string, at timestamp")
+    first, later = "2025-03-01 00:00:00.000001", "2025-03-01 00:00:00.000002"
+    # Deliberately odd messages, made up for the test. They all have the same offset.
+    odd = [(value, at) for value in (None, b"", b"\xff", b"{oops", b"{}") for at in (first, later)]
+    named = b'{"id": "a"}'
+    wave = [record(value, time=at) for value, at in [(named, later), (named, first), *odd]]
+    settings = {"id_column": "id", "time_column": "at", "trigger": Trigger(interval)}
+    for _ in range(2):
+        publish(*wave, *wave)
+        query = topics.drop_retries(saved.stream(spark), schema, table, **settings)
+        query.processAllAvailable()
+        query.stop()
+    landed = table.read(spark)
+    added = ["kafka_topic", "row_insert_ts", "message_digest", "has_id", "event_date"]
+    assert landed.columns == ["id", "at", *added]
+    assert rows_of(landed.select("message_digest", "row_insert_ts")) == in_order(
+        (None if value is None else sha256(value).digest(), utc(at))
+        for value, at in [(named, first), *odd * 4]
+    )
+
+
+def test_retries_are_sought_in_one_cache_that_is_not_shuffled_again(spark, saved, publish, table):
+    schema, write, plans = DataType.fromDDL("id string, at timestamp"), Table.write, []
+
+    def note_plan(self, rows, **settings):
+        plans.append(plan_steps(rows))
+        return write(self, rows, **settings)
+
+    no_broadcast = default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    with no_broadcast, mock.patch.object(Table, "write", note_plan):
+        for _ in range(2):
+            publish(record({"id": "a"}), record({}))
+            topics.drop_retries(
+                saved.stream(spark), schema, table, id_column="id", time_column="at"
+            ).awaitTermination()
+    # The one shuffle that remains is that of the table's digests.
+    assert [(plan["InMemoryTableScan"], plan["Exchange"]) for plan in plans] == [(1, 0), (2, 1)]
+
+
 def test_an_older_record_undoes_no_update_and_no_delete(spark, saved, publish, schema, table):
     states = KeyedTable(table, ["ref"], topics.OFFSET_ORDER)
     waves = [
