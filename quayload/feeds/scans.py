@@ -87,19 +87,21 @@ def compact_landed_table(
     for turn in range(appends):
         table.write(dated.where(F.pmod("msg_offset", F.lit(appends)) == turn))
 
-    def files_by_day(name: str) -> DataFrame:
+    def files_by_day(counts: DataFrame, name: str) -> DataFrame:
         day = folder_value(F.col("folder"), F.lit(RECORD_DATE)).cast("date").alias(RECORD_DATE)
-        return checkpointed(file_counts(spark, table).select(day, F.col("files").alias(name)))
+        return counts.select(day, F.col("files").alias(name))
 
-    before = files_by_day("files_before")
-    compact(spark, table, target_bytes)
+    counts = checkpointed(file_counts(spark, table))
+    before = files_by_day(counts, "files_before")
+    compact(spark, table, target_bytes, counts)
+    after = files_by_day(checkpointed(file_counts(spark, table)), "files_after")
     days = table.name.read(spark).groupBy(RECORD_DATE).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("topic", "msg_partition", "msg_offset").alias("distinct_records"),
         F.sum(F.coalesce(F.octet_length("msg_value"), F.lit(0))).alias("value_bytes"),
         F.max("msg_ts").alias("last_ts"),
     )
-    return days.join(before, RECORD_DATE).join(files_by_day("files_after"), RECORD_DATE)
+    return days.join(before, RECORD_DATE).join(after, RECORD_DATE)
 
 
 def profile_landed_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,11 +26,20 @@ def file_counts(spark: SparkSession, table: Table) -> DataFrame:
     return by_folder.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
-def compact(spark: SparkSession, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
+def compact(
+    spark: SparkSession,
+    table: Table,
+    target_bytes: int = TARGET_FILE_BYTES,
+    counts: DataFrame | None = None,
+) -> int:
     """Rewrite the partitions with twice the files that their bytes need; return how many.
 
     All other files stay untouched. Each pass is a `Table.replace_partitions`, so a compaction that
     is interrupted can be run again, and loses or repeats no row.
+
+    Args:
+        counts: The table's `file_counts`, if the caller has them checkpointed. The files are then
+            not counted again.
     """
     table.recover(spark)
     layout = table.layout(spark)
@@ -41,7 +50,8 @@ def compact(spark: SparkSession, table: Table, target_bytes: int = TARGET_FILE_B
     is_crowded = (needed > 0) & (F.col("files") >= 2 * needed)
     done, is_pending = 0, F.lit(True)
     while True:
-        due = file_counts(spark, table).where(is_crowded & is_pending).withColumn("needed", needed)
+        listed = file_counts(spark, table) if counts is None else counts
+        due = listed.where(is_crowded & is_pending).withColumn("needed", needed)
         if folders := due.orderBy("folder").take(PARTITIONS_PER_PASS):
             table.replace_partitions(_dealt_to_files(spark, table, folders), arranged=True)
         done += len(folders)
@@ -54,7 +64,7 @@ def _dealt_to_files(spark: SparkSession, table: Table, folders: Sequence[Row]) -
     """The rows of these folders, with one task for each file that they need."""
     *firsts, tasks = accumulate((row.needed for row in folders), initial=0)
     plan = {row.folder: [first, row.needed] for row, first in zip(folders, firsts, strict=True)}
-    folder = _folder_of_file(spark, table)
+    folder = _folder_of_row(table)
     own = F.from_json(F.lit(json.dumps(plan)), "map<string,array<int>>")[folder]
     task = (own[0] + F.monotonically_increasing_id() % own[1]).cast("int")
     rows = table.read(spark).where(folder.isin(list(plan)))
@@ -66,3 +76,15 @@ def _folder_of_file(spark: SparkSession, table: Table) -> Column:
     root = Storage(spark).qualify(table.data_path)
     path = path_below(root, unescaped(F.col("_metadata.file_path")))
     return F.regexp_extract(path, "(?s).*/", 0)
+
+
+def _folder_of_row(table: Table) -> Column:
+    """`_folder_of_file` for the table's rows, which lie one level down per partition column.
+
+    Spark works this out for every row, so it cuts the path short before it decodes it.
+    """
+    if not table.partition_by:
+        return F.lit("")
+    levels = len(table.partition_by)
+    path = F.substring_index("_metadata.file_path", "/", -levels - 1)
+    return F.concat(unescaped(F.substring_index(path, "/", levels)), F.lit("/"))

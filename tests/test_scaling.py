@@ -6,12 +6,13 @@ from collections import Counter
 from contextlib import ExitStack
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from quayload import FileSource
+from quayload import FileSource, Table
 from quayload.operators.headers import align_by_header, infer_field_types
 from quayload.operators.lines import parse_lines
 from quayload.operators.messages import decode_messages
@@ -19,6 +20,7 @@ from quayload.operators.running import with_largest_before
 from quayload.operators.versions import latest_per_key
 from quayload.plans.parts import Shape
 from quayload.session import cores, default_settings, shared_folder
+from quayload.sinks.compaction import compact
 from quayload.sinks.keyed import not_yet_landed
 from quayload.sources.files import read_deliveries
 from quayload.sources.listing import list_files
@@ -136,5 +138,14 @@ def test_landed_keys_are_sought_only_in_the_partitions_of_the_new_rows(spark, ta
     assert values_of(not_yet_landed(offered, table, ["id"])) == [3]
 
 
+def test_compaction_runs_no_regular_expression_on_its_rows(spark, table):
+    table = replace(table, partition_by=("day",))
+    for _ in range(2):
+        table.write(spark.createDataFrame([(1, 1)], "id int, day int"))
+    with mock.patch.object(Table, "replace_partitions") as replace_partitions:
+        compact(spark, table)
+    assert "regexp" not in physical_plan(replace_partitions.call_args.args[0])
+
+
 def test_scratch_space_is_the_folder_that_the_cluster_names(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")

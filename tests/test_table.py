@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayload import InvalidJob, SchemaMismatch, TableExists, TableName, UnfinishedLoad, UnsafeWrite
-from quayload.sinks.compaction import compact
+from quayload.session import checkpointed
+from quayload.sinks.compaction import compact, file_counts
 from quayload.sinks.family import child_table, land_family
 from quayload.sinks.incremental import marks_of
 from quayload.sinks.staging import Load
@@ -217,6 +218,30 @@ def test_compaction_aims_at_the_target_size(spark, table):
     assert values_of(table.read(spark)) == values_of(rows)
 
 
+def test_compaction_keeps_null_and_repeated_rows_in_oddly_named_folders(spark, table):
+    table = replace(table, location=f"{table.location} 1+1", partition_by=("part", "n"))
+    parts = [None, "a b", "a+b", "a%20b", "a/b", "100%", "x=y"]
+    values = [(None, part, n) for part in parts for n in (1, None)]
+    rows = spark.createDataFrame(values, "id int, part string, n int")
+    for _ in range(2):
+        table.write(rows)
+    assert compact(spark, table) == len(files_below(table.data_path)) == len(values)
+    assert rows_of(table.read(spark)) == rows_of(rows.union(rows))
+
+
+def test_given_counts_serve_every_pass_and_other_partitions_stay_shut(spark, table, monkeypatch):
+    table = replace(table, partition_by=("part",))
+    for first in (0, 1):
+        table.write(spark.range(first, 4).withColumn("part", F.col("id")))
+    # Deliberately corrupt, made up for the test: reading this partition would fail.
+    files_below(table.data_path)[0].write_text("not parquet")
+    counts = checkpointed(file_counts(spark, table))
+    monkeypatch.setattr("quayload.sinks.compaction.PARTITIONS_PER_PASS", 2)
+    monkeypatch.delattr("quayload.sinks.compaction.file_counts")
+    assert compact(spark, table, counts=counts) == 3 and len(files_below(table.data_path)) == 4
+    assert values_of(table.read(spark).where("part > 0")) == [1, 1, 2, 2, 3, 3]
+
+
 def test_each_array_lands_in_a_linked_table_of_its_own_also_on_a_repeat(spark, table, name):
     port = "struct<Name string, fees array<int>>"
     ddl = f"Id int, leg struct<ports array<{port}>>, tags array<string>"
