@@ -84,7 +84,8 @@ def divert_dead_letters(
                 partial(table.write, good, load=load),
                 partial(dead_letter_table.write, dead_letters(checked), load=load),
             ]
-            in_parallel(checked.sparkSession, writes)
+            # In turn: side by side, each write's executors would decode what is not cached yet.
+            in_parallel(checked.sparkSession, writes, limit=1)
 
     tables = [table, dead_letter_table]
     return write_batches(check_messages(records, schema), tables, write, trigger)

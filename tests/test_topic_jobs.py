@@ -10,6 +10,7 @@ from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from quayload import InvalidJob, KeyedTable, Table, UnsafeWrite, plan_job, run_job
@@ -178,6 +179,37 @@ def test_each_record_is_in_the_table_or_a_dead_letter(spark, job, publish, table
     ]
 
 
+def test_odd_and_repeated_records_are_diverted_as_they_are(spark, saved, publish, table, tmp_path):
+    dead, schema = Table(str(tmp_path / "dead")), DataType.fromDDL("value int, fault string")
+    # Deliberately broken messages, made up for the test. The kept column would fail on them.
+    broken = {None: "no_value", b"\xff": "not_an_object", b"{oops": "not_an_object"}
+    keep = [F.col("key"), F.to_json(F.parse_json(F.col("value").cast("string"))).alias("text")]
+    good = '{"fault":"x","value":1}'
+    wave = [record(good, key="k"), *[record(value, None) for value in broken]]
+    for records in ([], wave * 2):
+        publish(*records)
+        query = topics.divert_dead_letters(saved.stream(spark), schema, table, dead, keep=keep)
+        query.awaitTermination()
+    time = utc("2025-03-01")
+    assert rows_of(table.read(spark)) == [(1, "x", "t", time, b"k", good)] * 2
+    letters = [("t", 0, None, time, None, value, reason) for value, reason in broken.items()]
+    assert rows_of(dead.read(spark)) == in_order(letters * 2)
+
+
+def test_dead_letters_wait_for_the_write_that_fills_the_cache(spark, saved, publish, schema, table):
+    dead, write, steps = Table(f"{table.location}_dead"), Table.write, []
+
+    def note_steps(self, rows, **settings):
+        steps.append(("start", self))
+        write(self, rows, **settings)
+        steps.append(("end", self))
+
+    publish(record({"n": 1}), record(None))
+    with mock.patch.object(Table, "write", note_steps):
+        topics.divert_dead_letters(saved.stream(spark), schema, table, dead).awaitTermination()
+    assert steps == [("start", table), ("end", table), ("start", dead), ("end", dead)]
+
+
 def test_routes_land_once_under_their_own_schemas(spark, saved, publish, schema, table, tmp_path):
     words = Table(str(tmp_path / "words"))
     routes = [
